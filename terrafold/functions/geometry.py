@@ -28,13 +28,30 @@ def edges(vertices: Column, closed: bool) -> Column:
 
 def edges_between(ring_edges: Column | str, south: Column, north: Column) -> Column:
     """The edges that reach into a band of y."""
-    return F.filter(ring_edges, lambda e: (F.greatest(e["y0"], e["y1"]) >= south) & (F.least(e["y0"], e["y1"]) <= north))
+
+    def reaches(edge: Column) -> Column:
+        return (F.greatest(edge["y0"], edge["y1"]) >= south) & (F.least(edge["y0"], edge["y1"]) <= north)
+
+    return F.filter(ring_edges, reaches)
 
 
 def crossings(ring_edges: Column | str, y: Column) -> Column:
     """The x at which each edge crosses a parallel. A vertex on it counts as lying to its south."""
-    crossing = F.filter(ring_edges, lambda e: (e["y0"] > y) != (e["y1"] > y))
-    return F.transform(crossing, lambda e: e["x0"] + (y - e["y0"]) * (e["x1"] - e["x0"]) / (e["y1"] - e["y0"]))
+    return F.transform(F.filter(ring_edges, lambda edge: _straddles(edge, y)), lambda edge: _x_at(edge, y))
+
+
+def encloses(ring_edges: Column | str, x: Column, y: Column) -> Column:
+    """Whether a position is inside by the even-odd rule, given at least the edges that cross its parallel."""
+    return F.size(F.filter(ring_edges, lambda edge: F.when(_straddles(edge, y), _x_at(edge, y) <= x))) % 2 == 1
+
+
+def _straddles(edge: Column, y: Column) -> Column:
+    return (edge["y0"] > y) != (edge["y1"] > y)
+
+
+def _x_at(edge: Column, y: Column) -> Column:
+    x0, y0 = edge["x0"], edge["y0"]
+    return x0 + (y - y0) * (edge["x1"] - x0) / (edge["y1"] - y0)
 
 
 def cell_box(vertices: Column, zoom: int, centres_only: bool) -> dict[str, Column]:

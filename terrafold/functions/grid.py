@@ -16,6 +16,7 @@ HALF_WORLD = math.pi * EARTH_RADIUS
 CRS = "EPSG:3857"
 CELL_TYPE = "float64"
 BASE_ZOOM = 18
+MAX_ZOOM = 30
 TILE_BITS = 8
 TILE_SIZE = 1 << TILE_BITS
 TILE_CELLS = TILE_SIZE * TILE_SIZE
@@ -75,24 +76,27 @@ def cell_id(cell_col, cell_row):
     return cell_row * AXIS_CELLS + cell_col
 
 
-def cell_of_id(identifier: Column) -> dict[str, Column]:
-    """The cell that `cell_id` packed; bits above the row are ignored."""
+def cell_of_id(identifier: str) -> dict[str, Column]:
+    """The cell that `cell_id` packed into a column; bits above the row are ignored."""
     return {
-        "cell_col": identifier.bitwiseAND(AXIS_CELLS - 1),
-        "cell_row": F.shiftright(identifier, AXIS_BITS).bitwiseAND(AXIS_CELLS - 1),
+        "cell_col": F.expr(f"{identifier} & {AXIS_CELLS - 1}"),
+        "cell_row": F.expr(f"shiftright({identifier}, {AXIS_BITS}) & {AXIS_CELLS - 1}"),
     }
 
 
 def cell_of_point(zoom: int) -> dict[str, Column]:
     """The cell that holds columns x and y. West and north edges belong to a cell."""
-    return {"cell_col": F.floor(col_position(F.col("x"), zoom)), "cell_row": F.floor(row_position(F.col("y"), zoom))}
+    return {
+        "cell_col": F.expr(f"floor((x + {HALF_WORLD}D) / {cell_width(zoom)}D)"),
+        "cell_row": F.expr(f"floor(({HALF_WORLD}D - y) / {cell_width(zoom)}D)"),
+    }
 
 
 def cell_of_place(place: str = "place") -> dict[str, Column]:
     """The cell at an index into the cells of the tile in columns tile_col and tile_row."""
     return {
-        "cell_col": F.col("tile_col") * TILE_SIZE + F.col(place) % TILE_SIZE,
-        "cell_row": F.col("tile_row") * TILE_SIZE + F.shiftright(place, TILE_BITS),
+        "cell_col": F.expr(f"tile_col * {TILE_SIZE} + {place} % {TILE_SIZE}"),
+        "cell_row": F.expr(f"tile_row * {TILE_SIZE} + {place} DIV {TILE_SIZE}"),
     }
 
 
@@ -113,14 +117,14 @@ def ancestor_tile(steps: int) -> dict[str, Column]:
 
 def in_world(x: Column, y: Column) -> Column:
     """Whether a position lies strictly inside the world square; NaN does not."""
-    return (x > -HALF_WORLD) & (x < HALF_WORLD) & (y > -HALF_WORLD) & (y < HALF_WORLD)
+    return (F.abs(x) < HALF_WORLD) & (F.abs(y) < HALF_WORLD)
 
 
-def z_index(tile_col: Column | str = "tile_col", tile_row: Column | str = "tile_row") -> Column:
-    """Place of a tile on the Z-curve: column bits at even positions, row bits at odd ones."""
+def z_index(tile_col: str | int = "tile_col", tile_row: str | int = "tile_row") -> Column:
+    """Place of a tile on the Z-curve: column bits at even positions, row bits at odd ones; null off the grid."""
 
-    def spread(number: Column | str) -> Column:
+    def spread(number: str | int) -> str:
         # Reading binary digits as base-4 digits moves bit i to bit 2i.
-        return F.conv(F.bin(number), 4, 10).cast("long")
+        return f"if({number} BETWEEN 0 AND {2**MAX_ZOOM - 1}, CAST(conv(bin({number}), 4, 10) AS BIGINT), NULL)"
 
-    return spread(tile_col) + 2 * spread(tile_row)
+    return F.expr(f"{spread(tile_col)} + 2 * {spread(tile_row)}")

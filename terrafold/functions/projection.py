@@ -55,20 +55,32 @@ def latitude(y: Column) -> Column:
     return F.degrees(F.atan(F.sinh(y / EARTH_RADIUS)))
 
 
-def utm_to_sphere(easting: Column, northing: Column) -> tuple[Column, Column]:
-    """First half of the UTM inverse: the angles east and north on the conformal sphere."""
-    east = (easting - UTM_FALSE_EASTING) / (UTM_SCALE * _RECTIFYING_RADIUS)
-    north = northing / (UTM_SCALE * _RECTIFYING_RADIUS)
-    terms = [(weight, 2 * order * east, 2 * order * north) for order, weight in enumerate(_TO_SPHERE, 1)]
-    return (
-        east - sum(weight * F.cos(up) * F.sinh(across) for weight, across, up in terms),
-        north - sum(weight * F.sin(up) * F.cosh(across) for weight, across, up in terms),
-    )
-
-
-def sphere_to_lon_lat(east: Column, north: Column, zone: Column) -> tuple[Column, Column]:
-    """Second half of the UTM inverse: longitude and latitude in degrees, wrapped at the antimeridian."""
-    conformal = F.asin(F.sin(north) / F.cosh(east))
-    lat = conformal + sum(weight * F.sin(2 * order * conformal) for order, weight in enumerate(_TO_LATITUDE, 1))
-    lon = 6 * zone - 183 + F.degrees(F.atan2(F.sinh(east), F.cos(north)))
-    return lon - 360 * F.rint(lon / 360), F.degrees(lat)
+def utm_inverse(easting: str, northing: str, zone: str) -> list[dict[str, Column]]:
+    """Steps for `withColumns` that turn three SQL expressions into utm_lon and utm_lat, in degrees.
+
+    Each step names what the next one uses several times, so that no sine is computed twice. The columns in
+    between are utm_east and utm_north. Longitudes wrap at the antimeridian.
+    """
+
+    def series(weights: tuple[float, ...], term: str) -> str:
+        return " + ".join(f"{weight}D * {term.format(k=2 * order)}" for order, weight in enumerate(weights, 1))
+
+    radius = UTM_SCALE * _RECTIFYING_RADIUS
+    in_radians = {
+        "utm_east": f"({easting} - {UTM_FALSE_EASTING}D) / {radius}D",
+        "utm_north": f"({northing}) / {radius}D",
+    }
+    on_sphere = {
+        "utm_east": f"utm_east - ({series(_TO_SPHERE, 'cos({k} * utm_north) * sinh({k} * utm_east)')})",
+        "utm_north": f"utm_north - ({series(_TO_SPHERE, 'sin({k} * utm_north) * cosh({k} * utm_east)')})",
+    }
+    conformal = {
+        "utm_lon": f"6 * ({zone}) - 183 + degrees(atan2(sinh(utm_east), cos(utm_north)))",
+        "utm_lat": "asin(sin(utm_north) / cosh(utm_east))",
+    }
+    geodetic = {
+        "utm_lon": "utm_lon - 360 * rint(utm_lon / 360)",
+        "utm_lat": f"degrees(utm_lat + ({series(_TO_LATITUDE, 'sin({k} * utm_lat)')}))",
+    }
+    steps = in_radians, on_sphere, conformal, geodetic
+    return [{name: F.expr(formula) for name, formula in step.items()} for step in steps]

@@ -23,7 +23,7 @@ def as_grid(cells: np.ndarray | None) -> np.ndarray:
     return nan_for_nodata(cells).reshape(TILE_SIZE, TILE_SIZE)
 
 
-def scatter(places: np.ndarray, values: np.ndarray) -> np.ndarray:
+def scatter(places: np.ndarray, values: np.ndarray | float) -> np.ndarray:
     """A tile that holds `values` at `places` and nodata elsewhere."""
     cells = np.full(TILE_CELLS, np.nan)
     cells[places] = values

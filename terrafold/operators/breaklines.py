@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrafold.functions.grid import BASE_ZOOM
+from terrafold.functions.grid import BASE_ZOOM, cell_width
 from terrafold.kernels import filters
 from terrafold.operators import contours
 from terrafold.operators.skew import never_broadcast
@@ -22,6 +22,8 @@ _CREST, _TOE = 0, 1
 _SMOOTHING_RADIUS = 3
 _BASE_RADIUS = 32
 _TOE_RADIUS = 24
+# A crest runs nearly level. What looks like a ridge but climbs faster is a ripple running down a flank.
+_MAX_CREST_GRADIENT = 0.08
 _COLLAR = 2 * _SMOOTHING_RADIUS + 2 * _BASE_RADIUS + _TOE_RADIUS + 1
 
 
@@ -55,11 +57,13 @@ def _ridge_field(smooth: np.ndarray, on_dike: np.ndarray) -> np.ndarray:
     south, east = np.gradient(smooth)
     (south_south, south_east), east_east = np.gradient(south), np.gradient(east, axis=1)
     bearing = np.arctan2(-2 * south_east, south_south - east_east) / 2
-    slope = np.where(on_dike & (south_south + east_east < 0), east * np.cos(bearing) + south * np.sin(bearing), np.nan)
+    across, along = east * np.cos(bearing) + south * np.sin(bearing), south * np.cos(bearing) - east * np.sin(bearing)
+    is_level = np.abs(along) <= _MAX_CREST_GRADIENT * cell_width(BASE_ZOOM)
+    slope = np.where(on_dike & is_level & (south_south + east_east < 0), across, np.nan)
     return np.array([bearing, slope])[:, _COLLAR:, _COLLAR:]
 
 
-def _segments(toe_field: np.ndarray, ridge_field: np.ndarray):
+def _segments(toe_field: np.ndarray, ridge_field: np.ndarray) -> contours.Segments:
     """The toe segments, and the crest segments in both directions."""
     bearing, slope = ridge_field
     rows, cols = np.nonzero(~np.isnan(contours.square_corners(slope).sum(axis=0)))

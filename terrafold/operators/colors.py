@@ -12,7 +12,6 @@ from terrafold.functions.scalars import each_between
 from terrafold.kernels import png
 from terrafold.operators.distribution import BUCKETS
 from terrafold.operators.skew import broadcast_if_small
-from terrafold.session import materialize
 from terrafold.tasks import Output, Record, map_rows
 
 _MAX_BROADCAST_LAYERS = 50_000
@@ -87,8 +86,8 @@ def _keys(tiles: DataFrame) -> list[str]:
 def _with_legend(tiles: DataFrame, classes: DataFrame, *names: str) -> DataFrame:
     """Give each tile the named columns of its layer's classes, as arrays in class order."""
     entries = F.sort_array(F.collect_list(F.struct("class_no", *names)))
-    legends = materialize(classes.groupBy("layer_name").agg(*(entries[name].alias(name) for name in names)))
-    return tiles.join(broadcast_if_small(legends, legends.count(), _MAX_BROADCAST_LAYERS), "layer_name")
+    legends = classes.groupBy("layer_name").agg(*(entries[name].alias(name) for name in names))
+    return tiles.join(broadcast_if_small(legends, max_rows=_MAX_BROADCAST_LAYERS), "layer_name")
 
 
 def _classes(tile: Record) -> np.ndarray:

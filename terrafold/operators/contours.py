@@ -58,12 +58,16 @@ class Crossings:
         return 2 * side + (np.isin(self.sides, (1, 2)) == leaving)
 
 
+# The level, the start and the end of each of some segments.
+Segments = tuple[np.ndarray, Crossings, Crossings]
+
+
 def square_corners(values: np.ndarray) -> np.ndarray:
     """The four corners of each of a tile's squares, from a grid that starts at its north-west cell."""
     return np.stack([values[row : row + TILE_SIZE, col : col + TILE_SIZE] for row, col in CORNERS])
 
 
-def level_segments(values: np.ndarray) -> tuple[np.ndarray, Crossings, Crossings]:
+def level_segments(values: np.ndarray) -> Segments:
     """Level, start and end of the segments at every whole number; each cuts off the high corners it passes."""
     corners = square_corners(values)
     lowest, highest = np.floor(corners.min(axis=0)), np.floor(corners.max(axis=0))

@@ -28,13 +28,14 @@ def rejected_files(headers: DataFrame, need_crs: bool = False) -> DataFrame:
     return headers.select("path", "size", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def with_copies_marked(headers: DataFrame, key: str) -> DataFrame:
-    """Add copy_of: the lowest `key` of a file with the same bytes, if that is another file.
+def with_copies_marked(headers: DataFrame, key: str, among: Column | str = "true") -> DataFrame:
+    """Add copy_of: the lowest `key` of another file with the same bytes, `among` those that meet a condition.
 
     Only files that share their size with another are read, and large ones are hashed range by range.
     """
-    shared_sizes = headers.groupBy("size").count().where(F.col("count") > 1)
-    chunks = las.read_chunks(headers.join(never_broadcast(shared_sizes), "size", "left_semi"))
+    candidates = headers.where(among)
+    shared_sizes = candidates.groupBy("size").count().where(F.col("count") > 1)
+    chunks = las.read_chunks(candidates.join(never_broadcast(shared_sizes), "size", "left_semi"))
     digests = chunks.select("path", F.concat_ws(":", "start", F.sha2("chunk", 256)).alias("digest"))
     whole = F.sha2(F.array_join(F.sort_array(F.collect_list("digest")), ","), 256)
     files = digests.groupBy("path").agg(whole.alias("digest"))
@@ -47,8 +48,7 @@ def with_copies_marked(headers: DataFrame, key: str) -> DataFrame:
 def audit_boxes(headers: DataFrame, key: str) -> DataFrame:
     """Per readable file: the true extremes of its points, and how many lie outside the declared box."""
     readable = headers.where(las.is_readable())
-    limits = readable.select(key, "box", "scales")
-    points = las.read_points(readable, keep=[key]).join(broadcast_if_small(limits, limits.count()), key)
+    points = las.read_points(readable, keep=[key]).join(broadcast_if_small(readable.select(key, "box", "scales")), key)
 
     def beyond(axis: int, name: str) -> Column:
         slack = F.abs(F.col("scales")[axis]) / 2

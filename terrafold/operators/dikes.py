@@ -30,23 +30,23 @@ def invalid(dikes: DataFrame) -> DataFrame:
 
 def stations(dikes: DataFrame, chunk: int = STATIONS_PER_CHUNK) -> DataFrame:
     """dike_id, design_z, station_m, x and y at every whole metre of the valid crests."""
-    start, length, station = F.col("start_m"), F.col("length_m"), F.col("station_m")
-    east, north = F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")
+    edges = F.posexplode(geometry.edges(F.col("crest"), closed=False)).alias("number", "edge")
     earlier = Window.partitionBy("dike_id").orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
-    first = F.when(F.col("number") == 0, 0).otherwise(F.floor(start) + 1)
-    last = F.floor(start + length)
-    share = F.coalesce(F.try_divide(station - start, length), F.lit(0.0))
-    chunks = (
+    measured_edges = (
         valid(dikes)
-        .select("dike_id", "design_z", F.posexplode(geometry.edges(F.col("crest"), closed=False)).alias("number", "edge"))
+        .select("dike_id", "design_z", edges)
         .select("dike_id", "design_z", "number", "edge.*")
-        .withColumn("length_m", F.sqrt(east * east + north * north))
-        .withColumn("start_m", F.coalesce(F.sum(length).over(earlier), F.lit(0.0)))
-        .withColumn("chunk_m", each_between(first, last, chunk))
-        .repartition(task_count(dikes.sparkSession), "dike_id", "chunk_m")
+        .selectExpr("*", "sqrt(pow(x1 - x0, 2) + pow(y1 - y0, 2)) AS length_m")
+        .withColumn("start_m", F.coalesce(F.sum("length_m").over(earlier), F.lit(0.0)))
+        .selectExpr("*", "if(number = 0, 0, floor(start_m) + 1) AS first_m", "floor(start_m + length_m) AS last_m")
     )
-    return chunks.withColumn("station_m", each_between(F.col("chunk_m"), F.least(F.col("chunk_m") + chunk - 1, last))).select(
-        "dike_id", "design_z", station, (F.col("x0") + share * east).alias("x"), (F.col("y0") + share * north).alias("y")
+    # An edge of many kilometres is shared among tasks before it becomes a row per metre.
+    return (
+        measured_edges.withColumn("chunk_m", each_between(F.col("first_m"), F.col("last_m"), chunk))
+        .repartition(task_count(dikes.sparkSession), "dike_id", "chunk_m")
+        .selectExpr("*", f"explode(sequence(chunk_m, least(chunk_m + {chunk - 1}, last_m))) AS station_m")
+        .selectExpr("*", "coalesce(try_divide(station_m - start_m, length_m), 0) AS share")
+        .selectExpr("dike_id", "design_z", "station_m", "x0 + share * (x1 - x0) AS x", "y0 + share * (y1 - y0) AS y")
     )
 
 

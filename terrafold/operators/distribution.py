@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
@@ -13,7 +14,7 @@ from terrafold.functions.grid import LEVEL, LEVEL_TILE
 from terrafold.functions.scalars import each_between
 from terrafold.operators.ranks import quantiles
 from terrafold.operators.skew import broadcast_if_small
-from terrafold.session import materialize
+from terrafold.session import materialize, materialize_and_count
 from terrafold.tasks import Output, Record, Rows, map_groups, map_rows
 
 BUCKETS = 20
@@ -42,8 +43,9 @@ def value_counts(tiles: DataFrame, max_per_tile: int | None = None) -> DataFrame
 
 def quantile_breaks(tiles: DataFrame, breaks: int = BUCKETS, rank_error: float = 0.0) -> DataFrame:
     """break_no, break_value, cells_at_or_below and data_cells; exact unless a `rank_error` is allowed."""
-    counts = value_counts(tiles, int(np.ceil(1 / rank_error)) if rank_error else None)
-    return quantiles(counts, LEVEL, range(1, breaks + 1), breaks, rescan=not rank_error).withColumnsRenamed(
+    # Exact counts can be as large as the layer, so each pass derives them anew; summaries are stored.
+    counts = materialize(value_counts(tiles, math.ceil(1 / rank_error))) if rank_error else value_counts(tiles)
+    return quantiles(counts, LEVEL, range(1, breaks + 1), breaks).withColumnsRenamed(
         {"step": "break_no", "value": "break_value", "at_or_below": "cells_at_or_below", "total": "data_cells"}
     )
 
@@ -52,9 +54,10 @@ def equal_width_histogram(tiles: DataFrame, bins: int = BUCKETS) -> DataFrame:
     """Exact counts in `bins` equal bins from each level's minimum to its maximum, empty bins included."""
     value, low, high, bin_no = F.col("value"), F.col("low"), F.col("high"), F.col("bin_no")
     counts = value_counts(tiles)
-    ranges = materialize(counts.groupBy(*LEVEL).agg(F.min(value).alias("low"), F.max(value).alias("high")))
+    extremes = counts.groupBy(*LEVEL).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    ranges, levels = materialize_and_count(extremes)
     inner_bin = F.least(1 + F.floor(bins * (value - low) / (high - low)), F.lit(bins))
-    filled = counts.join(broadcast_if_small(ranges, ranges.count()), LEVEL).select(
+    filled = counts.join(broadcast_if_small(ranges, levels), LEVEL).select(
         *ranges.columns, F.when(value == high, bins).otherwise(inner_bin).cast("int").alias("bin_no"), "weight"
     )
     empty = ranges.select("*", each_between(1, bins).alias("bin_no"), F.lit(0).alias("weight"))

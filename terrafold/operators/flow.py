@@ -24,7 +24,7 @@ from terrafold.operators.tiles import (
     with_neighbours,
     with_tile_of_node,
 )
-from terrafold.session import materialize
+from terrafold.session import materialize, materialize_and_count
 from terrafold.tasks import Output, Record, Rows, map_cogroups
 
 # Any collar from 2 up gives the same result; a wider one settles more flats without an exchange.
@@ -66,11 +66,11 @@ def _flat_distances(tiles: DataFrame) -> DataFrame:
     estimates = map_padded(tiles, _FLAT_COLLAR, estimate, schema)
     best = F.min("steps").over(Window.partitionBy("cell"))
     while True:
-        agreed = materialize(estimates.withColumns({"undercut": F.col("steps") > best, "steps": best}))
-        undercut, agreed = agreed.where("undercut").select(*TILE), agreed.drop("undercut")
-        if undercut.isEmpty():
+        compared = estimates.withColumns({"undercut": F.col("steps") > best, "steps": best})
+        agreed, corrections = materialize_and_count(compared, "undercut")
+        undercut, agreed = agreed.where("undercut").select(*TILE).distinct(), agreed.drop("undercut")
+        if not corrections:
             return agreed.where(F.col("steps") < _UNREACHED)
-        undercut = undercut.distinct()
         known, settled = (agreed.join(never_broadcast(undercut), TILE, how) for how in ("left_semi", "left_anti"))
         nearby = only_tiles(tiles, with_neighbours(undercut))
         estimates = settled.unionByName(map_padded_with(nearby, _FLAT_COLLAR, known, estimate, schema))

@@ -9,14 +9,16 @@ is finished there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid
 from terrafold.kernels import graphs
 from terrafold.operators.skew import never_broadcast
-from terrafold.session import materialize
+from terrafold.session import materialize, materialize_and_count
 from terrafold.tasks import Output, Record, Rows, map_groups
 
 MAX_TASK_ROWS = 1_000_000
@@ -31,9 +33,9 @@ def connected_components(edges: DataFrame, max_rows: int = MAX_TASK_ROWS, step:
         nodes, ends = np.unique(np.r_[rows["a"], rows["b"]], return_inverse=True)
         yield {"node": nodes, "component": nodes[graphs.component_labels(len(nodes), *ends.reshape(2, -1))]}
 
-    edges, block, is_last = _blocks(edges.select("a", "b"), max_rows, step)
-    labels = map_groups(edges.withColumn("block", block("a")), ["block"], label, "node long, component long", light=is_last)
-    if is_last:
+    blocks = _Blocks(edges.select("a", "b"), max_rows, step)
+    labels = blocks.solve(blocks.graph, "a", label, "node long, component long")
+    if blocks.is_last:
         return labels
     labels = materialize(labels)
     lowest = labels.groupBy("node").agg(F.min("component").alias("lowest"))
@@ -57,23 +59,25 @@ def accumulate_paths(nodes: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int
     """
 
     def follow(_: Record, rows: Rows) -> Output:
-        names = rows["node"]
-        successor, found = graphs.find_successors(names, rows["next"])
+        # A block is solved twice, and both times its cycles must be cut at the same node.
+        order = np.argsort(rows["node"])
+        names, next_names, weights = (rows[name][order] for name in ("node", "next", "weight"))
+        successor, found = graphs.find_successors(names, next_names)
         successor = graphs.cut_cycles(successor)
         yield {
             "node": names,
-            "next": rows["next"],
+            "next": next_names,
             "last": names[graphs.path_ends(successor)],
-            "total": graphs.upstream_totals(successor, rows["weight"]),
-            "leaves": ~found & (rows["next"] != NOWHERE),
+            "total": graphs.upstream_totals(successor, weights),
+            "leaves": ~found & (next_names != NOWHERE),
         }
 
     def within_blocks(weighted: DataFrame) -> DataFrame:
-        schema = "node long, next long, last long, total long, leaves boolean"
-        return map_groups(weighted.withColumn("block", block("node")), ["block"], follow, schema, light=is_last)
+        return blocks.solve(weighted, "node", follow, "node long, next long, last long, total long, leaves boolean")
 
-    nodes, block, is_last = _blocks(nodes.select("node", "next", "weight"), max_rows, step)
-    if is_last:
+    blocks = _Blocks(nodes.select("node", "next", "weight"), max_rows, step)
+    nodes = blocks.graph
+    if blocks.is_last:
         return within_blocks(nodes).drop("leaves")
     local = materialize(within_blocks(nodes))
     exits = local.where("leaves").select("node", "next", F.col("total").alias("weight"))
@@ -105,31 +109,35 @@ def spill_levels(passes: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int = 1
 
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     lowest = passes.where(F.col("a") != F.col("b")).groupBy(*ends).agg(F.min("height").alias("height"))
-    passes, block, is_last = _blocks(lowest, max_rows // 2, step)
+    blocks = _Blocks(lowest, max_rows // 2, step)
+    passes = blocks.graph
     outgoing = passes.union(passes.select("b", "a", "height")).where(F.col("a") != NOWHERE)
-    schema = "node long, anchor long, floor double"
-    merged = map_groups(outgoing.withColumn("block", block("a")), ["block"], merge, schema, light=is_last)
-    if is_last:
+    merged = blocks.solve(outgoing, "a", merge, "node long, anchor long, floor double")
+    if blocks.is_last:
         return merged.select("node", F.col("floor").alias("level"))
     merged = materialize(merged)
     for end in "ab":
-        anchors = merged.select("node", "anchor").toDF(end, "anchor")
-        passes = passes.join(never_broadcast(anchors), end).drop(end).withColumnRenamed("anchor", end)
+        anchors = never_broadcast(merged.select("node", "anchor").toDF(end, "anchor"))
+        passes = passes.join(anchors, end, "left").withColumn(end, F.coalesce("anchor", end)).drop("anchor")
     outer = spill_levels(passes, max_rows, step + 1).withColumnRenamed("node", "anchor")
     joined = merged.join(never_broadcast(outer), "anchor", "left")
     return joined.select("node", F.greatest("floor", "level").alias("level"))
 
 
-def _blocks(graph: DataFrame, max_rows: int, step: int):
-    """The stored graph, a function from a node column to its block, and whether one block holds it all."""
-    graph = materialize(graph)
-    bits = grid.TILE_BITS + step * _WIDENING_BITS
-    is_last = bits > grid.AXIS_BITS or graph.count() <= max_rows
-    offset = sum(1 << (earlier - 1) for earlier in range(grid.TILE_BITS, bits, _WIDENING_BITS))
+class _Blocks:
+    """The blocks of one step. `graph` is its stored input, and the step `is_last` if one block holds it all."""
 
-    def block(node: str) -> Column:
-        if is_last:
-            return F.lit(0)
-        return grid.cell_id(*(F.shiftright(number + offset, bits) for number in grid.cell_of_id(F.col(node)).values()))
+    def __init__(self, graph: DataFrame, max_rows: int, step: int):
+        self.graph, rows = materialize_and_count(graph)
+        self._bits = grid.TILE_BITS + step * _WIDENING_BITS
+        self._offset = sum(1 << (earlier - 1) for earlier in range(grid.TILE_BITS, self._bits, _WIDENING_BITS))
+        self.is_last = rows <= max_rows or self._bits > grid.AXIS_BITS
 
-    return graph, block, is_last
+    def solve(self, rows: DataFrame, node: str, task: Callable[[Record, Rows], Output], schema: str) -> DataFrame:
+        """Run `task` on the rows of each block; a row lies where its column `node` does."""
+        if self.is_last:
+            block = F.lit(0)
+        else:
+            col, row = (F.shiftright(number + self._offset, self._bits) for number in grid.cell_of_id(node).values())
+            block = grid.cell_id(col, row)
+        return map_groups(rows.withColumn("block", block), ["block"], task, schema, light=self.is_last)

@@ -17,7 +17,7 @@ from terrafold.functions import grid
 from terrafold.functions.scalars import named
 from terrafold.kernels.arrays import EIGHT_NEIGHBOURS, shifted
 from terrafold.operators.heights import above_ground
-from terrafold.operators.tiles import CELLS_SCHEMA, PaddedTile, from_cells, map_padded
+from terrafold.operators.tiles import TILES_SCHEMA, PaddedTile, from_cells, map_padded
 from terrafold.tasks import Output
 
 ZOOM = 16
@@ -26,36 +26,53 @@ TOLERANCE_M = 0.5
 PIT_DEPTH_M = 2.0
 _REACH_CELLS = 16
 _SUPPORT_CELLS = 4
+_IS_LAST_RETURN = "return_number >= return_count"
 
 
-def _is_last_return():
-    return F.col("return_number") >= F.col("return_count")
+def with_height_over_terrain(points: DataFrame, from_top: bool = False) -> DataFrame:
+    """The usable points, once per point_id, with height_m above the highest level that the ground could have.
 
+    That level is the bottom of the point's cell or, with `from_top`, its uphill edge.
+    """
 
-def with_height_over_terrain(points: DataFrame) -> DataFrame:
-    """Add height_m: how far each usable point is above the highest place that the ground there could have."""
+    def terrain(tile: PaddedTile) -> Output:
+        lowest = _without_pits(tile.values)
+        surface = _capped_by_slope(lowest)
+        levels = [shifted(surface)]
+        if from_top:
+            # On a slope a cell reaches up to where the next cell of bare ground begins.
+            bare = np.where(shifted(lowest, collar=_REACH_CELLS) <= surface + TOLERANCE_M, surface, np.nan)
+            levels += [shifted(bare, *steps) for steps in EIGHT_NEIGHBOURS]
+        yield {"cells": np.fmax.reduce(levels)}
 
-    def ceiling(tile: PaddedTile) -> Output:
-        lowest = shifted(tile.values, collar=_SUPPORT_CELLS)
-        around = np.full(lowest.shape, np.nan)
-        for steps in itertools.product(range(-_SUPPORT_CELLS, _SUPPORT_CELLS + 1), repeat=2):
-            if any(steps):
-                np.fmin(around, shifted(tile.values, *steps, collar=_SUPPORT_CELLS), out=around)
-        # A return far below all others near it is noise, and must not drag the ground down with it.
-        surface = np.where(lowest < around - PIT_DEPTH_M, np.nan, lowest)
-        rise = MAX_SLOPE * grid.cell_width(ZOOM)
-        for _ in range(_REACH_CELLS):
-            climbs = [shifted(surface, *steps) + rise * np.hypot(*steps) for steps in ((0, 0), *EIGHT_NEIGHBOURS)]
-            surface = np.fmin.reduce(climbs)
-        yield {"cells": surface}
-
-    lowest = points.groupBy(*named(grid.cell_of_point(ZOOM))).agg(F.min(F.when(_is_last_return(), F.col("z"))).alias("z"))
-    schema = f"tile_col long, tile_row long, {CELLS_SCHEMA}"
-    surface = map_padded(from_cells(lowest, "z"), _REACH_CELLS + _SUPPORT_CELLS, ceiling, schema)
-    return above_ground(points, surface, ZOOM).drop("ground_z")
+    lowest_return = F.expr(f"min(z) FILTER (WHERE {_IS_LAST_RETURN}) AS z")
+    lowest_cells = points.groupBy(*named(grid.cell_of_point(ZOOM))).agg(lowest_return)
+    tiles = map_padded(from_cells(lowest_cells, "z"), _SUPPORT_CELLS + _REACH_CELLS + 1, terrain, TILES_SCHEMA)
+    return above_ground(points.dropDuplicates(["point_id"]), tiles, ZOOM).drop("ground_z")
 
 
 def mark_ground(points: DataFrame) -> DataFrame:
-    """Add is_ground to usable points, from their positions, heights and return numbers."""
-    is_ground = _is_last_return() & F.col("height_m").between(-PIT_DEPTH_M, TOLERANCE_M)
-    return with_height_over_terrain(points).withColumn("is_ground", F.coalesce(is_ground, F.lit(False))).drop("height_m")
+    """The usable points, once per point_id, with is_ground from their positions, heights and return numbers."""
+    is_ground = F.expr(f"({_IS_LAST_RETURN} AND height_m BETWEEN -{PIT_DEPTH_M}D AND {TOLERANCE_M}D) IS TRUE")
+    return with_height_over_terrain(points, from_top=True).withColumn("is_ground", is_ground).drop("height_m")
+
+
+def _without_pits(padded: np.ndarray) -> np.ndarray:
+    """Drop returns far below all others near them: they are noise, and would drag the ground down with them."""
+    lowest = shifted(padded, collar=_SUPPORT_CELLS)
+    around = np.full(lowest.shape, np.nan)
+    for steps in itertools.product(range(-_SUPPORT_CELLS, _SUPPORT_CELLS + 1), repeat=2):
+        if any(steps):
+            np.fmin(around, shifted(padded, *steps, collar=_SUPPORT_CELLS), out=around)
+    return np.where(lowest < around - PIT_DEPTH_M, np.nan, lowest)
+
+
+def _capped_by_slope(surface: np.ndarray) -> np.ndarray:
+    """The highest surface that is nowhere above the given one, nor too steep. Each step uses up a ring of cells."""
+    rise = MAX_SLOPE * grid.cell_width(ZOOM)
+    for _ in range(_REACH_CELLS):
+        capped = shifted(surface).copy()
+        for steps in EIGHT_NEIGHBOURS:
+            np.fmin(capped, shifted(surface, *steps) + rise * np.hypot(*steps), out=capped)
+        surface = capped
+    return surface

@@ -32,14 +32,14 @@ def canopy(first_returns: DataFrame, tiles: DataFrame, zoom: int, cover_height_m
         (F.count_if(F.col("value") > cover_height_m) / F.count("*")).alias("cover"),
         F.max("value").alias("max_height"),
     )
-    p95 = quantiles(heights, CELL, [95], parts=100, rescan=True).select(*CELL, F.col("value").alias("p95_height"))
+    p95 = quantiles(heights, CELL, [95], parts=100).select(*CELL, F.col("value").alias("p95_height"))
     return summaries.join(never_broadcast(p95), CELL)
 
 
 def coverage_gaps(first_returns: DataFrame, tiles: DataFrame, block_zoom: int, max_gap_percent: int) -> DataFrame:
     """Per stored tile: point density, its blocks of dry land, those without a point, and whether to refly."""
-    hits = first_returns.select(*named(grid.cell_of_point(block_zoom)), F.lit(1).alias("points"), F.lit(False).alias("dry"))
-    dry = block_relief(tiles, 1 << (BASE_ZOOM - block_zoom)).select(*CELL, F.lit(0), F.lit(True))
+    hits = first_returns.select(*named(grid.cell_of_point(block_zoom))).selectExpr("*", "1 AS points", "false AS dry")
+    dry = block_relief(tiles, 1 << (BASE_ZOOM - block_zoom)).selectExpr(*CELL, "0 AS points", "true AS dry")
     blocks = hits.union(dry).groupBy(*CELL).agg(F.sum("points").alias("points"), F.bool_or("dry").alias("dry"))
     blocks_per_side_bits = grid.TILE_BITS - (BASE_ZOOM - block_zoom)
     tile = (F.shiftright(cell, blocks_per_side_bits).alias(name) for cell, name in zip(CELL, TILE))
@@ -71,6 +71,6 @@ def vertical_accuracy(control_points: DataFrame, tiles: DataFrame) -> DataFrame:
         F.sqrt(F.avg(error * error)).alias("rmse"),
     )
     sizes = errors.dropna().withColumns({"value": F.abs(error), "weight": F.lit(1)})
-    p95 = quantiles(sizes, ["land_cover"], [95], parts=100, rescan=True)
+    p95 = quantiles(sizes, ["land_cover"], [95], parts=100)
     p95 = p95.select("land_cover", F.col("value").alias("p95_abs_error"))
     return summaries.join(never_broadcast(p95), "land_cover", "left")

@@ -9,14 +9,10 @@ and a cell is visible if its own rise reaches the horizon between the two rays b
 
 The number of passes does not depend on how far the view reaches. Rays double whenever the distance does, so
 they stay a fraction of a cell apart everywhere while every tile, near or far, carries about as many.
-
-Within an octant, u counts steps along the major axis and v cells along the minor one, with 0 <= v <= u.
-Ray j of density d has v = u * j / 2^d.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -27,17 +23,19 @@ from pyspark.sql import functions as F
 from terrafold.functions.grid import TILE, TILE_SIZE
 from terrafold.functions.scalars import each_between
 from terrafold.kernels.arrays import shifted
-from terrafold.kernels.sight import GRAZING_M
+from terrafold.kernels.fans import OCTANTS, Fan, fans
 from terrafold.operators.skew import never_broadcast
-from terrafold.operators.tiles import CELLS_SCHEMA, PaddedTile, map_padded, map_padded_with
-from terrafold.session import materialize
+from terrafold.operators.tiles import TILES_SCHEMA, PaddedTile, map_padded, map_padded_with
+from terrafold.session import materialize_and_count
 from terrafold.tasks import Output, Rows
 
-RAYS_PER_CELL = 2
 MIN_DENSITY = 11
-_OCTANTS = tuple(itertools.product((False, True), (1, -1), (1, -1)))
+EXACT_STEPS = 8
 _RAY = ["fan", "density", "ray"]
-_CROSSING_SCHEMA = "tile_col long, tile_row long, fan int, density int, ray long, u long, v long, rise double, beside double"
+# A ray's passage through a tile: where the tile ends, the rise that it adds, and what it adds to the next ray.
+_CROSSING_SCHEMA = (
+    "tile_col long, tile_row long, fan int, density int, ray long, u long, v long, rise double, beside double"
+)
 
 
 @dataclass(frozen=True)
@@ -52,43 +50,45 @@ class Eye:
 def viewshed(tiles: DataFrame, eyes: Sequence[Eye], min_density: int = MIN_DENSITY) -> DataFrame:
     """The same tiles with 1 in each data cell that any eye sees and 0 in the others. Nodata hides nothing."""
 
+    def fans_of(tile: PaddedTile) -> Iterator[tuple[int, Fan]]:
+        for eye_no, eye in enumerate(eyes):
+            top, left = tile.tile_row * TILE_SIZE - eye.cell_row, tile.tile_col * TILE_SIZE - eye.cell_col
+            for fan in fans(tile.values - eye.z, top, left, min_density):
+                yield eye_no * len(OCTANTS) + fan.octant, fan
+
     def report(tile: PaddedTile) -> Output:
-        for fan in _fans(tile, eyes, min_density):
-            rise = np.where(fan.owned, fan.rises, -np.inf).max(axis=0)
-            place = {"fan": fan.number, "density": fan.density, "u": fan.u[-1], "v": fan.v[-1]}
+        for number, fan in fans_of(tile):
+            rise = fan.steepest_rises()
+            place = {"fan": number, "density": fan.density, "u": fan.u[-1], "v": fan.v[-1]}
             yield {**place, "ray": fan.rays, "rise": rise, "beside": np.r_[rise[1:], -np.inf]}
 
     def judge(tile: PaddedTile, entering: Rows) -> Output:
-        seen = np.zeros(tile.values.shape, bool)
+        seen = np.zeros((TILE_SIZE, TILE_SIZE), bool)
         for eye in eyes:
-            row, col = eye.cell_row - tile.tile_row * TILE_SIZE, eye.cell_col - tile.tile_col * TILE_SIZE
-            if 0 <= row < TILE_SIZE and 0 <= col < TILE_SIZE:
-                shifted(seen)[row, col] = True
-        for fan in _fans(tile, eyes, min_density):
-            horizon, own = np.full(len(fan.rays), -np.inf), entering["fan"] == fan.number
+            if (eye.cell_col // TILE_SIZE, eye.cell_row // TILE_SIZE) == (tile.tile_col, tile.tile_row):
+                seen[eye.cell_row % TILE_SIZE, eye.cell_col % TILE_SIZE] = True
+        for number, fan in fans_of(tile):
+            horizon, own = np.full(len(fan.rays), -np.inf), entering["fan"] == number
             horizon[entering["ray"][own] - fan.rays[0]] = entering["horizon"][own]
             fan.cells(seen)[...] |= fan.visible(horizon)
-        yield {"cells": shifted(np.where(np.isnan(tile.values), np.nan, seen))}
+        yield {"cells": np.where(np.isnan(shifted(tile.values, collar=EXACT_STEPS)), np.nan, seen)}
 
-    crossings = materialize(map_padded(tiles, 1, report, _CROSSING_SCHEMA))
+    reports = map_padded(tiles, 1, report, _CROSSING_SCHEMA)
+    crossings, with_denser_rays = materialize_and_count(reports, f"density > {min_density}")
+    if with_denser_rays:
+        crossings = crossings.unionByName(_inherited_rises(crossings, min_density), allowMissingColumns=True)
     before = Window.partitionBy(*_RAY).orderBy("u", "v").rowsBetween(Window.unboundedPreceding, -1)
-    entering = (
-        crossings.unionByName(_inherited_rises(crossings, min_density), allowMissingColumns=True)
-        .withColumn("horizon", F.max("rise").over(before))
-        .select(*TILE, "fan", "ray", "horizon")
-        .dropna()
-    )
-    return map_padded_with(tiles, 1, entering, judge, f"tile_col long, tile_row long, {CELLS_SCHEMA}")
+    entering = crossings.select(*TILE, "fan", "ray", F.max("rise").over(before).alias("horizon")).dropna()
+    return map_padded_with(tiles, EXACT_STEPS, entering, judge, TILES_SCHEMA)
 
 
 def _inherited_rises(crossings: DataFrame, min_density: int) -> DataFrame:
     """For each ray, what lies nearer to the eye, where rays are sparser: read off between the two beside it."""
     totals = crossings.groupBy(*_RAY).agg(F.max("rise").alias("rise"), F.max("beside").alias("beside"))
-    position = F.col("ray") / 2.0 ** (F.col("density") - F.col("inner_density"))
     lookups = (
         totals.select(*_RAY, each_between(min_density, F.col("density") - 1).alias("inner_density"))
-        .withColumn("inner_ray", F.floor(position))
-        .withColumn("share", position - F.col("inner_ray"))
+        .selectExpr("*", "ray / pow(2, density - inner_density) AS position")
+        .selectExpr("*", "floor(position) AS inner_ray", "position - floor(position) AS share")
     )
     inner = totals.withColumnsRenamed({"density": "inner_density", "ray": "inner_ray"})
     rise, beside, share = F.col("rise"), F.col("beside"), F.col("share")
@@ -96,55 +96,3 @@ def _inherited_rises(crossings: DataFrame, min_density: int) -> DataFrame:
     return lookups.join(never_broadcast(inner), ["fan", "inner_density", "inner_ray"]).select(
         *_RAY, F.lit(0).alias("u"), between.when(share <= 0.5, rise).otherwise(beside).alias("rise")
     )
-
-
-def _fans(tile: PaddedTile, eyes: Sequence[Eye], min_density: int) -> Iterator[_Fan]:
-    for number, (eye, octant) in enumerate(itertools.product(eyes, _OCTANTS)):
-        by_columns, u_sign, v_sign = octant
-        rows = np.arange(TILE_SIZE) + tile.tile_row * TILE_SIZE - eye.cell_row
-        cols = np.arange(TILE_SIZE) + tile.tile_col * TILE_SIZE - eye.cell_col
-        major, minor = (cols, rows) if by_columns else (rows, cols)
-        u, v = u_sign * major[::u_sign], v_sign * minor[::v_sign]
-        if u[-1] >= max(v[0], 1) and v[-1] >= 0:
-            yield _Fan(number, octant, tile.values - eye.z, u[u > 0], v, min_density)
-
-
-class _Fan:
-    """The rays of one eye and octant within one tile, sampled at every step."""
-
-    def __init__(self, number: int, octant: tuple, heights: np.ndarray, u: np.ndarray, v: np.ndarray, min_density: int):
-        self.number, self._octant, self._heights, self.u, self.v = number, octant, heights, u, v
-        self.density = max(min_density, int(RAYS_PER_CELL * u[-1] - 1).bit_length())
-        count = 1 << self.density
-        self.rays = np.arange(max(v[0] - 1, 0) * count // u[-1], min((v[-1] + 1) * count // u[0], count) + 1)
-
-        # Positions count from the collar cell before v[0]. The tile owns the samples up to its last cell
-        # centre; those beyond belong to the next tile but are needed for the cells beside them.
-        position = u[:, None] * (self.rays / count) - (v[0] - 1)
-        inside = (position > 0) & (position < TILE_SIZE + 1)
-        self.owned = position <= TILE_SIZE
-        lines = (self._turned(heights) - GRAZING_M) / u[:, None]
-        along = (position + (TILE_SIZE + 2) * np.arange(len(u))[:, None])[inside]
-        self.rises = np.full(position.shape, -np.inf)
-        self.rises[inside] = np.fmax(np.interp(along, np.arange(lines.size), lines.ravel()), -np.inf)
-
-    def _turned(self, padded: np.ndarray) -> np.ndarray:
-        by_columns, u_sign, v_sign = self._octant
-        return (padded.T if by_columns else padded)[::u_sign, ::v_sign][-1 - len(self.u) : -1]
-
-    def cells(self, padded: np.ndarray) -> np.ndarray:
-        """A view of the tile's cells in a padded grid, indexed by u and v."""
-        return self._turned(padded)[:, 1:-1]
-
-    def visible(self, entering: np.ndarray) -> np.ndarray:
-        """Which cells, by u and v, lie in this octant and reach the horizon."""
-        horizons = np.maximum.accumulate(np.vstack([entering, self.rises[:-1]]), axis=0)
-        u, last = self.u[:, None], len(self.rays) - 1
-        position = np.clip(self.v * 2.0**self.density / u - self.rays[0], 0, last)
-        ray = position.astype(int)
-        near, far = (np.take_along_axis(horizons, index, axis=1) for index in (ray, np.minimum(ray + 1, last)))
-        share = position - ray
-        horizon = np.where(share <= 0.5, near, far)
-        both = np.minimum(near, far) > -np.inf
-        horizon[both] = near[both] + share[both] * (far[both] - near[both])
-        return (self.v >= 0) & (self.v <= u) & (self.cells(self._heights) / u >= horizon)

@@ -44,7 +44,8 @@ def list_levels(tiles: DataFrame, attributes: DataFrame) -> DataFrame:
 def audit(tiles: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per layer and zoom with tiles or metadata: tiles, empty_tiles, tiles_outside the bounds, and a status."""
     bounds = metadata_bounds(F.col("attr_json"))
-    metadata = attributes.where(_is_metadata()).select(*LEVEL, bounds.alias("bounds"), bounds.isNotNull().alias("valid"))
+    metadata = attributes.where(_is_metadata()).select(*LEVEL, bounds.alias("bounds"))
+    metadata = metadata.withColumn("valid", F.col("bounds").isNotNull())
     col_min, row_min, col_max, row_max = (F.col(f"bounds.{name}") for name in BOUNDS)
     inside = F.col("tile_col").between(col_min, col_max) & F.col("tile_row").between(row_min, row_max)
     counts = (
@@ -84,5 +85,5 @@ def attribute_changes(before: DataFrame, upserts: DataFrame, after: DataFrame) -
     is_kept = F.col("written").isNull()
     action = F.when(is_kept, "kept").when(F.col("existed"), "replaced").otherwise("inserted")
     bounds = F.when(_is_metadata(), metadata_bounds(F.col("attr_json")))
-    kept_json = F.when(is_kept, F.col("attr_json"))
-    return after.withColumn("bounds", bounds).select(*key, action.alias("action"), "bounds.*", kept_json.alias("kept_json"))
+    kept_json = F.when(is_kept, F.col("attr_json")).alias("kept_json")
+    return after.withColumn("bounds", bounds).select(*key, action.alias("action"), "bounds.*", kept_json)

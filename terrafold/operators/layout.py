@@ -14,13 +14,8 @@ BOUNDS = ["col_min", "row_min", "col_max", "row_max"]
 
 def key_bounds(tiles: DataFrame, *others: str) -> DataFrame:
     """Per layer and zoom: the number of tiles and the inclusive bounds of their keys."""
-    return tiles.groupBy(*LEVEL, *others).agg(
-        F.count("*").alias("tiles"),
-        F.min("tile_col").alias("col_min"),
-        F.max("tile_col").alias("col_max"),
-        F.min("tile_row").alias("row_min"),
-        F.max("tile_row").alias("row_max"),
-    )
+    bounds = (f"{end}(tile_{axis}) AS {axis}_{end}" for axis in ("col", "row") for end in ("min", "max"))
+    return tiles.groupBy(*LEVEL, *others).agg(F.expr("count(*) AS tiles"), *map(F.expr, bounds))
 
 
 def describe_levels(tiles: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from terrafold.operators.ground import with_height_over_terrain
 from terrafold.operators.points import BUILDING, GROUND, VEGETATION
 from terrafold.operators.ranks import quantiles
 from terrafold.operators.skew import broadcast_if_small
-from terrafold.session import materialize
+from terrafold.session import materialize, materialize_and_count
 
 POINT_LABELS = ["ground", "vegetation", "building"]
 _POINT_FEATURES = ["height_band", "intensity_band", "returns_before", "returns_after"]
@@ -28,11 +28,12 @@ _RELIEF_STEP = 0.05
 def point_label() -> Column:
     """ground, vegetation or building by the vendor's class_code; null for any other code."""
     code = F.col("class_code")
-    return F.when(code == GROUND, "ground").when(code.isin(*VEGETATION), "vegetation").when(code == BUILDING, "building")
+    is_vegetation = code.isin(*VEGETATION)
+    return F.when(code == GROUND, "ground").when(is_vegetation, "vegetation").when(code == BUILDING, "building")
 
 
 def point_features(points: DataFrame) -> DataFrame:
-    """Add the classifier's features to usable points. All are small integers, and none depends on class_code."""
+    """The usable points, once per point_id, with features: small integers that do not depend on class_code."""
 
     def bounded(value: Column, low: float, high: float) -> Column:
         return F.least(F.greatest(value, F.lit(low)), F.lit(high))
@@ -83,10 +84,10 @@ def correct_heights(examples: DataFrame, rows: DataFrame, min_examples: int = 3)
         (F.col("z") - F.col("dem_z")).alias("value"),
         F.lit(1).alias("weight"),
     )
-    medians = materialize(quantiles(errors, ["cover"], [1], parts=2))
+    medians, covers = materialize_and_count(quantiles(errors, ["cover"], [1], parts=2))
     overall = medians.where(F.col("cover") == "").first()
-    biases = medians.where(F.col("total") >= min_examples).select("cover", "value")
-    joined = rows.withColumn("cover", tidy_label("land_cover")).join(broadcast_if_small(biases, biases.count()), "cover", "left")
+    biases = broadcast_if_small(medians.where(F.col("total") >= min_examples).select("cover", "value"), covers)
+    joined = rows.withColumn("cover", tidy_label("land_cover")).join(biases, "cover", "left")
     correction = F.coalesce("value", F.lit(overall.value if overall else 0.0))
     return joined.select(*rows.columns, (F.col("dem_z") + correction).alias("corrected_z"))
 
@@ -96,8 +97,8 @@ def cluster_terrain(blocks: DataFrame, clusters: int) -> DataFrame:
     blocks = materialize(blocks)
     moments = blocks.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _RELIEF_FEATURES)).first()
     scores = [(F.col(name) - mean) / sd if sd else F.lit(0.0) for name, (mean, sd) in zip(_RELIEF_FEATURES, moments)]
-    coarse = [(F.rint(score / _RELIEF_STEP) * _RELIEF_STEP).alias(name) for name, score in zip(_RELIEF_FEATURES, scores)]
-    table = _in_fixed_order(blocks.select(*coarse).groupBy(*_RELIEF_FEATURES).count(), _RELIEF_FEATURES)
+    coarse = blocks.select(*(F.rint(score / _RELIEF_STEP) * _RELIEF_STEP for score in scores)).toDF(*_RELIEF_FEATURES)
+    table = _in_fixed_order(coarse.groupBy(*_RELIEF_FEATURES).count(), _RELIEF_FEATURES)
     if table.isEmpty():
         return blocks.withColumn("cluster_no", F.lit(1))
     vectors = VectorAssembler(inputCols=_RELIEF_FEATURES, outputCol="features").transform(table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from terrafold.kernels.solvers import MAX_ITERATIONS, conjugate_gradients
 from terrafold.operators.skew import never_broadcast
-from terrafold.session import materialize
+from terrafold.session import materialize, materialize_and_count, materialize_and_measure
 from terrafold.tasks import Output, Record, Rows, map_cogroups
 
 MAX_TASK_ENTRIES = 2_000_000
@@ -21,11 +21,11 @@ def solve(matrix: DataFrame, loads: DataFrame, tolerance: float, max_entries: in
     ends when no residual, divided by its diagonal entry, exceeds `tolerance`. A matrix that is counted and
     found small is solved in one task; a larger one stays distributed, at one join for each iteration.
     """
-    matrix = materialize(matrix.groupBy("i", "j").agg(F.sum("entry").alias("entry")))
+    matrix, entry_count = materialize_and_count(matrix.groupBy("i", "j").agg(F.sum("entry").alias("entry")))
     diagonal = matrix.where(F.col("i") == F.col("j")).select("i", F.col("entry").alias("diagonal"))
     totals = loads.groupBy("i").agg(F.sum("load").alias("load"))
     unknowns = diagonal.join(never_broadcast(totals), "i", "left").fillna({"load": 0.0})
-    if matrix.count() > max_entries:
+    if entry_count > max_entries:
         return _solve_distributed(matrix, unknowns, tolerance)
 
     def solve_in_task(_: Record, entries: Rows, rows: Rows) -> Output:
@@ -53,8 +53,9 @@ def _solve_distributed(matrix: DataFrame, unknowns: DataFrame, tolerance: float)
         state, last_energy = state.withColumn("direction", guess + energy / last_energy * direction), energy
         products = matrix.join(never_broadcast(state.select(F.col("i").alias("j"), "direction")), "j")
         responses = products.groupBy("i").agg(F.sum(F.col("entry") * direction).alias("response"))
-        state = materialize(state.join(never_broadcast(responses), "i"))
-        stride = energy / state.agg(F.sum(direction * response)).first()[0]
+        state = state.join(never_broadcast(responses), "i")
+        state, measured = materialize_and_measure(state, curvature="sum(direction * response)")
+        stride = energy / measured["curvature"]
         moved = {"solution": F.col("solution") + stride * direction, "residual": residual - stride * response}
         state = state.withColumns(moved).drop("response")
     raise ArithmeticError("conjugate gradients did not converge")

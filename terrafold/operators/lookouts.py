@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid, projection
-from terrafold.functions.grid import AXIS_CELLS, BASE_ZOOM, CELL, TILE
-from terrafold.functions.scalars import each_between, floor_div, named
+from terrafold.functions.grid import BASE_ZOOM, CELL, TILE, TILE_CELLS, TILE_SIZE
+from terrafold.functions.scalars import named
+from terrafold.kernels.arrays import cell_columns, scatter
+from terrafold.operators import squares
 from terrafold.operators.boxes import BOX, crop_to_tiles
-from terrafold.operators.sightlines import CELL_WIDTH, EYE, boxes_around, plan_distance, trace, views
-from terrafold.operators.skew import CrowdedKeys, never_broadcast
-from terrafold.operators.tiles import sample_sparse
-from terrafold.session import materialize, task_count
+from terrafold.operators.sightlines import CELL_WIDTH, EYE, boxes_around, plan_distance, reach_in_cells, trace, views
+from terrafold.operators.skew import CrowdedKeys, join_in_shares, never_broadcast
+from terrafold.operators.squares import SQUARE
+from terrafold.operators.tiles import CELLS_SCHEMA, sample_sparse
+from terrafold.session import materialize
+from terrafold.tasks import Output, Record, Rows, map_groups
 
 DEFAULT_HEIGHT_M = 1.5
 MAX_LATITUDE = 85.0
+SQUARES_PER_TASK = 100_000
 _PARTNERS_PER_SHARE = 1000
 
 
@@ -45,57 +51,89 @@ def standing(viewers: DataFrame, tiles: DataFrame) -> DataFrame:
 
 def view_sizes(lookouts: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per lookout: its targets, the visible ones, and the visible ones whose line crosses nodata."""
-    visible = F.col("visible")
-    return (
-        views(lookouts, tiles)
-        .groupBy("viewer_id")
-        .agg(
-            F.count("*").alias("target_cells"),
-            F.count_if(visible).alias("visible_cells"),
-            F.count_if(visible & F.col("doubtful")).alias("doubtful_cells"),
-        )
-    )
+    sizes = _cell_counts(target_cells="targets", visible_cells="visible", doubtful_cells="visible & doubtful")
+    return views(lookouts, tiles).groupBy("viewer_id").agg(*sizes)
 
 
-def combined_view(lookouts: DataFrame, tiles: DataFrame) -> DataFrame:
+def watchers_per_cell(stored_views: DataFrame, squares_per_task: int = SQUARES_PER_TASK) -> DataFrame:
     """Per cell in some lookout's range: how many have it in_range and how many it is seen_by.
 
-    Also its ground_z, and seen_at_z, the lowest altitude over it that any of them could see.
+    The views over a tile are added up in one task, or in several if very many lookouts watch it.
     """
+
+    def add_up(tile: Record, rows: Rows) -> Output:
+        in_range = np.bincount(squares.places(rows, "targets"), minlength=TILE_CELLS)
+        seen_by = np.bincount(squares.places(rows, "visible"), minlength=TILE_CELLS)
+        places = np.flatnonzero(in_range)
+        cells = cell_columns(tile, *np.divmod(places, TILE_SIZE))
+        yield {**cells, "in_range": in_range[places], "seen_by": seen_by[places]}
+
+    schema = "cell_col long, cell_row long, in_range long, seen_by long"
+    located = squares.with_tile(stored_views.select("viewer_id", *SQUARE, "targets", "visible"))
+    crowded = CrowdedKeys(located, TILE, squares_per_task)
+    ordinary, much_watched = crowded.split(located)
+    counts = map_groups(ordinary, TILE, add_up, schema)
+    if not crowded:
+        return counts
+    shares = map_groups(crowded.deal(much_watched, ["viewer_id"]), [*TILE, "share"], add_up, schema)
+    return counts.union(shares.groupBy(*CELL).sum("in_range", "seen_by"))
+
+
+def joint_viewshed(stored_views: DataFrame) -> DataFrame:
+    """Tiles with 1 where any lookout sees the ground, 0 in their other targets, and nodata elsewhere."""
+
+    def paint(_: Record, rows: Rows) -> Output:
+        cells = scatter(squares.places(rows, "targets"), 0.0)
+        cells[squares.places(rows, "visible")] = 1.0
+        yield {"cells": cells}
+
+    united = stored_views.groupBy(*SQUARE).agg(*(F.bit_or(mask).alias(mask) for mask in ("targets", "visible")))
+    return map_groups(squares.with_tile(united), TILE, paint, CELLS_SCHEMA, keep=TILE)
+
+
+def needed_heights(lookouts: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Per target that no lookout sees: its ground_z, and seen_at_z, the lowest altitude that one would see."""
+    stored_views = materialize(views(lookouts, tiles, heights=True))
+    seen = stored_views.groupBy(*SQUARE).agg(F.bit_or("visible").alias("seen"))
+    with_blind_spots = stored_views.join(never_broadcast(seen), SQUARE).where("(targets & ~seen) != 0")
+    # A hidden target's place in the arrays is the number of hidden targets at lower bits.
+    place = F.expr("bit_count(targets & ~visible & ~shiftleft(-1L, bit))")
     return (
-        views(lookouts, tiles)
+        squares.each_cell(with_blind_spots, "targets & ~seen")
         .groupBy(*CELL)
-        .agg(
-            F.count("*").alias("in_range"),
-            F.count_if("visible").alias("seen_by"),
-            F.min("z").alias("ground_z"),
-            F.min("seen_at_z").alias("seen_at_z"),
-        )
+        .agg(F.min(F.col("hidden_z")[place]).alias("ground_z"), F.min(F.col("seen_at_z")[place]).alias("seen_at_z"))
     )
 
 
 def view_changes(viewers: DataFrame, old_tiles: DataFrame, new_tiles: DataFrame) -> DataFrame:
     """Per viewer standing on both layers: the targets in both that it kept, gained, lost or never saw."""
-
-    def verdicts(tiles: DataFrame, name: str) -> DataFrame:
-        return views(standing(viewers, tiles), tiles).select("viewer_id", *CELL, F.col("visible").alias(name))
-
-    both = verdicts(old_tiles, "old").join(never_broadcast(verdicts(new_tiles, "new")), ["viewer_id", *CELL])
-    old, new = F.col("old"), F.col("new")
-    kinds = {"kept_cells": old & new, "gained_cells": ~old & new, "lost_cells": old & ~new, "hidden_cells": ~old & ~new}
-    return both.groupBy("viewer_id").agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
+    new_eyes = standing(viewers, new_tiles).select("viewer_id", F.col("eye_z").alias("new_eye_z"))
+    on_both = materialize(standing(viewers, old_tiles).join(never_broadcast(new_eyes), "viewer_id"))
+    old = views(on_both, old_tiles).withColumnsRenamed({"targets": "old_targets", "visible": "was_visible"})
+    new = views(on_both.withColumn("eye_z", F.col("new_eye_z")), new_tiles)
+    kinds = _cell_counts(
+        kept_cells="shared & was_visible & visible",
+        gained_cells="shared & ~was_visible & visible",
+        lost_cells="shared & was_visible & ~visible",
+        hidden_cells="shared & ~was_visible & ~visible",
+    )
+    both = old.join(never_broadcast(new), ["viewer_id", *SQUARE])
+    return both.withColumn("shared", F.expr("old_targets & targets")).groupBy("viewer_id").agg(*kinds)
 
 
 def intervisibility(lookouts: DataFrame, tiles: DataFrame, max_distance_m: float) -> DataFrame:
-    """Per pair of lookouts at most `max_distance_m` apart: their distance and whether they see each other."""
+    """Per pair of lookouts at most `max_distance_m` apart: their distance and whether they see each other.
+
+    A lookout meets only those in its own and the adjacent zones, which are that distance wide.
+    """
     side = int(max_distance_m / CELL_WIDTH) + 1
-    square = {"square_col": floor_div(F.col("eye_col"), side), "square_row": floor_div(F.col("eye_row"), side)}
-    lookouts = materialize(lookouts.select("viewer_id", *EYE, *named(square)))
-    targets = lookouts.toDF("viewer_b", *CELL, "z", *square)
+    zone = {"zone_col": F.expr(f"eye_col DIV {side}"), "zone_row": F.expr(f"eye_row DIV {side}")}
+    lookouts = materialize(lookouts.select("viewer_id", *EYE, *named(zone)))
+    targets = lookouts.toDF("viewer_b", *CELL, "z", *zone)
     eyes = lookouts.withColumnRenamed("viewer_id", "viewer_a")
-    for name in square:
-        eyes = eyes.withColumn(name, each_between(F.col(name) - 1, F.col(name) + 1))
-    pairs = _join_in_shares(targets, eyes, list(square), by=["viewer_b"]).drop(*square)
+    for name in zone:
+        eyes = eyes.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
+    pairs = join_in_shares(targets, eyes, list(zone), by=["viewer_b"], limit=_PARTNERS_PER_SHARE).drop(*zone)
     near = pairs.where((F.col("viewer_a") < F.col("viewer_b")) & (plan_distance() <= max_distance_m))
     return trace(near, tiles).select("viewer_a", "viewer_b", plan_distance().alias("distance_m"), "visible")
 
@@ -105,10 +143,11 @@ def watch_coverage(dikes: DataFrame, lookouts: DataFrame, tiles: DataFrame) -> D
     vertices = dikes.select("dike_id", F.inline("crest")).select("dike_id", *named(grid.cell_of_point(BASE_ZOOM)))
     crests = materialize(sample_sparse(vertices.distinct(), tiles, "z").drop("has_tile"))
     targets = crests.select(*CELL, "z").dropna().distinct().withColumns(grid.tile_of_cell())
-    reach = F.floor(F.least(F.col("range_m") / CELL_WIDTH, F.lit(AXIS_CELLS))) + 1
-    nearby = crop_to_tiles(boxes_around(lookouts, reach), targets.select(*TILE).distinct()).drop(*BOX)
-    lines = _join_in_shares(targets, nearby, TILE, by=CELL).where(plan_distance() <= F.col("range_m"))
-    seen = trace(lines.select("viewer_id", *EYE, *CELL, "z"), tiles).where("visible").select("viewer_id", *CELL)
+    ranges = boxes_around(lookouts.select("*", reach_in_cells()), F.col("reach"))
+    nearby = crop_to_tiles(ranges, targets.select(*TILE).distinct()).drop(*BOX)
+    candidates = join_in_shares(targets, nearby, TILE, by=CELL, limit=_PARTNERS_PER_SHARE)
+    lines = candidates.where(plan_distance() <= F.col("range_m")).select("viewer_id", *EYE, *CELL, "z")
+    seen = trace(lines, tiles).where("visible").select("viewer_id", *CELL)
     cell = grid.cell_id(F.col("cell_col"), F.col("cell_row"))
     return (
         crests.join(never_broadcast(seen), CELL, "left")
@@ -121,8 +160,6 @@ def watch_coverage(dikes: DataFrame, lookouts: DataFrame, tiles: DataFrame) -> D
     )
 
 
-def _join_in_shares(targets: DataFrame, eyes: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
-    """An equi-join whose output is far larger than its input, so crowded keys are split by count, not bytes."""
-    crowded, keys = CrowdedKeys(targets, keys, _PARTNERS_PER_SHARE), [*keys, "share"]
-    dealt = crowded.deal(targets, by).repartition(task_count(targets.sparkSession), *keys)
-    return dealt.join(never_broadcast(crowded.replicate(eyes)), keys).drop("share")
+def _cell_counts(**masks: str) -> list[Column]:
+    """Aggregates that count the cells of some masks, given as SQL."""
+    return [F.expr(f"sum(bit_count({mask})) AS {name}") for name, mask in masks.items()]

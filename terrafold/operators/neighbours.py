@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from terrafold.functions import grid
 from terrafold.functions.grid import CELL, HALF_WORLD
-from terrafold.functions.scalars import each_between, named
+from terrafold.functions.scalars import each_between
 from terrafold.operators.graphs import with_component
 from terrafold.operators.skew import never_broadcast
-from terrafold.session import materialize, task_count
+from terrafold.session import materialize, materialize_and_count
 
 _FEW_POINTS = 32
 _MAX_DEPTH = 24
@@ -25,9 +25,9 @@ def inverse_distance_cells(points: DataFrame, zoom: int, radius_m: float, min_di
     """Per cell with points within `radius_m` of its centre: num_points, and their z weighted by 1 / distance²."""
     x, y = F.col("x"), F.col("y")
     reach = radius_m / grid.cell_width(zoom) + 1e-6
-    # Nearby points share a task, so most of their contributions are added up before the shuffle.
-    patch = grid.cell_of_point(zoom - 4).values()
-    near = points.select(x, y, "z").repartition(task_count(points.sparkSession), *patch)
+    # Nearby points share a task, so most of their contributions are added up before the next shuffle. Unlike a
+    # repartition, a rebalance lets Spark split a crowded spot between tasks.
+    near = points.select(x, y, "z").withColumns(grid.cell_of_point(zoom - 4)).hint("rebalance", *CELL)
     for name, position in zip(CELL, (grid.col_position(x, zoom) - 0.5, grid.row_position(y, zoom) - 0.5)):
         near = near.withColumn(name, each_between(F.ceil(position - reach), F.floor(position + reach)))
     squared = _squares(x - grid.centre_x(F.col("cell_col"), zoom), y - grid.centre_y(F.col("cell_row"), zoom))
@@ -50,7 +50,7 @@ def isolated(points: DataFrame, radius_m: float, min_neighbours: int) -> DataFra
     full = in_cubes.groupBy(*cube).agg(is_full.alias("full")).where("full")
     suspects = in_cubes.join(never_broadcast(full), list(cube), "left_anti").drop(*cube)
 
-    sides = {"x": radius_m, "y": radius_m, "z": 16 * radius_m}
+    sides = {"x": 2 * radius_m, "y": 2 * radius_m, "z": 16 * radius_m}
     others = points.select(
         *(F.col(axis).alias(f"other_{axis}") for axis in sides),
         *(F.floor(F.col(axis) / side).alias(f"bucket_{axis}") for axis, side in sides.items()),
@@ -60,8 +60,7 @@ def isolated(points: DataFrame, radius_m: float, min_neighbours: int) -> DataFra
         suspects = suspects.withColumn(f"bucket_{axis}", each_between(*ends))
     buckets = [f"bucket_{axis}" for axis in sides]
     return (
-        others.repartition(task_count(points.sparkSession), *buckets)
-        .join(never_broadcast(suspects), buckets)
+        others.join(never_broadcast(suspects), buckets)
         .where(_squares(*(F.col(axis) - F.col(f"other_{axis}") for axis in sides)) <= radius_m**2)
         .groupBy(*points.columns)
         .agg((F.count("*") - 1).alias("neighbours"))
@@ -120,11 +119,12 @@ def _box_links(spots: DataFrame, link_m: float, few_points: int) -> DataFrame:
         pairs = _nearby_boxes(boxes) if pairs is None else _quarters(pairs)
         judged = with_both(pairs, boxes).where(_squares(gap("x"), gap("y")) <= link_m**2)
         is_crowded = (F.least("a_n", "b_n") > few_points) & F.lit(depth < _MAX_DEPTH)
-        judged = materialize(judged.select("a", "b", *_PAIR, is_linked.alias("linked"), is_crowded.alias("crowded")))
+        judged = judged.select("a", "b", *_PAIR, is_linked.alias("linked"), is_crowded.alias("crowded"))
+        judged, undecided = materialize_and_count(judged, "crowded AND NOT linked")
         compared = with_both(judged.where("NOT linked AND NOT crowded"), spots).where(is_linked)
         links.append(judged.where("linked").select("a", "b").union(compared.select("a", "b")).distinct())
         pairs = judged.where("crowded AND NOT linked").select("a", "b", *_PAIR)
-        if pairs.isEmpty():
+        if not undecided:
             return reduce(DataFrame.union, links)
         pairs = materialize(pairs.join(never_broadcast(links[-1]), ["a", "b"], "left_anti"))
         in_doubt = pairs.select(*_PAIR[:2]).union(pairs.select(*_PAIR[2:])).toDF(*_BOX).distinct()

@@ -31,18 +31,19 @@ def invalid(parcels: DataFrame) -> DataFrame:
 
 
 def clip_points(points: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Each usable point, once for every valid parcel that holds it, with that parcel_id."""
-    cell = grid.cell_of_point(BASE_ZOOM)
-    located = points.withColumns({**grid.tile_of_cell(**cell), "band": F.shiftright(cell["cell_row"], _BAND_BITS)})
+    """Each usable point_id, once for every valid parcel that holds it, with that parcel_id."""
+    cell, tile = grid.cell_of_point(BASE_ZOOM), grid.tile_of_point(BASE_ZOOM)
+    keys = {**tile, "band": F.shiftright(cell["cell_row"], _BAND_BITS)}
+    located = points.dropDuplicates(["point_id"]).withColumns(keys)
     band = F.col("band")
     bands = (
-        _outlines_by_tile(parcels, located.select(*TILE).distinct(), centres_only=False)
+        _outlines_by_tile(parcels, points.select(*named(tile)).distinct(), centres_only=False)
         .withColumn("band", each_between(F.shiftright("first_row", _BAND_BITS), F.shiftright("last_row", _BAND_BITS)))
         .withColumn("edges", _edges_in_rows(F.shiftleft(band, _BAND_BITS), F.shiftleft(band + 1, _BAND_BITS) - 1))
         .select("parcel_id", "tile_col", "band", "first_col", "last_col", "edges")
     )
-    to_the_west = F.filter(geometry.crossings("edges", F.col("y")), lambda x: x <= F.col("x"))
-    inside = cell["cell_col"].between(F.col("first_col"), F.col("last_col")) & (F.size(to_the_west) % 2 == 1)
+    in_box = cell["cell_col"].between(F.col("first_col"), F.col("last_col"))
+    inside = in_box & geometry.encloses("edges", F.col("x"), F.col("y"))
     return located.join(never_broadcast(bands), ["tile_col", "band"]).where(inside).select("parcel_id", *points.columns)
 
 
@@ -67,7 +68,7 @@ def elevation_statistics(parcels: DataFrame, tiles: DataFrame) -> DataFrame:
         (F.sum(F.col("value") * F.col("weight")) / F.sum("weight")).alias("mean_z"),
         F.max("value").alias("max_z"),
     )
-    medians = quantiles(counts, ["parcel_id"], [1], parts=2, rescan=True)
+    medians = quantiles(counts, ["parcel_id"], [1], parts=2)
     return (
         parcels.select("parcel_id", tidy_label("land_use").alias("land_use"), _defect().isNull().alias("valid"))
         .join(never_broadcast(summaries), "parcel_id", "left")
@@ -84,12 +85,9 @@ def read_windows(parcels: DataFrame, tiles: DataFrame) -> DataFrame:
     spans = crops.withColumn("cell_row", each_between(F.col("first_row"), F.col("last_row")))
     rows = read_spans(spans, only_tiles(tiles, crops.select(*TILE)))
     cells = F.flatten(F.sort_array(F.collect_list(F.struct("cell_row", "values")))["values"])
-    sizes = {"n_cols": F.col("last_col") - F.col("first_col") + 1, "n_rows": F.col("last_row") - F.col("first_row") + 1}
-    return (
-        rows.groupBy("parcel_id", *TILE, *BOX)
-        .agg(cells.alias("cells"))
-        .select("parcel_id", *TILE, "first_col", "first_row", *(n.cast("int").alias(k) for k, n in sizes.items()), "cells")
-    )
+    sizes = "int(last_col - first_col + 1) AS n_cols", "int(last_row - first_row + 1) AS n_rows"
+    windows = rows.groupBy("parcel_id", *TILE, *BOX).agg(cells.alias("cells"))
+    return windows.selectExpr("parcel_id", *TILE, "first_col", "first_row", *sizes, "cells")
 
 
 def _valid(parcels: DataFrame) -> DataFrame:
@@ -97,7 +95,8 @@ def _valid(parcels: DataFrame) -> DataFrame:
 
 
 def _edges_in_rows(first_row: Column, last_row: Column) -> Column:
-    return geometry.edges_between("edges", grid.centre_y(last_row + 1, BASE_ZOOM), grid.centre_y(first_row - 1, BASE_ZOOM))
+    south, north = grid.centre_y(last_row + 1, BASE_ZOOM), grid.centre_y(first_row - 1, BASE_ZOOM)
+    return geometry.edges_between("edges", south, north)
 
 
 def _outlines_by_tile(parcels: DataFrame, tiles: DataFrame, centres_only: bool) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions.grid import AXIS_CELLS, CELL, TILE
-from terrafold.functions.scalars import floor_div, is_finite
+from terrafold.functions.scalars import is_finite
 from terrafold.kernels.arrays import as_grid
 from terrafold.operators.tiles import CELLS_SCHEMA, with_place
+from terrafold.session import task_count
 from terrafold.tasks import Output, Record, Rows, map_cogroups
 
 
@@ -32,19 +33,23 @@ def winning_offers(patches: DataFrame) -> DataFrame:
 
     The latest surveyed_at wins, null being the oldest, and then the highest patch_id. Works on streams too.
     """
-    place = F.col("place")
-    offers = patches.where(_defect().isNull()).select("*", F.posexplode("cells").alias("place", "z"))
-    cell_col = (F.col("first_col") + place % F.col("n_cols")).alias("cell_col")
-    cell_row = (F.col("first_row") + floor_div(place, F.col("n_cols"))).alias("cell_row")
+    # A patch becomes thousands of rows, so patches are spread evenly before that, wherever they pile up.
+    valid = patches.where(_defect().isNull()).repartition(task_count(patches.sparkSession))
+    offers = valid.select("*", F.posexplode("cells").alias("place", "z"))
+    cell_col = F.expr("first_col + place % n_cols AS cell_col")
+    cell_row = F.expr("first_row + place DIV n_cols AS cell_row")
     winner = F.max(F.struct("surveyed_at", "patch_id", "z")).alias("winner")
     return offers.where(is_finite(F.col("z"))).groupBy(cell_col, cell_row).agg(winner).select(*CELL, "winner.*")
 
 
-def apply_offers(tiles: DataFrame, offers: DataFrame) -> DataFrame:
-    """The tiles that get an offer (one z per cell at most), stored or not, with the offers written in."""
+def apply_offers(tiles: DataFrame, offers: DataFrame, keep_untouched: bool = False) -> DataFrame:
+    """The tiles that get an offer (one z per cell at most), stored or not, with the offers written in.
+
+    With `keep_untouched`, the other tiles come too, so that the result is the whole layer.
+    """
 
     def overwrite(_: Record, stored: Rows, found: Rows) -> Output:
-        if len(found):
+        if len(found) or keep_untouched:
             cells = as_grid(stored["cells"] if len(stored) else None).ravel()
             cells[found["place"]] = found["z"]
             yield {"cells": cells}

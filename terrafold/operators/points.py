@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid, projection
-from terrafold.functions.grid import BASE_ZOOM, CELL, TILE
+from terrafold.functions.grid import BASE_ZOOM, CELL, HALF_WORLD, TILE
 from terrafold.functions.scalars import is_finite, named, utc_day
 from terrafold.operators.ranks import quantiles
 from terrafold.operators.skew import never_broadcast
+from terrafold.session import materialize
 
 MIN_TILE_POINTS = 3
 
@@ -24,8 +25,9 @@ NOISE = (7, 18)
 
 
 def usable(points: DataFrame) -> DataFrame:
-    """Points with finite coordinates inside the world square."""
-    return points.where(grid.in_world(F.col("x"), F.col("y")) & is_finite(F.col("z")))
+    """Points with finite coordinates inside the world square. The conditions are ones that Parquet can apply."""
+    limits = {"x": f"{HALF_WORLD}D", "y": f"{HALF_WORLD}D", "z": "double('infinity')"}
+    return points.where(" AND ".join(f"{axis} > -{limit} AND {axis} < {limit}" for axis, limit in limits.items()))
 
 
 def distinct_usable(points: DataFrame) -> DataFrame:
@@ -50,25 +52,21 @@ def rejection_reason() -> Column:
 
 def reproject(points: DataFrame) -> DataFrame:
     """Turn x, y from the system in column epsg into Web Mercator and add lon, lat; off-grid points go."""
+    others = [name for name in points.columns if name not in ("x", "y")]
+    points = points.where(f"epsg IN {tuple(sorted(projection.SUPPORTED_EPSG))}")
+    is_utm = f"epsg NOT IN ({projection.WEB_MERCATOR}, {projection.LON_LAT})"
+    for step in projection.utm_inverse(f"if({is_utm}, x, NULL)", f"if({is_utm}, y, NULL)", zone="epsg % 100"):
+        points = points.withColumns(step)
+
     x, y, epsg = F.col("x"), F.col("y"), F.col("epsg")
     is_mercator, is_lon_lat = epsg == projection.WEB_MERCATOR, epsg == projection.LON_LAT
-    is_utm = ~is_mercator & ~is_lon_lat
-    east, north = projection.utm_to_sphere(x, y)
-    utm_lon, utm_lat = projection.sphere_to_lon_lat(F.col("sphere_east"), F.col("sphere_north"), epsg % 100)
-    lon = F.when(is_lon_lat, x).when(is_mercator, projection.longitude(x)).otherwise(utm_lon)
-    lat = F.when(is_lon_lat, y).when(is_mercator, projection.latitude(y)).otherwise(utm_lat)
+    lon = F.when(is_lon_lat, x).when(is_mercator, projection.longitude(x)).otherwise(F.col("utm_lon"))
+    lat = F.when(is_lon_lat, y).when(is_mercator, projection.latitude(y)).otherwise(F.col("utm_lat"))
     map_x = F.when(is_mercator, x).otherwise(projection.mercator_x(F.col("lon")))
     map_y = F.when(is_mercator, y).otherwise(projection.mercator_y(F.col("lat")))
-    # A plain filter would be pushed below the projections and repeat all the trigonometry many times.
-    once_if_on_grid = F.explode(F.when(grid.in_world(x, y), F.array(F.lit(True))))
-    return (
-        points.where(epsg.isin(*sorted(projection.SUPPORTED_EPSG)))
-        .withColumns({"sphere_east": F.when(is_utm, east), "sphere_north": F.when(is_utm, north)})
-        .withColumns({"lon": lon, "lat": lat})
-        .withColumns({"x": map_x, "y": map_y})
-        .withColumn("on_grid", once_if_on_grid)
-        .drop("sphere_east", "sphere_north", "on_grid")
-    )
+    # Filters cannot be pushed below a generator. Pushed down, each would repeat the whole trigonometry.
+    position = F.inline(F.array(F.struct("lon", "lat", map_x.alias("x"), map_y.alias("y"))))
+    return points.withColumns({"lon": lon, "lat": lat}).select(*others, position).where(grid.in_world(x, y))
 
 
 def tile_bins(points: DataFrame, zoom: int = BASE_ZOOM) -> DataFrame:
@@ -96,9 +94,8 @@ def suggest_base_zoom(points: DataFrame) -> DataFrame:
     """One row: the median point spacing of the kept tiles, and the first zoom whose cells are no wider."""
     spacings = kept_tiles(points).select((grid.tile_width(BASE_ZOOM) / F.sqrt("num_points")).alias("value"))
     counted = spacings.groupBy("value").agg(F.count("*").alias("weight")).withColumn("zoom", F.lit(BASE_ZOOM))
-    median = quantiles(counted, ["zoom"], [1], parts=2)
-    widths = F.lit([grid.cell_width(zoom) for zoom in range(64)])
-    too_wide = F.size(F.filter(widths, lambda width: width > F.col("spacing_m")))
+    median = quantiles(materialize(counted), ["zoom"], [1], parts=2)
+    too_wide = F.expr(f"size(filter(sequence(0, 63), zoom -> {grid.cell_width(0)}D / pow(2, zoom) > spacing_m))")
     summary = median.agg(F.coalesce(F.max("total"), F.lit(0)).alias("tiles"), F.max("value").alias("spacing_m"))
     return summary.withColumn("base_zoom", F.when(F.col("tiles") > 0, too_wide))
 

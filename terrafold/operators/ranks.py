@@ -7,60 +7,46 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrafold.functions.scalars import ceil_div
 from terrafold.operators.skew import broadcast_if_small
-from terrafold.session import materialize, task_count
+from terrafold.session import materialize, materialize_and_count, materialize_and_measure, task_count
 
 MAX_SORTED_ROWS = 500_000
 _BINS = 4096
 
 
 def quantiles(
-    values: DataFrame,
-    keys: Sequence[str],
-    steps: Sequence[int],
-    parts: int,
-    rescan: bool = False,
-    max_sorted_rows: int = MAX_SORTED_ROWS,
+    values: DataFrame, keys: Sequence[str], steps: Sequence[int], parts: int, max_sorted_rows: int = MAX_SORTED_ROWS
 ) -> DataFrame:
     """For each group and each k in `steps`, the value at position ceil(k * total / parts), counted from 1.
 
-    `values` has non-null `keys`, a finite `value` and a positive integer `weight`. The result has `keys`,
-    `step`, `value`, `at_or_below` (the weight up to and including that value) and `total`.
+    `values` has non-null `keys`, a finite `value` and a positive integer `weight`. It is read several times,
+    so it should be stored or cheap to compute. The result has `keys`, `step`, `value`, `at_or_below` (the
+    weight up to and including that value) and `total`.
 
-    Each wanted position keeps an interval that holds its value. While an interval has too many rows to sort,
-    a partially aggregated histogram narrows it to one of 4096 bins. With `rescan`, the input is computed
-    anew for each pass instead of being stored, which suits input as large as its source.
+    Groups of at most `max_sorted_rows` rows are sorted. Larger ones are searched with histograms instead,
+    which shuffles none of their rows.
     """
     keys = list(keys)
     values = values.select(*keys, "value", "weight")
-    if not rescan:
-        values = materialize(values)
-    intervals = (
-        values.groupBy(*keys)
-        .agg(*_bin_summary())
-        .withColumnRenamed("weight", "total")
-        .withColumn("step", F.explode(F.lit(list(steps))))
-        .withColumn("below", F.lit(0).cast("long"))
-    )
-    while True:
-        intervals = materialize(intervals)
-        is_wide = (F.col("rows") > max_sorted_rows) & (F.col("low") < F.col("high"))
-        count, wide = intervals.agg(F.count("*"), F.count_if(is_wide)).first()
-        searched = broadcast_if_small(_distinct_intervals(intervals, keys), count)
-        intervals = _narrow(values.join(searched, keys), keys, is_wide, parts)
-        if not wide:
-            at_or_below = (F.col("below") + F.col("weight")).alias("at_or_below")
-            return intervals.select(*keys, "step", F.col("low").alias("value"), at_or_below, "total")
+    step = F.expr(f"explode(array({', '.join(map(str, steps))}))")
+    large, count = materialize_and_count(_summarize_bins(values, keys).where(f"size > {max_sorted_rows}"))
+    if not count:
+        return _sort_and_pick(values, keys, step, parts)
+    large_keys = broadcast_if_small(large.select(*keys), count)
+    intervals = large.withColumn("step", step).selectExpr("*", "0L AS below", "weight AS total")
+    searched = _search(values.join(large_keys, keys, "left_semi"), intervals, keys, parts, max_sorted_rows)
+    return _sort_and_pick(values.join(large_keys, keys, "left_anti"), keys, step, parts).unionByName(searched)
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]) -> DataFrame:
     """Add the running total of each amount over the whole frame, in an `order` that has no ties.
 
     The frame is cut into ranges of that order, and each range starts from the totals of the ranges before it.
+    The only window without partitions runs over one row per range.
     """
     ranges = task_count(rows.sparkSession)
-    ranged = materialize(materialize(rows).repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id()))
+    in_order = materialize(rows).repartitionByRange(ranges, *order)
+    ranged = materialize(in_order.withColumn("range", F.spark_partition_id()))
     sums = ranged.groupBy("range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     offsets = sums.withColumns({name: F.sum(name).over(Window.orderBy("range")) - F.col(name) for name in amounts})
     within = Window.partitionBy("range").orderBy(*order)
@@ -68,37 +54,55 @@ def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[st
     return ranged.join(broadcast_if_small(offsets, ranges), "range").withColumns(totals).drop("range")
 
 
-def _bin_summary() -> list[Column]:
-    return [
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.count("*").alias("rows"),
-        F.sum("weight").alias("weight"),
-    ]
+def _holds_step(parts: int) -> str:
+    """Whether the position of `step` lies in a run of values of some `weight` that follows weight `below`."""
+    return f"below * {parts} < step * total AND step * total <= (below + weight) * {parts}"
+
+
+def _sort_and_pick(values: DataFrame, keys: list[str], step: Column, parts: int) -> DataFrame:
+    rising = Window.partitionBy(*keys).orderBy("value")
+    weight = F.sum("weight")
+    ranks = {
+        "below": weight.over(rising.rowsBetween(Window.unboundedPreceding, 0)) - F.col("weight"),
+        "at_or_below": weight.over(rising),
+        "total": weight.over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    }
+    picked = values.withColumns(ranks).withColumn("step", step).where(_holds_step(parts))
+    return picked.select(*keys, "step", "value", "at_or_below", "total")
 
 
-def _distinct_intervals(intervals: DataFrame, keys: list[str]) -> DataFrame:
-    """Steps that share an interval share its pass over the values."""
-    return intervals.groupBy(*keys, "low", "high", "rows", "below", "total").agg(F.collect_list("step").alias("steps"))
+def _summarize_bins(values: DataFrame, keys: list[str]) -> DataFrame:
+    aggregates = "min(value) AS low", "max(value) AS high", "count(*) AS size", "sum(weight) AS weight"
+    return values.groupBy(*keys).agg(*map(F.expr, aggregates))
+
+
+def _search(values: DataFrame, intervals: DataFrame, keys: list[str], parts: int, max_sorted_rows: int) -> DataFrame:
+    """Narrow the interval of each step, one pass over the values at a time, until it is a single value."""
+    while True:
+        intervals, found = materialize_and_measure(intervals, steps="count(*)", unsettled="count_if(low < high)")
+        if not found["unsettled"]:
+            return intervals.selectExpr(*keys, "step", "low AS value", "below + weight AS at_or_below", "total")
+        # Steps that share an interval share its histogram.
+        shared = intervals.groupBy(*keys, "low", "high", "size", "below", "total")
+        searched = broadcast_if_small(shared.agg(F.collect_list("step").alias("steps")), found["steps"])
+        intervals = _narrow(values.join(searched, keys), keys, parts, max_sorted_rows)
 
 
-def _narrow(candidates: DataFrame, keys: list[str], is_wide: Column, parts: int) -> DataFrame:
+def _narrow(candidates: DataFrame, keys: list[str], parts: int, max_sorted_rows: int) -> DataFrame:
     """Cut each interval into bins, or into single values if they are few, and keep the bin of each step."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
+    is_wide = (F.col("size") > max_sorted_rows) & (low < high)
     # Scaling by the larger end keeps the difference of two huge values finite.
     scale = F.greatest(F.abs(low), F.abs(high))
     share = (value / scale - low / scale) / (high / scale - low / scale)
-    bins = (
-        candidates.where(value.between(low, high))
-        .withColumn("bin", F.when(is_wide, F.floor(share * _BINS).cast("double")).otherwise(value))
-        .groupBy(*keys, "below", "total", "steps", "bin")
-        .agg(*_bin_summary())
+    binned = candidates.where(value.between(low, high)).withColumn(
+        "bin", F.when(is_wide, F.floor(share * _BINS).cast("double")).otherwise(value)
     )
     running = F.sum("weight").over(Window.partitionBy(*keys, "below").orderBy("bin"))
-    position = ceil_div(F.col("step") * F.col("total"), parts)
     return (
-        bins.withColumn("below", F.col("below") + running - F.col("weight"))
+        _summarize_bins(binned, [*keys, "below", "total", "steps", "bin"])
+        .withColumn("below", F.col("below") + running - F.col("weight"))
         .withColumn("step", F.explode("steps"))
-        .where((position > F.col("below")) & (position <= F.col("below") + F.col("weight")))
+        .where(_holds_step(parts))
         .drop("steps", "bin")
     )

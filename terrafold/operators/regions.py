@@ -126,5 +126,5 @@ def flood_pools(tiles: DataFrame, level_m: float, zoom: int = BASE_ZOOM, max_row
 
 
 def _first_cell() -> list[Column]:
-    cell = grid.cell_of_id(F.col("region"))
+    cell = grid.cell_of_id("region")
     return [cell["cell_row"].alias("first_row"), cell["cell_col"].alias("first_col")]

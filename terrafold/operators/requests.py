@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from terrafold.functions.grid import LEVEL, LEVEL_TILE
 from terrafold.functions.tile_paths import requested_tile
-from terrafold.operators.skew import broadcast_if_small, never_broadcast
+from terrafold.operators.skew import broadcast_if_small, never_broadcast, only_keys
 from terrafold.operators.tiles import only_tiles, summarize
 from terrafold.session import materialize
 
@@ -30,14 +30,15 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def demand(requests: DataFrame) -> DataFrame:
     """Per requested tile: its distinct requests and clients."""
     wanted = distinct_requests(requests).where(F.col("zoom").isNotNull())
-    return wanted.groupBy(*LEVEL_TILE).agg(F.count("*").alias("requests"), F.count_distinct("client_id").alias("clients"))
+    counts = F.count("*").alias("requests"), F.count_distinct("client_id").alias("clients")
+    return wanted.groupBy(*LEVEL_TILE).agg(*counts)
 
 
 def look_up(requests: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per request: the tile, a status of bad_path, no_layer, no_tile or found, and its data_cells if found."""
     wanted = materialize(distinct_requests(requests).drop("client_id"))
-    found = materialize(summarize(only_tiles(tiles, wanted.select(*LEVEL_TILE))).select(*LEVEL_TILE, "data_cells"))
-    levels = materialize(tiles.select(*LEVEL).distinct().withColumn("has_level", F.lit(True)))
+    found = summarize(only_tiles(tiles, wanted.select(*LEVEL_TILE))).select(*LEVEL_TILE, "data_cells")
+    levels = tiles.select(*LEVEL).distinct().withColumn("has_level", F.lit(True))
     status = (
         F.when(F.col("zoom").isNull(), "bad_path")
         .when(F.col("has_level").isNull(), "no_layer")
@@ -45,8 +46,8 @@ def look_up(requests: DataFrame, tiles: DataFrame) -> DataFrame:
         .otherwise("found")
     )
     return (
-        wanted.join(broadcast_if_small(levels, levels.count()), LEVEL, "left")
-        .join(broadcast_if_small(found, found.count()), LEVEL_TILE, "left")
+        wanted.join(broadcast_if_small(levels), LEVEL, "left")
+        .join(broadcast_if_small(found), LEVEL_TILE, "left")
         .select("request_id", *LEVEL_TILE, status.alias("status"), "data_cells")
     )
 
@@ -55,5 +56,5 @@ def unmet_demand(requests: DataFrame, tiles: DataFrame, top: int) -> DataFrame:
     """The `top` most requested tiles that each stored layer lacks, with their demand_rank."""
     missing = demand(requests).join(never_broadcast(tiles.select(*LEVEL_TILE)), LEVEL_TILE, "left_anti")
     order = Window.partitionBy("layer_name").orderBy(F.desc("requests"), "zoom", "tile_col", "tile_row")
-    ranked = only_tiles(missing, tiles.select("layer_name")).withColumn("demand_rank", F.row_number().over(order))
+    ranked = only_keys(missing, tiles.select("layer_name")).withColumn("demand_rank", F.row_number().over(order))
     return ranked.where(F.col("demand_rank") <= top)

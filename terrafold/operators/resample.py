@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from terrafold.functions import grid
 from terrafold.functions.grid import BASE_ZOOM, CELL, EARTH_RADIUS, TILE, TILE_SIZE
 from terrafold.kernels.arrays import as_grid, bilinear
-from terrafold.operators.tiles import CELLS_SCHEMA, PaddedTile, map_padded, sample_sparse
+from terrafold.operators.tiles import CELLS_SCHEMA, TILES_SCHEMA, PaddedTile, map_padded, sample_sparse
 from terrafold.tasks import Output, Record, Rows, map_cogroups
 
 
@@ -67,15 +67,17 @@ def fill_from_coarser(detailed: DataFrame, coarse: DataFrame, zoom_gap: int) ->
         for row, col in itertools.product(range(factor), repeat=2):
             window = tile.values[row * size : (row + 1) * size + 2, col * size : (col + 1) * size + 2]
             if not np.isnan(window[1:-1, 1:-1]).all():
-                yield {"tile_col": tile.tile_col * factor + col, "tile_row": tile.tile_row * factor + row, "cells": window}
+                key = {"tile_col": tile.tile_col * factor + col, "tile_row": tile.tile_row * factor + row}
+                yield {**key, "cells": window}
 
     def blend(_: Record, stored: Rows, window: Rows) -> Output:
         cells = as_grid(stored["cells"] if len(stored) else None)
         offered = bilinear(window["cells"].reshape(size + 2, -1), centres, centres) if len(window) else as_grid(None)
         filled = np.isnan(cells) & ~np.isnan(offered)
         if len(stored) or filled.any():
-            yield {"cells": np.where(filled, offered, cells), "filled": np.flatnonzero(filled), "filled_z": offered[filled]}
+            cells[filled] = offered[filled]
+            yield {"cells": cells, "filled": np.flatnonzero(filled), "filled_z": offered[filled]}
 
-    windows = map_padded(coarse, 1, cut, f"tile_col long, tile_row long, {CELLS_SCHEMA}")
+    windows = map_padded(coarse, 1, cut, TILES_SCHEMA)
     schema = f"{CELLS_SCHEMA}, filled array<int>, filled_z array<double>"
     return map_cogroups(detailed, windows, TILE, blend, schema, keep=TILE)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +11,12 @@ from terrafold.functions.grid import AXIS_CELLS, BASE_ZOOM, CELL, TILE, TILE_BIT
 from terrafold.functions.scalars import each_between, finite_or_null, floor_div
 from terrafold.kernels import sight
 from terrafold.kernels.arrays import expand_ranges, nan_for_nodata
+from terrafold.operators import squares
 from terrafold.operators.boxes import crop_to_tiles
 from terrafold.operators.skew import CrowdedKeys
-from terrafold.operators.tiles import PaddedTile, collar_pieces, only_tiles, read_spans
-from terrafold.session import materialize, task_count
+from terrafold.operators.squares import SQUARE
+from terrafold.operators.tiles import PaddedTile, collar_pieces, only_tiles, read_spans, with_neighbours
+from terrafold.session import materialize, materialize_and_count, task_count
 from terrafold.tasks import Output, Record, Rows, map_cogroups, map_groups
 
 CELL_WIDTH = grid.cell_width(BASE_ZOOM)
@@ -24,13 +24,13 @@ EYE = ["eye_col", "eye_row", "eye_z"]
 MAX_WINDOW_REACH = 768
 LINES_PER_TASK = 50_000
 _LINES_PER_CHUNK = 512
-_VIEW_SCHEMA = "cell_col long, cell_row long, z double, visible boolean, doubtful boolean, seen_at_z double"
+_VIEW_SCHEMA = "square_col long, square_row long, targets long, visible long, doubtful long"
+_HEIGHTS_SCHEMA = "hidden_z array<double>, seen_at_z array<double>"
 
 
 def plan_distance() -> Column:
     """Metres from the centre of cell eye_col, eye_row to that of cell_col, cell_row."""
-    across, down = F.col("cell_col") - F.col("eye_col"), F.col("cell_row") - F.col("eye_row")
-    return F.sqrt(across * across + down * down) * CELL_WIDTH
+    return F.expr(f"sqrt(pow(cell_col - eye_col, 2) + pow(cell_row - eye_row, 2)) * {CELL_WIDTH}D")
 
 
 def trace(lines: DataFrame, tiles: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
@@ -60,7 +60,8 @@ def trace(lines: DataFrame, tiles: DataFrame, lines_per_task: int = LINES_PER_TA
                 )
         yield {**{name: found[name] for name in keys}, "horizon": horizon, "samples": samples}
 
-    dealt, terrain = crowded.deal(stretches, keys), crowded.replicate(collar_pieces(tiles, 1))
+    crossed = only_tiles(tiles, with_neighbours(stretches.select(*TILE).distinct()))
+    dealt, terrain = crowded.deal(stretches, keys), crowded.replicate(collar_pieces(crossed, 1))
     reports = map_cogroups(dealt, terrain, [*TILE, "share"], follow, "horizon double, samples long", keep=keys)
     unobstructed = lines.withColumns({"horizon": F.lit(-np.inf), "samples": F.lit(0)})
     whole = reports.unionByName(unobstructed).groupBy(*keys).agg(F.max("horizon"), F.sum("samples"))
@@ -73,55 +74,82 @@ def trace(lines: DataFrame, tiles: DataFrame, lines_per_task: int = LINES_PER_TA
     )
 
 
-def views(lookouts: DataFrame, tiles: DataFrame, max_reach: int = MAX_WINDOW_REACH) -> DataFrame:
-    """One row per lookout and data cell within its range: viewer_id, the cell, its z, and what `trace` adds.
+def views(lookouts: DataFrame, tiles: DataFrame, heights: bool = False, max_reach: int = MAX_WINDOW_REACH) -> DataFrame:
+    """What each lookout sees of the data cells within its range, as viewer_id and masks of `squares`.
+
+    Lookouts have viewer_id, eye_col, eye_row, eye_z and range_m. The masks are `targets`, `visible` and
+    `doubtful`, in the sense of `trace`. With `heights`, arrays hidden_z and seen_at_z describe the hidden
+    targets in the order of their bits.
 
-    Lookouts have viewer_id, eye_col, eye_row, eye_z and range_m. A task gets one lookout with the window of
-    terrain around it, at most `max_reach` cells each way. Targets beyond that go through `trace`.
+    A task gets one lookout with the window of terrain around it, at most `max_reach` cells each way. Targets
+    beyond that go through `trace`, so a square on the window's edge may come as two rows with different targets.
     """
 
     def look_around(lookout: Record, spans: Rows) -> Output:
         reach = min(int(lookout.range_m / CELL_WIDTH) + 1, max_reach)
+        top, left = lookout.eye_row - reach, lookout.eye_col - reach
         terrain = np.full((2 * reach + 1,) * 2, np.nan)
         span, cols = expand_ranges(spans["first_col"], spans["last_col"])
-        rows = spans["cell_row"][span]
-        terrain[rows - lookout.eye_row + reach, cols - lookout.eye_col + reach] = nan_for_nodata(spans["values"])
-        down, across = np.mgrid[-reach : reach + 1, -reach : reach + 1]
-        targets = (np.sqrt(down**2 + across**2) * CELL_WIDTH <= lookout.range_m) & ~np.isnan(terrain)
-        horizon, doubtful = (found[targets] for found in sight.horizons(terrain - lookout.eye_z, targets))
-        down, across, z = down[targets], across[targets], terrain[targets]
+        terrain[spans["cell_row"][span] - top, cols - left] = nan_for_nodata(spans["values"])
+
+        down, across = np.ogrid[-reach : reach + 1, -reach : reach + 1]
         steps = np.maximum(np.abs(down), np.abs(across)).clip(1)
-        yield {
-            "cell_col": lookout.eye_col + across,
-            "cell_row": lookout.eye_row + down,
-            "z": z,
-            "visible": (z - lookout.eye_z) / steps >= horizon,
-            "doubtful": doubtful,
-            "seen_at_z": lookout.eye_z + steps * horizon,
-        }
+        targets = (np.sqrt(down**2 + across**2) * CELL_WIDTH <= lookout.range_m) & ~np.isnan(terrain)
+        horizon, doubtful = sight.horizons(terrain - lookout.eye_z, targets)
+        visible = targets & ((terrain - lookout.eye_z) / steps >= horizon)
+
+        window = squares.WindowSquares(top, left, targets)
+        flags = {"targets": targets, "visible": visible, "doubtful": targets & doubtful}
+        view = window.keys | {name: window.masks(flag) for name, flag in flags.items()}
+        if heights and targets.any():
+            hidden = window.cut(targets & ~visible)
+            ends = np.cumsum(hidden.sum(axis=1))[:-1]
+            for name, values in (("hidden_z", terrain), ("seen_at_z", lookout.eye_z + steps * horizon)):
+                view[name] = np.split(window.cut(values)[hidden], ends)
+        yield view
 
     keys = ["viewer_id", *EYE, "range_m"]
-    lookouts = materialize(lookouts.select(*keys))
-    reach = F.floor(F.least(F.col("range_m") / CELL_WIDTH, F.lit(AXIS_CELLS))) + 1
-    windows = _terrain_around(lookouts, F.least(reach, F.lit(max_reach)), tiles)
-    near = map_groups(windows, keys, look_around, _VIEW_SCHEMA, keep=["viewer_id"])
-    far_sighted = lookouts.where(reach > max_reach)
-    if far_sighted.isEmpty():
+    lookouts, far_sighted = materialize_and_count(lookouts.select(*keys, reach_in_cells()), f"reach > {max_reach}")
+    windows = _terrain_around(lookouts, F.least("reach", F.lit(max_reach)), tiles)
+    schema = f"{_VIEW_SCHEMA}, {_HEIGHTS_SCHEMA}" if heights else _VIEW_SCHEMA
+    near = map_groups(windows, keys, look_around, schema, keep=["viewer_id"])
+    if not far_sighted:
         return near
-    cells = _terrain_around(far_sighted, reach, tiles).select("*", F.posexplode("values").alias("place", "z"))
-    targets = cells.withColumns({"cell_col": F.col("first_col") + F.col("place"), "z": finite_or_null(F.col("z"))})
-    targets = targets.where(F.col("z").isNotNull() & (_steps() > max_reach) & (plan_distance() <= F.col("range_m")))
-    return near.unionByName(trace(targets.select("viewer_id", *EYE, *CELL, "z"), tiles).drop(*EYE))
+    return near.union(_views_beyond(lookouts.where(f"reach > {max_reach}"), tiles, max_reach).select(*near.columns))
+
 
+def reach_in_cells() -> Column:
+    """`reach`: a number of cells that covers column range_m."""
+    return F.expr(f"floor(least(range_m / {CELL_WIDTH}D, {AXIS_CELLS})) + 1 AS reach")
 
-def boxes_around(lookouts: DataFrame, reach: Column, centre: Sequence[str] = ("eye_col", "eye_row")) -> DataFrame:
+
+def boxes_around(lookouts: DataFrame, reach: Column) -> DataFrame:
     """Add the box of cells at most `reach` columns and rows from each lookout."""
-    col, row = map(F.col, centre)
+    col, row = F.col("eye_col"), F.col("eye_row")
     return lookouts.withColumns(
         {"first_col": col - reach, "first_row": row - reach, "last_col": col + reach, "last_row": row + reach}
     )
 
 
+def _views_beyond(lookouts: DataFrame, tiles: DataFrame, min_steps: int) -> DataFrame:
+    """The views of targets more than `min_steps` away, line by line."""
+    spans = _terrain_around(lookouts, F.col("reach"), tiles)
+    targets = (
+        spans.select("*", F.posexplode("values").alias("place", "z"))
+        .withColumns({"cell_col": F.col("first_col") + F.col("place"), "z": finite_or_null(F.col("z"))})
+        .where(F.col("z").isNotNull() & (_steps() > min_steps) & (plan_distance() <= F.col("range_m")))
+    )
+    judged = squares.with_square(trace(targets.select("viewer_id", *EYE, *CELL, "z"), tiles))
+    hidden = "sort_array(collect_list(if(visible, NULL, struct(bit, z, seen_at_z))))"
+    return judged.groupBy("viewer_id", *SQUARE).agg(
+        F.expr(squares.mask_sql("true")).alias("targets"),
+        F.expr(squares.mask_sql("visible")).alias("visible"),
+        F.expr(squares.mask_sql("doubtful")).alias("doubtful"),
+        F.expr(f"{hidden}.z").alias("hidden_z"),
+        F.expr(f"{hidden}.seen_at_z").alias("seen_at_z"),
+    )
+
+
 def _terrain_around(lookouts: DataFrame, reach: Column, tiles: DataFrame) -> DataFrame:
     crops = materialize(crop_to_tiles(boxes_around(lookouts, reach), tiles))
     spans = crops.withColumn("cell_row", each_between(F.col("first_row"), F.col("last_row")))
@@ -131,12 +159,12 @@ def _terrain_around(lookouts: DataFrame, reach: Column, tiles: DataFrame) -> Dat
 
 
 def _steps() -> Column:
-    return F.greatest(F.abs(F.col("cell_col") - F.col("eye_col")), F.abs(F.col("cell_row") - F.col("eye_row")))
+    return F.expr("greatest(abs(cell_col - eye_col), abs(cell_row - eye_row))")
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
     """Each line once for every tile that holds some of its samples."""
-    steep = F.abs(F.col("cell_row") - F.col("eye_row")) > F.abs(F.col("cell_col") - F.col("eye_col"))
+    steep = F.expr("abs(cell_row - eye_row) > abs(cell_col - eye_col)")
 
     def by_axis(if_steep: str, otherwise: str) -> Column:
         return F.when(steep, F.col(if_steep)).otherwise(F.col(otherwise))

@@ -19,68 +19,75 @@ from terrafold.functions import grid
 from terrafold.operators.graphs import MAX_TASK_ROWS, with_component
 from terrafold.operators.ranks import running_totals
 from terrafold.operators.skew import CrowdedKeys, never_broadcast
+from terrafold.operators.squares import SQUARE
 from terrafold.session import materialize
 from terrafold.tasks import Output, Record, Rows, map_groups
 
 
-def choose_lookouts(seen: DataFrame, min_gain: int, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
-    """pick_no, viewer_id, new_cells and covered_cells, from rows of viewer_id and a cell that it sees.
+def choose_lookouts(views: DataFrame, min_gain: int, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
+    """pick_no, viewer_id, new_cells and covered_cells, from rows of viewer_id, a square and its `visible` mask.
 
     Ties go to the lowest viewer_id, and picking stops when no lookout adds `min_gain` cells.
     """
-    # A patch of 8 by 8 cells is one 64-bit word, with a bit for each cell that is seen and not yet covered.
-    patch = grid.cell_id(F.shiftright("cell_col", 3), F.shiftright("cell_row", 3)).alias("patch")
-    bit = F.expr("shiftleft(1L, CAST((cell_row & 7) * 8 + (cell_col & 7) AS INT))")
-    views = seen.groupBy("viewer_id", patch).agg(F.bit_or(bit).alias("bits"))
+    min_gain = max(min_gain, 1)
+    square = grid.cell_id(*map(F.col, SQUARE)).alias("square")
+    # `bits` are the cells that a lookout sees and that no pick covers yet.
+    views = views.where("visible != 0").groupBy("viewer_id", square).agg(F.bit_or("visible").alias("bits"))
     picks = []
     while True:
-        views = _contenders(materialize(views), max(min_gain, 1))
+        views = _contenders(materialize(views), min_gain)
         large = CrowdedKeys(views, ["component"], max_rows)
         small, views = large.split(views)
-        greedy = partial(_pick_in_turn, max(min_gain, 1))
+        greedy = partial(_pick_in_turn, min_gain)
         picks.append(map_groups(small, ["component"], greedy, "viewer_id long, new_cells long"))
         if not large:
             break
-        winners = _local_winners(views)
-        picks.append(winners)
-        covered = views.join(never_broadcast(winners), "viewer_id").groupBy("patch").agg(F.bit_or("bits").alias("covered"))
-        remaining = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("covered", F.lit(0)))).alias("bits")
-        views = views.join(never_broadcast(covered), "patch", "left").select("viewer_id", "patch", remaining)
-        views = views.where(F.col("bits") != 0)
+        picks.append(_local_winners(views))
+        views = _left_uncovered(views, picks[-1])
     totals = {"pick_no": F.lit(1), "covered_cells": F.col("new_cells")}
     ordered = running_totals(reduce(DataFrame.unionByName, picks), [F.desc("new_cells"), F.asc("viewer_id")], totals)
     return ordered.select("pick_no", "viewer_id", "new_cells", "covered_cells")
 
 
 def _contenders(views: DataFrame, min_gain: int) -> DataFrame:
-    """The views of the lookouts that still gain enough, with their `gain` and their group, `component`."""
-    lookouts = views.groupBy("viewer_id").agg(F.sum(F.bit_count("bits")).alias("gain"), F.min("patch").alias("a"))
+    """The views of the lookouts that still gain enough, with their `gain` and their group, `component`.
+
+    In the graph a lookout stands at its first square, and is linked to just one rival in each of its squares.
+    """
+    lookouts = views.groupBy("viewer_id").agg(F.sum(F.bit_count("bits")).alias("gain"), F.min("square").alias("a"))
     views = materialize(views.join(never_broadcast(lookouts.where(F.col("gain") >= min_gain)), "viewer_id"))
-    rivals = views.join(never_broadcast(views.groupBy("patch").agg(F.min("a").alias("b"))), "patch")
+    rivals = views.join(never_broadcast(views.groupBy("square").agg(F.min("a").alias("b"))), "square")
     return materialize(with_component(views, "a", rivals.select("a", "b").distinct()).drop("a"))
 
 
 def _local_winners(views: DataFrame) -> DataFrame:
-    """The lookouts that are the best in every patch they see."""
-    best = views.groupBy("patch").agg(F.min(F.struct(-F.col("gain"), "viewer_id"))["viewer_id"].alias("best"))
-    contests = views.join(never_broadcast(best), "patch").groupBy("viewer_id", F.col("gain").alias("new_cells"))
-    return materialize(contests.agg(F.bool_and(F.col("best") == F.col("viewer_id")).alias("won")).where("won").drop("won"))
+    """The lookouts that are the best in every square they see."""
+    best = views.groupBy("square").agg(F.min(F.struct(-F.col("gain"), "viewer_id"))["viewer_id"].alias("best"))
+    contests = views.join(never_broadcast(best), "square").groupBy("viewer_id", F.col("gain").alias("new_cells"))
+    return materialize(contests.agg(F.expr("bool_and(best = viewer_id) AS won")).where("won").drop("won"))
+
+
+def _left_uncovered(views: DataFrame, winners: DataFrame) -> DataFrame:
+    """The views without the cells that the winners see."""
+    covered = views.join(never_broadcast(winners), "viewer_id").groupBy("square").agg(F.bit_or("bits").alias("covered"))
+    joined = views.join(never_broadcast(covered), "square", "left")
+    return joined.selectExpr("viewer_id", "square", "bits & ~coalesce(covered, 0) AS bits").where("bits != 0")
 
 
 def _pick_in_turn(min_gain: int, _: Record, rows: Rows) -> Output:
     """Lazy greedy choice: a gain is worked out again only when its lookout reaches the front of the queue."""
     order = np.argsort(rows["viewer_id"])
     viewer_ids, starts = np.unique(rows["viewer_id"][order], return_index=True)
-    patch_ids, patch = np.unique(rows["patch"][order], return_inverse=True)
-    patches, bits = np.split(patch, starts[1:]), np.split(rows["bits"][order].view(np.uint64), starts[1:])
-    covered = np.zeros(len(patch_ids), np.uint64)
+    square_ids, square = np.unique(rows["square"][order], return_inverse=True)
+    squares, bits = np.split(square, starts[1:]), np.split(rows["bits"][order].view(np.uint64), starts[1:])
+    covered = np.zeros(len(square_ids), np.uint64)
     queue, picks = sorted(zip((-rows["gain"][order][starts]).tolist(), range(len(starts)))), {}
     while queue:
         earlier, lookout = heapq.heappop(queue)
-        gain = int(np.bitwise_count(bits[lookout] & ~covered[patches[lookout]]).sum())
+        gain = int(np.bitwise_count(bits[lookout] & ~covered[squares[lookout]]).sum())
         if gain == -earlier:
             picks[lookout] = gain
-            covered[patches[lookout]] |= bits[lookout]
+            covered[squares[lookout]] |= bits[lookout]
         elif gain >= min_gain:
             heapq.heappush(queue, (-gain, lookout))
     yield {"viewer_id": viewer_ids[list(picks)], "new_cells": list(picks.values())}

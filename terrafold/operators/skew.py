@@ -7,15 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrafold.functions.scalars import ceil_div, each_between
-from terrafold.session import materialize
+from terrafold.session import materialize_and_count, task_count
 
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(frame: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a frame of `rows` rows for a broadcast join, or for a sort-merge join if they are too many."""
-    return F.broadcast(frame) if rows <= max_rows else frame.hint("merge")
+def broadcast_if_small(frame: DataFrame, rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a frame for a broadcast join, or for a sort-merge join if it has more than `max_rows` rows.
+
+    Unless the caller knows the number of `rows`, the frame is stored and counted first.
+    """
+    if rows is None:
+        frame, rows = materialize_and_count(frame)
+    return F.broadcast(frame) if rows <= max_rows else never_broadcast(frame)
 
 
 def never_broadcast(frame: DataFrame) -> DataFrame:
@@ -27,14 +31,30 @@ def never_broadcast(frame: DataFrame) -> DataFrame:
     return frame.hint("merge")
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of `keys` in its columns. If the keys are few, no row is shuffled."""
+    return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+
+
+def join_in_shares(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], by: Sequence[str], limit: int
+) -> DataFrame:
+    """An equi-join whose output is far larger than its input, so that skew does not show in the input's bytes.
+
+    The `rows` of a key are dealt into shares of about `limit`, by a hash of columns `by`.
+    """
+    crowded, keys = CrowdedKeys(rows, keys, limit), [*keys, "share"]
+    dealt = crowded.deal(rows, by).repartition(task_count(rows.sparkSession), *keys)
+    return dealt.join(never_broadcast(crowded.replicate(partners)), keys).drop("share")
+
+
 class CrowdedKeys:
     """The keys of a frame that hold more than `limit` rows, found by one partially aggregated count."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], limit: int):
         self._keys = list(keys)
-        counts = rows.groupBy(*keys).count().where(F.col("count") > limit)
-        shares = materialize(counts.select(*keys, ceil_div(F.col("count"), limit).alias("shares")))
-        self._count = shares.count()
+        crowded = rows.groupBy(*keys).count().where(f"count > {limit}")
+        shares, self._count = materialize_and_count(crowded.selectExpr(*keys, f"ceil(count / {limit}) AS shares"))
         self._shares = broadcast_if_small(shares, self._count)
 
     def __bool__(self) -> bool:
@@ -42,18 +62,20 @@ class CrowdedKeys:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys, and the rows of crowded ones."""
+        if not self:
+            return rows, rows.where("false")
         return rows.join(self._shares, self._keys, "left_anti"), rows.join(self._shares, self._keys, "left_semi")
 
     def deal(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Add column `share`, which cuts each key into groups of about `limit` rows by a hash of `by`."""
-        return self._with_shares(rows).withColumn("share", F.pmod(F.xxhash64(*by), "shares")).drop("shares")
+        return self._with_share(rows, f"pmod(xxhash64({', '.join(by)}), shares)")
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Repeat each row once for every share of its key, so that it meets all rows that `deal` spread."""
-        shares = each_between(F.lit(0).cast("long"), F.col("shares") - 1)
-        return self._with_shares(partners).withColumn("share", shares).drop("shares")
+        return self._with_share(partners, "explode(sequence(0L, shares - 1))")
 
-    def _with_shares(self, rows: DataFrame) -> DataFrame:
+    def _with_share(self, rows: DataFrame, share: str) -> DataFrame:
         if not self:
-            return rows.withColumn("shares", F.lit(1).cast("long"))
-        return rows.join(self._shares, self._keys, "left").fillna({"shares": 1})
+            return rows.withColumn("share", F.expr("0L"))
+        counted = rows.join(self._shares, self._keys, "left").fillna({"shares": 1})
+        return counted.withColumn("share", F.expr(share)).drop("shares")

@@ -13,7 +13,7 @@ from terrafold.functions.grid import BASE_ZOOM, TILE, TILE_SIZE
 from terrafold.functions.scalars import is_finite
 from terrafold.kernels.arrays import as_grid, blocks, cell_columns, shifted
 from terrafold.operators.skew import never_broadcast
-from terrafold.operators.tiles import CELLS_SCHEMA, PaddedTile, crop, map_padded
+from terrafold.operators.tiles import TILES_SCHEMA, PaddedTile, crop_sql, map_padded
 from terrafold.tasks import Output, Record, Rows, map_cogroups, map_rows
 
 
@@ -52,7 +52,7 @@ def hillshade(tiles: DataFrame, zoom: int = BASE_ZOOM, azimuth: float = 315.0, a
         light = (height - east * to_east - north * to_north) / np.sqrt(1 + east**2 + north**2)
         yield {"cells": np.floor(255 * np.maximum(light, 0) + 0.5)}
 
-    return map_padded(tiles, 1, shade, f"tile_col long, tile_row long, {CELLS_SCHEMA}")
+    return map_padded(tiles, 1, shade, TILES_SCHEMA)
 
 
 def change_volumes(old: DataFrame, new: DataFrame, threshold_m: float, zoom: int = BASE_ZOOM) -> DataFrame:
@@ -80,16 +80,16 @@ def change_volumes(old: DataFrame, new: DataFrame, threshold_m: float, zoom: int
 
 def seam_steps(tiles: DataFrame, threshold_m: float) -> DataFrame:
     """Per east or south side that two stored tiles share: the steps between facing cells. Only edges shuffle."""
-    last = TILE_SIZE - 1
+    whole, first, last = range(TILE_SIZE), range(1), range(TILE_SIZE - 1, TILE_SIZE)
 
-    def edges(east, south, name: str, back: int) -> DataFrame:
-        sides = F.stack(F.lit(2), F.lit("east"), east, F.lit("south"), south).alias("side", name)
-        is_east = (F.col("side") == "east").cast("int")
-        owner = {"tile_col": F.col("tile_col") - back * is_east, "tile_row": F.col("tile_row") - back * (1 - is_east)}
-        return tiles.select(*TILE, sides).withColumns(owner)
+    def edges(line: range, name: str) -> DataFrame:
+        sides = f"stack(2, 'east', {crop_sql(whole, line)}, 'south', {crop_sql(line, whole)}) AS (side, {name})"
+        return tiles.selectExpr(*TILE, sides)
 
-    own = edges(crop(0, TILE_SIZE, last, 1), crop(last, 1, 0, TILE_SIZE), "own", back=0)
-    facing = edges(crop(0, TILE_SIZE, 0, 1), crop(0, 1, 0, TILE_SIZE), "facing", back=1)
+    own = edges(last, "own")
+    facing = edges(first, "facing").selectExpr(
+        "tile_col - int(side = 'east') AS tile_col", "tile_row - int(side = 'south') AS tile_row", "side", "facing"
+    )
     steps = F.filter(F.zip_with("facing", "own", lambda theirs, ours: theirs - ours), is_finite)
     mean_step = F.try_divide(F.aggregate("steps", F.lit(0.0), lambda total, step: total + step), F.size("steps"))
     return (

@@ -8,18 +8,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid
-from terrafold.functions.grid import TILE, TILE_SIZE
-from terrafold.functions.scalars import each_between, finite_or_null, is_finite, named
+from terrafold.functions.grid import TILE, TILE_BITS, TILE_SIZE
+from terrafold.functions.scalars import finite_or_null, is_finite, named
 from terrafold.kernels.arrays import EIGHT_NEIGHBOURS, nan_for_nodata, scatter
 from terrafold.operators.skew import broadcast_if_small, never_broadcast
-from terrafold.session import materialize
+from terrafold.session import materialize_and_measure
 from terrafold.tasks import Output, Record, Rows, map_cogroups, map_groups, map_rows
 
 CELLS_SCHEMA = "cells array<double>"
+TILES_SCHEMA = f"tile_col long, tile_row long, {CELLS_SCHEMA}"
 
 
 def select_level(tiles: DataFrame, layer_name: str, zoom: int) -> DataFrame:
@@ -32,22 +33,28 @@ def as_level(tiles: DataFrame, layer_name: str, zoom: int) -> DataFrame:
     return tiles.select(F.lit(layer_name).alias("layer_name"), F.lit(zoom).alias("zoom"), *TILE, "cells")
 
 
-def only_tiles(tiles: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key occurs in `wanted`. If the keys are few, the other rows are never shuffled."""
-    keys = materialize(wanted.distinct())
-    return tiles.join(broadcast_if_small(keys, keys.count()), wanted.columns, "left_semi")
+def only_tiles(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of `wanted`, whose columns include tile_col and tile_row.
+
+    The box around the wanted tiles reaches the scan as a filter, and so do any partition columns among the
+    keys. If the keys are few, no row is shuffled.
+    """
+    extremes = {f"{end}_{name}": f"coalesce({end}({name}), 0)" for name in TILE for end in ("min", "max")}
+    keys, found = materialize_and_measure(wanted.distinct(), keys="count(*)", **extremes)
+    in_box = " AND ".join(f"{name} BETWEEN {found['min_' + name]} AND {found['max_' + name]}" for name in TILE)
+    return rows.where(in_box).join(broadcast_if_small(keys.where(in_box), found["keys"]), wanted.columns, "left_semi")
 
 
 def with_neighbours(keys: DataFrame, reach: int = 1) -> DataFrame:
     """The distinct tile keys at most `reach` tiles away from any of `keys`."""
     for name in TILE:
-        keys = keys.withColumn(name, each_between(F.col(name) - reach, F.col(name) + reach))
+        keys = keys.withColumn(name, F.expr(f"explode(sequence({name} - {reach}, {name} + {reach}))"))
     return keys.select(*TILE).distinct()
 
 
 def with_tile_of_node(rows: DataFrame, node: str = "node") -> DataFrame:
     """Add the tile that holds the cell whose id is in column `node`."""
-    return rows.withColumns(grid.tile_of_cell(**grid.cell_of_id(F.col(node))))
+    return rows.withColumns(grid.tile_of_cell(**grid.cell_of_id(node)))
 
 
 def summarize(tiles: DataFrame, suffix: str = "z") -> DataFrame:
@@ -77,8 +84,8 @@ def to_cells(tiles: DataFrame, name: str) -> DataFrame:
 
 def with_place(cells: DataFrame) -> DataFrame:
     """Add the tile of each cell and its `place` in that tile's array."""
-    place = F.pmod("cell_row", F.lit(TILE_SIZE)) * TILE_SIZE + F.pmod("cell_col", F.lit(TILE_SIZE))
-    return cells.withColumns({**grid.tile_of_cell(), "place": place.cast("int")})
+    place = F.expr(f"int(pmod(cell_row, {TILE_SIZE}) * {TILE_SIZE} + pmod(cell_col, {TILE_SIZE}))")
+    return cells.withColumns({**grid.tile_of_cell(), "place": place})
 
 
 def from_cells(cells: DataFrame, name: str) -> DataFrame:
@@ -95,21 +102,19 @@ def strips(tiles: DataFrame) -> DataFrame:
 
     Joining on strips instead of tiles spreads a crowded tile over 256 keys and keeps joined rows small.
     """
-    line = F.col("line")
-    return tiles.withColumn("line", each_between(0, TILE_SIZE - 1)).select(
+    return tiles.selectExpr("*", f"explode(sequence(0, {TILE_SIZE - 1})) AS line").selectExpr(
         "tile_col",
-        (F.col("tile_row") * TILE_SIZE + line).alias("cell_row"),
-        F.slice("cells", line * TILE_SIZE + 1, TILE_SIZE).alias("strip"),
+        f"tile_row * {TILE_SIZE} + line AS cell_row",
+        f"slice(cells, line * {TILE_SIZE} + 1, {TILE_SIZE}) AS strip",
     )
 
 
 def sample(rows: DataFrame, tiles: DataFrame, name: str) -> DataFrame:
     """Add the value at each row's cell_col, cell_row under `name` (null on nodata), and `has_tile`."""
-    keyed = rows.withColumn("tile_col", F.shiftright("cell_col", grid.TILE_BITS))
-    value = F.get("strip", F.pmod("cell_col", F.lit(TILE_SIZE)).cast("int"))
-    return keyed.join(never_broadcast(strips(tiles)), ["tile_col", "cell_row"], "left").select(
-        *rows.columns, finite_or_null(value).alias(name), F.col("strip").isNotNull().alias("has_tile")
-    )
+    keyed = rows.withColumn("tile_col", F.shiftright("cell_col", TILE_BITS))
+    value = finite_or_null(F.expr(f"get(strip, CAST(pmod(cell_col, {TILE_SIZE}) AS INT))"))
+    joined = keyed.join(never_broadcast(strips(tiles)), ["tile_col", "cell_row"], "left")
+    return joined.select(*rows.columns, value.alias(name), F.expr("strip IS NOT NULL AS has_tile"))
 
 
 def sample_sparse(rows: DataFrame, tiles: DataFrame, name: str) -> DataFrame:
@@ -119,10 +124,9 @@ def sample_sparse(rows: DataFrame, tiles: DataFrame, name: str) -> DataFrame:
 
 def read_spans(spans: DataFrame, tiles: DataFrame) -> DataFrame:
     """Add `values`: the cells from first_col to last_col of cell_row, all within tile_col, if it is stored."""
-    start = (F.col("first_col") - F.col("tile_col") * TILE_SIZE + 1).cast("int")
-    length = (F.col("last_col") - F.col("first_col") + 1).cast("int")
+    start, length = f"first_col - tile_col * {TILE_SIZE} + 1", "last_col - first_col + 1"
     joined = spans.join(never_broadcast(strips(tiles)), ["tile_col", "cell_row"])
-    return joined.select(*spans.columns, F.slice("strip", start, length).alias("values"))
+    return joined.selectExpr(*spans.columns, f"slice(strip, int({start}), int({length})) AS `values`")
 
 
 class PaddedTile:
@@ -167,19 +171,18 @@ def map_padded_with(
 
 def collar_pieces(tiles: DataFrame, collar: int) -> DataFrame:
     """Each tile under its own key, and its edges and corners under the keys of its eight neighbours."""
-
-    def piece(row_step: int, col_step: int) -> Column:
-        facing = {-1: (TILE_SIZE - collar, collar), 0: (0, TILE_SIZE), 1: (0, collar)}
-        cells = crop(*facing[row_step], *facing[col_step]) if row_step or col_step else F.col("cells")
-        return F.struct(F.lit(row_step).alias("row_step"), F.lit(col_step).alias("col_step"), cells.alias("cells"))
-
-    pieces = tiles.select(*TILE, F.inline(F.array(*(piece(*steps) for steps in ((0, 0), *EIGHT_NEIGHBOURS)))))
-    return pieces.withColumns(
-        {"tile_col": F.col("tile_col") - F.col("col_step"), "tile_row": F.col("tile_row") - F.col("row_step")}
+    facing = {-1: range(TILE_SIZE - collar, TILE_SIZE), 0: range(TILE_SIZE), 1: range(collar)}
+    cells = {(0, 0): "cells"} | {(row, col): crop_sql(facing[row], facing[col]) for row, col in EIGHT_NEIGHBOURS}
+    pieces = ", ".join(f"{row_step}, {col_step}, {piece}" for (row_step, col_step), piece in cells.items())
+    return tiles.selectExpr(*TILE, f"stack({len(cells)}, {pieces}) AS (row_step, col_step, cells)").selectExpr(
+        "tile_col - col_step AS tile_col", "tile_row - row_step AS tile_row", "row_step", "col_step", "cells"
     )
 
 
-def crop(top: int, height: int, left: int, width: int) -> Column:
-    """A fixed rectangle of column `cells`, row by row."""
-    place = f"({top} + CAST(n DIV {width} AS INT)) * {TILE_SIZE} + {left} + n % {width}"
-    return F.expr(f"transform(sequence(0, {height * width - 1}), n -> cells[{place}])")
+def crop_sql(rows: range, cols: range) -> str:
+    """SQL for a fixed rectangle of column `cells`, row by row."""
+    starts = f"sequence({rows[0] * TILE_SIZE + cols[0]}, {rows[-1] * TILE_SIZE + cols[0]}, {TILE_SIZE})"
+    if len(cols) == 1:
+        return f"transform({starts}, place -> cells[place])"
+    one_row = f"transform(sequence(start, start + {len(cols) - 1}), place -> cells[place])"
+    return f"flatten(transform({starts}, start -> {one_row}))"

@@ -24,7 +24,7 @@ from terrafold.operators import linear
 from terrafold.operators.regions import Pieces, edge_neighbours, void_pieces
 from terrafold.operators.skew import never_broadcast
 from terrafold.operators.tiles import PaddedTile
-from terrafold.session import materialize
+from terrafold.session import materialize, materialize_and_count
 from terrafold.tasks import Output, Record, Rows, map_cogroups, map_groups, map_rows
 
 # A hole has settled when a sweep moves none of its cells by more than this share of its shore's height.
@@ -44,15 +44,15 @@ _PIECE_SCHEMA = (
 def fill_smoothly(tiles: DataFrame) -> DataFrame:
     """cell_col, cell_row and z for the nodata cells of stored tiles, in all holes that have a data neighbour."""
     pieces, settled = _first_estimates(tiles), []
+    still_moving = f"NOT fits AND change > {TOLERANCE}D * greatest(abs(low), abs(high))"
     for sweep in itertools.count():
         if sweep > _WINDOW_TILES:
             pieces = _correct_coarsely(materialize(pieces))
-        pieces = materialize(map_groups(_in_windows(pieces, sweep), _WINDOW, _solve_window, _PIECE_SCHEMA))
-        still_moving = ~F.col("fits") & (F.col("change") > TOLERANCE * F.greatest(F.abs("low"), F.abs("high")))
-        moving = pieces.where(still_moving).select("region")
-        if moving.isEmpty():
+        swept = map_groups(_in_windows(pieces, sweep), _WINDOW, _solve_window, _PIECE_SCHEMA)
+        pieces, unsettled = materialize_and_count(swept, still_moving)
+        if not unsettled:
             break
-        moving = never_broadcast(moving.distinct())
+        moving = never_broadcast(pieces.where(still_moving).select("region").distinct())
         settled.append(pieces.join(moving, "region", "left_anti"))
         pieces = pieces.join(moving, "region", "left_semi").withColumn("change", F.lit(0.0))
     cells = reduce(DataFrame.unionByName, settled, pieces).select(*TILE, F.inline(F.arrays_zip("places", "z")))
@@ -89,14 +89,12 @@ def _first_estimates(tiles: DataFrame) -> DataFrame:
 def _in_windows(pieces: DataFrame, sweep: int) -> DataFrame:
     """Each piece under its own window and under the windows that its tile borders on."""
 
-    def window(row_step: int, col_step: int) -> Column:
-        corners = []
-        for name, axis, step in zip(_WINDOW, ("col", "row"), (col_step, row_step)):
-            tile = F.col(f"tile_{axis}") + F.when(F.col("fits"), 0).otherwise(step)
-            corners.append((tile - F.pmod(tile - F.col(f"origin_{axis}") - sweep, F.lit(_WINDOW_TILES))).alias(name))
-        return F.struct(*corners)
+    def corner(axis: str, step: int) -> str:
+        tile = f"tile_{axis} + if(fits, 0, {step})"
+        return f"{tile} - pmod({tile} - origin_{axis} - {sweep}, {_WINDOW_TILES}) AS window_{axis}"
 
-    return pieces.select("*", F.inline(F.array_distinct(F.array(*(window(*s) for s in ((0, 0), *FOUR_NEIGHBOURS))))))
+    windows = (f"struct({corner('col', col)}, {corner('row', row)})" for row, col in ((0, 0), *FOUR_NEIGHBOURS))
+    return pieces.selectExpr("*", f"inline(array_distinct(array({', '.join(windows)})))")
 
 
 def _solve_window(window: Record, rows: Rows) -> Output:

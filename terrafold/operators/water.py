@@ -1,9 +1,11 @@
 """Hydro-flattening: level surfaces for ponds, and steadily falling ones for rivers.
 
-Water absorbs the laser, so it shows as holes in an elevation layer. A hole is taken for water unless it is a
-small dropout or the lidar finds more ground than water in it. A long, narrow body is a river, and is cut into
-reaches along its main axis; a pond is a single reach. A reach lies at the median of its water returns, but
-never above its lowest bank, nor above any reach upstream.
+Water absorbs the laser, so it shows as holes in an elevation layer. Nodata counts as a hole only between data
+along its row or its column; elsewhere it is the margin that was never flown. A hole is taken for water unless
+it is a small dropout or the lidar finds more ground than water in it.
+
+A long, narrow body is a river, and is cut into reaches along its main axis; a pond is a single reach. A reach
+lies at the median of its water returns, but never above its lowest bank, nor above any reach upstream.
 """
 
 from __future__ import annotations
@@ -13,14 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid
-from terrafold.functions.grid import BASE_ZOOM, CELL, TILE, TILE_CELLS
+from terrafold.functions.grid import BASE_ZOOM, CELL, TILE, TILE_CELLS, TILE_SIZE
 from terrafold.functions.scalars import finite_or_null, named
+from terrafold.kernels.arrays import as_grid, shifted
 from terrafold.operators.points import GROUND, WATER
 from terrafold.operators.ranks import quantiles
-from terrafold.operators.regions import Pieces, edge_neighbours, void_pieces
+from terrafold.operators.regions import PIECE_SCHEMA, Pieces, edge_neighbours, join_pieces
 from terrafold.operators.skew import broadcast_if_small, never_broadcast
-from terrafold.operators.tiles import PaddedTile
+from terrafold.operators.tiles import PaddedTile, map_padded_with
 from terrafold.session import materialize
+from terrafold.tasks import Output, Record, Rows, map_rows
 
 MIN_AREA_M2 = 50.0
 MIN_RIVER_LENGTH_M = 100.0
@@ -33,24 +37,52 @@ _REACH = ["body_id", "reach"]
 def water_surfaces(tiles: DataFrame, points: DataFrame) -> DataFrame:
     """cell_col, cell_row, body_id, kind (pond or river) and z for every nodata cell that is water."""
     cells = _void_cells(tiles, points)
-    bodies = materialize(_bodies(cells))
     along = F.col("east") * F.cos("bearing") + F.col("south") * F.sin("bearing")
     water = (
-        cells.join(broadcast_if_small(bodies, bodies.count()), "body_id")
+        cells.join(broadcast_if_small(_bodies(cells)), "body_id")
         .withColumn("position", F.when(F.col("kind") == "river", along / REACH_CELLS).otherwise(0.0))
         .withColumn("reach", F.floor("position"))
     )
-    levels = materialize(_reach_levels(water))
     z = F.col("start_z") + (F.col("position") - F.col("reach")) * (F.col("end_z") - F.col("start_z"))
-    return water.join(broadcast_if_small(levels, levels.count()), _REACH).select(*CELL, "body_id", "kind", z.alias("z"))
+    return water.join(broadcast_if_small(_reach_levels(water)), _REACH).select(*CELL, "body_id", "kind", z.alias("z"))
+
+
+def _data_spans(tiles: DataFrame) -> DataFrame:
+    """Per tile and `line` (a row or column) of its cells: the first and last data cell on it in the whole layer."""
+
+    def measure(tile: Record) -> Output:
+        is_data = ~np.isnan(as_grid(tile.cells))
+        directions = (True, is_data, tile.tile_row, tile.tile_col), (False, is_data.T, tile.tile_col, tile.tile_row)
+        for is_row, lines, band, along in directions:
+            line = np.flatnonzero(lines.any(axis=1))
+            first = along * TILE_SIZE + lines[line].argmax(axis=1)
+            last = (along + 1) * TILE_SIZE - 1 - lines[line, ::-1].argmax(axis=1)
+            yield {"is_row": is_row, "band": band, "line": line, "first": first, "last": last}
+
+    within_tiles = map_rows(tiles, measure, "is_row boolean, band long, line int, first long, last long")
+    extremes = F.min("first").alias("first"), F.max("last").alias("last")
+    spans = within_tiles.groupBy("is_row", "band", "line").agg(*extremes)
+    bands = tiles.selectExpr(*TILE, "stack(2, true, tile_row, false, tile_col) AS (is_row, band)")
+    return bands.join(never_broadcast(spans), ["is_row", "band"])
+
+
+def _between_data(tile: PaddedTile, spans: Rows) -> np.ndarray:
+    """Which cells of a tile lie within its `_data_spans`."""
+    inside = np.zeros((TILE_SIZE, TILE_SIZE), bool)
+    for chosen, lines, along in ((spans["is_row"], inside, tile.tile_col), (~spans["is_row"], inside.T, tile.tile_row)):
+        numbers = along * TILE_SIZE + np.arange(TILE_SIZE)
+        first, last = spans["first"][chosen, None], spans["last"][chosen, None]
+        lines[spans["line"][chosen]] |= (first <= numbers) & (numbers <= last)
+    return inside
 
 
 def _void_cells(tiles: DataFrame, points: DataFrame) -> DataFrame:
     """Every nodata cell with its hole, its offset in that hole, its lowest bank, and the returns in it."""
 
-    def describe(tile: PaddedTile, pieces: Pieces) -> dict:
-        banks = np.fmin.reduce(edge_neighbours(tile.values))
-        return {"place": pieces.split(np.arange(TILE_CELLS)), "bank_z": pieces.split(banks)}
+    def label(tile: PaddedTile, spans: Rows) -> Output:
+        if pieces := Pieces(tile, np.isnan(shifted(tile.values)) & _between_data(tile, spans)):
+            banks = np.fmin.reduce(edge_neighbours(tile.values))
+            yield {**pieces.columns(), "place": pieces.split(np.arange(TILE_CELLS)), "bank_z": pieces.split(banks)}
 
     is_water = F.col("class_code") == WATER
     returns = (
@@ -58,9 +90,10 @@ def _void_cells(tiles: DataFrame, points: DataFrame) -> DataFrame:
         .groupBy(*named(grid.cell_of_point(BASE_ZOOM)))
         .agg(F.min(F.when(is_water, F.col("z"))).alias("water_z"), F.bool_or(~is_water).alias("has_ground"))
     )
-    first = grid.cell_of_id(F.col("body_id"))
+    first = grid.cell_of_id("body_id")
+    schema = f"{PIECE_SCHEMA}, place array<int>, bank_z array<double>"
     cells = (
-        void_pieces(tiles, describe, "place array<int>, bank_z array<double>")
+        join_pieces(map_padded_with(tiles, 1, _data_spans(tiles), label, schema))
         .select(F.col("region").alias("body_id"), *TILE, F.inline(F.arrays_zip("place", "bank_z")))
         .select("body_id", *named(grid.cell_of_place()), finite_or_null(F.col("bank_z")).alias("bank_z"))
         .withColumns({"east": F.col("cell_col") - first["cell_col"], "south": F.col("cell_row") - first["cell_row"]})

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from terrafold.functions import grid
 from terrafold.functions.grid import BASE_ZOOM, TILE
+from terrafold.functions.scalars import named
 from terrafold.operators.points import rejection_reason, usable
 from terrafold.operators.skew import never_broadcast
-from terrafold.session import materialize
+from terrafold.operators.tiles import only_tiles
+from terrafold.session import materialize_and_measure
 from terrafold.sources.manifest import Ledger
 from terrafold.sources.tables import SCHEMAS, conform
 
@@ -26,17 +28,18 @@ class PointStore:
 
     def load(self, raw: DataFrame) -> None:
         """Add each point_id that neither table holds yet, so loading the same rows again changes nothing."""
-        known = self.points.read().select("point_id").union(self.quarantine.read().select("point_id"))
-        unique = conform(raw, "lidar_points").dropDuplicates(["point_id"])
-        fresh = materialize(unique.join(never_broadcast(known), "point_id", "left_anti"))
-        accepted = usable(fresh).withColumns(grid.tile_of_point(BASE_ZOOM)).withColumn("z_index", grid.z_index())
-        if not accepted.isEmpty():
+        raw = conform(raw, "lidar_points")
+        fresh = raw.dropDuplicates(["point_id"]).join(never_broadcast(self._known_ids(raw)), "point_id", "left_anti")
+        fresh, found = materialize_and_measure(
+            fresh.withColumn("reason", rejection_reason()), points="count(*)", rejected="count(reason)"
+        )
+        if found["points"] > found["rejected"]:
+            accepted = usable(fresh).withColumns(grid.tile_of_point(BASE_ZOOM)).withColumn("z_index", grid.z_index())
             # With point_id in the range key, a crowded tile is spread over several files.
             order = ["z_index", "point_id"]
             self.points.append(accepted.repartitionByRange(*order).sortWithinPartitions(*order))
-        rejected = fresh.withColumn("reason", rejection_reason()).dropna(subset="reason")
-        if not rejected.isEmpty():
-            self.quarantine.append(rejected)
+        if found["rejected"]:
+            self.quarantine.append(fresh.dropna(subset="reason"))
 
     def account_for(self, raw: DataFrame) -> DataFrame:
         """Per sheet of loaded rows: rows_in, repeats, the quarantined by reason, the stored, and their tiles."""
@@ -44,8 +47,14 @@ class PointStore:
             F.count("*").alias("rows_in"), (F.count("*") - F.count_distinct("point_id")).alias("repeats")
         )
         by_reason = (F.count_if(F.col("reason") == reason).alias(reason) for reason in _REASONS)
-        quarantined = self.quarantine.read().groupBy("sheet_id").agg(*by_reason)
-        stored = self.points.read().groupBy("sheet_id").agg(F.count("*").alias("stored"), F.count_distinct(*TILE).alias("tiles"))
-        for counts in (quarantined, stored):
-            received = received.join(never_broadcast(counts), "sheet_id", "left")
+        in_store = F.count("*").alias("stored"), F.count_distinct(*TILE).alias("tiles")
+        for table, counts in ((self.quarantine, by_reason), (self.points, in_store)):
+            received = received.join(never_broadcast(table.read().groupBy("sheet_id").agg(*counts)), "sheet_id", "left")
         return received.fillna(0)
+
+    def _known_ids(self, raw: DataFrame) -> DataFrame:
+        """The ids that `raw` could repeat. A repeat lies where its original does, so other tiles do not matter."""
+        stored = self.points.read()
+        if self.points.parts:
+            stored = only_tiles(stored, usable(raw).select(*named(grid.tile_of_point(BASE_ZOOM))))
+        return stored.select("point_id").union(self.quarantine.read().select("point_id"))

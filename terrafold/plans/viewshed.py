@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from terrafold.functions.grid import BASE_ZOOM
+from terrafold.functions import grid
+from terrafold.functions.grid import BASE_ZOOM, EARTH_RADIUS, TILE_SIZE
 from terrafold.operators import horizon
-from terrafold.operators.lookouts import DEFAULT_HEIGHT_M, place
+from terrafold.operators.lookouts import DEFAULT_HEIGHT_M, MAX_LATITUDE
 from terrafold.plans.ingest import DEM_LAYER
 from terrafold.plans.publish import publish_layer
 from terrafold.sources.catalog import Catalog
@@ -33,14 +34,23 @@ DEFAULT_VIEWPOINT = Viewpoint(lon=-90.2528, lat=29.343032)
 
 def visible_from(tiles: DataFrame, viewpoints: Sequence[Viewpoint], zoom: int = BASE_ZOOM) -> DataFrame:
     """Tiles with 1 where any viewpoint sees the ground, else 0. Fails if one is not on a data cell."""
-    table = pa.Table.from_pylist([asdict(viewpoint) for viewpoint in viewpoints])
-    viewers = tiles.sparkSession.createDataFrame(table, "lon double, lat double, height_m double")
-    eyes = []
-    for viewer in place(viewers, tiles, zoom).collect():
-        if viewer.eye_z is None:
-            raise ValueError(f"the viewpoint at lon {viewer.lon}, lat {viewer.lat} is not on a data cell: {viewer.status}")
-        eyes.append(horizon.Eye(viewer.cell_col, viewer.cell_row, viewer.eye_z))
-    return horizon.viewshed(tiles, eyes)
+    return horizon.viewshed(tiles, [_eye(tiles, viewpoint, zoom) for viewpoint in viewpoints])
+
+
+def _eye(tiles: DataFrame, viewpoint: Viewpoint, zoom: int) -> horizon.Eye:
+    """Stand a viewpoint on a layer, of which only the one tile under it is read."""
+    failure = f"the viewpoint at lon {viewpoint.lon}, lat {viewpoint.lat} is not on a data cell"
+    if not (abs(viewpoint.lon) < 180 and abs(viewpoint.lat) <= MAX_LATITUDE):
+        raise ValueError(f"{failure}: no_position")
+    x = EARTH_RADIUS * math.radians(viewpoint.lon)
+    y = EARTH_RADIUS * math.atanh(math.sin(math.radians(viewpoint.lat)))
+    col, row = math.floor(grid.col_position(x, zoom)), math.floor(grid.row_position(y, zoom))
+    tile = tiles.where(f"tile_col = {col // TILE_SIZE} AND tile_row = {row // TILE_SIZE}")
+    place = row % TILE_SIZE * TILE_SIZE + col % TILE_SIZE
+    found, ground_z = tile.selectExpr("count(*)", f"max(cells[{place}])").first()
+    if ground_z is None or not math.isfinite(ground_z):
+        raise ValueError(f"{failure}: {'nodata' if found else 'no_tile'}")
+    return horizon.Eye(col, row, ground_z + viewpoint.height_m)
 
 
 def publish_viewshed(

@@ -4,3 +4,6 @@ Whatever a query writes goes to a new folder under `spark.checkpoint.dir`; use `
 folders of your own. A constant ending in `_SQL` states the result of the query before it in DuckDB's dialect,
 over views that are named after the tables. The tests hold the two against each other.
 """
+
+# The modules of this package that hold no queries.
+HELPERS = ("inputs", "sql")

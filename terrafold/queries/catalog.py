@@ -6,18 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrafold.operators import inventory
 from terrafold.queries import sql
+from terrafold.queries.inputs import tiles_and_attributes
 from terrafold.sources.catalog import scratch_catalog
-from terrafold.sources.tables import read_table
 
 # Layer names and zooms that are no longer wanted; None stands for every zoom.
 RETIRED_LEVELS = (("dem-prior", None), ("mast-viewshed", 0), ("ghost", 3))
 
 
-def tiles_and_attributes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The two tables that make up an exported catalog."""
-    return read_table(spark, data_dir, "raster_tiles"), read_table(spark, data_dir, "layer_attributes")
-
-
 def catalog_layer_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each layer, the zooms at which it exists, and whether a map can colour it."""
     return inventory.list_layers(*tiles_and_attributes(spark, data_dir))
@@ -83,7 +78,8 @@ def upsert_layer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UPSERT_LAYER_ATTRIBUTES_SQL = f"""
 WITH upserts AS (
-    SELECT layer_name, zoom, 'metadata' AS attr_name, [min(tile_col), min(tile_row), max(tile_col), max(tile_row)] AS fresh
+    SELECT layer_name, zoom, 'metadata' AS attr_name,
+        [min(tile_col), min(tile_row), max(tile_col), max(tile_row)] AS fresh
     FROM raster_tiles GROUP BY ALL)
 SELECT layer_name, zoom, attr_name,
     CASE WHEN fresh IS NULL THEN 'kept' WHEN earlier.zoom IS NULL THEN 'inserted' ELSE 'replaced' END AS action,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from terrafold.functions.grid import TILE
 from terrafold.operators import deliveries, points
 from terrafold.plans.count import count_delivery
-from terrafold.queries import sql
+from terrafold.queries.inputs import delivery_folder
 from terrafold.session import scratch_folder
 from terrafold.sources import las
 from terrafold.sources.manifest import write_report
@@ -17,13 +17,6 @@ from terrafold.sources.tables import read_table
 EXPORT_ZOOM = 17
 
 
-def delivery_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the files of table las_files."""
-    folder = scratch_folder(spark, "delivery")
-    las.unpack_archive(read_table(spark, data_dir, "las_files"), folder)
-    return folder
-
-
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return las.read_headers(spark, delivery_folder(spark, data_dir)).withColumn("file_id", las.archived_file_id())
 
@@ -56,13 +49,8 @@ FROM ({FILE_POINTS_SQL})"""
 def las_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict and the header facts for every file, with byte-for-byte copies marked."""
     facts = ["status", "version", "point_format", "record_length", "num_points", "epsg"]
-    marked = deliveries.with_copies_marked(_headers(spark, data_dir), "file_id")
-    # In a folder, a file whose content is missing looks like an empty one; but it is a copy of nothing.
-    empty = read_table(spark, data_dir, "las_files").where(F.col("content") == b"").select("file_id")
-    first_empty = empty.agg(F.min("file_id")).first()[0]
-    is_empty_copy = F.col("file_id").isin(empty) & (F.col("file_id") > first_empty) if first_empty is not None else F.lit(False)
-    copy_of = F.when(F.col("size") > 0, F.col("copy_of")).when(is_empty_copy, F.lit(first_empty))
-    return marked.select("file_id", *facts, copy_of.alias("copy_of"))
+    marked = deliveries.with_copies_marked(_headers(spark, data_dir), "file_id", among=las.archived_with_content())
+    return marked.select("file_id", *facts, "copy_of")
 
 
 def las_read_points(spark: SparkSession, data_dir: str) -> DataFrame:

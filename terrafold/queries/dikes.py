@@ -26,8 +26,10 @@ WITH segments AS (
         FROM dike_lines WHERE {sql.is_valid("crest", 2)})),
 measured AS (SELECT *, sum(length) OVER (PARTITION BY dike_id ORDER BY i) AS reached FROM segments),
 stations AS (
-    SELECT *, if(length = 0, 0, (reached - station_m) / length) AS t, b.x + t * (a.x - b.x) AS x, b.y + t * (a.y - b.y) AS y
-    FROM (SELECT *, unnest(range(floor(reached - length)::BIGINT, floor(reached)::BIGINT + 1)) AS station_m FROM measured)
+    SELECT *, if(length = 0, 0, (reached - station_m) / length) AS t,
+        b.x + t * (a.x - b.x) AS x, b.y + t * (a.y - b.y) AS y
+    FROM (
+        SELECT *, unnest(range(floor(reached - length)::BIGINT, floor(reached)::BIGINT + 1)) AS station_m FROM measured)
     QUALIFY row_number() OVER (PARTITION BY dike_id, station_m ORDER BY i) = 1)
 SELECT dike_id, station_m, x, y, z, z - design_z AS margin_m
 FROM (SELECT *, {sql.cell(18)} FROM stations) LEFT JOIN {sql.cells()} USING (cell_col, cell_row)"""

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from terrafold.functions.grid import BASE_ZOOM
-from terrafold.operators import depressions, flow, regions, voids, water
+from terrafold.operators import depressions, flow, patches, regions, voids, water
 from terrafold.operators.tiles import as_level
-from terrafold.plans.update import upsert_cells
-from terrafold.queries.points import usable_rows
+from terrafold.queries.inputs import usable_rows
 from terrafold.session import materialize
 from terrafold.sources.catalog import scratch_catalog
 from terrafold.sources.tables import read_layer
@@ -45,6 +44,6 @@ def flatten_water_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The water surface in every cell of a pond or river; the repaired layer is written as dem-flattened."""
     dem = read_layer(spark, data_dir)
     surfaces = materialize(water.water_surfaces(dem, usable_rows(spark, data_dir)))
-    catalog = scratch_catalog(spark, as_level(dem, "dem-flattened", BASE_ZOOM))
-    upsert_cells(catalog, surfaces, "dem-flattened", histogram=False)
+    repaired = patches.apply_offers(dem, surfaces, keep_untouched=True)
+    scratch_catalog(spark, as_level(repaired, "dem-flattened", BASE_ZOOM))
     return surfaces

@@ -16,7 +16,7 @@ from terrafold.plans.ingest import DEM_LAYER, ingest_delivery
 from terrafold.plans.update import merge_patches
 from terrafold.plans.viewshed import VIEWSHED_LAYER, publish_viewshed
 from terrafold.queries import sql
-from terrafold.queries.deliveries import delivery_folder
+from terrafold.queries.inputs import delivery_folder
 from terrafold.session import scratch_folder
 from terrafold.sources.catalog import Catalog, scratch_catalog
 from terrafold.sources.tables import read_layer, read_table
@@ -62,9 +62,8 @@ def resume_layer_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, folder)
     publish.resume_publication(catalog, dem, DEM_LAYER, BASE_ZOOM, run=2)
     run_by_zoom = F.lit([level.run for level in catalog.levels(DEM_LAYER)])
-    return summarize_levels(catalog.scan()).select(
-        "zoom", "tiles", "data_cells", F.col("mean_value").alias("mean_z"), run_by_zoom[F.col("zoom")].alias("written_in_run")
-    )
+    levels = summarize_levels(catalog.scan()).withColumn("written_in_run", run_by_zoom[F.col("zoom")])
+    return levels.drop("layer_name").withColumnRenamed("mean_value", "mean_z")
 
 
 def replace_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +104,13 @@ WHERE isfinite(z)
 QUALIFY row_number() OVER (PARTITION BY cell_col, cell_row ORDER BY surveyed_at DESC NULLS LAST, patch_id DESC) = 1"""
 
 MERGE_DEM_PATCHES_SQL = f"""
-WITH merged AS (
+WITH offers AS ({WINNING_OFFERS_SQL}),
+merged AS (
     SELECT cell_col // 256 AS tile_col, cell_row // 256 AS tile_row, count(o.z) AS patched, count(*) AS n,
         avg(coalesce(o.z, d.z)) AS mean_z
-    FROM {sql.cells()} d FULL JOIN ({WINNING_OFFERS_SQL}) o USING (cell_col, cell_row) GROUP BY ALL)
-SELECT tile_col, tile_row, CASE WHEN cells IS NULL THEN 'inserted' WHEN patched > 0 THEN 'updated' ELSE 'kept' END AS action,
+    FROM {sql.cells()} d FULL JOIN offers o USING (cell_col, cell_row) GROUP BY ALL)
+SELECT tile_col, tile_row,
+    CASE WHEN cells IS NULL THEN 'inserted' WHEN patched > 0 THEN 'updated' ELSE 'kept' END AS action,
     coalesce(patched, 0) AS patched_cells, coalesce(n, 0) AS data_cells, mean_z
 FROM {sql.tiles()} FULL JOIN merged USING (tile_col, tile_row)"""
 

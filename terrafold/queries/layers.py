@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrafold.functions.attributes import histogram_buckets, histogram_json
+from terrafold.functions.attributes import histogram_buckets
 from terrafold.functions.grid import LEVEL
 from terrafold.operators import distribution, layout, pyramid, resample
-from terrafold.plans.publish import base_levels
 from terrafold.queries import sql
-from terrafold.session import materialize
 from terrafold.sources.catalog import HISTOGRAM, scratch_catalog
 from terrafold.sources.tables import read_layer, read_table
 
@@ -31,20 +29,22 @@ FROM (
 
 
 def layer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty adaptive buckets per layer and zoom, stored as attributes and read back.
+    """Twenty adaptive buckets per layer and zoom, stored as attributes at zoom 0 and read back.
 
-    Each level keeps its own as `level_histogram`; that of a layer's highest zoom is its `histogram` at zoom 0.
+    That of a layer's highest zoom is its `histogram`; any other is named like `histogram_16`.
     """
-    buckets = distribution.adaptive_histogram(read_table(spark, data_dir, "raster_tiles"))
-    own = buckets.select(*LEVEL, F.lit("level_histogram").alias("attr_name"), histogram_json().alias("attr_json"))
-    own, catalog = materialize(own), scratch_catalog(spark)
-    catalog.commit(attributes=own.union(base_levels(own).withColumns({"zoom": F.lit(0), "attr_name": F.lit(HISTOGRAM)})))
-    return (
-        catalog.attributes()
-        .where(F.col("attr_name") != HISTOGRAM)
-        .select(*LEVEL, F.posexplode(histogram_buckets(F.col("attr_json"))).alias("place", "bucket"))
-        .select(*LEVEL, (F.col("place") + 1).alias("bucket_no"), "bucket.value", F.col("bucket.count").alias("cells"))
+    is_highest = F.col("zoom") == F.max("zoom").over(Window.partitionBy("layer_name"))
+    attributes = distribution.adaptive_histogram(read_table(spark, data_dir, "raster_tiles")).select(
+        "layer_name",
+        F.concat_ws("_", F.lit(HISTOGRAM), F.when(~is_highest, F.col("zoom"))).alias("attr_name"),
+        F.to_json(F.struct("zoom", "buckets")).alias("attr_json"),
     )
+    catalog = scratch_catalog(spark)
+    catalog.commit(attributes=attributes.withColumn("zoom", F.lit(0)))
+    zoom = F.get_json_object("attr_json", "$.zoom").cast("int").alias("zoom")
+    buckets = F.posexplode(histogram_buckets(F.col("attr_json"))).alias("place", "bucket")
+    stored = catalog.attributes().select("layer_name", zoom, buckets)
+    return stored.selectExpr(*LEVEL, "place + 1 AS bucket_no", "bucket.value", "bucket.count AS cells")
 
 
 def layer_histogram_equal_width(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +115,12 @@ def warp_dem_to_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WARP_DEM_TO_LONLAT_SQL = f"""
 WITH footprints AS (SELECT * FROM ({ZCURVE_TILE_INDEX_SQL}) WHERE layer_name = 'dem' AND zoom = 18),
-meridians AS (SELECT *, unnest(range(floor(west * 1e5)::BIGINT, ceil(east * 1e5)::BIGINT)) AS lon_index FROM footprints),
+meridians AS (
+    SELECT *, unnest(range(floor(west * 1e5)::BIGINT, ceil(east * 1e5)::BIGINT)) AS lon_index FROM footprints),
 targets AS (
     SELECT DISTINCT *, 6378137 * radians((lon_index + 0.5e0) / 1e5) AS x,
         6378137 * ln(tan(pi() / 4 + radians((lat_index + 0.5e0) / 1e5) / 2)) AS y
-    FROM (SELECT lon_index, unnest(range(floor(south * 1e5)::BIGINT, ceil(north * 1e5)::BIGINT)) AS lat_index FROM meridians))
+    FROM (
+        SELECT lon_index, unnest(range(floor(south * 1e5)::BIGINT, ceil(north * 1e5)::BIGINT)) AS lat_index
+        FROM meridians))
 SELECT lon_index, lat_index, z FROM {sql.bilinear("targets", "z")}"""

@@ -10,7 +10,7 @@ from terrafold.functions.grid import BASE_ZOOM
 from terrafold.operators import heights, learning, terrain
 from terrafold.operators.points import usable
 from terrafold.operators.tiles import sample_sparse
-from terrafold.queries.points import distinct_points
+from terrafold.queries.inputs import usable_rows
 from terrafold.session import materialize, scratch_folder
 from terrafold.sources.tables import read_layer, read_table
 
@@ -21,7 +21,7 @@ def _is_held_out(id_column: str) -> Column:
 
 def learn_point_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a classifier of ground, vegetation and building, and label every point with it."""
-    labelled = distinct_points(spark, data_dir).select(
+    labelled = usable_rows(spark, data_dir).select(
         *("point_id", "x", "y", "z", "intensity", "return_number", "return_count"),
         learning.point_label().alias("label"),
         _is_held_out("point_id").alias("held_out"),

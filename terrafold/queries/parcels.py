@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrafold.operators import parcels
 from terrafold.operators.tiles import summarize
 from terrafold.queries import sql
-from terrafold.queries.points import distinct_points
+from terrafold.queries.inputs import usable_rows
 from terrafold.session import scratch_folder
 from terrafold.sources.manifest import write_report
 from terrafold.sources.tables import read_layer, read_table
@@ -32,7 +32,7 @@ def clip_points_to_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points inside each parcel; parcels with an invalid ring are listed aside."""
     polygons = read_table(spark, data_dir, "parcels")
     write_report(parcels.invalid(polygons), scratch_folder(spark, "invalid-parcels"))
-    return parcels.clip_points(distinct_points(spark, data_dir), polygons).select("parcel_id", "point_id", "z")
+    return parcels.clip_points(usable_rows(spark, data_dir), polygons).select("parcel_id", "point_id", "z")
 
 
 CLIP_POINTS_TO_PARCELS_SQL = f"""

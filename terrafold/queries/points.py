@@ -10,21 +10,12 @@ from terrafold.operators import flight_lines, ground, heights, neighbours, point
 from terrafold.operators.tiles import as_level, from_cells
 from terrafold.plans.point_store import PointStore
 from terrafold.queries import sql
+from terrafold.queries.inputs import distinct_points, usable_rows
 from terrafold.session import materialize, scratch_folder
 from terrafold.sources.catalog import scratch_catalog
 from terrafold.sources.tables import read_layer, read_table
 
 
-def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable points, repeated rows included."""
-    return points.usable(read_table(spark, data_dir, "lidar_points"))
-
-
-def distinct_points(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:
-    """The usable points that meet a condition, once each."""
-    return points.distinct_usable(read_table(spark, data_dir, "lidar_points").where(condition))
-
-
 def point_tile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per zoom-18 tile, and which tiles hold enough of them to be triangulated."""
     return points.tile_bins(usable_rows(spark, data_dir))
@@ -120,7 +111,7 @@ def building_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each point lies on the bare terrain, judged without its label."""
-    geometry = distinct_points(spark, data_dir).select("point_id", "x", "y", "z", "return_number", "return_count")
+    geometry = usable_rows(spark, data_dir).select("point_id", "x", "y", "z", "return_number", "return_count")
     return ground.mark_ground(geometry).select("point_id", "is_ground")
 
 
@@ -134,7 +125,8 @@ def flight_line_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLIGHT_LINE_OFFSETS_SQL = f"""
-WITH h AS (SELECT flight_line_id AS line, {sql.cell(15)}, avg(z) AS z FROM {sql.POINTS} WHERE class_code = 2 GROUP BY ALL)
+WITH h AS (
+    SELECT flight_line_id AS line, {sql.cell(15)}, avg(z) AS z FROM {sql.POINTS} WHERE class_code = 2 GROUP BY ALL)
 SELECT a.line AS line_a, b.line AS line_b, count(*) AS shared_cells, avg(a.z - b.z) AS mean_dz,
     sqrt(avg(pow(a.z - b.z, 2))) AS rms_dz
 FROM h a JOIN h b USING (cell_col, cell_row) WHERE a.line < b.line GROUP BY ALL HAVING count(*) >= 10"""
@@ -180,7 +172,8 @@ SURVEY_COVERAGE_GAPS_SQL = f"""
 WITH hits AS (SELECT {sql.cell(14, "c", "r")}, count(*) AS n FROM {sql.POINTS} WHERE return_number = 1 GROUP BY ALL),
 land AS (SELECT cell_col // 16 AS c, cell_row // 16 AS r, count(*) = 256 AS dry FROM {sql.cells()} GROUP BY ALL),
 blocks AS (SELECT c // 16 AS tile_col, r // 16 AS tile_row, n, dry FROM hits FULL JOIN land USING (c, r))
-SELECT tile_col, tile_row, coalesce(sum(n), 0)::BIGINT AS first_returns, first_returns / pow({sql.width(10)}, 2) AS density,
+SELECT tile_col, tile_row, coalesce(sum(n), 0)::BIGINT AS first_returns,
+    first_returns / pow({sql.width(10)}, 2) AS density,
     count(*) FILTER (dry)::INT AS dry_blocks, count(*) FILTER (dry AND n IS NULL)::INT AS gap_blocks,
     10 * gap_blocks > dry_blocks AS refly
 FROM {sql.tiles()} LEFT JOIN blocks USING (tile_col, tile_row) GROUP BY tile_col, tile_row"""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrafold.functions.grid import LEVEL_TILE
 from terrafold.operators import colors, requests
-from terrafold.operators.tiles import only_tiles
+from terrafold.operators.skew import only_keys
 from terrafold.plans import publish, serve
 from terrafold.queries import sql
-from terrafold.queries.catalog import tiles_and_attributes
+from terrafold.queries.inputs import tiles_and_attributes
 from terrafold.session import scratch_folder
 from terrafold.sources.catalog import scratch_catalog
 from terrafold.sources.manifest import write_report
@@ -69,7 +69,8 @@ _DEMAND = f"""(
     FROM {sql.REQUESTS} GROUP BY ALL)"""
 
 MISSING_TILE_DEMAND_SQL = f"""
-SELECT *, row_number() OVER (PARTITION BY layer_name ORDER BY requests DESC, zoom, tile_col, tile_row)::INT AS demand_rank
+SELECT *,
+    row_number() OVER (PARTITION BY layer_name ORDER BY requests DESC, zoom, tile_col, tile_row)::INT AS demand_rank
 FROM {_DEMAND} ANTI JOIN raster_tiles USING (layer_name, zoom, tile_col, tile_row)
 WHERE layer_name IN (SELECT layer_name FROM raster_tiles) QUALIFY demand_rank <= 100"""
 
@@ -86,7 +87,8 @@ def serve_tile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 SERVE_TILE_BATCH_SQL = f"""
 SELECT layer_name, zoom, tile_col, tile_row, requests, ramp_name, count(rgba) AS opaque_pixels,
     coalesce(sum(rgba), 0)::BIGINT AS rgba_sum
-FROM (SELECT * EXCLUDE (classes), {sql.RAMP} AS ramp_name, unnest(classes) AS class_no FROM ({CLASSIFY_LAYER_CELLS_SQL}))
+FROM (
+    SELECT * EXCLUDE (classes), {sql.RAMP} AS ramp_name, unnest(classes) AS class_no FROM ({CLASSIFY_LAYER_CELLS_SQL}))
 JOIN {_DEMAND} USING (layer_name, zoom, tile_col, tile_row) LEFT JOIN color_ramps USING (ramp_name, class_no)
 GROUP BY ALL"""
 
@@ -95,7 +97,7 @@ def seed_tile_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every tile with data, at every zoom, of the layers that have a histogram, and describe each image."""
     tiles, attributes = tiles_and_attributes(spark, data_dir)
     catalog = scratch_catalog(spark)
-    colourable = only_tiles(tiles, colors.layer_histograms(attributes).select("layer_name"))
+    colourable = only_keys(tiles, colors.layer_histograms(attributes).select("layer_name"))
     pyramids = catalog.scan(publish.with_lower_zooms(catalog, catalog.stage(publish.base_levels(colourable))))
     ramps = read_table(spark, data_dir, "color_ramps")
     images = serve.seed_cache(pyramids, attributes, ramps, scratch_folder(spark, "images"))

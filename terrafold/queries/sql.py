@@ -1,7 +1,8 @@
 """Fragments shared by the SQL statements of the queries."""
 
 H = "20037508.342789244e0"
-USABLE = f"abs(x) < {H} AND abs(y) < {H} AND isfinite(z)"
+# Parquet statistics leave NaN out, so DuckDB may skip a comparison that it takes to hold for a whole file.
+USABLE = f"isfinite(x) AND isfinite(y) AND isfinite(z) AND abs(x) < {H} AND abs(y) < {H}"
 USABLE_ROWS = f"(SELECT * FROM lidar_points WHERE {USABLE})"
 POINTS = f"(SELECT DISTINCT * FROM {USABLE_ROWS})"
 DATA = "list_filter(cells, lambda v: isfinite(v))"
@@ -82,13 +83,16 @@ def nth_smallest(value: str, percent: int) -> str:
 
 
 REQUESTS = """(
-    SELECT request_id, client_id, requested_at, if(ok, part.layer, NULL) AS layer_name, if(ok, z, NULL) AS zoom,
+    WITH matched AS (
+        SELECT DISTINCT *,
+            regexp_extract(url_path, '^/tiles/([^/]+)/([0-9]+)/([0-9]+)/([0-9]+)', ['layer', 'z', 'c', 'r']) AS found
+        FROM tile_requests),
+    numbered AS (
+        SELECT *, try_cast(found.z AS INT) AS z, try_cast(found.c AS INT) AS c, try_cast(found.r AS INT) AS r
+        FROM matched)
+    SELECT request_id, client_id, requested_at, if(ok, found.layer, NULL) AS layer_name, if(ok, z, NULL) AS zoom,
         if(ok, c, NULL)::BIGINT AS tile_col, if(ok, r, NULL)::BIGINT AS tile_row
-    FROM (
-        SELECT *, regexp_extract(url_path, '^/tiles/([^/]+)/([0-9]+)/([0-9]+)/([0-9]+)', ['layer', 'z', 'c', 'r']) AS part,
-            try_cast(part.z AS INT) AS z, try_cast(part.c AS INT) AS c, try_cast(part.r AS INT) AS r,
-            z IS NOT NULL AND c IS NOT NULL AND r IS NOT NULL AS ok
-        FROM (SELECT DISTINCT * FROM tile_requests)))"""
+    FROM (SELECT *, z IS NOT NULL AND c IS NOT NULL AND r IS NOT NULL AS ok FROM numbered))"""
 
 CLASS_BREAKS = """(
     WITH buckets AS (
@@ -100,7 +104,8 @@ CLASS_BREAKS = """(
         QUALIFY bool_and(coalesce(json_type(bucket, '$.value') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
             AND json_type(bucket, '$.count') = 'UBIGINT' AND n > 0, false)) OVER (PARTITION BY layer_name)),
     running AS (
-        SELECT *, sum(n) OVER (PARTITION BY layer_name ORDER BY v) AS reached, sum(n) OVER (PARTITION BY layer_name) AS total
+        SELECT *, sum(n) OVER (PARTITION BY layer_name ORDER BY v) AS reached,
+            sum(n) OVER (PARTITION BY layer_name) AS total
         FROM sound)
     SELECT layer_name, k::INT AS class_no, min(v) AS break_value
     FROM (SELECT *, unnest(range(1, 21)) AS k FROM running) WHERE 20 * reached >= k * total GROUP BY ALL)"""

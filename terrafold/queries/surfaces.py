@@ -8,7 +8,7 @@ from terrafold.operators import neighbours, triangulation
 from terrafold.operators.points import GROUND
 from terrafold.operators.tiles import as_level, to_cells
 from terrafold.queries import sql
-from terrafold.queries.points import distinct_points, usable_rows
+from terrafold.queries.inputs import distinct_points, usable_rows
 from terrafold.sources.catalog import scratch_catalog
 
 
@@ -36,7 +36,8 @@ def idw_dem_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IDW_DEM_CELLS_SQL = f"""
-SELECT cell_col, cell_row, count(*) AS num_points, sum(z / pow(greatest(d, 0.01), 2)) / sum(1 / pow(greatest(d, 0.01), 2)) AS z
+SELECT cell_col, cell_row, count(*) AS num_points,
+    sum(z / pow(greatest(d, 0.01), 2)) / sum(1 / pow(greatest(d, 0.01), 2)) AS z
 FROM (
     SELECT z, c + k % 7 - 3 AS cell_col, r + k // 7 - 3 AS cell_row,
         sqrt(pow(x - {sql.centre_x(zoom=16)}, 2) + pow(y - {sql.centre_y(zoom=16)}, 2)) AS d

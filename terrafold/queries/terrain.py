@@ -72,13 +72,15 @@ def simplify_dem_mesh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dem_change_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tile: the ground raised and lowered by more than 0.3 m since layer dem-prior."""
-    return terrain.change_volumes(read_layer(spark, data_dir, "dem-prior"), read_layer(spark, data_dir), threshold_m=0.3)
+    old, new = read_layer(spark, data_dir, "dem-prior"), read_layer(spark, data_dir)
+    return terrain.change_volumes(old, new, threshold_m=0.3)
 
 
 DEM_CHANGE_VOLUMES_SQL = f"""
 SELECT tile_col, tile_row, count(d) AS compared_cells, avg(d) AS mean_change,
     count(*) FILTER (d > 0.3e0) AS raised_cells, count(*) FILTER (d < -0.3e0) AS lowered_cells,
-    sum(if(d > 0.3e0, d, 0)) * pow({sql.width(18)}, 2) AS fill_m3, sum(if(d < -0.3e0, -d, 0)) * pow({sql.width(18)}, 2) AS cut_m3
+    sum(if(d > 0.3e0, d, 0)) * pow({sql.width(18)}, 2) AS fill_m3,
+    sum(if(d < -0.3e0, -d, 0)) * pow({sql.width(18)}, 2) AS cut_m3
 FROM (SELECT DISTINCT tile_col, tile_row FROM raster_tiles WHERE layer_name IN ('dem', 'dem-prior') AND zoom = 18)
 LEFT JOIN (
     SELECT cell_col // 256 AS tile_col, cell_row // 256 AS tile_row, a.z - b.z AS d

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from terrafold.functions.grid import BASE_ZOOM, CELL
 from terrafold.operators import dikes, lookouts, sightlines, siting
-from terrafold.operators.tiles import as_level, from_cells, to_cells
+from terrafold.operators.tiles import as_level, to_cells
 from terrafold.plans.viewshed import DEFAULT_VIEWPOINT, visible_from
 from terrafold.queries import sql
 from terrafold.session import materialize
@@ -51,16 +51,14 @@ def viewshed_per_viewer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewshed_many_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lookouts have each cell in range and see it; `visible` is also written as a layer."""
-    counts = lookouts.combined_view(*_lookouts_and_dem(spark, data_dir)).select(*CELL, "in_range", "seen_by")
-    cells = materialize(counts.withColumn("visible", (F.col("seen_by") > 0).cast("int")))
-    scratch_catalog(spark, as_level(from_cells(cells, "visible"), "lookouts-viewshed", BASE_ZOOM))
-    return cells
+    views = materialize(sightlines.views(*_lookouts_and_dem(spark, data_dir)))
+    scratch_catalog(spark, as_level(lookouts.joint_viewshed(views), "lookouts-viewshed", BASE_ZOOM))
+    return lookouts.watchers_per_cell(views).withColumn("visible", (F.col("seen_by") > 0).cast("int"))
 
 
 def viewshed_needed_height(spark: SparkSession, data_dir: str) -> DataFrame:
     """For ground in range that no lookout sees: how high an object there must reach to be seen."""
-    cells = lookouts.combined_view(*_lookouts_and_dem(spark, data_dir))
-    return cells.where(F.col("seen_by") == 0).select(*CELL, "ground_z", "seen_at_z")
+    return lookouts.needed_heights(*_lookouts_and_dem(spark, data_dir))
 
 
 def viewshed_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +80,4 @@ def dike_watch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viewer_siting(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small set of lookouts that together see most of the ground; each adds at least 2,000 cells."""
-    seen = sightlines.views(*_lookouts_and_dem(spark, data_dir)).where("visible")
-    return siting.choose_lookouts(seen, min_gain=2000)
+    return siting.choose_lookouts(sightlines.views(*_lookouts_and_dem(spark, data_dir)), min_gain=2000)

@@ -11,28 +11,51 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from terrafold import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Results never depend on these settings; they only make the jobs faster or tidier.
-TUNING = {
+# Results never depend on the settings below; they only make the jobs faster or leaner.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Tiles compress about fortyfold, so even a small file is worth splitting between tasks.
-    "spark.sql.files.openCostInBytes": str(128 * 1024),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every Column operation costs more than planning the jobs does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Observed row counts arrive as listener events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+}
+# Spark's defaults assume small rows. A tile is half a megabyte, and compresses up to fortyfold.
+TILE_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_tuned_sessions: weakref.WeakSet = weakref.WeakSet()
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for tiles and points. The master comes from `settings` or from spark-submit."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    tune_for_tiles(spark)
+    return spark
+
+
+def tune_for_tiles(spark: SparkSession) -> None:
+    """Give a session those of `TILE_SETTINGS` that its owner has not chosen. The readers of tiles call this."""
+    if spark not in _tuned_sessions:
+        for key, value in TILE_SETTINGS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+        _tuned_sessions.add(spark)
 
 
 @contextmanager
@@ -80,6 +103,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and also gives the values of some SQL aggregates, gathered in the same pass."""
+    observation = Observation()
+    aggregates = (F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items())
+    return materialize(frame.observe(observation, *aggregates)), observation.get
+
+
+def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Like `materialize`, and also gives the number of rows, or of those that meet a SQL condition."""
+    stored, measured = materialize_and_measure(frame, matches=f"count_if({condition})")
+    return stored, measured["matches"]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
     context = spark.sparkContext

@@ -15,15 +15,16 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrafold import storage
 from terrafold.functions import grid
-from terrafold.functions.grid import LEVEL, LEVEL_TILE, TILE
+from terrafold.functions.grid import LEVEL, LEVEL_TILE
 from terrafold.operators.layout import BOUNDS, key_bounds
 from terrafold.operators.skew import broadcast_if_small
-from terrafold.session import materialize, scratch_folder, task_count
+from terrafold.operators.tiles import only_tiles
+from terrafold.session import scratch_folder, task_count, tune_for_tiles
 from terrafold.sources.manifest import Manifest, empty_frame
 from terrafold.sources.tables import SCHEMAS
 
@@ -32,6 +33,14 @@ HISTOGRAM = "histogram"
 ATTRIBUTE_KEY = [*LEVEL, "attr_name"]
 _ATTRIBUTES = SCHEMAS["layer_attributes"]
 _STORED_TILES = f"{SCHEMAS['raster_tiles']}, z_index long, write string, layer string, block long"
+# Folder names stay plain ASCII and distinct, even on file systems that ignore case.
+_LAYER_FOLDER = "regexp_replace(left(layer_name, 40), '[^A-Za-z0-9-]', '_') || '-' || left(sha2(layer_name, 256), 16)"
+# No reader filters on cell values, and heights rarely repeat enough to pay for a dictionary.
+_PARQUET_OPTIONS = {
+    "parquet.enable.dictionary#cells.list.element": "false",
+    "parquet.column.statistics.enabled#cells.list.element": "false",
+    "parquet.size.statistics.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -63,15 +72,21 @@ class Level:
 
 
 class Catalog:
-    """Reads and writes one catalog folder. A new catalog puts up to 4^`block_bits` tiles into each file.
+    """Reads and writes one catalog folder.
+
+    A new catalog puts up to 4^`block_bits` tiles into each file, and keeps to that. By default the files grow
+    with the cluster, from 64 tiles (32 MB of cells) on one machine to 1,024 tiles.
 
     Folders that a commit makes obsolete are removed only if this object wrote them. Others stay for readers
     of the earlier version, and `obsolete_folders` lists them for the storage's retention rules.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, block_bits: int = 3):
+    def __init__(self, spark: SparkSession, folder: str, block_bits: int | None = None):
+        tune_for_tiles(spark)
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
+        if block_bits is None:
+            block_bits = 3 + (task_count(spark) > 256) + (task_count(spark) > 2048)
         empty = {"block_bits": block_bits, "levels": [], "attributes": None, "marks": {}}
         self._manifest = Manifest(spark, self.folder, empty)
         self._own = storage.OwnFolders(spark)
@@ -101,7 +116,7 @@ class Catalog:
 
     def read_tile(self, layer_name: str, zoom: int, tile_col: int, tile_row: int) -> list[float] | None:
         """The cells of one tile, or None if it is not stored. Only the file of its block is opened."""
-        z_index = grid.z_index(F.lit(tile_col), F.lit(tile_row))
+        z_index = grid.z_index(int(tile_col), int(tile_row))
         stored = self._current(self.levels(layer_name, zoom))
         found = stored.where((F.col("block") == self._block(z_index)) & (F.col("z_index") == z_index)).first()
         return found.cells if found else None
@@ -113,10 +128,7 @@ class Catalog:
         """
         tiles = self._current(self.levels() if levels is None else list(levels))
         if only is not None:
-            on_grid = only.where((F.col("tile_col") >= 0) & (F.col("tile_row") >= 0))
-            keys = materialize(on_grid.distinct().withColumn("block", self._block(grid.z_index())))
-            # A filter on the keys is what lets Spark prune the scan's partitions with them.
-            tiles = tiles.join(broadcast_if_small(keys.where("block >= 0"), keys.count()), keys.columns, "left_semi")
+            tiles = only_tiles(tiles, only.withColumn("block", self._block(grid.z_index())))
         return tiles.select(*LEVEL_TILE, "cells")
 
     def attributes(self) -> DataFrame:
@@ -138,17 +150,15 @@ class Catalog:
     def stage(self, tiles: DataFrame, run: int | None = None) -> list[Level]:
         """Write tiles of any layers and zooms without publishing them, and describe the levels they form."""
         write = self._own.new(f"{self.folder}/tiles/write={self._manifest.version + 1:010d}-")
-        # Folder names stay plain ASCII and distinct, even on file systems that ignore case.
-        plain_name = F.regexp_replace(F.substring("layer_name", 1, 40), "[^A-Za-z0-9-]", "_")
         folders = ["layer", "zoom", "block"]
         (
-            tiles.select(*LEVEL, *(F.col(name).cast("long") for name in TILE), "cells")
+            tiles.selectExpr(*LEVEL, "bigint(tile_col) AS tile_col", "bigint(tile_row) AS tile_row", "cells")
             .withColumn("z_index", grid.z_index())
-            .withColumn("layer", F.concat_ws("-", plain_name, F.substring(F.sha2("layer_name", 256), 1, 16)))
-            .withColumn("block", self._block(F.col("z_index")))
+            .withColumns({"layer": F.expr(_LAYER_FOLDER), "block": self._block("z_index")})
             .repartition(task_count(self.spark), *folders)
             .sortWithinPartitions(*folders, "z_index")
             .write.partitionBy(*folders)
+            .options(**_PARQUET_OPTIONS)
             .parquet(write)
         )
         written = self.spark.read.schema(_STORED_TILES).parquet(write)
@@ -242,7 +252,7 @@ class Catalog:
         tiles = {part for level in self.levels() for part in level.parts}
         return tiles | {self._manifest.state["attributes"]} - {None}
 
-    def _block(self, z_index):
+    def _block(self, z_index: Column | str) -> Column:
         return F.shiftright(z_index, 2 * self._manifest.state["block_bits"])
 
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:
@@ -277,7 +287,7 @@ def scratch_catalog(spark: SparkSession, tiles: DataFrame | None = None) -> Cata
     return catalog
 
 
-def _is_level(layer_name: str, zoom: int | None):
+def _is_level(layer_name: str, zoom: int | None) -> Column:
     return (F.col("layer_name") == layer_name) & (F.lit(True) if zoom is None else F.col("zoom") == zoom)
 
 

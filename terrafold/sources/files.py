@@ -57,6 +57,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     def descend(entry: Record) -> Output:
         return entries(entry.path, recursive=True) if entry.size is None else [{}]
 
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
     root = spark.range(1, numPartitions=1).select(F.lit(storage.qualified(spark, folder)).alias("path"))
     top = map_rows(root, lambda row: entries(row.path, recursive=False), "path string, size long")
     return map_rows(top.repartition(task_count(spark), "path"), descend, "path string, size long")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from terrafold.functions import grid
 from terrafold.functions.grid import TILE
 from terrafold.functions.projection import WEB_MERCATOR
-from terrafold.functions.scalars import each_between, millimetres, named
+from terrafold.functions.scalars import each_between, millimetres
 from terrafold.kernels import las_format
 from terrafold.operators.skew import CrowdedKeys
 from terrafold.session import materialize, task_count
@@ -44,13 +44,18 @@ def read_headers(spark: SparkSession, folder: str) -> DataFrame:
 
     status is not_las, short_header, unsupported, truncated or readable; names play no part in it.
     """
+    return materialize(with_headers(list_files(spark, folder)))
+
+
+def with_headers(files: DataFrame) -> DataFrame:
+    """Add the status and the header facts to rows with the path and size of a file. Works on streams too."""
 
     def inspect(file: Record) -> Output:
         filesystem, path = locate(file.path)
         with filesystem.open_input_file(path) as stream:
             yield las_format.read_header(stream, file.size)
 
-    return materialize(map_rows(list_files(spark, folder), inspect, _HEADER_SCHEMA, keep=["path", "size"]))
+    return map_rows(files, inspect, _HEADER_SCHEMA, keep=files.columns)
 
 
 def judge_contents(files: DataFrame) -> DataFrame:
@@ -70,11 +75,12 @@ def read_points(headers: DataFrame, keep: Sequence[str] = (), range_bytes: int =
 
     def decode(part: Record) -> Output:
         # A range reads the records that start within it.
-        first, end = (-(-byte // part.record_length) for byte in (part.start, part.start + range_bytes))
+        length = part.record_length
+        first, end = (-(-byte // length) for byte in (part.start, part.start + range_bytes))
         numbers = np.arange(first, min(end, part.num_points))
         if len(numbers):
-            records = _read(part.path, part.first_point + first * part.record_length, len(numbers) * part.record_length)
-            yield {"record_no": numbers} | las_format.decode_points(records, part.record_length, part.scales, part.offsets)
+            records = _read(part.path, part.first_point + first * length, len(numbers) * length)
+            yield {"record_no": numbers} | las_format.decode_points(records, length, part.scales, part.offsets)
 
     parts = _ranges(headers.where(is_readable()), F.col("num_points") * F.col("record_length"), range_bytes)
     return map_rows(parts, decode, "record_no long, epsg int, x double, y double, z double", keep=keep)
@@ -110,10 +116,19 @@ def tile_of_file() -> dict[str, Column]:
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
-    """Write a table of file_id, file_name and content out as a folder; missing content gives an empty file."""
+    """Write a table of file_id, file_name and content out as a folder.
+
+    Missing content gives an empty file, in a subfolder of its own kind so that it is not taken for a real one.
+    """
+    kind = F.when(F.col("content").isNull(), "missing").otherwise("files")
     subfolder = F.shiftright("file_id", _FILES_PER_FOLDER_BITS)
-    path = F.format_string("%d/%d_%s", subfolder, "file_id", path_segment("file_name"))
-    write_files(archive.select(*named({"path": path}), "content"), folder)
+    path = F.format_string("%s-%d/%d_%s", kind, subfolder, "file_id", path_segment("file_name"))
+    write_files(archive.select(path.alias("path"), "content"), folder)
+
+
+def archived_with_content() -> Column:
+    """Whether a file that `unpack_archive` wrote had content in the archive, from its path."""
+    return F.substring_index("path", "/", -2).startswith("files-")
 
 
 def archived_file_id() -> Column:

@@ -7,9 +7,9 @@ readers never see the output of a job that stopped halfway, and no job has to cl
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from terrafold import storage
@@ -37,16 +37,20 @@ class Manifest:
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
-    return spark.range(1).select(*columns).limit(0)
+    columns = [f"CAST(NULL AS {field.dataType.simpleString()}) `{field.name}`" for field in StructType.fromDDL(schema)]
+    return spark.range(1).selectExpr(*columns).where("false")
 
 
 class Ledger:
-    """A Parquet table that grows by atomic appends. It remembers its schema, so readers need not give one."""
+    """A Parquet table that grows by atomic appends.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None):
+    It remembers its `schema` and its `partitions`, the columns that name subfolders, so readers give neither.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, partitions: Sequence[str] = ()):
         self._spark, self._folder = spark, storage.qualified(spark, folder)
-        self._manifest = Manifest(spark, self._folder, {"schema": schema, "parts": [], "last_batch": -1})
+        empty = {"schema": schema, "partitions": list(partitions), "parts": [], "last_batch": -1}
+        self._manifest = Manifest(spark, self._folder, empty)
         self._own = storage.OwnFolders(spark)
         self._schema = self._manifest.state["schema"]
         if self._schema is None:
@@ -66,11 +70,13 @@ class Ledger:
         """Whether a stream batch has been appended."""
         return batch_id <= self._manifest.state["last_batch"]
 
-    def read(self) -> DataFrame:
-        """All committed rows."""
-        if not self.parts:
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """All committed rows, or those of some `parts`."""
+        parts = self.parts if parts is None else parts
+        if not parts:
             return empty_frame(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*self.parts)
+        reader = self._spark.read.schema(f"{self._schema}, write string").option("basePath", f"{self._folder}/data")
+        return reader.parquet(*parts).drop("write")
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Add rows, and note in the same commit which stream batch they came from."""
@@ -85,8 +91,8 @@ class Ledger:
             self._own.release(folder)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = self._own.new(f"{self._folder}/data/")
-        rows.to(StructType.fromDDL(self._schema)).write.parquet(folder)
+        folder = self._own.new(f"{self._folder}/data/write=")
+        rows.to(StructType.fromDDL(self._schema)).write.parquet(folder, partitionBy=self._manifest.state["partitions"])
         return folder.removeprefix(f"{self._folder}/")
 
 

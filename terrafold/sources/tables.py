@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from terrafold.functions.grid import BASE_ZOOM
 from terrafold.operators.tiles import select_level
+from terrafold.session import tune_for_tiles
 
 _VERTICES = "array<struct<x: double, y: double>>"
 SCHEMAS = {
@@ -31,14 +32,10 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a table lies in a folder of tables."""
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the tables in `SCHEMAS`, from `<name>.parquet` in a folder of tables."""
+    tune_for_tiles(spark)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_layer(spark: SparkSession, data_dir: str, layer_name: str = "dem", zoom: int = BASE_ZOOM) -> DataFrame:

@@ -15,10 +15,16 @@ _DAY = ["received_on"]
 
 
 def start(files: DataFrame, folder: str) -> list[StreamingQuery]:
-    """Keep daily totals in `folder`/days, and list unreadable files with a reason in `folder`/quarantine."""
-    judged = las.judge_contents(files)
+    """Keep daily totals in `folder`/days, and list unreadable files with a reason in `folder`/quarantine.
+
+    The stream holds either rows of table las_files, or the files of `inbox.read_file_arrivals`.
+    """
+    if "content" in files.columns:
+        judged, names = las.judge_contents(files), ["file_id", "file_name"]
+    else:
+        judged, names = las.with_headers(files), ["path"]
     days = judged.groupBy(utc_day("received_at").alias("received_on")).agg(*point_totals())
-    rejected = judged.where(~las.is_readable()).select("file_id", "file_name", F.col("status").alias("reason"))
+    rejected = judged.where(~las.is_readable()).select(*names, F.col("status").alias("reason"))
     return [write_stream(days, f"{folder}/days", _DAY), write_stream(rejected, f"{folder}/quarantine")]
 
 

@@ -12,7 +12,13 @@ from terrafold.session import task_count, temporary_settings
 from terrafold.sources.manifest import Ledger, schema_of
 
 MAX_PARTS = 32
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then uploads only its changes, not a snapshot of the whole state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
@@ -24,16 +30,17 @@ def write_stream(
     stream: DataFrame,
     folder: str,
     keys: Sequence[str] = (),
-    then: Callable[[DataFrame, DataFrame], None] | None = None,
+    then: Callable[[DataFrame, Ledger], None] | None = None,
+    partitions: Sequence[str] = (),
 ) -> StreamingQuery:
     """Start writing a stream to the table in `folder`, which also holds the progress that a restart resumes.
 
     Rows are appended with their batch_id. With `keys`, a row supersedes the earlier ones of its key. `then` is
-    called after each batch with that batch's rows and with all rows; after a crash it may be called again.
+    called after each batch with that batch's rows and with the table; after a crash it may be called again.
     Since late data is never dropped, state has no expiry, and is kept on disk rather than on the heap.
     """
     spark = stream.sparkSession
-    table = Ledger(spark, folder, f"{schema_of(stream)}, batch_id long")
+    table = Ledger(spark, folder, f"{schema_of(stream)}, batch_id long", partitions)
     table.create()
 
     def take(batch: DataFrame, batch_id: int) -> None:
@@ -43,13 +50,11 @@ def write_stream(
         else:
             table.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if then:
-            everything = _newest(table.read(), keys) if keys else table.read()
-            then(table.read().where(F.col("batch_id") == batch_id), everything)
+            then(table.read(table.parts[-1:]).where(F.col("batch_id") == batch_id), table)
         if keys and len(table.parts) > MAX_PARTS:
             table.replace(_newest(table.read(), keys))
 
-    settings = {"spark.sql.shuffle.partitions": task_count(spark), "spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
         return writer.foreachBatch(take).start()
 

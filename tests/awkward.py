@@ -126,7 +126,8 @@ def lidar_points() -> list[tuple]:
     spots += [near(TILE_M + 5, 5), near(TILE_M + 9, 30)] + [(5000.0 + n, 7000.0 + 2 * n) for n in range(5)]
     spots += [(H - east, north - H) for east, north in ((1, 1), (9, 2), (4, 8))]
     positions = [(x, y, round(random.normal(1, 2), 2)) for x, y in spots]
-    positions += [(None, 1.0, 1.0), (NAN, 1.0, None), (1.0, NAN, 1.0), (*near(1, 1), INF), (H, 0.0, 1.0), (1e300, 1.0, 1.0)]
+    positions += [(None, 1.0, 1.0), (NAN, 1.0, None), (1.0, NAN, 1.0), (*near(1, 1), INF)]
+    positions += [(H, 0.0, 1.0), (1e300, 1.0, 1.0)]
     rows = []
     for number, position in enumerate(positions):
         line = None if number % 17 == 0 else 99 if position[0] == 0 else number % 4 - 1
@@ -134,9 +135,8 @@ def lidar_points() -> list[tuple]:
         acquired = None if number % 13 == 0 else moment(23.9 * (number % 5))
         intensity = None if number % 3 == 0 else number % 256
         returns = (1 + number % 7 // 6, 1 + number % 7 // 5)
-        rows.append(
-            (number - 20, number % 6, line, *position, intensity, *returns, 0, class_code, acquired, moment(number % 300))
-        )
+        times = acquired, moment(number % 300)
+        rows.append((number - 20, number % 6, line, *position, intensity, *returns, 0, class_code, *times))
     return rows + rows[::9] + rows[-3:]
 
 
@@ -217,12 +217,14 @@ def tile_requests() -> list[tuple]:
     key = f"18/{HOME_COL}/{HOME_ROW}"
     paths = [f"/tiles/{layer}/{key}" for layer in ("dem", "dem", "DEM", "dem ", "dem-prior", "", "a/b", "d\nm")]
     paths += [f"/tiles/dem/{key}{suffix}" for suffix in (".png", "/", "?v=2", "0", "\n", "１", "x" * 5000)]
-    paths += [f"/tiles/dem/{'0' * 30}18/0{HOME_COL + 3}/{HOME_ROW}", f"/tiles/mast-viewshed/18/{HOME_COL}/{HOME_ROW + 1}"]
+    paths += [f"/tiles/dem/{'0' * 30}18/0{HOME_COL + 3}/{HOME_ROW}"]
+    paths += [f"/tiles/mast-viewshed/18/{HOME_COL}/{HOME_ROW + 1}"]
     paths += [f"/tiles/dem/{numbers}" for numbers in ("1/2", "1/2/-3", "1/+2/3", "1/2/２", "1/2x/3", "1/2/2147483648")]
-    paths += ["/tiles/dem/2147483647/2147483647/2147483647", "/tiles/DEM/0/0/0", f" /tiles/dem/{key}", "/ping", "", None]
+    paths += ["/tiles/dem/2147483647/2147483647/2147483647", "/tiles/DEM/0/0/0"]
+    paths += [f" /tiles/dem/{key}", "/ping", "", None]
     rows = [
-        (n, None if n % 5 == 0 else n % 3, paths[n % len(paths)], None if n % 11 == 0 else moment(n / 20), moment(n % 9))
-        for n in range(4 * len(paths))
+        (n, None if n % 5 == 0 else n % 3, path, None if n % 11 == 0 else moment(n / 20), moment(n % 9))
+        for n, path in enumerate(4 * paths)
     ]
     return rows + rows[::4]
 
@@ -270,6 +272,7 @@ def control_points() -> list[tuple]:
     random = np.random.default_rng(6)
     covers = ["open", " Forest ", "FOREST", None, " "]
     marks = [(*near(*random.uniform(-40, 30, 2)), random.normal(), covers[n % 5]) for n in range(60)]
-    marks += [(*near(0.1, -0.1), 1.0, "corner"), (1e300, 0.0, 1.0, "far"), (*near(1, 1), NAN, "nan"), (None, 0.0, 1.0, "x")]
+    marks += [(*near(0.1, -0.1), 1.0, "corner"), (1e300, 0.0, 1.0, "far")]
+    marks += [(*near(1, 1), NAN, "nan"), (None, 0.0, 1.0, "x")]
     rows = [(n // 2, *mark, moment(n)) for n, mark in enumerate(marks)]
     return rows + rows[:5] + [(*rows[0][:-1], moment(500))]

@@ -158,7 +158,8 @@ def assert_same_rows(found: pd.DataFrame | DataFrame, expected, atol: float = 1e
 
     def in_order(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.astype(dict.fromkeys(floats, float)).reset_index(drop=True)
-        return rows.loc[rows.round(dict.fromkeys(floats, 4)).sort_values(exact + floats).index]
+        coarse = rows.assign(**{name: rows[name].clip(-1e300, 1e300).round(4) for name in floats})
+        return rows.loc[coarse.sort_values(exact + floats).index]
 
     found, expected = in_order(found), in_order(expected)
     for name in exact:
@@ -181,7 +182,8 @@ def las_bytes(points, keys=None, minor=2, point_format=0, record_length=20, scal
     offsets, scales = np.floor(points[0]) if len(points) else np.zeros(3), np.array([scale, scale, 0.01])
     variable = [struct.pack("<18xHH32x", 7, 5) + b"notes"]
     if keys is not None:
-        body = struct.pack("<4H", 1, 1, 0, len(keys)) + b"".join(struct.pack("<4H", k, 0, 1, v) for k, v in keys.items())
+        entries = [(1, 1, 0, len(keys)), *((key, 0, 1, value) for key, value in keys.items())]
+        body = b"".join(struct.pack("<4H", *entry) for entry in entries)
         variable.append(struct.pack("<18xHH32x", 34735, len(body)) + body)
     header = bytearray(375 if minor == 4 else 227)
     struct.pack_into("<4s20xBB", header, 0, b"LASF", 1, minor)

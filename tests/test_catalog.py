@@ -61,9 +61,19 @@ def test_files_cover_disjoint_stretches_of_the_curve(catalog, tmp_path):
     assert len(stretches) == 6 and curve == sorted(set(curve)) and len(curve) == 20 and curve[-1] == 27
 
 
+def test_blocks_without_a_wanted_tile_are_never_opened(spark, catalog, tmp_path):
+    wanted = flat(1.0, (0, 0), (7, 7))
+    write(catalog, flat(1.0, *wanted.tiles, (3, 3)))
+    (between,) = tmp_path.rglob("block=3/*.parquet")
+    between.write_bytes(b"a corrupt file, made up for the test")
+    assert_same_tiles(catalog.scan(only=wanted.frame(spark).drop("cells")), wanted)
+    assert catalog.read_tile("dem", 3, 7, 7)[0] == 1
+
+
 def test_odd_names_stay_apart(spark, catalog):
     names = ["", " ", "dem", "DEM", "dem ", "007", "7", "../x", "a=b/c", "höhe", "h_he", "%2F", "*", "x" * 400]
-    catalog.write(frame(spark, [(name, 0, 0, 0, np.full(65536, 1.0 * n)) for n, name in enumerate(names)], SCHEMAS["raster_tiles"]))
+    rows = [(name, 0, 0, 0, np.full(65536, 1.0 * n)) for n, name in enumerate(names)]
+    catalog.write(frame(spark, rows, SCHEMAS["raster_tiles"]))
     assert reopened(catalog).layer_names() == sorted(names)
     assert dict(catalog.scan().selectExpr("cells[0]", "layer_name").collect()) == dict(enumerate(names))
 
@@ -116,7 +126,8 @@ def test_upserts_keep_the_pyramid_whole_and_survive_compaction(spark, catalog):
     assert [len(level.parts) for level in catalog.levels()] == [1] * 4 and catalog.read("dem", 3).count() == 4
     assert_same_tiles(reopened(catalog).read("dem", 3), layer)
     assert catalog.attribute("dem", 3, "metadata")["bounds"] == {"col_min": 0, "row_min": 0, "col_max": 7, "row_max": 6}
-    assert catalog.attribute("dem", 0, "histogram")["buckets"] == [{"value": 1, "count": 2**17}, {"value": 2, "count": 2**16}]
+    buckets = catalog.attribute("dem", 0, "histogram")["buckets"]
+    assert buckets == [{"value": 1, "count": 2**17}, {"value": 2, "count": 2**16}]
 
 
 def test_an_unfinished_zoom_is_invisible_and_finished_ones_are_not_redone(spark, catalog):

@@ -67,6 +67,7 @@ def test_spill_levels(spark, random, nodes, max_rows):
 def test_linear_systems(spark, random, max_entries):
     factor, loads = random.normal(0, 1, (4, 4)), np.array([1.0, -2.0, 0.0, 3.0])
     matrix = factor @ factor.T + np.eye(4)
-    entries = frame(spark, [(i, j, entry / 2) for (i, j), entry in np.ndenumerate(matrix)] * 2, "i long, j long, entry double")
+    halves = [(i, j, entry / 2) for (i, j), entry in np.ndenumerate(matrix)]
+    entries = frame(spark, 2 * halves, "i long, j long, entry double")
     given = frame(spark, [(i, load) for i, load in enumerate(loads) if load], "i long, load double")
     assert_same_rows(linear.solve(entries, given, 1e-10, max_entries), enumerate(np.linalg.solve(matrix, loads)))

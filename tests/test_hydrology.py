@@ -17,7 +17,8 @@ BLOCK_EDGE = 2048 * 100 - 128
 
 def expected_holes(dem: Raster) -> list[tuple]:
     cells, rows = dem.cells(), []
-    for hole in brute_force.groups((cell for cell, z in cells.items() if math.isnan(z)), lambda cell: around(cell, FOUR)):
+    nodata = (cell for cell, z in cells.items() if math.isnan(z))
+    for hole in brute_force.groups(nodata, lambda cell: around(cell, FOUR)):
         rim = [cells.get(other) for cell in hole for other in around(cell, FOUR)]
         shore = min((z for z in rim if z is not None and not math.isnan(z)), default=None)
         rows.append((*min(hole), len(hole), len({(row >> 8, col >> 8) for row, col in hole}), None not in rim, shore))
@@ -32,7 +33,8 @@ def expected_pools(dem: Raster, level: float) -> list[tuple]:
 
 def expected_fill(dem: Raster) -> list[tuple]:
     ground = dem.data()
-    return [(*cell[::-1], ground[cell], z) for cell, z in brute_force.priority_flood(ground).items() if z > ground[cell]]
+    filled = brute_force.priority_flood(ground)
+    return [(*cell[::-1], ground[cell], z) for cell, z in filled.items() if z > ground[cell]]
 
 
 def test_holes(tables):

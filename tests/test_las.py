@@ -78,7 +78,8 @@ def test_export_reads_back_to_the_millimetre(tables):
 
 def test_a_crowded_tile_is_exported_in_several_true_files(spark, tmp_path):
     rows = [(n, round(WEST + 1 + n / 8, 3), round(NORTH - 1 - n % 50, 3), n / 4 - 30) for n in range(500)]
-    las.write_tiles(frame(spark, rows, "point_id long, x double, y double, z double"), str(tmp_path), 18, file_points=100)
+    cloud = frame(spark, rows, "point_id long, x double, y double, z double")
+    las.write_tiles(cloud, str(tmp_path), 18, file_points=100)
     files = [brute_force.las_facts(path.read_bytes()) for path in tmp_path.rglob("*") if path.is_file()]
     assert [folder.name for folder in tmp_path.iterdir()] == ["65351_108704"]
     assert len(files) == 5 and {(file["version"], file["epsg"]) for file in files} == {("1.2", 3857)}

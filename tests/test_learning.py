@@ -13,8 +13,9 @@ from tests.support import NORTH, WEST, Tables, assert_same_rows, frame, to_panda
 def with_changed_table(tables: Tables, folder, name: str, change) -> Tables:
     """A copy of the tables in which one is changed and all its rows are shuffled."""
     pq.write_table(pq.read_table(f"{tables.folder}/raster_tiles.parquet"), folder / "raster_tiles.parquet")
-    rows, schema = change(tables.read(name)).sample(frac=1, random_state=0), pq.read_schema(f"{tables.folder}/{name}.parquet")
-    pq.write_table(pa.Table.from_pandas(rows, schema, preserve_index=False), folder / f"{name}.parquet", row_group_size=5000)
+    rows = change(tables.read(name)).sample(frac=1, random_state=0)
+    table = pa.Table.from_pandas(rows, pq.read_schema(f"{tables.folder}/{name}.parquet"), preserve_index=False)
+    pq.write_table(table, folder / f"{name}.parquet", row_group_size=5000)
     return Tables(tables.spark, str(folder))
 
 
@@ -54,7 +55,8 @@ def test_held_out_labels_and_row_order_change_no_prediction(sample_tables, tmp_p
         return cloud.assign(class_code=cloud.class_code.where(cloud.point_id % 5 != 0, 6))
 
     changed = with_changed_table(sample_tables, tmp_path, "lidar_points", relabel)
-    assert_same_rows(*(each.run(learning.learn_point_classes).drop(columns="label") for each in (sample_tables, changed)))
+    before, after = (each.run(learning.learn_point_classes).drop(columns="label") for each in (sample_tables, changed))
+    assert_same_rows(before, after)
 
 
 def test_the_correction_beats_the_raw_layer_without_seeing_held_out_marks(sample_tables, tmp_path):

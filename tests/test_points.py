@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from terrafold.operators import flight_lines, neighbours, points
 from terrafold.plans.point_store import PointStore
 from terrafold.queries import points as queries
+from terrafold.queries.inputs import distinct_points
 from terrafold.sources.tables import read_table
 from tests import brute_force
 from tests.support import NORTH, WEST, assert_same_rows, cell_of, frame
@@ -39,7 +40,8 @@ def test_crowded_boxes_are_linked_exactly(spark):
 
 def test_isolation_counts_shared_positions_and_the_exact_radius(spark):
     spots = [(0, 0, 0)] * 3 + [(100, 0, 0)] * 4 + [(200, 0, 0), (206, 0, 0), (200, -6, 0), (200, 0, 6), (0, 0, 1e300)]
-    cloud = frame(spark, [(n, *map(float, spot)) for n, spot in enumerate(spots)], "point_id long, x double, y double, z double")
+    rows = [(n, *map(float, spot)) for n, spot in enumerate(spots)]
+    cloud = frame(spark, rows, "point_id long, x double, y double, z double")
     found = neighbours.isolated(cloud, radius_m=6.0, min_neighbours=3).select("point_id", "neighbours")
     assert_same_rows(found, [(0, 2), (1, 2), (2, 2), (8, 1), (9, 1), (10, 1), (11, 0)])
 
@@ -90,7 +92,7 @@ def test_the_sample_is_even_and_weighted(tables):
 
 
 def test_the_sample_ignores_row_order(spark, awkward_tables):
-    cloud = queries.distinct_points(spark, awkward_tables.folder)
+    cloud = distinct_points(spark, awkward_tables.folder)
     first, second = (points.sample_per_tile(rows, 20).select("point_id") for rows in (cloud, cloud.orderBy(F.rand(1))))
     assert sorted(first.collect()) == sorted(second.collect())
 

@@ -7,9 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from terrafold.operators import horizon, sightlines, siting
+from terrafold.operators import horizon, lookouts, sightlines, siting, squares
 from terrafold.plans.viewshed import DEFAULT_VIEWPOINT, Viewpoint, visible_from
 from terrafold.queries import jobs, visibility
+from terrafold.session import materialize
 from tests import brute_force
 from tests.support import CELL_M, HOME_COL, HOME_ROW, H, Raster, assert_same_rows, assert_same_tiles, cell_of, frame
 
@@ -28,7 +29,8 @@ def all_views(tables, layer_name: str = "dem") -> pd.DataFrame:
 
 @cache
 def default_view(tables) -> pd.DataFrame:
-    return brute_force.view(tables.layer(), brute_force.eye_at(tables.layer(), DEFAULT_VIEWPOINT.lon, DEFAULT_VIEWPOINT.lat))
+    dem = tables.layer()
+    return brute_force.view(dem, brute_force.eye_at(dem, DEFAULT_VIEWPOINT.lon, DEFAULT_VIEWPOINT.lat))
 
 
 def test_unlimited_viewshed_is_close_to_exact(tables):
@@ -41,7 +43,8 @@ def test_unlimited_viewshed_is_close_to_exact(tables):
 def test_published_viewshed_has_every_ancestor(tables):
     found, view = tables.run(jobs.compute_viewshed), default_view(tables)
     assert_same_rows(found.iloc[:, :4], brute_force.tile_summaries(brute_force.pyramid(tables.layer())).iloc[:, :4])
-    sums = view.groupby([(view.cell_col // 256).rename("tile_col"), (view.cell_row // 256).rename("tile_row")]).visible.sum()
+    tile = [(view.cell_col // 256).rename("tile_col"), (view.cell_row // 256).rename("tile_row")]
+    sums = view.groupby(tile).visible.sum()
     base = found[found.zoom == 18].set_index(["tile_col", "tile_row"]).visible_sum
     assert base.sub(sums, fill_value=0).abs().sum() <= RAY_ERROR * sums.sum()
 
@@ -67,7 +70,8 @@ def test_horizons_carry_over_absent_tiles_and_denser_rays(spark):
     eye = (COL + 3, ROW - 2, 6.0)
     found = Raster.collect(horizon.viewshed(dem.frame(spark), [horizon.Eye(*eye)], min_density=9))
     expected = brute_force.view(dem, eye)
-    assert (found.at(expected.cell_col, expected.cell_row) != expected.visible).sum() <= RAY_ERROR * expected.visible.sum()
+    wrong = found.at(expected.cell_col, expected.cell_row) != expected.visible
+    assert wrong.sum() <= RAY_ERROR * expected.visible.sum()
 
 
 def test_a_viewpoint_off_the_data_is_an_error(spark):
@@ -89,7 +93,8 @@ def test_lookouts_combine_per_cell(tables):
 
 
 def test_needed_height_is_the_lowest_horizon(tables):
-    cells = all_views(tables).groupby(CELL).agg(ground_z=("z", "min"), seen_at_z=("seen_at_z", "min"), seen=("visible", "max"))
+    by_cell = all_views(tables).groupby(CELL)
+    cells = by_cell.agg(ground_z=("z", "min"), seen_at_z=("seen_at_z", "min"), seen=("visible", "max"))
     found = tables.run(visibility.viewshed_needed_height)
     assert_same_rows(found, cells[~cells.seen].drop(columns="seen").reset_index(), atol=1e-6)
     assert (found.seen_at_z > found.ground_z).all()
@@ -137,18 +142,38 @@ def test_siting_equals_picking_one_by_one(tables):
 
 def test_siting_of_a_large_group_equals_picking_one_by_one(spark):
     corners = np.random.default_rng(0).integers(0, (90, 25), (30, 2)).tolist() + [[3, 3]] * 2
-    seen = {key: {(col + c, row + r) for c in range(14) for r in range(9 + key % 2)} for key, (col, row) in enumerate(corners)}
-    rows = frame(spark, [(key, *cell) for key in seen for cell in seen[key]], "viewer_id long, cell_col long, cell_row long")
-    assert_same_rows(siting.choose_lookouts(rows, min_gain=20, max_rows=60), brute_force.greedy_cover(seen, 20))
+    seen = {
+        key: set(itertools.product(range(col, col + 14), range(row, row + 9 + key % 2)))
+        for key, (col, row) in enumerate(corners)
+    }
+    rows = [(key, *cell) for key in seen for cell in seen[key]]
+    cells = squares.with_square(frame(spark, rows, "viewer_id long, cell_col long, cell_row long"))
+    views = cells.selectExpr("*", "shiftleft(1L, bit) AS visible")
+    assert_same_rows(siting.choose_lookouts(views, min_gain=20, max_rows=60), brute_force.greedy_cover(seen, 20))
+
+
+def views_of(tables, **options):
+    standing = brute_force.lookouts(tables.layer(), tables.read("viewers"))
+    schema = "viewer_id long, eye_col long, eye_row long, eye_z double, range_m double"
+    eyes = frame(tables.spark, [(key, *eye, reach) for key, (eye, reach) in standing.items()], schema)
+    return materialize(sightlines.views(eyes, tables.layer().frame(tables.spark), **options))
 
 
-def test_targets_beyond_the_window_get_the_same_verdicts(spark, awkward_tables):
-    dem = awkward_tables.layer()
-    standing = brute_force.lookouts(dem, awkward_tables.read("viewers"))
-    schema = "viewer_id long, eye_col long, eye_row long, eye_z double, range_m double"
-    lookouts = frame(spark, [(key, *eye, reach) for key, (eye, reach) in standing.items()], schema)
-    found = sightlines.views(lookouts, dem.frame(spark), max_reach=5)
-    assert_same_rows(found, all_views(awkward_tables)[found.columns], atol=1e-6)
+def test_targets_beyond_the_window_get_the_same_verdicts(awkward_tables):
+    views, expected = views_of(awkward_tables, heights=True, max_reach=5), all_views(awkward_tables)
+    flags = (f"getbit({name}, bit) = 1 AS {name}" for name in ("visible", "doubtful"))
+    verdicts = squares.each_cell(views, "targets").selectExpr("viewer_id", *CELL, *flags)
+    assert_same_rows(verdicts, expected[verdicts.columns])
+    place = "bit_count(targets & ~visible & ~shiftleft(-1L, bit))"
+    heights = squares.each_cell(views, "targets & ~visible").selectExpr(
+        "viewer_id", *CELL, f"hidden_z[{place}] AS z", f"seen_at_z[{place}] AS seen_at_z"
+    )
+    assert_same_rows(heights, expected.loc[~expected.visible, heights.columns], atol=1e-6)
+
+
+def test_a_much_watched_tile_is_counted_in_shares(awkward_tables):
+    expected = all_views(awkward_tables).groupby(CELL).visible.agg(in_range="size", seen_by="sum").reset_index()
+    assert_same_rows(lookouts.watchers_per_cell(views_of(awkward_tables), squares_per_task=150), expected)
 
 
 def test_lines_through_a_crowded_tile_are_shared_out(spark, awkward_tables):
