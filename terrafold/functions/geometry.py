@@ -35,23 +35,15 @@ def edges_between(ring_edges: Column | str, south: Column, north: Column) -> Col
     return F.filter(ring_edges, reaches)
 
 
-def crossings(ring_edges: Column | str, y: Column) -> Column:
-    """The x at which each edge crosses a parallel. A vertex on it counts as lying to its south."""
-    return F.transform(F.filter(ring_edges, lambda edge: _straddles(edge, y)), lambda edge: _x_at(edge, y))
+def straddles(y: Column) -> Column:
+    """Whether the edge in columns x0, y0, x1, y1 crosses a parallel. A vertex on it counts as lying to its south."""
+    return (F.col("y0") > y) != (F.col("y1") > y)
 
 
-def encloses(ring_edges: Column | str, x: Column, y: Column) -> Column:
-    """Whether a position is inside by the even-odd rule, given at least the edges that cross its parallel."""
-    return F.size(F.filter(ring_edges, lambda edge: F.when(_straddles(edge, y), _x_at(edge, y) <= x))) % 2 == 1
-
-
-def _straddles(edge: Column, y: Column) -> Column:
-    return (edge["y0"] > y) != (edge["y1"] > y)
-
-
-def _x_at(edge: Column, y: Column) -> Column:
-    x0, y0 = edge["x0"], edge["y0"]
-    return x0 + (y - y0) * (edge["x1"] - x0) / (edge["y1"] - y0)
+def crossing_x(y: Column) -> Column:
+    """The x at which the edge in columns x0, y0, x1, y1 crosses a parallel; null if it does not."""
+    x0, y0 = F.col("x0"), F.col("y0")
+    return F.when(straddles(y), x0 + (y - y0) * (F.col("x1") - x0) / (F.col("y1") - y0))
 
 
 def cell_box(vertices: Column, zoom: int, centres_only: bool) -> dict[str, Column]:

@@ -120,11 +120,13 @@ def in_world(x: Column, y: Column) -> Column:
     return (F.abs(x) < HALF_WORLD) & (F.abs(y) < HALF_WORLD)
 
 
-def z_index(tile_col: str | int = "tile_col", tile_row: str | int = "tile_row") -> Column:
-    """Place of a tile on the Z-curve: column bits at even positions, row bits at odd ones; null off the grid."""
+def z_index_of(tile_col: int, tile_row: int) -> int:
+    """Place of a tile on the Z-curve: column bits at even positions, row bits at odd ones."""
+    # Reading binary digits as base-4 digits moves bit i to bit 2i.
+    return int(f"{tile_col:b}", 4) + 2 * int(f"{tile_row:b}", 4)
 
-    def spread(number: str | int) -> str:
-        # Reading binary digits as base-4 digits moves bit i to bit 2i.
-        return f"if({number} BETWEEN 0 AND {2**MAX_ZOOM - 1}, CAST(conv(bin({number}), 4, 10) AS BIGINT), NULL)"
 
-    return F.expr(f"{spread(tile_col)} + 2 * {spread(tile_row)}")
+def z_index() -> Column:
+    """`z_index_of` columns tile_col and tile_row; null for keys that no zoom has."""
+    col, row = (f"if({name} BETWEEN 0 AND {2**MAX_ZOOM - 1}, bigint(conv(bin({name}), 4, 10)), NULL)" for name in TILE)
+    return F.expr(f"{col} + 2 * {row}")

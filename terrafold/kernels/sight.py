@@ -29,6 +29,7 @@ def horizons(heights: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
     rises = (np.stack(octants(heights), axis=-1) - GRAZING_M) / np.arange(reach + 1).clip(1)[:, None, None]
     # The last entry of each line is 0, for samples that hit a cell centre and need no second cell.
     changes = np.pad(np.diff(rises, axis=1), ((0, 0), (0, 1), (0, 0)))
+    has_nodata = np.tril(np.isnan(rises).any(axis=2)).any(axis=1)
     all_u, all_v = np.nonzero(np.tril(np.any(octants(wanted), axis=0)))
     horizon, doubtful = np.full(heights.shape, -np.inf), np.zeros(heights.shape, bool)
     for start in range(0, len(all_u), _TARGETS_PER_CHUNK):
@@ -42,7 +43,8 @@ def horizons(heights: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.nd
             samples *= position[:, None]
             samples += rises[step].take(cell, axis=0)
             np.fmax(highest[beyond:], samples, out=highest[beyond:])
-            gaps[beyond:] |= np.isnan(samples)
+            if has_nodata[step]:
+                gaps[beyond:] |= np.isnan(samples)
         for octant, (high, gap) in enumerate(zip(octants(horizon), octants(doubtful))):
             high[u, v], gap[u, v] = highest[:, octant], gaps[:, octant]
     return horizon, doubtful

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from terrafold.functions import geometry, grid
 from terrafold.functions.grid import BASE_ZOOM
-from terrafold.functions.scalars import each_between, floor_div
-from terrafold.operators.tiles import sample_sparse
+from terrafold.functions.scalars import each_between, floor_div, named
+from terrafold.operators.tiles import only_tiles, sample, sample_sparse
 from terrafold.session import materialize, task_count
 
 STATIONS_PER_CHUNK = 4096
@@ -57,6 +57,24 @@ def crest_profile(dikes: DataFrame, tiles: DataFrame) -> DataFrame:
     return sample_sparse(located, tiles, "z").select("dike_id", "station_m", "x", "y", "z", margin)
 
 
+def settlement(dikes: DataFrame, old_tiles: DataFrame, new_tiles: DataFrame) -> DataFrame:
+    """Per valid dike: its stations, those that are data in both layers, and how far they sank on average and at most.
+
+    worst_m is the station that sank most, the first on ties. A crest that was raised sank by a negative amount.
+    """
+    located = materialize(stations(dikes).withColumns(grid.cell_of_point(BASE_ZOOM)))
+    under_crests = located.select(*named(grid.tile_of_cell()))
+    for name, tiles in (("old_z", old_tiles), ("new_z", new_tiles)):
+        located = sample(located, only_tiles(tiles, under_crests), name).drop("has_tile")
+    return located.groupBy("dike_id").agg(
+        F.expr("count(*) AS stations"),
+        F.expr("count(old_z - new_z) AS compared_stations"),
+        F.expr("avg(old_z - new_z) AS mean_settlement_m"),
+        F.expr("max(old_z - new_z) AS max_settlement_m"),
+        F.expr("min_by(station_m, (new_z - old_z, station_m)) FILTER (WHERE old_z - new_z IS NOT NULL) AS worst_m"),
+    )
+
+
 def low_stretches(profile: DataFrame, min_stations: int, chunk: int = STATIONS_PER_CHUNK) -> DataFrame:
     """The maximal runs of at least `min_stations` stations below the design height, with their deficits.
 

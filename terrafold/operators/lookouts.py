@@ -13,7 +13,7 @@ from terrafold.kernels.arrays import cell_columns, scatter
 from terrafold.operators import squares
 from terrafold.operators.boxes import BOX, crop_to_tiles
 from terrafold.operators.sightlines import CELL_WIDTH, EYE, boxes_around, plan_distance, reach_in_cells, trace, views
-from terrafold.operators.skew import CrowdedKeys, join_in_shares, never_broadcast
+from terrafold.operators.skew import CrowdedKeys, never_broadcast
 from terrafold.operators.squares import SQUARE
 from terrafold.operators.tiles import CELLS_SCHEMA, sample_sparse
 from terrafold.session import materialize
@@ -22,7 +22,7 @@ from terrafold.tasks import Output, Record, Rows, map_groups
 DEFAULT_HEIGHT_M = 1.5
 MAX_LATITUDE = 85.0
 SQUARES_PER_TASK = 100_000
-_PARTNERS_PER_SHARE = 1000
+_PARTNERS_PER_SHARE = 250
 
 
 def place(viewers: DataFrame, tiles: DataFrame, zoom: int = BASE_ZOOM) -> DataFrame:
@@ -133,9 +133,10 @@ def intervisibility(lookouts: DataFrame, tiles: DataFrame, max_distance_m: float
     eyes = lookouts.withColumnRenamed("viewer_id", "viewer_a")
     for name in zone:
         eyes = eyes.withColumn(name, F.expr(f"explode(sequence({name} - 1, {name} + 1))"))
-    pairs = join_in_shares(targets, eyes, list(zone), by=["viewer_b"], limit=_PARTNERS_PER_SHARE).drop(*zone)
+    pairs = CrowdedKeys(targets, list(zone), _PARTNERS_PER_SHARE).join(targets, eyes, by=["viewer_b"])
     near = pairs.where((F.col("viewer_a") < F.col("viewer_b")) & (plan_distance() <= max_distance_m))
-    return trace(near, tiles).select("viewer_a", "viewer_b", plan_distance().alias("distance_m"), "visible")
+    lines = trace(near.drop(*zone, "share"), tiles)
+    return lines.select("viewer_a", "viewer_b", plan_distance().alias("distance_m"), "visible")
 
 
 def watch_coverage(dikes: DataFrame, lookouts: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def watch_coverage(dikes: DataFrame, lookouts: DataFrame, tiles: DataFrame) -> D
     targets = crests.select(*CELL, "z").dropna().distinct().withColumns(grid.tile_of_cell())
     ranges = boxes_around(lookouts.select("*", reach_in_cells()), F.col("reach"))
     nearby = crop_to_tiles(ranges, targets.select(*TILE).distinct()).drop(*BOX)
-    candidates = join_in_shares(targets, nearby, TILE, by=CELL, limit=_PARTNERS_PER_SHARE)
+    candidates = CrowdedKeys(targets, TILE, _PARTNERS_PER_SHARE).join(targets, nearby, by=CELL)
     lines = candidates.where(plan_distance() <= F.col("range_m")).select("viewer_id", *EYE, *CELL, "z")
     seen = trace(lines, tiles).where("visible").select("viewer_id", *CELL)
     cell = grid.cell_id(F.col("cell_col"), F.col("cell_row"))

@@ -12,13 +12,24 @@ from terrafold.functions import grid
 from terrafold.functions.grid import CELL, HALF_WORLD
 from terrafold.functions.scalars import each_between
 from terrafold.operators.graphs import with_component
-from terrafold.operators.skew import never_broadcast
+from terrafold.operators.skew import CrowdedKeys, never_broadcast
 from terrafold.session import materialize, materialize_and_count
 
+_POINTS_PER_SHARE = 50_000
 _FEW_POINTS = 32
 _MAX_DEPTH = 24
 _BOX = ["box_col", "box_row"]
 _PAIR = ["a_box_col", "a_box_row", "b_box_col", "b_box_row"]
+# Each column of a cluster: how it combines, and what a single point contributes.
+_CLUSTER_COLUMNS = {
+    "cluster_id": ("min", "point_id"),
+    "num_points": ("sum", "1"),
+    "min_x": ("min", "x"),
+    "max_x": ("max", "x"),
+    "min_y": ("min", "y"),
+    "max_y": ("max", "y"),
+    "max_z": ("max", "z"),
+}
 
 
 def inverse_distance_cells(points: DataFrame, zoom: int, radius_m: float, min_distance_m: float = 0.01) -> DataFrame:
@@ -43,15 +54,17 @@ def isolated(points: DataFrame, radius_m: float, min_neighbours: int) -> DataFra
     leaves only a few suspects, and any point is compared with a bounded number of those.
     """
     points = materialize(points.select("point_id", "x", "y", "z"))
-    cube = {f"cube_{axis}": F.floor(F.col(axis) / (radius_m / 1.75)) for axis in "xy"}
-    cube["cube_z"] = F.rint(F.col("z") / (radius_m / 1.75))
+    # A little less than radius / √3, and heights are rounded as doubles since a wild one need not fit an integer.
+    cube_m = radius_m / 1.75
+    cube = {f"cube_{axis}": F.floor(F.col(axis) / cube_m) for axis in "xy"} | {"cube_z": F.rint(F.col("z") / cube_m)}
     in_cubes = points.withColumns(cube)
-    is_full = (F.count("*") > min_neighbours) & (F.max("z") - F.min("z") <= radius_m / 1.75)
+    is_full = (F.count("*") > min_neighbours) & (F.max("z") - F.min("z") <= cube_m)
     full = in_cubes.groupBy(*cube).agg(is_full.alias("full")).where("full")
     suspects = in_cubes.join(never_broadcast(full), list(cube), "left_anti").drop(*cube)
 
     sides = {"x": 2 * radius_m, "y": 2 * radius_m, "z": 16 * radius_m}
     others = points.select(
+        F.col("point_id").alias("other_id"),
         *(F.col(axis).alias(f"other_{axis}") for axis in sides),
         *(F.floor(F.col(axis) / side).alias(f"bucket_{axis}") for axis, side in sides.items()),
     )
@@ -60,7 +73,8 @@ def isolated(points: DataFrame, radius_m: float, min_neighbours: int) -> DataFra
         suspects = suspects.withColumn(f"bucket_{axis}", each_between(*ends))
     buckets = [f"bucket_{axis}" for axis in sides]
     return (
-        others.join(never_broadcast(suspects), buckets)
+        CrowdedKeys(others, buckets, _POINTS_PER_SHARE)
+        .join(others, suspects, by=["other_id"])
         .where(_squares(*(F.col(axis) - F.col(f"other_{axis}") for axis in sides)) <= radius_m**2)
         .groupBy(*points.columns)
         .agg((F.count("*") - 1).alias("neighbours"))
@@ -75,13 +89,11 @@ def linked_clusters(points: DataFrame, link_m: float, few_points: int = _FEW_POI
     Points are binned into boxes so small that all points of a box are linked. The graph is one of boxes.
     """
     points = materialize(points.select("point_id", "x", "y", "z"))
-    combine = {"cluster_id": F.min, "num_points": F.sum, "min_x": F.min, "max_x": F.max}
-    combine |= {"min_y": F.min, "max_y": F.max, "max_z": F.max}
-    totals = [of(name).alias(name) for name, of in combine.items()]
-    singles = points.select(grid.cell_id(*_box(link_m, 0).values()), "point_id", F.lit(1), *"xxyyz")
-    boxes = singles.toDF("box", *combine).groupBy("box").agg(*totals)
+    per_box = (F.expr(f"{combine}({of}) AS {name}") for name, (combine, of) in _CLUSTER_COLUMNS.items())
+    per_cluster = (F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in _CLUSTER_COLUMNS.items())
+    boxes = points.groupBy(grid.cell_id(*_box(link_m, 0).values()).alias("box")).agg(*per_box)
     links = _box_links(points.select("x", "y").distinct(), link_m, few_points)
-    return with_component(boxes, "box", links).groupBy("component").agg(*totals).drop("component")
+    return with_component(boxes, "box", links).groupBy("component").agg(*per_cluster).drop("component")
 
 
 def _squares(*lengths: Column) -> Column:
@@ -89,6 +101,7 @@ def _squares(*lengths: Column) -> Column:
 
 
 def _box(link_m: float, depth: int) -> dict[str, Column]:
+    """The box of x, y: a little less than link / √2 wide, and half that with each step of depth."""
     return {name: F.floor((F.col(axis) + HALF_WORLD) / (link_m / 1.5) * 2**depth) for name, axis in zip(_BOX, "xy")}
 
 

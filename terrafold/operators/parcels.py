@@ -14,11 +14,14 @@ from terrafold.functions.grid import BASE_ZOOM, TILE
 from terrafold.functions.scalars import each_between, is_finite, named, tidy_label
 from terrafold.operators.boxes import BOX, crop_to_tiles
 from terrafold.operators.ranks import quantiles
-from terrafold.operators.skew import never_broadcast
+from terrafold.operators.skew import CrowdedKeys, never_broadcast
 from terrafold.operators.tiles import only_tiles, read_spans
 from terrafold.session import materialize, task_count
 
+POINTS_PER_SHARE = 50_000
+# Points meet the edges of a parcel in bands that are one tile wide and 16 cells tall.
 _BAND_BITS = 4
+_BAND = ["tile_col", "band"]
 
 
 def _defect() -> Column:
@@ -30,37 +33,34 @@ def invalid(parcels: DataFrame) -> DataFrame:
     return parcels.select("parcel_id", _defect().alias("reason")).dropna()
 
 
-def clip_points(points: DataFrame, parcels: DataFrame) -> DataFrame:
+def clip_points(points: DataFrame, parcels: DataFrame, points_per_share: int = POINTS_PER_SHARE) -> DataFrame:
     """Each usable point_id, once for every valid parcel that holds it, with that parcel_id."""
-    cell, tile = grid.cell_of_point(BASE_ZOOM), grid.tile_of_point(BASE_ZOOM)
-    keys = {**tile, "band": F.shiftright(cell["cell_row"], _BAND_BITS)}
-    located = points.dropDuplicates(["point_id"]).withColumns(keys)
-    band = F.col("band")
+    cell, band = grid.cell_of_point(BASE_ZOOM), F.col("band")
+    located = points.withColumns({**grid.tile_of_cell(**cell), "band": F.shiftright(cell["cell_row"], _BAND_BITS)})
     bands = (
-        _outlines_by_tile(parcels, points.select(*named(tile)).distinct(), centres_only=False)
+        _outlines_by_tile(parcels, located.select(*TILE).distinct(), centres_only=False)
         .withColumn("band", each_between(F.shiftright("first_row", _BAND_BITS), F.shiftright("last_row", _BAND_BITS)))
         .withColumn("edges", _edges_in_rows(F.shiftleft(band, _BAND_BITS), F.shiftleft(band + 1, _BAND_BITS) - 1))
-        .select("parcel_id", "tile_col", "band", "first_col", "last_col", "edges")
+        .select("parcel_id", *_BAND, "first_col", "last_col", "edges")
+    )
+    # Grouping by the keys of the join as well lets Spark count each point's crossings without another shuffle.
+    return (
+        CrowdedKeys(located, _BAND, points_per_share)
+        .join(located.dropDuplicates(["point_id"]), bands, by=["point_id"])
+        .where(cell["cell_col"].between(F.col("first_col"), F.col("last_col")))
+        .select("*", F.inline("edges"))
+        .where(geometry.crossing_x(F.col("y")) <= F.col("x"))
+        .groupBy(*_BAND, "share", "parcel_id", *points.columns)
+        .count()
+        .where("count % 2 = 1")
+        .select("parcel_id", *points.columns)
     )
-    in_box = cell["cell_col"].between(F.col("first_col"), F.col("last_col"))
-    inside = in_box & geometry.encloses("edges", F.col("x"), F.col("y"))
-    return located.join(never_broadcast(bands), ["tile_col", "band"]).where(inside).select("parcel_id", *points.columns)
 
 
 def elevation_statistics(parcels: DataFrame, tiles: DataFrame) -> DataFrame:
     """Per parcel: land_use, valid, and the count, extremes, mean and median of the data cells centred in it."""
     outlines = _outlines_by_tile(parcels, tiles, centres_only=True)
-    crossings = F.sort_array(geometry.crossings("edges", grid.centre_y(F.col("cell_row"), BASE_ZOOM)))
-    enters, leaves = (F.ceil(grid.col_position(F.col("xs")[F.col("pair") + n], BASE_ZOOM) - 0.5) for n in (0, 1))
-    spans = (
-        outlines.withColumn("cell_row", each_between(F.col("first_row"), F.col("last_row")))
-        .withColumn("xs", crossings)
-        .withColumn("pair", each_between(0, F.size("xs") - 2, step=2))
-        .withColumns({"first_col": F.greatest("first_col", enters), "last_col": F.least("last_col", leaves - 1)})
-        .where(F.col("first_col") <= F.col("last_col"))
-        .select("parcel_id", "tile_col", "cell_row", "first_col", "last_col")
-    )
-    inside = read_spans(spans, only_tiles(tiles, outlines.select(*TILE)))
+    inside = read_spans(_inner_spans(outlines), only_tiles(tiles, outlines.select(*TILE)))
     cells = inside.select("parcel_id", F.explode("values").alias("value")).where(is_finite(F.col("value")))
     counts = materialize(cells.groupBy("parcel_id", "value").agg(F.count("*").alias("weight")))
     summaries = counts.groupBy("parcel_id").agg(
@@ -99,6 +99,28 @@ def _edges_in_rows(first_row: Column, last_row: Column) -> Column:
     return geometry.edges_between("edges", south, north)
 
 
+def _inner_spans(outlines: DataFrame) -> DataFrame:
+    """The runs of cells, first_col to last_col of a cell_row, whose centres lie inside the outlines."""
+    north, south = (F.floor(grid.row_position(end("y0", "y1"), BASE_ZOOM)) for end in (F.greatest, F.least))
+    x = geometry.crossing_x(grid.centre_y(F.col("cell_row"), BASE_ZOOM))
+    first_col_beyond = F.ceil(grid.col_position(x, BASE_ZOOM) - 0.5)
+    return (
+        outlines.select("*", F.inline("edges"))
+        .withColumn("cell_row", each_between(F.greatest("first_row", north), F.least("last_row", south)))
+        .groupBy("parcel_id", "tile_col", "cell_row", "first_col", "last_col")
+        .agg(F.sort_array(F.collect_list(first_col_beyond)).alias("flips"))
+        .withColumn("pair", each_between(0, F.size("flips") - 2, step=2))
+        .selectExpr(
+            "parcel_id",
+            "tile_col",
+            "cell_row",
+            "greatest(first_col, flips[pair]) AS first_col",
+            "least(last_col, flips[pair + 1] - 1) AS last_col",
+        )
+        .where("first_col <= last_col")
+    )
+
+
 def _outlines_by_tile(parcels: DataFrame, tiles: DataFrame, centres_only: bool) -> DataFrame:
     """Per valid parcel and tile under its bounding box: that part of the box, and the edges in its rows."""
     ring = F.col("ring")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from terrafold.functions import grid
 from terrafold.functions.grid import AXIS_CELLS, BASE_ZOOM, CELL, TILE, TILE_BITS, TILE_SIZE
-from terrafold.functions.scalars import each_between, finite_or_null, floor_div
+from terrafold.functions.scalars import each_between, finite_or_null
 from terrafold.kernels import sight
 from terrafold.kernels.arrays import expand_ranges, nan_for_nodata
 from terrafold.operators import squares
@@ -163,22 +163,26 @@ def _steps() -> Column:
 
 
 def _stretches(lines: DataFrame) -> DataFrame:
-    """Each line once for every tile that holds some of its samples."""
-    steep = F.expr("abs(cell_row - eye_row) > abs(cell_col - eye_col)")
-
-    def by_axis(if_steep: str, otherwise: str) -> Column:
-        return F.when(steep, F.col(if_steep)).otherwise(F.col(otherwise))
-
-    start, end = by_axis("eye_row", "eye_col"), by_axis("cell_row", "cell_col")
-    side, side_end = by_axis("eye_col", "eye_row"), by_axis("cell_col", "cell_row")
-    low, high = F.least(start, end) + 1, F.greatest(start, end) - 1
-    band = F.col("band")
-    band_ends = F.greatest(low, band * TILE_SIZE), F.least(high, (band + 1) * TILE_SIZE - 1)
-    lanes = [
-        F.shiftright(side + floor_div(F.abs(at - start) * (side_end - side), _steps()), TILE_BITS) for at in band_ends
-    ]
+    """Each line once for every tile that holds some of its samples.
+
+    A line runs from `start` to `stop` along its major axis, through *bands* of tiles. Meanwhile it moves by
+    `drift` from `side` along the minor axis, which takes it through one or two *lanes* in each band.
+    """
+
+    def lane_at(position: str) -> str:
+        return f"shiftright(side + floor(abs({position} - start) * drift / abs(stop - start)), {TILE_BITS})"
+
+    along_axes = lines.selectExpr("*", "abs(cell_row - eye_row) > abs(cell_col - eye_col) AS steep").selectExpr(
+        "*",
+        "if(steep, eye_row, eye_col) AS start",
+        "if(steep, cell_row, cell_col) AS stop",
+        "if(steep, eye_col, eye_row) AS side",
+        "if(steep, cell_col - eye_col, cell_row - eye_row) AS drift",
+    )
+    enters, leaves = f"greatest(low, band * {TILE_SIZE})", f"least(high, (band + 1) * {TILE_SIZE} - 1)"
     return (
-        lines.withColumn("band", each_between(F.shiftright(low, TILE_BITS), F.shiftright(high, TILE_BITS)))
-        .withColumn("lane", F.explode(F.sequence(*lanes)))
-        .select(*lines.columns, by_axis("lane", "band").alias("tile_col"), by_axis("band", "lane").alias("tile_row"))
+        along_axes.selectExpr("*", "least(start, stop) + 1 AS low", "greatest(start, stop) - 1 AS high")
+        .selectExpr("*", f"explode(sequence(shiftright(low, {TILE_BITS}), shiftright(high, {TILE_BITS}))) AS band")
+        .selectExpr("*", f"explode(sequence({lane_at(enters)}, {lane_at(leaves)})) AS lane")
+        .selectExpr(*lines.columns, "if(steep, lane, band) AS tile_col", "if(steep, band, lane) AS tile_row")
     )

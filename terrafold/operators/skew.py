@@ -36,18 +36,6 @@ def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
 
 
-def join_in_shares(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], by: Sequence[str], limit: int
-) -> DataFrame:
-    """An equi-join whose output is far larger than its input, so that skew does not show in the input's bytes.
-
-    The `rows` of a key are dealt into shares of about `limit`, by a hash of columns `by`.
-    """
-    crowded, keys = CrowdedKeys(rows, keys, limit), [*keys, "share"]
-    dealt = crowded.deal(rows, by).repartition(task_count(rows.sparkSession), *keys)
-    return dealt.join(never_broadcast(crowded.replicate(partners)), keys).drop("share")
-
-
 class CrowdedKeys:
     """The keys of a frame that hold more than `limit` rows, found by one partially aggregated count."""
 
@@ -74,8 +62,18 @@ class CrowdedKeys:
         """Repeat each row once for every share of its key, so that it meets all rows that `deal` spread."""
         return self._with_share(partners, "explode(sequence(0L, shares - 1))")
 
+    def join(self, rows: DataFrame, partners: DataFrame, by: Sequence[str]) -> DataFrame:
+        """A salted inner join on the keys and `share`.
+
+        It suits joins whose work is far larger than their input, so that skew does not show in the input's bytes.
+        """
+        keys = [*self._keys, "share"]
+        dealt = self.deal(rows, by).repartition(task_count(rows.sparkSession), *keys)
+        return dealt.join(never_broadcast(self.replicate(partners)), keys)
+
     def _with_share(self, rows: DataFrame, share: str) -> DataFrame:
         if not self:
-            return rows.withColumn("share", F.expr("0L"))
+            # Always 0. Spark would fold a literal into the partitioning, and then shuffle the rows once more.
+            return rows.withColumn("share", F.expr(f"xxhash64({self._keys[0]}) % 1"))
         counted = rows.join(self._shares, self._keys, "left").fillna({"shares": 1})
         return counted.withColumn("share", F.expr(share)).drop("shares")

@@ -48,3 +48,17 @@ FROM (
     SELECT *, station_m - row_number() OVER (PARTITION BY dike_id ORDER BY station_m) AS run
     FROM ({DIKE_CREST_PROFILE_SQL}) WHERE margin_m < 0)
 GROUP BY dike_id, run HAVING count(*) >= 3"""
+
+
+def dike_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each crest sank from layer dem-prior to layer dem, which shows trouble before a dike is too low."""
+    old, new = read_layer(spark, data_dir, "dem-prior"), read_layer(spark, data_dir)
+    return dikes.settlement(read_table(spark, data_dir, "dike_lines"), old, new)
+
+
+DIKE_SETTLEMENT_SQL = f"""
+WITH profile AS (SELECT dike_id, station_m, z AS new_z, {sql.cell(18)} FROM ({DIKE_CREST_PROFILE_SQL})),
+changes AS (SELECT *, z - new_z AS sunk FROM profile LEFT JOIN {sql.cells("dem-prior")} USING (cell_col, cell_row))
+SELECT dike_id, count(*) AS stations, count(sunk) AS compared_stations, avg(sunk) AS mean_settlement_m,
+    max(sunk) AS max_settlement_m, first(station_m ORDER BY sunk DESC, station_m) FILTER (sunk IS NOT NULL) AS worst_m
+FROM changes GROUP BY dike_id"""

@@ -32,7 +32,8 @@ def clip_points_to_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points inside each parcel; parcels with an invalid ring are listed aside."""
     polygons = read_table(spark, data_dir, "parcels")
     write_report(parcels.invalid(polygons), scratch_folder(spark, "invalid-parcels"))
-    return parcels.clip_points(usable_rows(spark, data_dir), polygons).select("parcel_id", "point_id", "z")
+    points = usable_rows(spark, data_dir).select("point_id", "x", "y", "z")
+    return parcels.clip_points(points, polygons).select("parcel_id", "point_id", "z")
 
 
 CLIP_POINTS_TO_PARCELS_SQL = f"""

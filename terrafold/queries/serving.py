@@ -11,7 +11,7 @@ from terrafold.plans import publish, serve
 from terrafold.queries import sql
 from terrafold.queries.inputs import tiles_and_attributes
 from terrafold.session import scratch_folder
-from terrafold.sources.catalog import scratch_catalog
+from terrafold.sources.catalog import Catalog, scratch_catalog
 from terrafold.sources.manifest import write_report
 from terrafold.sources.tables import read_table
 
@@ -75,13 +75,17 @@ FROM {_DEMAND} ANTI JOIN raster_tiles USING (layer_name, zoom, tile_col, tile_ro
 WHERE layer_name IN (SELECT layer_name FROM raster_tiles) QUALIFY demand_rank <= 100"""
 
 
+def _serve_log(catalog: Catalog, data_dir: str) -> DataFrame:
+    log, ramps = (read_table(catalog.spark, data_dir, name) for name in ("tile_requests", "color_ramps"))
+    images = serve.serve_requests(catalog, log, ramps, scratch_folder(catalog.spark, "images"))
+    return images.select(*LEVEL_TILE, "requests", "ramp_name", "opaque_pixels", "rgba_sum")
+
+
 def serve_tile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the logged requests from the catalog with one PNG per requested tile, and describe each image."""
     catalog = scratch_catalog(spark)
     catalog.load(*tiles_and_attributes(spark, data_dir))
-    log, ramps = read_table(spark, data_dir, "tile_requests"), read_table(spark, data_dir, "color_ramps")
-    images = serve.serve_requests(catalog, log, ramps, scratch_folder(spark, "images"))
-    return images.select(*LEVEL_TILE, "requests", "ramp_name", "opaque_pixels", "rgba_sum")
+    return _serve_log(catalog, data_dir)
 
 
 SERVE_TILE_BATCH_SQL = f"""
@@ -93,6 +97,13 @@ JOIN {_DEMAND} USING (layer_name, zoom, tile_col, tile_row) LEFT JOIN color_ramp
 GROUP BY ALL"""
 
 
+def serve_published_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all layers with fresh histograms, then answer the logged requests at every zoom, as a live map would."""
+    catalog = scratch_catalog(spark)
+    publish.publish_layers(catalog, publish.base_levels(read_table(spark, data_dir, "raster_tiles")))
+    return _serve_log(catalog, data_dir)
+
+
 def seed_tile_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every tile with data, at every zoom, of the layers that have a histogram, and describe each image."""
     tiles, attributes = tiles_and_attributes(spark, data_dir)

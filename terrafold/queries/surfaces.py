@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrafold.operators import neighbours, triangulation
+from terrafold.functions.grid import BASE_ZOOM
+from terrafold.operators import neighbours, terrain, triangulation
 from terrafold.operators.points import GROUND
 from terrafold.operators.tiles import as_level, to_cells
 from terrafold.queries import sql
 from terrafold.queries.inputs import distinct_points, usable_rows
 from terrafold.sources.catalog import scratch_catalog
+from terrafold.sources.tables import read_layer
+
+# Ground returns further apart than this circle do not describe the ground between them.
+MAX_GAP_RADIUS_M = 10.0
 
 
 def tin_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,13 +27,22 @@ def tin_dem_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_cells(triangulation.interpolate_tiles(usable_rows(spark, data_dir)), "z")
 
 
+def _bare_earth(spark: SparkSession, data_dir: str, zoom: int) -> DataFrame:
+    ground = usable_rows(spark, data_dir).where(f"class_code = {GROUND}")
+    return triangulation.interpolate_tiles(ground, zoom, min_points=1, max_radius=MAX_GAP_RADIUS_M)
+
+
 def bare_earth_dem(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of a zoom-17 layer from ground returns, in which water and other wide gaps stay nodata."""
-    ground = usable_rows(spark, data_dir).where(f"class_code = {GROUND}")
-    tiles = triangulation.interpolate_tiles(ground, zoom=17, min_points=1, max_radius=10.0)
+    tiles = _bare_earth(spark, data_dir, zoom=17)
     return to_cells(scratch_catalog(spark, as_level(tiles, "bare-earth", 17)).scan(), "z")
 
 
+def resurvey_change_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tile: the ground that the new flight finds more than 0.3 m above or below the stored layer dem."""
+    return terrain.change_volumes(read_layer(spark, data_dir), _bare_earth(spark, data_dir, BASE_ZOOM), threshold_m=0.3)
+
+
 def idw_dem_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zoom-16 cells from the ground returns within 5 m, by inverse-distance weighting."""
     ground = distinct_points(spark, data_dir, f"class_code = {GROUND}")

@@ -62,6 +62,10 @@ class Level:
         """Layer name and zoom."""
         return self.layer_name, self.zoom
 
+    def with_parts(self, start: int, stop: int | None) -> Level:
+        """This level cut down to a slice of its parts."""
+        return replace(self, parts=dict(list(self.parts.items())[start:stop]))
+
     def overlaid_with(self, newer: Level) -> Level:
         """This level after the tiles of `newer` have replaced or joined its own."""
         if self.metadata is None:
@@ -89,6 +93,7 @@ class Catalog:
             block_bits = 3 + (task_count(spark) > 256) + (task_count(spark) > 2048)
         empty = {"block_bits": block_bits, "levels": [], "attributes": None, "marks": {}}
         self._manifest = Manifest(spark, self.folder, empty)
+        self._block_shift = 2 * self._manifest.state["block_bits"]
         self._own = storage.OwnFolders(spark)
 
     def levels(self, layer_name: str | None = None, zoom: int | None = None) -> list[Level]:
@@ -115,11 +120,17 @@ class Catalog:
         return self.scan(self.levels(layer_name, zoom)).drop(*LEVEL)
 
     def read_tile(self, layer_name: str, zoom: int, tile_col: int, tile_row: int) -> list[float] | None:
-        """The cells of one tile, or None if it is not stored. Only the file of its block is opened."""
-        z_index = grid.z_index(int(tile_col), int(tile_row))
-        stored = self._current(self.levels(layer_name, zoom))
-        found = stored.where((F.col("block") == self._block(z_index)) & (F.col("z_index") == z_index)).first()
-        return found.cells if found else None
+        """The cells of one tile, or None if it is not stored. Only the folders of its block are looked at."""
+        if min(tile_col, tile_row) < 0:
+            return None
+        z_index = grid.z_index_of(tile_col, tile_row)
+        for level in self.levels(layer_name, zoom):
+            for part in reversed(level.parts):
+                block = f"{part}/block={z_index >> self._block_shift}"
+                if storage.exists(self.spark, f"{self.folder}/{block}"):
+                    if found := self._read_parts([block]).where(F.col("z_index") == z_index).first():
+                        return found.cells
+        return None
 
     def scan(self, levels: Iterable[Level] | None = None, only: DataFrame | None = None) -> DataFrame:
         """Tiles with layer_name and zoom: all committed ones, or those of the given, maybe staged, levels.
@@ -128,7 +139,7 @@ class Catalog:
         """
         tiles = self._current(self.levels() if levels is None else list(levels))
         if only is not None:
-            tiles = only_tiles(tiles, only.withColumn("block", self._block(grid.z_index())))
+            tiles = only_tiles(tiles, only.withColumn("block", F.shiftright(grid.z_index(), self._block_shift)))
         return tiles.select(*LEVEL_TILE, "cells")
 
     def attributes(self) -> DataFrame:
@@ -154,7 +165,7 @@ class Catalog:
         (
             tiles.selectExpr(*LEVEL, "bigint(tile_col) AS tile_col", "bigint(tile_row) AS tile_row", "cells")
             .withColumn("z_index", grid.z_index())
-            .withColumns({"layer": F.expr(_LAYER_FOLDER), "block": self._block("z_index")})
+            .withColumns({"layer": F.expr(_LAYER_FOLDER), "block": F.shiftright("z_index", self._block_shift)})
             .repartition(task_count(self.spark), *folders)
             .sortWithinPartitions(*folders, "z_index")
             .write.partitionBy(*folders)
@@ -218,11 +229,16 @@ class Catalog:
         return [current[level.key].overlaid_with(level) if level.key in current else level for level in staged]
 
     def compact(self, layer_name: str, max_parts: int = 1) -> None:
-        """Rewrite in one piece those levels of a layer that upserts have spread over too many folders."""
+        """Merge the folders of those levels of a layer that upserts have spread over more than `max_parts`.
+
+        Unless a single folder is asked for, only the upserts are rewritten and the large first write stays.
+        """
+        kept = 0 if max_parts == 1 else 1
         scattered = [level for level in self.levels(layer_name) if len(level.parts) > max_parts]
         if scattered:
-            parts = {level.key: level.parts for level in self.stage(self.scan(scattered))}
-            self.commit([replace(level, parts=parts[level.key]) for level in scattered])
+            merged = self.stage(self.scan(level.with_parts(kept, None) for level in scattered))
+            pairs = zip(scattered, merged)
+            self.commit([replace(old, parts=old.with_parts(0, kept).parts | new.parts) for old, new in pairs])
 
     def load(self, tiles: DataFrame, attributes: DataFrame) -> None:
         """Take over exported tiles and attributes exactly as they are, deriving no metadata."""
@@ -252,9 +268,6 @@ class Catalog:
         tiles = {part for level in self.levels() for part in level.parts}
         return tiles | {self._manifest.state["attributes"]} - {None}
 
-    def _block(self, z_index: Column | str) -> Column:
-        return F.shiftright(z_index, 2 * self._manifest.state["block_bits"])
-
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:
         if not parts:
             return empty_frame(self.spark, _STORED_TILES)
@@ -264,7 +277,7 @@ class Catalog:
     def _current(self, levels: Sequence[Level]) -> DataFrame:
         """The stored rows of levels, less those that a later upsert has overridden."""
         tiles = self._read_parts([part for level in levels for part in level.parts])
-        upserts = {part: count for level in levels for part, count in list(level.parts.items())[1:]}
+        upserts = {part: count for level in levels for part, count in level.with_parts(1, None).parts.items()}
         if not upserts:
             return tiles
         newer = self._read_parts(list(upserts)).select("layer", "zoom", "z_index", "write")

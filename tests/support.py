@@ -158,7 +158,7 @@ def assert_same_rows(found: pd.DataFrame | DataFrame, expected, atol: float = 1e
 
     def in_order(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.astype(dict.fromkeys(floats, float)).reset_index(drop=True)
-        coarse = rows.assign(**{name: rows[name].clip(-1e300, 1e300).round(4) for name in floats})
+        coarse = rows[exact].join(rows[floats].clip(-1e300, 1e300).round(4))
         return rows.loc[coarse.sort_values(exact + floats).index]
 
     found, expected = in_order(found), in_order(expected)

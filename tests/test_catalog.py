@@ -122,6 +122,12 @@ def test_upserts_keep_the_pyramid_whole_and_survive_compaction(spark, catalog):
         layer.tiles |= change.tiles
     for zoom, expected in brute_force.pyramid(layer, 3).items():
         assert_same_tiles(catalog.read("dem", zoom), expected)
+    assert np.isnan(catalog.read_tile("dem", 3, 1, 0)[0]) and catalog.read_tile("dem", 3, 0, 0)[0] == 1
+    first_write = catalog.levels("dem", 3)[0].with_parts(0, 1)
+    catalog.compact("dem", max_parts=2)
+    assert [len(level.parts) for level in catalog.levels()] == [2] * 4
+    assert catalog.levels("dem", 3)[0].with_parts(0, 1) == first_write
+    assert_same_tiles(catalog.read("dem", 3), layer)
     catalog.compact("dem")
     assert [len(level.parts) for level in catalog.levels()] == [1] * 4 and catalog.read("dem", 3).count() == 4
     assert_same_tiles(reopened(catalog).read("dem", 3), layer)
