@@ -22,7 +22,7 @@ from terrafold.tasks import Output, Record, Rows, map_cogroups, map_groups
 CELL_WIDTH = grid.cell_width(BASE_ZOOM)
 EYE = ["eye_col", "eye_row", "eye_z"]
 MAX_WINDOW_REACH = 768
-LINES_PER_TASK = 50_000
+LINES_PER_TASK = 10_000
 _LINES_PER_CHUNK = 512
 _VIEW_SCHEMA = "square_col long, square_row long, targets long, visible long, doubtful long"
 _HEIGHTS_SCHEMA = "hidden_z array<double>, seen_at_z array<double>"

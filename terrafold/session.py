@@ -32,7 +32,8 @@ STARTUP_SETTINGS = {
 }
 # Spark's defaults assume small rows. A tile is half a megabyte, and compresses up to fortyfold.
 TILE_SETTINGS = {
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
