@@ -6,6 +6,8 @@ from collections.abc import Callable
 
 import numpy as np
 
+from terrafold.kernels.arrays import FOUR_NEIGHBOURS
+
 Operator = Callable[[np.ndarray], np.ndarray]
 MAX_ITERATIONS = 100_000
 
@@ -29,49 +31,53 @@ def conjugate_gradients(
 
 
 class GridSystem:
-    """Equations that tie each cell of a grid to its four neighbours, with a multigrid preconditioner.
+    """Equations that tie some cells of a grid to their four neighbours, with a multigrid preconditioner.
 
-    A cell with a zero `diagonal` takes no part. `east` and `south` weigh its ties to the next cells.
+    The cells are at `rows` and `cols`, counted from 0. `ties` has a row of weights for each of `FOUR_NEIGHBOURS`,
+    which are 0 where that neighbour is not among the cells. The work grows with the cells, not with their box.
     """
 
     _DAMPING = 0.8
+    # Blocks of 2 by 2 cells make the coarse system about twice too stiff, so its answer is scaled up.
     _COARSE_BOOST = 1.8
+    _MAX_DIRECT_CELLS = 200
 
-    def __init__(self, diagonal: np.ndarray, east: np.ndarray, south: np.ndarray):
-        self._diagonal, self._east, self._south = diagonal, east[:, :-1], south[:-1]
-        self._active = diagonal > 0
-        self._relaxation = np.divide(self._DAMPING, diagonal, out=np.zeros(diagonal.shape), where=self._active)
+    def __init__(self, rows: np.ndarray, cols: np.ndarray, diagonal: np.ndarray, ties: np.ndarray):
+        self._diagonal, self._ties, self._relaxation = diagonal, ties, self._DAMPING / diagonal
+        self._neighbours = neighbour_numbers(rows, cols)
         self._coarse = None
-        if diagonal.size > 1:
-            east, south = _pad_to_even(east), _pad_to_even(south)
-            east, south = east[0::2] + east[1::2], south[:, 0::2] + south[:, 1::2]
-            inner_ties = east[:, 0::2] + south[0::2]
-            self._coarse = GridSystem(_block_sums(diagonal) - 2 * inner_ties, east[:, 1::2], south[1::2])
+        if len(rows) <= self._MAX_DIRECT_CELLS:
+            self._inverse = np.linalg.inv([self.multiply(unit) for unit in np.eye(len(rows))])
+            return
+        width = cols.max() // 2 + 1
+        blocks, self._block = np.unique(rows // 2 * width + cols // 2, return_inverse=True)
+        inner_ties = ties * (self._block[self._neighbours] == self._block)
+        outer_ties = np.array([self._block_sums(weights) for weights in ties - inner_ties])
+        block_diagonal = self._block_sums(diagonal - inner_ties.sum(axis=0))
+        self._coarse = GridSystem(*np.divmod(blocks, width), block_diagonal, outer_ties)
 
     def multiply(self, values: np.ndarray) -> np.ndarray:
         """The left-hand sides for the given values."""
-        result = self._diagonal * values
-        result[:, :-1] -= self._east * values[:, 1:]
-        result[:, 1:] -= self._east * values[:, :-1]
-        result[:-1] -= self._south * values[1:]
-        result[1:] -= self._south * values[:-1]
-        return result
+        return self._diagonal * values - np.einsum("ij,ij->j", self._ties, values[self._neighbours])
 
     def precondition(self, residual: np.ndarray) -> np.ndarray:
-        """A rough solution by one V-cycle."""
+        """A rough solution by one W-cycle."""
+        if self._coarse is None:
+            return self._inverse @ residual
         values = self._relaxation * residual
-        if self._coarse is not None:
-            coarse = self._COARSE_BOOST * self._coarse.precondition(_block_sums(residual - self.multiply(values)))
-            values += self._active * coarse.repeat(2, axis=0).repeat(2, axis=1)[: len(values), : values.shape[1]]
+        coarse_residual = self._block_sums(residual - self.multiply(values))
+        correction = self._coarse.precondition(coarse_residual)
+        correction += self._coarse.precondition(coarse_residual - self._coarse.multiply(correction))
+        values += (self._COARSE_BOOST * correction)[self._block]
         return values + self._relaxation * (residual - self.multiply(values))
 
-
-def _pad_to_even(values: np.ndarray) -> np.ndarray:
-    rows, cols = values.shape
-    return np.pad(values, ((0, rows % 2), (0, cols % 2))) if rows % 2 or cols % 2 else values
+    def _block_sums(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._block, values)
 
 
-def _block_sums(values: np.ndarray) -> np.ndarray:
-    values = _pad_to_even(values)
-    pairs = values[0::2] + values[1::2]
-    return pairs[:, 0::2] + pairs[:, 1::2]
+def neighbour_numbers(rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    """For each of `FOUR_NEIGHBOURS` and each of some distinct cells: which of them is that neighbour, or -1."""
+    rows, cols = rows - rows.min() + 1, cols - cols.min() + 1
+    numbers = np.full((rows.max() + 2, cols.max() + 2), -1)
+    numbers[rows, cols] = np.arange(len(rows))
+    return np.array([numbers[rows + row_step, cols + col_step] for row_step, col_step in FOUR_NEIGHBOURS])

@@ -50,8 +50,9 @@ def flow_accumulation(tiles: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFr
 def _flat_distances(tiles: DataFrame) -> DataFrame:
     """For the flat cells on either side of each tile's edge: the true `steps` to a cell with a descent.
 
-    Every tile gives its own estimate for these cells. A tile that a neighbour undercuts searches again from
-    the better values, until none is undercut.
+    Every tile gives its own estimate for these cells, which is exact if the way fits into its collar. Only the
+    cells on wider flats go on: a tile that a neighbour undercuts there searches again from the better values,
+    until none is undercut.
     """
 
     def estimate(tile: PaddedTile, known: Rows | None = None) -> Output:
@@ -62,18 +63,22 @@ def _flat_distances(tiles: DataFrame) -> DataFrame:
             rows, cols = np.nonzero(on_edge)
             yield {"cell": cell_id(**cell_columns(tile, rows - 1, cols - 1)), "steps": steps[on_edge]}
 
-    schema = "tile_col long, tile_row long, cell long, steps long"
-    estimates = map_padded(tiles, _FLAT_COLLAR, estimate, schema)
-    best = F.min("steps").over(Window.partitionBy("cell"))
-    while True:
-        compared = estimates.withColumns({"undercut": F.col("steps") > best, "steps": best})
-        agreed, corrections = materialize_and_count(compared, "undercut")
-        undercut, agreed = agreed.where("undercut").select(*TILE).distinct(), agreed.drop("undercut")
-        if not corrections:
-            return agreed.where(F.col("steps") < _UNREACHED)
-        known, settled = (agreed.join(never_broadcast(undercut), TILE, how) for how in ("left_semi", "left_anti"))
-        nearby = only_tiles(tiles, with_neighbours(undercut))
-        estimates = settled.unionByName(map_padded_with(nearby, _FLAT_COLLAR, known, estimate, schema))
+    def compare(estimates: DataFrame) -> tuple[DataFrame, int]:
+        best = F.min("steps").over(Window.partitionBy("cell"))
+        agreed = estimates.withColumns({"undercut": F.col("steps") > best, "steps": best})
+        return materialize_and_count(agreed, "undercut")
+
+    schema, is_far = "tile_col long, tile_row long, cell long, steps long", F.col("steps") > _FLAT_COLLAR - 2
+    first_estimates = materialize(map_padded(tiles, _FLAT_COLLAR, estimate, schema))
+    far, corrections = compare(first_estimates.where(is_far))
+    if corrections:
+        tiles = materialize(only_tiles(tiles, with_neighbours(far.select(*TILE).distinct())))
+    while corrections:
+        undercut = far.where("undercut").select(*TILE).distinct()
+        known, others = (far.join(never_broadcast(undercut), TILE, how) for how in ("left_semi", "left_anti"))
+        again = map_padded_with(only_tiles(tiles, with_neighbours(undercut)), _FLAT_COLLAR, known, estimate, schema)
+        far, corrections = compare(again.where(is_far).unionByName(others.drop("undercut")))
+    return first_estimates.where(~is_far).unionByName(far.where(F.col("steps") < _UNREACHED).drop("undercut"))
 
 
 def _steps_to_descent(tile: PaddedTile, collar: int, known: Rows | None) -> np.ndarray:

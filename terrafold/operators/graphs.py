@@ -5,6 +5,9 @@ blocks of the map on their own and passes only what crosses a block's border to
 are eight times wider and offset so that they swallow the old borders. The number of steps grows with the
 logarithm of the extent, not with the length of any path. A graph that is counted and found to fit one task
 is finished there.
+
+The blocks of step 1 are 2,048 ids wide, which suits graphs that tiles have reduced to their rims. A graph that
+may have a node at every id starts at step 0, whose blocks are 256 wide.
 """
 
 from __future__ import annotations
@@ -45,9 +48,11 @@ def connected_components(edges: DataFrame, max_rows: int = MAX_TASK_ROWS, step:
     return joined.select("node", F.coalesce("component", "lowest").alias("component"))
 
 
-def with_component(rows: DataFrame, node: str, edges: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
+def with_component(
+    rows: DataFrame, node: str, edges: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int = 1
+) -> DataFrame:
     """Add the `component` of each row's node; a node without edges is its own."""
-    labels = connected_components(edges, max_rows).withColumnRenamed("node", node)
+    labels = connected_components(edges, max_rows, step).withColumnRenamed("node", node)
     return rows.join(never_broadcast(labels), node, "left").withColumn("component", F.coalesce("component", node))
 
 

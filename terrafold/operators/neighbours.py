@@ -93,7 +93,7 @@ def linked_clusters(points: DataFrame, link_m: float, few_points: int = _FEW_POI
     per_cluster = (F.expr(f"{combine}({name}) AS {name}") for name, (combine, _) in _CLUSTER_COLUMNS.items())
     boxes = points.groupBy(grid.cell_id(*_box(link_m, 0).values()).alias("box")).agg(*per_box)
     links = _box_links(points.select("x", "y").distinct(), link_m, few_points)
-    return with_component(boxes, "box", links).groupBy("component").agg(*per_cluster).drop("component")
+    return with_component(boxes, "box", links, step=0).groupBy("component").agg(*per_cluster).drop("component")
 
 
 def _squares(*lengths: Column) -> Column:

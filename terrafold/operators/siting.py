@@ -57,7 +57,7 @@ def _contenders(views: DataFrame, min_gain: int) -> DataFrame:
     lookouts = views.groupBy("viewer_id").agg(F.sum(F.bit_count("bits")).alias("gain"), F.min("square").alias("a"))
     views = materialize(views.join(never_broadcast(lookouts.where(F.col("gain") >= min_gain)), "viewer_id"))
     rivals = views.join(never_broadcast(views.groupBy("square").agg(F.min("a").alias("b"))), "square")
-    return materialize(with_component(views, "a", rivals.select("a", "b").distinct()).drop("a"))
+    return materialize(with_component(views, "a", rivals.select("a", "b").distinct(), step=0).drop("a"))
 
 
 def _local_winners(views: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from terrafold.functions.grid import TILE, TILE_CELLS, TILE_SIZE, cell_of_place
 from terrafold.functions.scalars import named
 from terrafold.kernels.arrays import FOUR_NEIGHBOURS
-from terrafold.kernels.solvers import GridSystem, conjugate_gradients
+from terrafold.kernels.solvers import GridSystem, conjugate_gradients, neighbour_numbers
 from terrafold.operators import linear
 from terrafold.operators.regions import Pieces, edge_neighbours, void_pieces
 from terrafold.operators.skew import never_broadcast
@@ -98,32 +98,24 @@ def _in_windows(pieces: DataFrame, sweep: int) -> DataFrame:
 
 
 def _solve_window(window: Record, rows: Rows) -> Output:
+    """New estimates for the pieces in a window, with the pieces around it held at their present ones."""
     pieces = list(rows)
-    sizes = [len(piece.places) for piece in pieces]
+    sizes = np.array([len(piece.places) for piece in pieces])
     tile_offsets = np.array([rows["tile_row"] - window.window_row, rows["tile_col"] - window.window_col])
-    is_own = ((tile_offsets >= 0) & (tile_offsets < _WINDOW_TILES)).all(axis=0)
-    if not is_own.any():
+    is_inside = ((tile_offsets >= 0) & (tile_offsets < _WINDOW_TILES)).all(axis=0)
+    if not is_inside.any():
         return
     position = np.repeat(tile_offsets * TILE_SIZE, sizes, axis=1) + np.divmod(rows["places"], TILE_SIZE)
-    own = np.repeat(is_own, sizes)
-    position -= position[:, own].min(axis=1, keepdims=True) - 1
-    shape = position[:, own].max(axis=1) + 2
-    around = ~own & ((position >= 0) & (position < shape[:, None])).all(axis=0)
-
-    def canvas(name: str, chosen: np.ndarray) -> np.ndarray:
-        values = np.zeros(shape)
-        values[tuple(position[:, chosen])] = rows[name][chosen]
-        return values
-
-    degree = canvas("degree", own)
-    unknown = (degree > 0).astype(float)
-    load = canvas("load", own) + unknown * edge_neighbours(np.pad(canvas("z", around), 1)).sum(axis=0)
-    system = GridSystem(degree, unknown * np.roll(unknown, -1, axis=1), unknown * np.roll(unknown, -1, axis=0))
-    heights = np.maximum(np.abs(rows["low"]), np.abs(rows["high"]))[is_own]
+    is_unknown, z = np.repeat(is_inside, sizes), rows["z"]
+    neighbours = neighbour_numbers(*position)[:, is_unknown]
+    is_tied, is_held = (neighbours >= 0) & is_unknown[neighbours], (neighbours >= 0) & ~is_unknown[neighbours]
+    system = GridSystem(*position[:, is_unknown], rows["degree"][is_unknown] * 1.0, np.array(is_tied, float, order="C"))
+    load = rows["load"][is_unknown] + (is_held * z[neighbours]).sum(axis=0)
+
+    heights = np.maximum(np.abs(rows["low"]), np.abs(rows["high"]))[is_inside]
     tolerance = TOLERANCE / 20 * max(heights.min(), heights.max() / 1e6)
-    solution = conjugate_gradients(system.multiply, system.precondition, load, canvas("z", own), tolerance)
-    estimates = np.split(solution[tuple(position[:, own])], np.cumsum(np.compress(is_own, sizes))[:-1])
-    yield _updated(list(itertools.compress(pieces, is_own)), estimates)
+    solution = conjugate_gradients(system.multiply, system.precondition, load, z[is_unknown], tolerance)
+    yield _updated(list(itertools.compress(pieces, is_inside)), np.split(solution, np.cumsum(sizes[is_inside])[:-1]))
 
 
 def _updated(pieces: list[Record], estimates: list[np.ndarray]) -> dict:
@@ -136,9 +128,9 @@ def _updated(pieces: list[Record], estimates: list[np.ndarray]) -> dict:
 def _tents(places: np.ndarray, row_step: int = 0, col_step: int = 0) -> np.ndarray:
     """The bilinear weight of each of the nine nearest tile corners at cells, or at a neighbour of each."""
     rows, cols = np.divmod(places, TILE_SIZE)
-    corner_rows, corner_cols = np.array(_CORNERS).T[:, :, None]
-    down, across = (rows + row_step) / TILE_SIZE - corner_rows, (cols + col_step) / TILE_SIZE - corner_cols
-    return (1 - np.abs(down)).clip(0) * (1 - np.abs(across)).clip(0)
+    along_axis = (1 - np.abs(np.arange(-1, TILE_SIZE + 1) / TILE_SIZE - np.c_[[-1, 0, 1]])).clip(0)
+    down, across = along_axis.take(rows + row_step + 1, axis=1), along_axis.take(cols + col_step + 1, axis=1)
+    return (down[:, None] * across).reshape(len(_CORNERS), -1)
 
 
 def _correct_coarsely(pieces: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ def merge_dem_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     patched = offers.groupBy(*named(grid.tile_of_cell())).count()
     action = F.when(F.col("count").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     return (
-        summarize(catalog.read(DEM_LAYER, BASE_ZOOM))
+        summarize(catalog.scan())
         .join(never_broadcast(patched), TILE, "left")
         .join(never_broadcast(dem.select(*TILE, F.lit(True).alias("was_stored"))), TILE, "left")
         .withColumns({"action": action, "patched_cells": F.coalesce("count", F.lit(0))})

@@ -24,11 +24,12 @@ def nodes(random) -> list[int]:
 
 
 @in_one_task_and_in_blocks
-def test_components(spark, random, nodes, max_rows):
+@pytest.mark.parametrize("first_step", [0, 1])
+def test_components(spark, random, nodes, max_rows, first_step):
     edges = [(nodes[n], nodes[n - random.integers(0, 6)]) for n in random.integers(0, 300, 330)]
     both_ways = edges + [edge[::-1] for edge in edges]
     expected = brute_force.groups({a for a, _ in both_ways}, lambda node: [b for a, b in both_ways if a == node])
-    found = graphs.connected_components(frame(spark, edges, "a long, b long"), max_rows)
+    found = graphs.connected_components(frame(spark, edges, "a long, b long"), max_rows, first_step)
     assert_same_rows(found, [(node, min(group)) for group in expected for node in group])
 
 
