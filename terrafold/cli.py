@@ -16,10 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from terrafold import queries
 from terrafold.functions.grid import BASE_ZOOM
 from terrafold.operators.lookouts import DEFAULT_HEIGHT_M
+from terrafold.operators.tiles import select_level
 from terrafold.plans.chain import run_chain
 from terrafold.plans.count import count_delivery
 from terrafold.plans.ingest import DEM_LAYER, ingest_delivery
 from terrafold.plans.point_store import PointStore
+from terrafold.plans.publish import base_levels, publish_layers, resume_publication
 from terrafold.plans.serve import seed_cache, serve_requests
 from terrafold.plans.update import merge_patches
 from terrafold.plans.viewshed import DEFAULT_VIEWPOINT, VIEWSHED_LAYER, Viewpoint, publish_viewshed
@@ -47,6 +49,7 @@ _OPTIONS = {
     "--height": {"type": float, "default": DEFAULT_HEIGHT_M, "help": "eye height in metres (default: %(default)s)"},
     "--zoom": {"type": int, "help": "only this zoom (default: all)"},
     "--once": {"action": "store_true", "help": "stop when everything that has arrived is processed"},
+    "--remember": {"metavar": "INTERVAL", "help": "recognise repeats only this long, such as '90 days'"},
     "layer": {"help": "the name of a layer"},
     "name": {"help": "the name of a query, as listed by `queries`"},
 }
@@ -89,6 +92,21 @@ def chain(spark: SparkSession, args: Namespace) -> None:
     run_chain(spark, args.input, args.catalog, _viewpoints(args))
 
 
+@_command("--input", "--catalog", "--replace")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish every layer of a raster_tiles table with all its zooms, in one step."""
+    publish_layers(Catalog(spark, args.catalog), base_levels(_table(spark, args.input, "raster_tiles")), args.replace)
+
+
+@_command("layer", "--input", "--catalog", "--base-zoom")
+def resume(spark: SparkSession, args: Namespace) -> None:
+    """Publish one layer of a raster_tiles table zoom by zoom, carrying on where an earlier run stopped."""
+    catalog = Catalog(spark, args.catalog)
+    tiles = select_level(_table(spark, args.input, "raster_tiles"), args.layer, args.base_zoom)
+    run = 1 + max((level.run or 0 for level in catalog.levels(args.layer)), default=0)
+    print("wrote zooms:", *resume_publication(catalog, tiles, args.layer, args.base_zoom, run))
+
+
 @_command("--input", "--catalog", "--output", "--ramps")
 def serve(spark: SparkSession, args: Namespace) -> None:
     """Render the tiles that a tile_requests table asks for, as layer/zoom/column/row.png."""
@@ -150,10 +168,10 @@ def watch_files(spark: SparkSession, args: Namespace) -> None:
     _follow(deliveries.start(read_file_arrivals(spark, args.input), args.state), args.once)
 
 
-@_command("--input", "--state", "--once")
+@_command("--input", "--state", "--remember", "--once")
 def watch_progress(spark: SparkSession, args: Namespace) -> None:
     """Count points per tile and flight day as lidar_points files arrive in a folder."""
-    _follow(progress.start(read_inbox(spark, args.input, "lidar_points"), args.state), args.once)
+    _follow(progress.start(read_inbox(spark, args.input, "lidar_points"), args.state, args.remember), args.once)
 
 
 @_command("--input", "--state", "--catalog", "--dem-layer", "--once")
@@ -170,11 +188,11 @@ def watch_patches(spark: SparkSession, args: Namespace) -> None:
     _follow(elevation.start_from_patches(patches, catalog, args.dem_layer, args.state), args.once)
 
 
-@_command("--input", "--state", "--catalog", "--once")
+@_command("--input", "--state", "--catalog", "--remember", "--once")
 def watch_requests(spark: SparkSession, args: Namespace) -> None:
     """Count hourly hits and misses as tile_requests files arrive in a folder."""
     requests, tiles = read_inbox(spark, args.input, "tile_requests"), Catalog(spark, args.catalog).scan()
-    _follow(traffic.start(requests, tiles, args.state), args.once)
+    _follow(traffic.start(requests, tiles, args.state, args.remember), args.once)
 
 
 @_command("name", "--input", "--output")

@@ -23,7 +23,10 @@ def cut_cycles(successor: np.ndarray) -> np.ndarray:
 
 
 def upstream_totals(successor: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each node, the summed weights of all nodes whose path reaches it, its own included."""
+    """For each node, the summed weights of all nodes whose path reaches it, its own included.
+
+    Every node hands its total so far to the node 1, 2, 4, ... steps further on, while there is one.
+    """
     totals = weights.astype(np.int64)
     jump = np.where(successor == np.arange(len(successor)), -1, successor)
     moving = np.flatnonzero(jump >= 0)
@@ -55,6 +58,7 @@ def component_labels(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def label_regions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the edge-connected regions of a mask (-1 outside it), and give the first place of each."""
+    # The nodes are the runs of cells along the rows; runs that touch in adjacent rows share an edge.
     starts = mask & ~np.pad(mask, ((0, 0), (1, 0)))[:, :-1]
     run = np.cumsum(starts).reshape(mask.shape) - 1
     touching = mask[:-1] & mask[1:] & (starts[:-1] | starts[1:])

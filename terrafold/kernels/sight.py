@@ -18,7 +18,9 @@ _TARGETS_PER_CHUNK = 4096
 def horizons(heights: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Horizon and doubt of the line to each wanted cell of a square of heights relative to its central eye.
 
-    The eight octants mirror each other, so they share one set of sample positions.
+    The eight octants mirror each other, so they share one set of sample positions. In an octant, a target lies
+    u steps along the major axis and v cells to the side. Targets come by rising u, so those beyond a step are
+    a tail of the list.
     """
     reach = len(heights) // 2
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions.grid import BASE_ZOOM, TILE, TILE_BITS, TILE_SIZE
@@ -24,8 +24,8 @@ def crop_to_tiles(boxes: DataFrame, tiles: DataFrame) -> DataFrame:
     longest = F.greatest(F.col("last_col") - F.col("first_col"), F.col("last_row") - F.col("first_row"))
     scale = F.floor(F.log2(F.greatest(longest / TILE_SIZE, F.lit(1.0))) / _SCALE_BITS) * _SCALE_BITS
 
-    def block(number: str, bits: int = 0):
-        return F.call_function("shiftright", F.col(number), F.col("scale") + bits)
+    def block(number: str, bits: int = 0) -> Column:
+        return F.expr(f"shiftright({number}, scale + {bits})")
 
     listed = (
         boxes.withColumn("scale", F.least(scale, F.lit(BASE_ZOOM)).cast("int"))

@@ -74,6 +74,7 @@ def level_segments(values: np.ndarray) -> Segments:
     rows, cols = np.nonzero(lowest < highest)
     square, levels = expand_ranges(lowest[rows, cols] + 1, highest[rows, cols])
     high = corners[:, rows[square], cols[square]] >= levels
+    # Going clockwise, a segment starts on a side that rises to a high corner and ends after the last high one.
     side, which = np.nonzero(~high & np.roll(high, -1, axis=0))
     second_high, third_high = high[(side + 2) % 4, which], high[(side + 3) % 4, which]
     sides = side, (side + 1 + second_high + (second_high & third_high)) % 4
@@ -92,7 +93,9 @@ def chain(
         return
     entries, exits = start.gates(tile, leaving=False), end.gates(tile, leaving=True)
     gate_numbers = np.unique(np.r_[entries, exits], return_inverse=True)[1].reshape(2, -1)
-    successor = graphs.cut_cycles(graphs.find_successors(*(gate_numbers + 2 * len(levels) * levels))[0])
+    # A segment is followed by the one of its level that enters through its exit.
+    entry_names, exit_names = gate_numbers + gate_numbers.size * levels
+    successor = graphs.cut_cycles(graphs.find_successors(entry_names, exit_names)[0])
     position = graphs.upstream_totals(successor, np.ones(len(levels)))
     order = np.lexsort((position, graphs.path_ends(successor)))
     firsts = np.flatnonzero(position[order] == 1)
@@ -104,6 +107,7 @@ def chain(
         return np.array([x, y, at.blend(heights[at.first], heights[at.second])])[:, order]
 
     steps = end.position() - start.position()
+    # A piece's vertices are the starts of its segments, and the end of the last one.
     coordinates = np.insert(vertices(start), lasts + 1, vertices(end)[:, lasts], axis=1)
     cuts = (firsts + np.arange(len(firsts)))[1:]
     yield {

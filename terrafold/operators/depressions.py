@@ -18,11 +18,14 @@ from terrafold.operators.tiles import PaddedTile, map_padded, with_tile_of_node
 from terrafold.session import materialize
 from terrafold.tasks import Output, Record, Rows, map_cogroups
 
-_BASINS_SCHEMA = (
-    "tile_col long, tile_row long, z array<double>, floor array<double>, basin array<int>, anchors array<long>, "
-    "a array<long>, b array<long>, height array<double>, "
-    "inside array<long>, outside array<long>, anchor array<long>, rim_height array<double>"
-)
+# Per cell: its height, the level below which it cannot leave its basin, and that basin's index into `anchors`.
+# A basin is named by its *anchor*, the id of one of its cells.
+_TERRAIN_SCHEMA = "z array<double>, floor array<double>, basin array<int>, anchors array<long>"
+# The lowest pass between each two basins of a tile.
+_INNER_PASSES_SCHEMA = "a array<long>, b array<long>, height array<double>"
+# Each step over the tile's edge, and the basin on this side; the tile on the other side adds its own.
+_EDGE_PASSES_SCHEMA = "inside array<long>, outside array<long>, anchor array<long>, rim_height array<double>"
+_BASINS_SCHEMA = f"tile_col long, tile_row long, {_TERRAIN_SCHEMA}, {_INNER_PASSES_SCHEMA}, {_EDGE_PASSES_SCHEMA}"
 
 
 def fill_depressions(tiles: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
@@ -41,42 +44,46 @@ def fill_depressions(tiles: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFra
 
 
 def _merge_cells(tile: PaddedTile) -> Output:
-    z, drain = tile.values.ravel(), tile.values.size
-    node = np.arange(drain).reshape(tile.values.shape)
+    """One row of `_BASINS_SCHEMA`. The nodes are the cells of the padded tile and, last, the drain."""
+    node, drain = np.arange(tile.values.size).reshape(tile.values.shape), tile.values.size
     rows, cols = np.divmod(node.ravel(), len(node))
     names = np.append(cell_id(**cell_columns(tile, rows - 1, cols - 1)), NOWHERE)
     own = np.zeros(drain + 1, bool)
     own[shifted(node)] = True
 
-    a, b = _adjacent_cells(tile.values, node)
-    height = np.maximum(z[a], z[b])
-    exists = (own[a] | own[b]) & ~np.isnan(height)
-    beside_nodata = np.isnan(sum(shifted(tile.values, *steps) for steps in EIGHT_NEIGHBOURS))
-    outlets = shifted(node)[beside_nodata & ~np.isnan(shifted(tile.values))]
-    a, b = np.r_[a[exists], outlets], np.r_[b[exists], np.full(len(outlets), drain)]
-    height = np.r_[height[exists], z[outlets]]
+    a, b, height = _passes(tile.values, node, own)
     anchor, floor = merge_basins(a, b, height, own, drain)
-
-    crosses = (own[a] != own[b]) & (b != drain)
-    between = ~crosses & (anchor[a] != anchor[b])
-    inside, outside = np.where(own[a], a, b)[crosses], np.where(own[a], b, a)[crosses]
-    by_height = np.flatnonzero(between)[np.argsort(height[between])]
-    lowest = by_height[np.unique(anchor[a[by_height]] * len(own) + anchor[b[by_height]], return_index=True)[1]]
     anchors, basin = np.unique(names[anchor[own]], return_inverse=True)
-    yield {
-        "z": shifted(tile.values),
-        "floor": floor[own],
-        "basin": basin,
-        "anchors": anchors,
-        "a": names[anchor[a[lowest]]],
-        "b": names[anchor[b[lowest]]],
-        "height": height[lowest],
+    terrain = {"z": shifted(tile.values), "floor": floor[own], "basin": basin, "anchors": anchors}
+
+    over_edge = (own[a] != own[b]) & (b != drain)
+    inside, outside = np.where(own[a], a, b)[over_edge], np.where(own[a], b, a)[over_edge]
+    edge_passes = {
         "inside": names[inside],
         "outside": names[outside],
         "anchor": names[anchor[inside]],
-        "rim_height": height[crosses],
+        "rim_height": height[over_edge],
     }
 
+    between_basins = np.flatnonzero(~over_edge & (anchor[a] != anchor[b]))
+    by_height = between_basins[np.argsort(height[between_basins])]
+    basin_pairs = anchor[a[by_height]] * len(own) + anchor[b[by_height]]
+    lowest = by_height[np.unique(basin_pairs, return_index=True)[1]]
+    inner_passes = {"a": names[anchor[a[lowest]]], "b": names[anchor[b[lowest]]], "height": height[lowest]}
+    yield terrain | inner_passes | edge_passes
+
+
+def _passes(padded: np.ndarray, node: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ends and the height of every way out of an own cell: to a neighbour, or beside nodata to the drain."""
+    z = padded.ravel()
+    a, b = _adjacent_cells(padded, node)
+    height = np.maximum(z[a], z[b])
+    exists = (own[a] | own[b]) & ~np.isnan(height)
+    beside_nodata = np.isnan(sum(shifted(padded, *steps) for steps in EIGHT_NEIGHBOURS))
+    outlets = shifted(node)[beside_nodata & ~np.isnan(shifted(padded))]
+    drains = np.full(len(outlets), node.size)
+    return np.r_[a[exists], outlets], np.r_[b[exists], drains], np.r_[height[exists], z[outlets]]
+
 
 def _adjacent_cells(z: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of neighbours. A diagonal is listed only where it is lower than going round by either side."""
@@ -90,6 +97,7 @@ def _adjacent_cells(z: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _raised_cells(tile: Record, terrain: Rows, levels: Rows) -> Output:
+    """The cells of a tile that lie below their own floor or the spill level of their basin."""
     anchors, z = terrain["anchors"], terrain["z"]
     level = np.full(len(anchors), -np.inf)
     level[np.searchsorted(anchors, levels["node"])] = levels["level"]

@@ -93,6 +93,7 @@ def low_stretches(profile: DataFrame, min_stations: int, chunk: int = STATIONS_P
             F.sum("margin_m").alias("margins"),
         )
     )
+    # Parts that touch a chunk's end lose their chunk, and take the from_m of the part that opens their run.
     is_inner = (F.col("from_m") % chunk > 0) & (F.col("to_m") % chunk < chunk - 1)
     along = Window.partitionBy("dike_id", "chunk").orderBy("from_m")
     opens_run = ~F.lag("to_m").over(along).eqNullSafe(F.col("from_m") - 1)

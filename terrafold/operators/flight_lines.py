@@ -39,6 +39,7 @@ def offsets(heights: DataFrame, min_cells: int, lines_per_share: int = LINES_PER
         matrix, share = np.full((len(lines), len(cells)), np.nan), rows["own_share"][first_row]
         matrix[line, cell] = rows["height"]
         for a in range(len(lines) - 1):
+            # A pair belongs to the one task whose two shares are those of its lines.
             b = a + 1 + np.flatnonzero(share[a + 1 :] + share[a] == key.low_share + key.high_share)
             dz = matrix[a] - matrix[b]
             sums = {"n": (~np.isnan(dz)).sum(axis=1), "dz": np.nansum(dz, axis=1), "dz2": np.nansum(dz**2, axis=1)}
@@ -68,6 +69,7 @@ def adjustment(heights: DataFrame, max_entries: int = linear.MAX_TASK_ENTRIES) -
     The squared differences between k heights add up to k times their squared distances from their mean. Taking
     that mean as one more unknown avoids all pairs, and cells flown by the same lines can share the unknown.
     """
+    # Unknown i is a line's shift. Unknown j, named by a 128-bit hash of a set of lines, is their mean shift.
     fingerprint = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), LINE)) for seed in (1, 2)))
     cells = heights.groupBy(*CELL).agg(F.count("*").alias("k"), F.avg("height").alias("mean"), fingerprint.alias("j"))
     ties = (
@@ -81,6 +83,7 @@ def adjustment(heights: DataFrame, max_entries: int = linear.MAX_TASK_ENTRIES) -
     )
     ties = materialize(ties)
     lines = ties.groupBy("i").agg(F.sum("overlap_cells").alias("overlap_cells"))
+    # Each tie pulls i and j together like a spring, and each line has one more spring towards zero.
     springs = "stack(4, i, i, weight, j, j, weight, i, j, -weight, j, i, -weight) AS (i, j, entry)"
     matrix = ties.where(F.col("overlap_cells") > 0).selectExpr(springs).union(lines.select("i", "i", F.lit(1.0)))
     shifts = linear.solve(matrix, ties, tolerance=1e-15, max_entries=max_entries)

@@ -84,48 +84,67 @@ def _flat_distances(tiles: DataFrame) -> DataFrame:
 def _steps_to_descent(tile: PaddedTile, collar: int, known: Rows | None) -> np.ndarray:
     """Steps through equal cells to one with a lower neighbour, over the padded tile, given some known cells."""
     framed = np.pad(tile.values, 1, constant_values=np.nan)
-    steps = np.full(framed.shape, _UNREACHED)
-    shifted(steps)[np.any([shifted(framed, *step) < tile.values for step in EIGHT_NEIGHBOURS], axis=0)] = 0
+    has_descent = np.any([shifted(framed, *step) < tile.values for step in EIGHT_NEIGHBOURS], axis=0)
+    framed_steps = np.full(framed.shape, _UNREACHED)
+    shifted(framed_steps)[has_descent] = 0
     if known is not None:
         rows, cols = offsets_in_tile(tile, known["cell"])
-        steps[rows + collar + 1, cols + collar + 1] = known["steps"]
-    z, flat_steps = framed.ravel(), steps.ravel()
+        framed_steps[rows + collar + 1, cols + collar + 1] = known["steps"]
+
+    # The front holds the cells whose count just fell; each offers one step more to its equal neighbours.
+    z, steps, offsets = framed.ravel(), framed_steps.ravel(), _STEPS @ (len(framed), 1)
     front = np.flatnonzero(steps < _UNREACHED)
     while len(front):
-        reached = front[:, None] + _STEPS @ (len(framed), 1)
-        source, way = np.nonzero((z[reached] == z[front, None]) & (flat_steps[reached] > flat_steps[front, None] + 1))
-        np.minimum.at(flat_steps, reached[source, way], flat_steps[front[source]] + 1)
-        front = np.sort(reached[source, way])
-        front = front[np.diff(front, prepend=-1) != 0]
-    return shifted(steps)
+        neighbours = front[:, None] + offsets
+        source, way = np.nonzero((z[neighbours] == z[front, None]) & (steps[neighbours] > steps[front, None] + 1))
+        improved = neighbours[source, way]
+        np.minimum.at(steps, improved, steps[front[source]] + 1)
+        improved.sort()
+        front = improved[np.diff(improved, prepend=-1) != 0]
+    return shifted(framed_steps)
+
+
+def _moves(tile: PaddedTile, known: Rows) -> np.ndarray:
+    """The row and the column step by which each cell drains; both are 0 for a sink. Ties go to the first way."""
+
+    def around(padded: np.ndarray) -> np.ndarray:
+        return np.stack([shifted(padded, *step, collar=2) for step in EIGHT_NEIGHBOURS])
+
+    padded_steps = _steps_to_descent(tile, 2, known)
+    steps = shifted(padded_steps, collar=2)
+    drops = (shifted(tile.values, collar=2) - around(tile.values)) / np.hypot(*_STEPS.T)[:, None, None]
+    steepest = np.fmax(drops, 0).argmax(axis=0)
+    nearest_exit = np.where(drops == 0, around(padded_steps), _UNREACHED).argmin(axis=0)
+    return _STEPS[np.where(steps == 0, steepest, nearest_exit).ravel()].T * (steps < _UNREACHED).ravel()
 
 
 def _route(tile: PaddedTile, known: Rows) -> Output:
-    """Each cell's successor within the tile (-1 for nodata), and the rim's part of the graph across tiles."""
-    z, steps = shifted(tile.values, collar=2), _steps_to_descent(tile, 2, known)
-    drops = np.stack([(z - shifted(tile.values, *step, collar=2)) / np.hypot(*step) for step in EIGHT_NEIGHBOURS])
-    detours = np.where(drops == 0, [shifted(steps, *step, collar=2) for step in EIGHT_NEIGHBOURS], _UNREACHED)
-    steps = shifted(steps, collar=2)
-    way = np.where(steps == 0, np.fmax(drops, 0).argmax(axis=0), detours.argmin(axis=0)).ravel()
-
-    places, drains = np.arange(TILE_CELLS), steps.ravel() < _UNREACHED
+    """Each cell's successor within the tile (-1 for nodata), and the rim's part of the graph across tiles.
+
+    A rim cell points straight to where its path ends in this tile. That end weighs as much as all cells that
+    reach it, and points into the next tile if the path goes on there.
+    """
+    places, is_data = np.arange(TILE_CELLS), ~np.isnan(shifted(tile.values, collar=2)).ravel()
     position = np.array(np.divmod(places, TILE_SIZE))
-    target = position + _STEPS[way].T * drains
+    target = position + _moves(tile, known)
     leaves = ((target < 0) | (target >= TILE_SIZE)).any(axis=0)
     successor = np.where(leaves, places, target[0] * TILE_SIZE + target[1])
-    end, is_data = path_ends(successor), ~np.isnan(z.ravel())
+    end = path_ends(successor)
+
     rim = np.flatnonzero(is_data & ((position == 0) | (position == TILE_SIZE - 1)).any(axis=0))
     nodes = np.union1d(rim, end[rim])
-    onwards = np.where(end[nodes] == nodes, NOWHERE, node_ids(tile, end[nodes]))
+    within_tile = np.where(end[nodes] == nodes, NOWHERE, node_ids(tile, end[nodes]))
     yield {
         "successor": np.where(is_data, successor, -1),
         "node": node_ids(tile, nodes),
-        "next": np.where(leaves[nodes], cell_id(**cell_columns(tile, *target[:, nodes])), onwards),
+        "next": np.where(leaves[nodes], cell_id(**cell_columns(tile, *target[:, nodes])), within_tile),
         "weight": np.bincount(end, minlength=TILE_CELLS)[nodes],
     }
 
 
 def _accumulate(tile: Record, routes: Rows, messages: Rows) -> Output:
+    """The result for a tile's cells, given what flows in from other tiles and where its rim cells end up."""
+
     def places_of(cell_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows, cols = offsets_in_tile(tile, cell_ids)
         return rows * TILE_SIZE + cols, (np.minimum(rows, cols) >= 0) & (np.maximum(rows, cols) < TILE_SIZE)

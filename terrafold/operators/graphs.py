@@ -40,6 +40,7 @@ def connected_components(edges: DataFrame, max_rows: int = MAX_TASK_ROWS, step:
     labels = blocks.solve(blocks.graph, "a", label, "node long, component long")
     if blocks.is_last:
         return labels
+    # A node that several blocks have labelled links those labels in the graph of the next step.
     labels = materialize(labels)
     lowest = labels.groupBy("node").agg(F.min("component").alias("lowest"))
     links = labels.join(never_broadcast(lowest), "node").where(F.col("component") != F.col("lowest"))
@@ -84,6 +85,8 @@ def accumulate_paths(nodes: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int
     nodes = blocks.graph
     if blocks.is_last:
         return within_blocks(nodes).drop("leaves")
+
+    # In the outer graph, each exit from a block points to where its path ends in the block that it enters.
     local = materialize(within_blocks(nodes))
     exits = local.where("leaves").select("node", "next", F.col("total").alias("weight"))
     hops = exits.join(never_broadcast(local.select(F.col("node").alias("next"), "last")), "next")
@@ -91,6 +94,7 @@ def accumulate_paths(nodes: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int
     outer = stops.groupBy("node").agg(F.max("last").alias("next"), F.sum("weight").alias("weight"))
     outer = materialize(accumulate_paths(outer, max_rows, step + 1).drop("next"))
 
+    # What passes each exit is then fed into the next block, and the blocks are solved again.
     passing = exits.join(never_broadcast(outer.where(F.col("last") != F.col("node"))), "node")
     inflow = passing.groupBy(F.col("next").alias("node")).agg(F.sum("total").alias("inflow"))
     fed = nodes.join(never_broadcast(inflow), "node", "left").fillna({"inflow": 0})
@@ -120,6 +124,7 @@ def spill_levels(passes: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int = 1
     merged = blocks.solve(outgoing, "a", merge, "node long, anchor long, floor double")
     if blocks.is_last:
         return merged.select("node", F.col("floor").alias("level"))
+    # The next step sees only the anchors, with the passes of all nodes that merged into them.
     merged = materialize(merged)
     for end in "ab":
         anchors = never_broadcast(merged.select("node", "anchor").toDF(end, "anchor"))

@@ -35,7 +35,8 @@ def simplify(tiles: DataFrame, max_error_m: float) -> DataFrame:
             if not len(misfits):
                 break
             misfits = misfits[np.argsort(-errors[misfits], kind="stable")]
-            chosen.flat[places[misfits[np.unique(owner[misfits], return_index=True)[1]]]] = True
+            worst_of_each_triangle = misfits[np.unique(owner[misfits], return_index=True)[1]]
+            chosen.flat[places[worst_of_each_triangle]] = True
         cells = cell_columns(tile, rows, cols)
         yield {
             f"{name}_{axis}": cells[f"cell_{axis}"][corner]

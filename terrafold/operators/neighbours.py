@@ -62,6 +62,7 @@ def isolated(points: DataFrame, radius_m: float, min_neighbours: int) -> DataFra
     full = in_cubes.groupBy(*cube).agg(is_full.alias("full")).where("full")
     suspects = in_cubes.join(never_broadcast(full), list(cube), "left_anti").drop(*cube)
 
+    # A suspect is listed under every bucket that its ball reaches into: four, or now and then eight.
     sides = {"x": 2 * radius_m, "y": 2 * radius_m, "z": 16 * radius_m}
     others = points.select(
         F.col("point_id").alias("other_id"),
@@ -130,15 +131,18 @@ def _box_links(spots: DataFrame, link_m: float, few_points: int) -> DataFrame:
         boxes = spots.groupBy(*_BOX).agg(F.count("*").alias("n"), F.min(F.struct("x", "y")).alias("first"), *extremes)
         boxes = materialize(boxes.select("*", "first.*").drop("first"))
         pairs = _nearby_boxes(boxes) if pairs is None else _quarters(pairs)
-        judged = with_both(pairs, boxes).where(_squares(gap("x"), gap("y")) <= link_m**2)
+
+        within_reach = with_both(pairs, boxes).where(_squares(gap("x"), gap("y")) <= link_m**2)
         is_crowded = (F.least("a_n", "b_n") > few_points) & F.lit(depth < _MAX_DEPTH)
-        judged = judged.select("a", "b", *_PAIR, is_linked.alias("linked"), is_crowded.alias("crowded"))
-        judged, undecided = materialize_and_count(judged, "crowded AND NOT linked")
-        compared = with_both(judged.where("NOT linked AND NOT crowded"), spots).where(is_linked)
-        links.append(judged.where("linked").select("a", "b").union(compared.select("a", "b")).distinct())
-        pairs = judged.where("crowded AND NOT linked").select("a", "b", *_PAIR)
+        verdicts = within_reach.select("a", "b", *_PAIR, is_linked.alias("linked"), is_crowded.alias("crowded"))
+        verdicts, undecided = materialize_and_count(verdicts, "crowded AND NOT linked")
+        compared = with_both(verdicts.where("NOT linked AND NOT crowded"), spots).where(is_linked)
+        links.append(verdicts.where("linked").select("a", "b").union(compared.select("a", "b")).distinct())
         if not undecided:
             return reduce(DataFrame.union, links)
+
+        # Only the boxes still in doubt, and the positions in them, go on to the next depth.
+        pairs = verdicts.where("crowded AND NOT linked").select("a", "b", *_PAIR)
         pairs = materialize(pairs.join(never_broadcast(links[-1]), ["a", "b"], "left_anti"))
         in_doubt = pairs.select(*_PAIR[:2]).union(pairs.select(*_PAIR[2:])).toDF(*_BOX).distinct()
         spots = spots.join(never_broadcast(in_doubt), _BOX, "left_semi")
@@ -154,6 +158,7 @@ def _nearby_boxes(boxes: DataFrame) -> DataFrame:
 
 
 def _quarters(pairs: DataFrame) -> DataFrame:
+    """Each pair of boxes as the sixteen pairs of their quarters."""
     for name in _PAIR:
         pairs = pairs.withColumn(name, each_between(2 * F.col(name), 2 * F.col(name) + 1))
     return pairs

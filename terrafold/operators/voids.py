@@ -60,6 +60,8 @@ def fill_smoothly(tiles: DataFrame) -> DataFrame:
 
 
 def _first_estimates(tiles: DataFrame) -> DataFrame:
+    """The pieces of all holes with a shore, each level halfway between its hole's lowest and highest shore cell."""
+
     def describe(tile: PaddedTile, pieces: Pieces) -> dict:
         shore, stored = edge_neighbours(tile.values), edge_neighbours(tile.stored)
         return {
@@ -119,6 +121,7 @@ def _solve_window(window: Record, rows: Rows) -> Output:
 
 
 def _updated(pieces: list[Record], estimates: list[np.ndarray]) -> dict:
+    """The pieces with new estimates, kept within the range of their shore, and with the move added to `change`."""
     estimates = [z.clip(piece.low, piece.high) for piece, z in zip(pieces, estimates)]
     changes = [piece.change + np.abs(z - piece.z).max() for piece, z in zip(pieces, estimates)]
     unchanged = {name: [getattr(piece, name) for piece in pieces] for name in vars(pieces[0])}

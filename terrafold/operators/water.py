@@ -123,6 +123,7 @@ def _reach_levels(water: DataFrame) -> DataFrame:
     medians = quantiles(returns, _REACH, [1], parts=2).where(F.col("total") >= _MIN_RETURNS)
     reaches = water.groupBy(*_REACH).agg(F.min("bank_z").alias("bank_z")).join(never_broadcast(medians), _REACH, "left")
     body = Window.partitionBy("body_id")
+    # Water flows towards the end at which the caps are lower on the whole.
     rises = F.coalesce(F.covar_pop("reach", "cap").over(body) > 0, F.lit(False))
     downstream = body.orderBy(F.when(F.col("rises"), -F.col("reach")).otherwise(F.col("reach")))
     upper, lower = F.col("upper_z"), F.coalesce(F.lead("upper_z").over(downstream), "upper_z")

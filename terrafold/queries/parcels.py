@@ -21,11 +21,13 @@ _CENTRES = f"(SELECT *, {sql.centre_x()} AS x, {sql.centre_y()} AS y FROM {sql.c
 
 def _inside(positions: str) -> str:
     return f"""(
-        SELECT parcel_id, p.* FROM {positions} p
-        JOIN (SELECT parcel_id, east, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM {_BOXES})
-            ON p.y >= least(a.y, b.y) AND p.y < greatest(a.y, b.y)
-        WHERE p.x <= east AND p.x >= a.x + (p.y - a.y) * (b.x - a.x) / (b.y - a.y)
-        GROUP BY ALL HAVING count(*) % 2 = 1)"""
+        WITH edges AS (SELECT parcel_id, east, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM {_BOXES}),
+        positions AS MATERIALIZED (SELECT * FROM {positions}),
+        crossings AS MATERIALIZED (
+            SELECT parcel_id, east, y, a.x + (y - a.y) * (b.x - a.x) / (b.y - a.y) AS crossing_x
+            FROM (SELECT DISTINCT y FROM positions) JOIN edges ON y >= least(a.y, b.y) AND y < greatest(a.y, b.y))
+        SELECT parcel_id, p.* FROM positions p JOIN crossings USING (y)
+        WHERE x BETWEEN crossing_x AND east GROUP BY ALL HAVING count(*) % 2 = 1)"""
 
 
 def clip_points_to_parcels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from terrafold.functions import grid
 from terrafold.functions.grid import BASE_ZOOM, TILE
 from terrafold.functions.scalars import named, utc_day
-from terrafold.operators.points import distinct_usable
-from terrafold.streaming.sinks import latest_rows, write_stream
+from terrafold.operators.points import usable
+from terrafold.streaming.sinks import first_sightings, latest_rows, write_stream
 
 _TILE_DAY = [*TILE, "acquired_on"]
 
 
-def start(points: DataFrame, folder: str) -> list[StreamingQuery]:
-    """Keep the table of `tile_days` current in a folder."""
-    dated = distinct_usable(points.select("point_id", "x", "y", "z", "acquired_at", "received_at").dropna())
-    totals = dated.groupBy(*named(grid.tile_of_point(BASE_ZOOM)), utc_day("acquired_at").alias("acquired_on")).agg(
+def start(points: DataFrame, folder: str, remember: str | None = None) -> list[StreamingQuery]:
+    """Keep the table of `tile_days` current in a folder. See `first_sightings` for how long to `remember` points."""
+    dated = usable(points.select("point_id", "x", "y", "z", "acquired_at", "received_at").dropna())
+    new = first_sightings(dated, ["point_id"], remember)
+    totals = new.groupBy(*named(grid.tile_of_point(BASE_ZOOM)), utc_day("acquired_at").alias("acquired_on")).agg(
         F.count("*").alias("num_points"),
         F.min("z").alias("min_z"),
         F.max("z").alias("max_z"),

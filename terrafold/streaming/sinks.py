@@ -21,6 +21,18 @@ _STATE_SETTINGS = {
 }
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str], remember: str | None = None) -> DataFrame:
+    """A stream without the rows whose `keys` it has had before.
+
+    Keys are kept for ever, or only for an interval such as "90 days" after they came. That clock is the time of
+    processing, so a late row is never dropped; only a repeat that comes later still would count again.
+    """
+    if remember is None:
+        return stream.dropDuplicates(list(keys))
+    stamped = stream.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", remember)
+    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("seen_at")
+
+
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
     """The current content of a table that `write_stream` keeps by `keys`."""
     return _newest(Ledger(spark, folder).read(), keys).drop("batch_id")
@@ -37,7 +49,7 @@ def write_stream(
 
     Rows are appended with their batch_id. With `keys`, a row supersedes the earlier ones of its key. `then` is
     called after each batch with that batch's rows and with the table; after a crash it may be called again.
-    Since late data is never dropped, state has no expiry, and is kept on disk rather than on the heap.
+    Since late data is never dropped, state can grow large, and is kept on disk rather than on the heap.
     """
     spark = stream.sparkSession
     table = Ledger(spark, folder, f"{schema_of(stream)}, batch_id long", partitions)

@@ -10,29 +10,28 @@ from terrafold.functions.grid import LEVEL_TILE
 from terrafold.functions.scalars import utc_hour
 from terrafold.operators.requests import parse
 from terrafold.operators.skew import broadcast_if_small
-from terrafold.streaming.sinks import latest_rows, write_stream
+from terrafold.streaming.sinks import first_sightings, latest_rows, write_stream
 
 _HOUR_STATUS = ["hour_start", "status"]
 
 
-def start(requests: DataFrame, tiles: DataFrame, folder: str) -> list[StreamingQuery]:
+def start(requests: DataFrame, tiles: DataFrame, folder: str, remember: str | None = None) -> list[StreamingQuery]:
     """Keep the table of `hourly_traffic` current in a folder, judging requests against the given tiles.
 
     A stream cannot count distinct values exactly. So each request becomes one sighting of itself and one of its
-    client, repeated sightings are dropped, and what is left is simply counted.
+    client, and their `first_sightings` are simply counted.
     """
     stored = tiles.select(*LEVEL_TILE, F.lit(True).alias("is_stored"))
     status = F.when(F.col("zoom").isNull(), "bad_path").when(F.col("is_stored"), "found").otherwise("missing")
     sighting = F.stack(F.lit(2), F.lit(True), "request_id", F.lit(False), "client_id").alias("is_request", "id")
-    totals = (
+    sightings = (
         parse(requests.dropna(subset="requested_at"))
         .join(broadcast_if_small(stored, stored.count()), LEVEL_TILE, "left")
         .select(utc_hour("requested_at").alias("hour_start"), status.alias("status"), sighting)
         .dropna(subset="id")
-        .dropDuplicates()
-        .groupBy(*_HOUR_STATUS)
-        .agg(F.count_if("is_request").alias("requests"), F.count_if(~F.col("is_request")).alias("clients"))
     )
+    counts = F.count_if("is_request").alias("requests"), F.count_if(~F.col("is_request")).alias("clients")
+    totals = first_sightings(sightings, sightings.columns, remember).groupBy(*_HOUR_STATUS).agg(*counts)
     return [write_stream(totals, folder, _HOUR_STATUS)]
 
 

@@ -8,7 +8,7 @@ from terrafold.sources.catalog import Catalog
 from terrafold.sources.manifest import Ledger
 from terrafold.sources.ramps import default_ramps
 from terrafold.sources.tables import SCHEMAS
-from terrafold.streaming import deliveries
+from terrafold.streaming import deliveries, progress
 from tests import awkward
 from tests.support import HOME_COL, HOME_ROW, NORTH, WEST, arrow_table, las_bytes, lon_lat, png_pixels
 
@@ -63,6 +63,23 @@ def test_arriving_files_are_counted_once_across_restarts(spark, run, delivery, t
     assert Ledger(spark, f"{tmp_path}/state/quarantine").read().first().path.endswith("/notes.txt")
 
 
+def test_a_bounded_memory_still_counts_late_points_and_not_repeats(spark, run, tmp_path):
+    def point(point_id: int, hours: float) -> tuple:
+        return point_id, 0, 0, *FLAT_FIELD[0], 0, 1, 1, 0, 2, awkward.moment(0), awkward.moment(hours)
+
+    (tmp_path / "in").mkdir()
+    for number, batch in enumerate([[point(1, 0)], [point(1, 0), point(2, -9999)]]):
+        pq.write_table(arrow_table(batch, SCHEMAS["lidar_points"]), tmp_path / "in" / f"{number}.parquet")
+        run("watch-progress", "--input", tmp_path / "in", "--state", tmp_path / "out", "--remember", "1 day", "--once")
+    assert progress.tile_days(spark, f"{tmp_path}/out").first().num_points == 2
+
+
+def test_a_finished_publication_is_not_redone(run, awkward_tables, tmp_path):
+    tiles = f"{awkward_tables.folder}/raster_tiles.parquet"
+    arguments = "resume", "../höhe/007", "--input", tiles, "--catalog", tmp_path, "--base-zoom", 1
+    assert [run(*arguments), run(*arguments)] == ["wrote zooms: 1 0\n", "wrote zooms:\n"]
+
+
 def test_a_query_is_listed_and_run_by_name(run, awkward_tables, tmp_path):
     assert "layer_metadata: Key bounds" in run("queries")
     run("query", "layer_metadata", "--input", awkward_tables.folder, "--output", tmp_path / "result")

@@ -4,9 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 
 from terrafold.operators import ground
-from terrafold.queries import learning, points
+from terrafold.operators.learning import classify_points, point_features, point_label, train_point_classifier
+from terrafold.queries import inputs, learning, points
+from terrafold.session import materialize
 from tests.support import NORTH, WEST, Tables, assert_same_rows, frame, to_pandas
 
 
@@ -59,6 +62,17 @@ def test_held_out_labels_and_row_order_change_no_prediction(sample_tables, tmp_p
     assert_same_rows(before, after)
 
 
+def test_a_saved_classifier_labels_points_as_before(spark, awkward_tables, tmp_path):
+    cloud = inputs.usable_rows(spark, awkward_tables.folder).withColumn("label", point_label())
+    featured = materialize(point_features(cloud))
+    model = train_point_classifier(featured)
+    model.save(f"{tmp_path}/model")
+    unlabelled = featured.drop("label", "class_code")
+    before = classify_points(model, featured)
+    after = classify_points(PipelineModel.load(f"{tmp_path}/model"), unlabelled)
+    assert_same_rows(after.select("point_id", "predicted"), to_pandas(before.select("point_id", "predicted")))
+
+
 def test_the_correction_beats_the_raw_layer_without_seeing_held_out_marks(sample_tables, tmp_path):
     found = sample_tables.run(learning.learn_dem_correction)
     assert (found.corrected_z - found.measured_z).abs().mean() < 0.75 * (found.dem_z - found.measured_z).abs().mean()
