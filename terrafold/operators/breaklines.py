@@ -23,7 +23,7 @@ _SMOOTHING_RADIUS = 3
 _BASE_RADIUS = 32
 _TOE_RADIUS = 24
 # A crest runs nearly level. What looks like a ridge but climbs faster is a ripple running down a flank.
-_MAX_CREST_GRADIENT = 0.08
+_MAX_CREST_GRADIENT = 0.15
 _COLLAR = 2 * _SMOOTHING_RADIUS + 2 * _BASE_RADIUS + _TOE_RADIUS + 1
 
 

@@ -21,12 +21,10 @@ def _is_held_out(id_column: str) -> Column:
 
 def learn_point_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a classifier of ground, vegetation and building, and label every point with it."""
-    labelled = usable_rows(spark, data_dir).select(
-        *("point_id", "x", "y", "z", "intensity", "return_number", "return_count"),
-        learning.point_label().alias("label"),
-        _is_held_out("point_id").alias("held_out"),
-    )
-    featured = materialize(learning.point_features(labelled))
+    measured = ["x", "y", "z", "intensity", "return_number", "return_count"]
+    points = usable_rows(spark, data_dir).select("point_id", "class_code", *measured)
+    labels = {"label": learning.point_label(), "held_out": _is_held_out("point_id")}
+    featured = materialize(learning.point_features(points).withColumns(labels).drop("class_code", *measured))
     model = learning.train_point_classifier(featured.where(~F.col("held_out")))
     model.save(scratch_folder(spark, "point-classifier"))
     return learning.classify_points(model, featured).select("point_id", "label", "held_out", "predicted")

@@ -30,10 +30,10 @@ STARTUP_SETTINGS = {
     # Observed row counts arrive as listener events, which a full queue would drop.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }
-# Spark's defaults assume small rows. A tile is half a megabyte, and compresses up to fortyfold.
+# Spark's defaults assume small rows. A tile is half a megabyte, and compresses up to fortyfold. The size of
+# Arrow batches is best left alone: at a few megabytes, the socket to a Python worker can fill both ways and stall.
 TILE_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "32",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

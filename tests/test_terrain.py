@@ -37,6 +37,15 @@ def test_a_ring_dike_has_one_crest_between_two_toes(spark):
     np.testing.assert_allclose(lines.length_m, 2 * np.pi * CELL_M * np.array([118, 140, 162]), rtol=0.02)
 
 
+def test_a_crest_runs_on_through_a_sag(spark):
+    rows, cols = np.mgrid[:256, :512]
+    height = 4 - np.clip(1 - abs(cols - 256) / 14, 0, 1)
+    ground = height * np.clip((24 - abs(rows - 128.3)) / 20, 0, 1)
+    crests = to_pandas(breaklines.dike_breaklines(Raster.of(ground).frame(spark))).query("kind == 'crest'")
+    assert crests.line_id.nunique() == 1
+    assert crests.length_m.iloc[0] > 500 * CELL_M
+
+
 def test_traced_crests_follow_the_inspected_ones(sample_tables):
     crests = sample_tables.run(terrain.trace_dike_breaklines).query("kind == 'crest'")
     lines = sample_tables.read("dike_lines").crest.dropna()
