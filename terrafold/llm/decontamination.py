@@ -26,7 +26,7 @@ UNITS = """mm cm m km (?:milli|centi|kilo)?met(?:er|re)s? inch(?:es)? foot feet
     seconds? minutes? min hours? h days? weeks? months? years? dollars? cents? euros? usd eur percent degrees?"""
 
 # A token is a word, a number with its separators, or one character of the scripts that write no spaces.
-_UNSPACED = r"぀-鿿"
+_UNSPACED = r"\x{3040}-\x{9FFF}"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\d++(?:[.,:/]\d++)*+|[{_UNSPACED}]"
 
 

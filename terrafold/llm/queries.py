@@ -4,19 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrafold.llm import spans
-from terrafold.llm.corpus import read_corpus_table
+from terrafold.llm.corpus import in_fold, read_corpus_table
 from terrafold.llm.decontamination import flag_contaminated
 from terrafold.llm.exact_dedup import exact_duplicates
+from terrafold.llm.language import fit_language_model, identify_languages
+from terrafold.llm.main_text import extract_main_text, fit_block_labeller
 from terrafold.llm.mixing import Mix, cyclic_weights
 from terrafold.llm.personal_data import find_personal_data
 from terrafold.llm.personal_rules import CERTAIN_KINDS
+from terrafold.llm.quality import fit_quality_model, score_quality
 from terrafold.llm.secret_scan import RULE_KINDS, find_secrets
+from terrafold.llm.simhash import near_duplicates
+from terrafold.llm.toxicity import fit_toxicity_model, score_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
+DECISION_THRESHOLD = 0.7
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, with a fifth of the documents held out from learning."""
+    documents, held_out = _documents(spark, data_dir), in_fold(0, 5)
+    found = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +47,24 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(find_secrets(_documents(spark, data_dir)), RULE_KINDS)
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without the menus, adverts, comments and other clutter around it."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_block_labeller(pages))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a third of the labels held out from learning."""
+    documents, held_out = _documents(spark, data_dir), in_fold(1, 3)
+    model = fit_toxicity_model(documents, _labels(spark, data_dir, "toxic").where(~held_out))
+    return _decisions(score_toxicity(documents, model), held_out)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose SimHash fingerprints are linked by steps of at most four bits."""
+    return near_duplicates(_documents(spark, data_dir))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose texts are equal but for white space, and say which of each group stays."""
     return exact_duplicates(_documents(spark, data_dir)).drop("identity")
@@ -52,10 +83,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return Mix(_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS)).quotas()
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, with a quarter of the labels held out from learning."""
+    documents, held_out = _documents(spark, data_dir), in_fold(2, 4)
+    model = fit_quality_model(documents, _labels(spark, data_dir, "quality").where(~held_out))
+    return _decisions(score_quality(documents, model), held_out)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _span_report(found: DataFrame, rule_kinds: Sequence[str]) -> DataFrame:
     every = F.col("spans")
     return found.select(

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from terrafold.llm.networks import sigmoid
+
 # What is believed before any vote is seen, and how many votes that belief is worth.
 PRIOR_ACCURACY = 0.85
 PRIOR_SHARE = 0.3
@@ -20,11 +22,6 @@ ACCURACY_RANGE = (0.55, 0.99)
 SHARE_RANGE = (0.15, 0.4)
 
 
-def sigmoid(logits: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * logits)
-
-
 @dataclass(frozen=True)
 class LabelModel:
     """How often each labeler is right when it votes, and the share of true candidates of each kind."""
