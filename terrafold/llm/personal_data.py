@@ -2,12 +2,14 @@
 
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on each. Spark counts the
 combinations of votes over the whole corpus. From those counts, expectation-maximisation estimates how reliable
-each labeler is, and its soft labels train a logistic span classifier, which becomes a Column expression.
-All work on the texts is done by built-in functions, and nothing but the counts is shuffled.
+each labeler is. Its soft labels then train a naive Bayes span classifier on the candidates' words and shapes, which
+so recognises spans that no labeler knows. The classifier is a Column expression: all work on the texts is done by
+built-in functions, and nothing but counts is shuffled.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,49 +19,54 @@ from pyspark.sql import functions as F
 from terrafold.llm import personal_rules as rules
 from terrafold.llm import spans
 from terrafold.llm.expressions import whole_text
-from terrafold.llm.weak_supervision import fit_label_model, fit_logistic
+from terrafold.llm.weak_supervision import LabelModel, fit_label_model, log_odds, trait_weights
 from terrafold.session import materialize
 
 MIN_SCORE = 0.6
+TRAIT_BUCKETS = 4096
+# Traits say much the same as each other and as the votes, so each counts only in part.
+TRAIT_DISCOUNT = 0.5
 
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """The labelers' estimated reliabilities, and the weights of a candidate's votes, kind and shape."""
+    """The `labelers` by name, the `model` of their votes, and the weight of each hashed trait by kind."""
 
-    reliabilities: dict[str, float]
-    vote_weights: dict[str, float]
-    kind_weights: dict[str, float]
-    shape_weights: dict[str, float]
+    labelers: list[str]
+    model: LabelModel
+    weights: np.ndarray
 
     @classmethod
     def fit(cls, proposed: DataFrame) -> SpanClassifier:
-        """Learn from a frame with a column of `candidates`. Without any, the prior reliabilities stand.
+        """Learn from a frame with a column of `candidates`, which is read twice. Without any, the priors stand.
 
-        The counts have at most a row for each kind, outcome of the votes and shape: 11 x 384 x 8.
+        At most 384 outcomes of the votes and `TRAIT_BUCKETS` traits are collected for each kind.
         """
-        counted = proposed.select(F.inline("candidates")).groupBy("kind", "votes", "shape").count()
-        labelers, traits = (counted.schema[name].dataType.names for name in ("votes", "shape"))
-        rows = sorted(counted.collect())
-        encoded = [[*row.votes, *(row.kind == kind for kind in rules.KINDS), *row.shape] for row in rows]
-        ends = np.cumsum([len(labelers), len(rules.KINDS), len(traits)])
-        features = np.array(encoded, dtype=float).reshape(-1, ends[-1])
-        counts = np.array([row["count"] for row in rows], dtype=float)
-
-        votes, kinds, _ = np.split(features, ends[:-1], axis=1)
-        model = fit_label_model(votes, kinds, counts)
-        prior = np.concatenate([fit_label_model(votes[:0], kinds[:0], counts[:0]).weights, np.zeros(len(traits))])
-        weights = np.split(fit_logistic(features, model.posterior(votes, kinds), counts, prior), ends[:-1])
-        named = zip((labelers, labelers, rules.KINDS, traits), (model.accuracies, *weights))
-        return cls(*(dict(zip(names, values.tolist())) for names, values in named))
+        each = proposed.select(F.explode("candidates").alias("one")).withColumn("kind", _kind_number(F.col("one")))
+        labelers = each.select("one.votes.*").columns
+        outcomes = _as_array(each.groupBy("kind", "one.votes").count().select("kind", "count", "votes.*"))
+        model = fit_label_model(outcomes[:, 2:], outcomes[:, :1] == np.arange(len(rules.KINDS)), outcomes[:, 1])
+
+        voted_on = each.where(" OR ".join(f"one.votes.{labeler} != 0" for labeler in labelers))
+        chance = _chance(_voted_log_odds(labelers, model, F.col("one")))
+        by_trait = voted_on.select("kind", chance.alias("chance"), F.explode("one.traits").alias("trait"))
+        sums = _as_array(by_trait.groupBy("kind", "trait").agg(F.sum("chance"), F.count("*")))
+        true_and_counts = np.zeros((2, len(rules.KINDS), TRAIT_BUCKETS))
+        true_and_counts[:, sums[:, 0].astype(int), sums[:, 1].astype(int)] = sums[:, 2:].T
+        return cls(labelers, model, TRAIT_DISCOUNT * trait_weights(*true_and_counts))
+
+    @property
+    def reliabilities(self) -> dict[str, float]:
+        """How often each labeler is estimated to be right when it votes."""
+        return dict(zip(self.labelers, self.model.accuracies.tolist()))
 
     def score(self, candidate: Column) -> Column:
         """The chance that a candidate is personal data."""
-        logit = F.create_map(*(F.lit(item) for pair in self.kind_weights.items() for item in pair))[candidate["kind"]]
-        for field, weights in (("votes", self.vote_weights), ("shape", self.shape_weights)):
-            for name, weight in weights.items():
-                logit += weight * candidate[field][name].cast("double")
-        return 1 / (1 + F.exp(-logit))
+        # Spark parses this text once, when it plans the query; a literal for each weight would take far longer.
+        weights = F.from_json(F.lit(json.dumps(self.weights.round(3).ravel().tolist())), "array<double>")
+        first = _kind_number(candidate) * TRAIT_BUCKETS
+        voted = _voted_log_odds(self.labelers, self.model, candidate)
+        return _chance(F.aggregate(candidate["traits"], voted, lambda total, trait: total + F.get(weights, first + trait)))
 
     def select(self, proposed: Column, min_score: float = MIN_SCORE) -> Column:
         """The ordered spans of those candidates that are certain, and so score 1, or that reach `min_score`."""
@@ -98,7 +105,7 @@ def redact_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) ->
 
 
 def candidates(text: Column) -> Column:
-    """Whatever may be personal data in a text: start, end, kind, the labelers' `votes`, and its `shape`."""
+    """Whatever may be personal data in a text: start, end, kind, the labelers' `votes`, and its hashed `traits`."""
 
     def of_kind(kind: str, pattern: str, *signs: str) -> Column:
         found = F.transform(spans.matches(text, pattern), lambda match: match.withField("kind", F.lit(kind)))
@@ -108,9 +115,10 @@ def candidates(text: Column) -> Column:
 
     def describe(match: Column) -> Column:
         votes = rules.votes(match["kind"], match["value"], match["before"])
-        shape = rules.shape(match["value"], match["before"])
+        traits = enumerate(rules.traits(match["value"], match["before"]))
+        hashed = F.array(*(F.pmod(F.hash(F.lit(number), trait), F.lit(TRAIT_BUCKETS)) for number, trait in traits))
         place = {name: match[name] for name in ("start", "end", "kind")}
-        return _struct({**place, "votes": _struct(votes), "shape": _struct(shape)})
+        return _struct({**place, "votes": _struct(votes), "traits": hashed})
 
     certain = rules.CERTAIN_PATTERNS
     found = F.concat(
@@ -137,5 +145,23 @@ def _doubtful(text: Column) -> Column:
     return F.transform(F.filter(found, lambda match: ~match["value"].startswith("+")), with_kind)
 
 
+def _voted_log_odds(labelers: list[str], model: LabelModel, candidate: Column) -> Column:
+    prior = F.get(F.lit(log_odds(model.shares).tolist()), _kind_number(candidate))
+    weights = log_odds(model.accuracies).tolist()
+    return sum((weight * candidate["votes"][labeler] for labeler, weight in zip(labelers, weights)), prior)
+
+
+def _kind_number(candidate: Column) -> Column:
+    return F.array_position(F.lit(list(rules.KINDS)), candidate["kind"]).cast("int") - 1
+
+
+def _chance(logit: Column) -> Column:
+    return 1 / (1 + F.exp(-logit))
+
+
+def _as_array(counts: DataFrame) -> np.ndarray:
+    return np.array(sorted(counts.collect()), dtype=float).reshape(-1, len(counts.columns))
+
+
 def _struct(fields: dict[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -114,13 +114,13 @@ def votes(kind: Column, value: Column, before: Column) -> dict[str, Column]:
     }
 
 
-def shape(value: Column, before: Column) -> dict[str, Column]:
-    """Traits of a candidate on which no labeler has an opinion, but from which the classifier may learn."""
-    return {
-        "opens_sentence": before.rlike(r"(^|[.!?\n])\s*$"),
-        "follows_colon": before.rlike(r"[:=]\s*$"),
-        "long": F.length(value) > 20,
-    }
+def traits(value: Column, before: Column) -> list[Column]:
+    """What the classifier learns from: the word before a candidate, its first and last word, and its shape."""
+    shape = value
+    for run, mark in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), (r"\d", "0")):
+        shape = F.regexp_replace(shape, run, mark)
+    previous = F.lower(F.regexp_extract(before, r"(?<!\p{L})(\p{L}++)\P{L}*+$", 1))
+    return [previous, F.substring_index(value, " ", 1), F.substring_index(value, " ", -1), shape]
 
 
 def _passes_luhn(digits: Column) -> Column:

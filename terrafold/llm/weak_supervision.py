@@ -1,7 +1,6 @@
 """Learn from the votes of unreliable labelers, without any true label (Dawid and Skene, 1979; Ratner et al., 2016).
 
-Both fits take a table of counts: a row for each distinct combination of votes and features, with the number of
-candidates that have it. Spark counts over the whole corpus, and the table's size does not depend on the corpus.
+The fits take tables of counts. Spark counts over the whole corpus, and the tables' sizes do not depend on it.
 """
 
 from __future__ import annotations
@@ -12,14 +11,15 @@ import numpy as np
 
 from terrafold.llm.networks import sigmoid
 
-# What is believed before any vote is seen, and how many votes that belief is worth.
+# What is believed before any vote is seen, and how many votes such a belief is worth.
 PRIOR_ACCURACY = 0.85
 PRIOR_SHARE = 0.3
 PRIOR_VOTES = 20.0
 # Labelers are better than chance and never certain, and a candidate without votes is more likely false than true.
 # These bounds rule out the mirrored solution, in which every labeler lies.
 ACCURACY_RANGE = (0.55, 0.99)
-SHARE_RANGE = (0.15, 0.4)
+SHARE_RANGE = (0.25, 0.4)
+TRAIT_RANGE = (0.1, 0.9)
 
 
 @dataclass(frozen=True)
@@ -29,42 +29,43 @@ class LabelModel:
     accuracies: np.ndarray
     shares: np.ndarray
 
-    @property
-    def weights(self) -> np.ndarray:
-        """The log odds that each labeler's vote adds, followed by those of each kind."""
-        chances = np.concatenate([self.accuracies, self.shares])
-        return np.log(chances / (1 - chances))
-
     def posterior(self, votes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
         """The chance that a candidate is true, given its votes of 1, 0 or -1 and its one-hot kind."""
-        return sigmoid(np.hstack([votes, kinds]) @ self.weights)
+        return sigmoid(votes @ log_odds(self.accuracies) + kinds @ log_odds(self.shares))
+
+
+def log_odds(chances: np.ndarray) -> np.ndarray:
+    """The inverse of the logistic function."""
+    return np.log(chances / (1 - chances))
 
 
 def fit_label_model(votes: np.ndarray, kinds: np.ndarray, counts: np.ndarray, max_steps: int = 500) -> LabelModel:
-    """Expectation-maximisation: guess the labels from the reliabilities, and the reliabilities from the labels."""
+    """Expectation-maximisation: guess the labels from the reliabilities, and the reliabilities from the labels.
+
+    A vote that no other labeler confirms or contradicts says nothing about its own labeler.
+    """
     model = LabelModel(np.full(votes.shape[1], PRIOR_ACCURACY), np.full(kinds.shape[1], PRIOR_SHARE))
+    tested = votes * (np.count_nonzero(votes, axis=1) > 1)[:, None]
     for _ in range(max_steps):
         true = counts * model.posterior(votes, kinds)
-        right = true @ (votes > 0) + (counts - true) @ (votes < 0)
-        accuracies = (right + PRIOR_VOTES * PRIOR_ACCURACY) / (counts @ (votes != 0) + PRIOR_VOTES)
-        shares = (true @ kinds + PRIOR_VOTES * PRIOR_SHARE) / (counts @ kinds + PRIOR_VOTES)
-        earlier, model = model, LabelModel(accuracies.clip(*ACCURACY_RANGE), shares.clip(*SHARE_RANGE))
-        if np.allclose(earlier.weights, model.weights, atol=1e-7):
+        right = true @ (tested > 0) + (counts - true) @ (tested < 0)
+        accuracies = _smoothed(right, counts @ (tested != 0), PRIOR_ACCURACY).clip(*ACCURACY_RANGE)
+        shares = _smoothed(true @ kinds, counts @ kinds, PRIOR_SHARE).clip(*SHARE_RANGE)
+        settled = np.allclose(accuracies, model.accuracies) and np.allclose(shares, model.shares)
+        model = LabelModel(accuracies, shares)
+        if settled:
             break
     return model
 
 
-def fit_logistic(
-    features: np.ndarray, chances: np.ndarray, counts: np.ndarray, prior: np.ndarray, penalty: float = 5.0
-) -> np.ndarray:
-    """Logistic regression on soft labels by Newton's method, with the weights drawn towards `prior`."""
-    weights = prior.copy()
-    for _ in range(50):
-        predicted = sigmoid(features @ weights)
-        gradient = features.T @ (counts * (predicted - chances)) + penalty * (weights - prior)
-        curvature = (features.T * (counts * predicted * (1 - predicted))) @ features + penalty * np.eye(len(prior))
-        step = np.linalg.solve(curvature, gradient)
-        weights -= step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-8:
-            break
-    return weights
+def trait_weights(true: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Naive Bayes on soft labels: by kind and trait, how far the trait moves the log odds from those of its kind.
+
+    `counts` holds the candidates with each trait, and `true` the sum of their chances of being true.
+    """
+    usual = true.sum(axis=1, keepdims=True) / counts.sum(axis=1, keepdims=True).clip(1)
+    return log_odds(_smoothed(true, counts, usual).clip(*TRAIT_RANGE)) - log_odds(usual.clip(*TRAIT_RANGE))
+
+
+def _smoothed(hits: np.ndarray, trials: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
+    return (hits + PRIOR_VOTES * prior) / (trials + PRIOR_VOTES)
