@@ -7,6 +7,7 @@ import inspect
 import logging
 import pkgutil
 import sys
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -19,10 +20,12 @@ from terrafold.operators.lookouts import DEFAULT_HEIGHT_M
 from terrafold.operators.tiles import select_level
 from terrafold.plans.chain import run_chain
 from terrafold.plans.count import count_delivery
-from terrafold.plans.ingest import DEM_LAYER, ingest_delivery
+from terrafold.plans.export import export_geotiffs
+from terrafold.plans.ingest import DEM_LAYER, add_delivery, ingest_delivery
 from terrafold.plans.point_store import PointStore
+from terrafold.plans.point_tables import label_delivery, load_delivery, train_classifier
 from terrafold.plans.publish import base_levels, publish_layers, resume_publication
-from terrafold.plans.serve import seed_cache, serve_requests
+from terrafold.plans.serve import seed_cache, serve_requests, stale_images
 from terrafold.plans.update import merge_patches
 from terrafold.plans.viewshed import DEFAULT_VIEWPOINT, VIEWSHED_LAYER, Viewpoint, publish_viewshed
 from terrafold.session import build_session
@@ -30,16 +33,17 @@ from terrafold.sources.catalog import Catalog
 from terrafold.sources.ramps import default_ramps
 from terrafold.sources.tables import conform
 from terrafold.streaming import deliveries, elevation, progress, traffic
-from terrafold.streaming.inbox import read_file_arrivals, read_inbox
+from terrafold.streaming.inbox import FileArrivals, read_inbox
 
 Command = Callable[[SparkSession, Namespace], None]
 
+POLL_SECONDS = 30
 _OPTIONS = {
     "--input": {"required": True, "help": "the folder or table to read"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--catalog": {"required": True, "help": "the catalog folder"},
     "--state": {"required": True, "help": "the folder for the stream's progress and tables"},
-    "--rejects": {"help": "a folder in which to list the rejected files"},
+    "--rejects": {"help": "a folder in which to list what is rejected"},
     "--ramps": {"help": "a color_ramps table (default: the built-in ramps)"},
     "--dem-layer": {"default": DEM_LAYER, "help": "the elevation layer (default: %(default)s)"},
     "--viewshed-layer": {"default": VIEWSHED_LAYER, "help": "the viewshed layer (default: %(default)s)"},
@@ -49,7 +53,8 @@ _OPTIONS = {
     "--height": {"type": float, "default": DEFAULT_HEIGHT_M, "help": "eye height in metres (default: %(default)s)"},
     "--zoom": {"type": int, "help": "only this zoom (default: all)"},
     "--once": {"action": "store_true", "help": "stop when everything that has arrived is processed"},
-    "--remember": {"metavar": "INTERVAL", "help": "recognise repeats only this long, such as '90 days'"},
+    "--model": {"required": True, "help": "the folder of the point classifier"},
+    "--products": {"help": "a new folder for the layers, files and lists that the query writes"},
     "layer": {"help": "the name of a layer"},
     "name": {"help": "the name of a query, as listed by `queries`"},
 }
@@ -76,26 +81,38 @@ def count(spark: SparkSession, args: Namespace) -> None:
 @_command("--input", "--catalog", "--dem-layer", "--base-zoom", "--replace")
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Triangulate a folder of LAS files into an elevation layer with all its zooms."""
-    ingest_delivery(args.input, Catalog(spark, args.catalog), args.dem_layer, args.base_zoom, args.replace)
+    catalog = Catalog(spark, args.catalog)
+    ingest_delivery(args.input, catalog, args.dem_layer, args.base_zoom, args.replace)
+    _report_leftovers(catalog)
+
+
+@_command("--input", "--catalog", "--dem-layer")
+def add(spark: SparkSession, args: Namespace) -> None:
+    """Add a later folder of LAS files to an ingested layer, triangulating only what its points can change."""
+    written = add_delivery(args.input, Catalog(spark, args.catalog), args.dem_layer)
+    print(f"{sum(sum(level.parts.values()) for level in written)} tiles written")
 
 
-@_command("--catalog", "--viewpoint", "--height", "--dem-layer", "--viewshed-layer", "--base-zoom")
+@_command("--catalog", "--viewpoint", "--height", "--dem-layer", "--viewshed-layer", "--base-zoom", "--rejects")
 def viewshed(spark: SparkSession, args: Namespace) -> None:
     """Publish what can be seen from some viewpoints, replacing the earlier viewshed."""
     catalog = Catalog(spark, args.catalog)
-    publish_viewshed(catalog, _viewpoints(args), args.dem_layer, args.viewshed_layer, args.base_zoom)
+    publish_viewshed(catalog, _viewpoints(args), args.dem_layer, args.viewshed_layer, args.base_zoom, args.rejects)
+    _report_leftovers(catalog)
 
 
 @_command("--input", "--catalog", "--viewpoint", "--height")
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Run count, ingest and viewshed in order; a restart skips a finished ingest."""
-    run_chain(spark, args.input, args.catalog, _viewpoints(args))
+    _report_leftovers(run_chain(spark, args.input, args.catalog, _viewpoints(args)))
 
 
 @_command("--input", "--catalog", "--replace")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish every layer of a raster_tiles table with all its zooms, in one step."""
-    publish_layers(Catalog(spark, args.catalog), base_levels(_table(spark, args.input, "raster_tiles")), args.replace)
+    catalog = Catalog(spark, args.catalog)
+    publish_layers(catalog, base_levels(_table(spark, args.input, "raster_tiles")), args.replace)
+    _report_leftovers(catalog)
 
 
 @_command("layer", "--input", "--catalog", "--base-zoom")
@@ -105,6 +122,7 @@ def resume(spark: SparkSession, args: Namespace) -> None:
     tiles = select_level(_table(spark, args.input, "raster_tiles"), args.layer, args.base_zoom)
     run = 1 + max((level.run or 0 for level in catalog.levels(args.layer)), default=0)
     print("wrote zooms:", *resume_publication(catalog, tiles, args.layer, args.base_zoom, run))
+    _report_leftovers(catalog)
 
 
 @_command("--input", "--catalog", "--output", "--ramps")
@@ -117,10 +135,19 @@ def serve(spark: SparkSession, args: Namespace) -> None:
 
 @_command("--catalog", "--output", "--ramps")
 def seed(spark: SparkSession, args: Namespace) -> None:
-    """Render every tile of every layer, as layer/zoom/column/row.png."""
+    """Render every tile of every layer, as layer/zoom/column/row.png, and list the images that are out of date."""
     catalog = Catalog(spark, args.catalog)
     images = seed_cache(catalog.scan(), catalog.attributes(), _ramps(spark, args), args.output)
     print(f"{images.count()} images written")
+    for image in stale_images(images, args.output).toLocalIterator():
+        print(f"out of date: {image.path}")
+
+
+@_command("--catalog", "--output", "--zoom")
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Mosaic every layer into GeoTIFF sheets, as layer/zoom/<column>_<row>.tif."""
+    catalog = Catalog(spark, args.catalog)
+    print(f"{export_geotiffs(catalog.scan(catalog.levels(zoom=args.zoom)), args.output).count()} sheets written")
 
 
 @_command("--catalog")
@@ -133,14 +160,18 @@ def layers(spark: SparkSession, args: Namespace) -> None:
 
 @_command("layer", "--catalog", "--zoom")
 def delete(spark: SparkSession, args: Namespace) -> None:
-    """Drop a layer, or one zoom of it, with its attributes."""
-    print("deleted" if Catalog(spark, args.catalog).delete(args.layer, args.zoom) else "nothing to delete")
+    """Drop a layer, or one zoom of it, with its attributes. Its files stay on disk, and `obsolete` lists them."""
+    catalog = Catalog(spark, args.catalog)
+    print("dropped from the catalog" if catalog.delete(args.layer, args.zoom) else "nothing to drop")
+    _report_leftovers(catalog)
 
 
 @_command("layer", "--catalog")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite in one piece a layer that many updates have scattered."""
-    Catalog(spark, args.catalog).compact(args.layer)
+    catalog = Catalog(spark, args.catalog)
+    catalog.compact(args.layer)
+    _report_leftovers(catalog)
 
 
 @_command("--catalog")
@@ -162,16 +193,35 @@ def load_points(spark: SparkSession, args: Namespace) -> None:
     PointStore(spark, args.output).load(spark.read.parquet(args.input))
 
 
+@_command("--input", "--output")
+def load_las(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder of LAS files, of point formats 0 to 10, into one table in Web Mercator."""
+    print(f"{load_delivery(spark, args.input, args.output).count()} points written")
+
+
+@_command("--input", "--model")
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Learn ground, vegetation and building from a lidar_points table, and save the classifier."""
+    train_classifier(_table(spark, args.input, "lidar_points"), args.model)
+
+
+@_command("--model", "--input", "--output")
+def label(spark: SparkSession, args: Namespace) -> None:
+    """Label the points in a folder of LAS files with a saved classifier."""
+    print(f"{label_delivery(spark, args.model, args.input, args.output).count()} points written")
+
+
 @_command("--input", "--state", "--once")
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Count points per day as LAS files arrive in a folder."""
-    _follow(deliveries.start(read_file_arrivals(spark, args.input), args.state), args.once)
+    arrivals = FileArrivals(spark, args.input, f"{args.state}/arrivals")
+    _follow(deliveries.start(arrivals.stream(), args.state), args.once, arrivals.poll)
 
 
-@_command("--input", "--state", "--remember", "--once")
+@_command("--input", "--state", "--once")
 def watch_progress(spark: SparkSession, args: Namespace) -> None:
     """Count points per tile and flight day as lidar_points files arrive in a folder."""
-    _follow(progress.start(read_inbox(spark, args.input, "lidar_points"), args.state, args.remember), args.once)
+    _follow(progress.start(read_inbox(spark, args.input, "lidar_points"), args.state), args.once)
 
 
 @_command("--input", "--state", "--catalog", "--dem-layer", "--once")
@@ -188,20 +238,22 @@ def watch_patches(spark: SparkSession, args: Namespace) -> None:
     _follow(elevation.start_from_patches(patches, catalog, args.dem_layer, args.state), args.once)
 
 
-@_command("--input", "--state", "--catalog", "--remember", "--once")
+@_command("--input", "--state", "--catalog", "--once")
 def watch_requests(spark: SparkSession, args: Namespace) -> None:
     """Count hourly hits and misses as tile_requests files arrive in a folder."""
     requests, tiles = read_inbox(spark, args.input, "tile_requests"), Catalog(spark, args.catalog).scan()
-    _follow(traffic.start(requests, tiles, args.state, args.remember), args.once)
+    _follow(traffic.start(requests, tiles, args.state), args.once)
 
 
-@_command("name", "--input", "--output")
+@_command("name", "--input", "--output", "--products")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made analysis on a folder of tables, and write its result as Parquet."""
     analyses = available_queries()
     if args.name not in analyses:
         raise LookupError(f"there is no query {args.name!r}; `terrafold queries` lists them")
-    analyses[args.name](spark, args.input).write.parquet(args.output)
+    analysis = analyses[args.name]
+    products = {"output_dir": args.products} if "output_dir" in inspect.signature(analysis).parameters else {}
+    analysis(spark, args.input, **products).write.parquet(args.output)
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -257,15 +309,25 @@ def _viewpoints(args: Namespace) -> list[Viewpoint]:
     return [Viewpoint(lon, lat, args.height) for lon, lat in positions]
 
 
-def _follow(streams: Sequence[StreamingQuery], once: bool) -> None:
-    """Wait until any of the streams ends or, with `once`, until all have caught up. A failure is raised."""
+def _report_leftovers(catalog: Catalog) -> None:
+    if folders := catalog.obsolete_folders():
+        print(f"{len(folders)} unused folders of earlier runs stay on disk; `terrafold obsolete` lists them")
+
+
+def _follow(streams: Sequence[StreamingQuery], once: bool, poll: Callable[[], None] = lambda: None) -> None:
+    """Wait until any of the streams ends or, with `once`, until all have caught up. A failure is raised.
+
+    `poll` looks for input that the streams do not find by themselves, at the start and every `POLL_SECONDS`.
+    """
     try:
+        poll()
         if once:
             for stream in streams:
                 stream.processAllAvailable()
         else:
             while not any(stream.awaitTermination(timeout=1) for stream in streams):
-                pass
+                time.sleep(POLL_SECONDS)
+                poll()
     finally:
         for stream in streams:
             stream.stop()

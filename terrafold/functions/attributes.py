@@ -30,7 +30,9 @@ def histogram_json(buckets: Column | str = "buckets") -> Column:
 
 
 def _parse(text: Column, fields: str) -> Column:
-    # On its own, the parser stops after the first value; inside an envelope, trailing text is an error.
-    envelope = F.concat(F.lit('{"value": '), text, F.lit(', "whole": true}'))
-    parsed = F.from_json(envelope, f"value struct<{fields}>, whole boolean", _STANDARD_JSON)
-    return F.when(parsed["whole"], parsed["value"])
+    # On its own, the parser stops after the first value. Inside an envelope, trailing text is an error or a third
+    # key, and no text can close the envelope early, since it cannot hold its own digest.
+    digest = F.md5(text)
+    envelope = F.concat(F.lit('{"value": '), text, F.lit(', "digest": "'), digest, F.lit('"}'))
+    parsed = F.from_json(envelope, f"value struct<{fields}>, digest string", _STANDARD_JSON)
+    return F.when((parsed["digest"] == digest) & (F.size(F.json_object_keys(envelope)) == 2), parsed["value"])

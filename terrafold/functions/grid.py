@@ -7,6 +7,7 @@ only do arithmetic accept Columns, numbers and numpy arrays alike.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -126,7 +127,7 @@ def z_index_of(tile_col: int, tile_row: int) -> int:
     return int(f"{tile_col:b}", 4) + 2 * int(f"{tile_row:b}", 4)
 
 
-def z_index() -> Column:
-    """`z_index_of` columns tile_col and tile_row; null for keys that no zoom has."""
-    col, row = (f"if({name} BETWEEN 0 AND {2**MAX_ZOOM - 1}, bigint(conv(bin({name}), 4, 10)), NULL)" for name in TILE)
+def z_index(axes: Sequence[str] = tuple(TILE)) -> Column:
+    """`z_index_of` two SQL expressions, by default tile_col and tile_row; null for keys that no zoom has."""
+    col, row = (f"if({name} BETWEEN 0 AND {2**MAX_ZOOM - 1}, bigint(conv(bin({name}), 4, 10)), NULL)" for name in axes)
     return F.expr(f"{col} + 2 * {row}")

@@ -1,4 +1,4 @@
-"""Conversions between longitude and latitude, Web Mercator and northern UTM, as Column expressions."""
+"""Conversions between longitude and latitude, Web Mercator and UTM, as Column expressions."""
 
 from __future__ import annotations
 
@@ -11,10 +11,13 @@ from terrafold.functions.grid import EARTH_RADIUS
 WEB_MERCATOR = 3857
 LON_LAT = 4326
 NORTHERN_UTM = (*range(26901, 26924), *range(32601, 32661))
-SUPPORTED_EPSG = frozenset((WEB_MERCATOR, LON_LAT, *NORTHERN_UTM))
+SOUTHERN_UTM = tuple(range(32701, 32761))
+BASIC_EPSG = frozenset((WEB_MERCATOR, LON_LAT, *NORTHERN_UTM))
+SUPPORTED_EPSG = BASIC_EPSG.union(SOUTHERN_UTM)
 
 UTM_SCALE = 0.9996
 UTM_FALSE_EASTING = 500_000.0
+UTM_SOUTHERN_FALSE_NORTHING = 10_000_000.0
 WGS84_FLATTENING = 1 / 298.257223563
 
 # Krüger's series in the third flattening, to fourth order (Karney 2011, "Transverse Mercator with an

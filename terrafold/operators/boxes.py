@@ -7,33 +7,21 @@ from pyspark.sql import functions as F
 
 from terrafold.functions.grid import BASE_ZOOM, TILE, TILE_BITS, TILE_SIZE
 from terrafold.functions.scalars import each_between
-from terrafold.operators.skew import never_broadcast
+from terrafold.operators.skew import CrowdedKeys, never_broadcast
 
 BOX = ["first_col", "first_row", "last_col", "last_row"]
+TILES_PER_KEY = 4096
 _SCALE_BITS = 3
+_BLOCK = ["scale", "block_col", "block_row"]
 
 
 def crop_to_tiles(boxes: DataFrame, tiles: DataFrame) -> DataFrame:
     """One row per box and existing tile that overlap: the tile's key, and the box cut down to that tile.
 
     A box is the inclusive range of cells from first_col, first_row to last_col, last_row; `tiles` holds each
-    key once. A box is listed under the few blocks that cover it on a grid of its own scale, and a tile under
-    its block of every scale. A box that spans half the world thus costs only the tiles that are there.
+    key once. The corners of the boxes are read twice.
     """
     col, row = F.col("tile_col"), F.col("tile_row")
-    longest = F.greatest(F.col("last_col") - F.col("first_col"), F.col("last_row") - F.col("first_row"))
-    scale = F.floor(F.log2(F.greatest(longest / TILE_SIZE, F.lit(1.0))) / _SCALE_BITS) * _SCALE_BITS
-
-    def block(number: str, bits: int = 0) -> Column:
-        return F.expr(f"shiftright({number}, scale + {bits})")
-
-    listed = (
-        boxes.withColumn("scale", F.least(scale, F.lit(BASE_ZOOM)).cast("int"))
-        .withColumn("block_col", each_between(block("first_col", TILE_BITS), block("last_col", TILE_BITS)))
-        .withColumn("block_row", each_between(block("first_row", TILE_BITS), block("last_row", TILE_BITS)))
-    )
-    indexed = tiles.select(*TILE, each_between(0, BASE_ZOOM, _SCALE_BITS).alias("scale"))
-    indexed = indexed.withColumns({"block_col": block("tile_col"), "block_row": block("tile_row")})
     cropped = {
         "first_col": F.greatest("first_col", col * TILE_SIZE),
         "first_row": F.greatest("first_row", row * TILE_SIZE),
@@ -41,8 +29,31 @@ def crop_to_tiles(boxes: DataFrame, tiles: DataFrame) -> DataFrame:
         "last_row": F.least("last_row", (row + 1) * TILE_SIZE - 1),
     }
     return (
-        listed.join(never_broadcast(indexed), ["scale", "block_col", "block_row"])
+        nearby_tiles(boxes, tiles)
         .select(*boxes.columns, *TILE)
         .withColumns(cropped)
         .where((F.col("first_col") <= F.col("last_col")) & (F.col("first_row") <= F.col("last_row")))
     )
+
+
+def nearby_tiles(boxes: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each box with the tiles in the few blocks that cover it on a grid of its own scale.
+
+    A box that spans half the world thus costs only the tiles that are there. A tile is listed only under the
+    scales that some box has, and a block of more than `TILES_PER_KEY` tiles is joined in shares of that size.
+    """
+    longest = F.greatest(F.col("last_col") - F.col("first_col"), F.col("last_row") - F.col("first_row"))
+    scale = F.floor(F.log2(F.greatest(longest / TILE_SIZE, F.lit(1.0))) / _SCALE_BITS) * _SCALE_BITS
+    scaled = boxes.withColumn("scale", F.least(scale, F.lit(BASE_ZOOM)).cast("int"))
+    scales = scaled.agg(F.collect_set("scale")).first()[0] or [0]
+
+    def block(number: str, bits: int = 0) -> Column:
+        return F.expr(f"shiftright({number}, scale + {bits})")
+
+    listed = scaled.withColumn("block_col", each_between(block("first_col", TILE_BITS), block("last_col", TILE_BITS)))
+    listed = listed.withColumn("block_row", each_between(block("first_row", TILE_BITS), block("last_row", TILE_BITS)))
+    indexed = tiles.select(*TILE, F.explode(F.lit(scales)).alias("scale"))
+    indexed = indexed.withColumns({"block_col": block("tile_col"), "block_row": block("tile_row")})
+    if 4 ** max(scales) <= TILES_PER_KEY:
+        return listed.join(never_broadcast(indexed), _BLOCK)
+    return CrowdedKeys(indexed, _BLOCK, TILES_PER_KEY).join(indexed, listed, by=TILE)

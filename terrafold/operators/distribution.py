@@ -18,9 +18,9 @@ from terrafold.session import materialize, materialize_and_count
 from terrafold.tasks import Output, Record, Rows, map_groups, map_rows
 
 BUCKETS = 20
-_SUMMARY_SIZE = 256
+OUTLINE_SIZE = 256
 _MERGE_BITS = 6
-_SUMMARY_SCHEMA = "values array<double>, counts array<long>"
+OUTLINE_SCHEMA = "values array<double>, counts array<long>"
 
 
 def value_counts(tiles: DataFrame, max_per_tile: int | None = None) -> DataFrame:
@@ -43,8 +43,8 @@ def value_counts(tiles: DataFrame, max_per_tile: int | None = None) -> DataFrame
 
 def quantile_breaks(tiles: DataFrame, breaks: int = BUCKETS, rank_error: float = 0.0) -> DataFrame:
     """break_no, break_value, cells_at_or_below and data_cells; exact unless a `rank_error` is allowed."""
-    # Exact counts can be as large as the layer, so each pass derives them anew; summaries are stored.
-    counts = materialize(value_counts(tiles, math.ceil(1 / rank_error))) if rank_error else value_counts(tiles)
+    by_tile = value_counts(tiles, math.ceil(1 / rank_error) if rank_error else None)
+    counts = materialize(by_tile.groupBy(*LEVEL, "value").agg(F.sum("weight").alias("weight")))
     return quantiles(counts, LEVEL, range(1, breaks + 1), breaks).withColumnsRenamed(
         {"step": "break_no", "value": "break_value", "at_or_below": "cells_at_or_below", "total": "data_cells"}
     )
@@ -76,31 +76,34 @@ def equal_width_histogram(tiles: DataFrame, bins: int = BUCKETS) -> DataFrame:
     )
 
 
-def adaptive_histogram(tiles: DataFrame, buckets: int = BUCKETS, tile_count: int | None = None) -> DataFrame:
-    """One row per level with data: `buckets`, an array of (value, count) by rising value.
+def outline(cells: np.ndarray) -> dict[str, np.ndarray]:
+    """The distribution of a tile's data cells in at most `OUTLINE_SIZE` values with their counts."""
+    return _condense(*_distinct(cells), OUTLINE_SIZE)
 
-    Each tile is summarised on its own, and summaries merge up the tile grid, 64 by 64 at a time. A known
-    `tile_count` of at most 4096 per level lets them merge in one step.
-    """
 
-    def summarise(tile: Record) -> Output:
-        values, counts = _distinct(tile.cells)
-        if len(values):
-            yield _condense(values, counts, max(_SUMMARY_SIZE, buckets))
+def adaptive_histogram(tiles: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """The `merged_histogram` of tiles that have no stored outlines."""
+    keyed = tiles.select(*LEVEL_TILE, "cells")
+    return merged_histogram(map_rows(keyed, lambda tile: [outline(tile.cells)], OUTLINE_SCHEMA, LEVEL_TILE), buckets)
+
+
+def merged_histogram(outlines: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """One row per level with data: `buckets`, an array of at most `OUTLINE_SIZE` (value, count) by rising value.
+
+    The outlines of tiles merge up the tile grid, 64 by 64 at a time. That tree is the same for a layer of any size.
+    """
 
-    def merge(size: int, _: Record, summaries: Rows) -> Output:
-        values, which = np.unique(summaries["values"], return_inverse=True)
+    def merge(size: int, _: Record, parts: Rows) -> Output:
+        values, which = np.unique(parts["values"], return_inverse=True)
         counts = np.zeros(len(values), np.int64)
-        np.add.at(counts, which, summaries["counts"])
+        np.add.at(counts, which, parts["counts"])
         yield _condense(values, counts, size)
 
-    summaries = map_rows(tiles.select(*LEVEL_TILE, "cells"), summarise, _SUMMARY_SCHEMA, keep=LEVEL_TILE)
-    if tile_count is None or tile_count > 4**_MERGE_BITS:
-        for _ in range(grid.BASE_ZOOM // _MERGE_BITS - 1):
-            blocks = summaries.withColumns(grid.ancestor_tile(_MERGE_BITS))
-            task = partial(merge, max(_SUMMARY_SIZE, buckets))
-            summaries = map_groups(blocks, LEVEL_TILE, task, _SUMMARY_SCHEMA, keep=LEVEL_TILE, light=True)
-    merged = map_groups(summaries, LEVEL, partial(merge, buckets), _SUMMARY_SCHEMA, keep=LEVEL, light=True)
+    outlines = outlines.where(F.size("counts") > 0)
+    for _ in range(grid.BASE_ZOOM // _MERGE_BITS - 1):
+        blocks = outlines.withColumns(grid.ancestor_tile(_MERGE_BITS))
+        outlines = map_groups(blocks, LEVEL_TILE, partial(merge, OUTLINE_SIZE), OUTLINE_SCHEMA, LEVEL_TILE, light=True)
+    merged = map_groups(outlines, LEVEL, partial(merge, buckets), OUTLINE_SCHEMA, LEVEL, light=True)
     pairs = F.arrays_zip(F.col("values").alias("value"), F.col("counts").alias("count"))
     return merged.select(*LEVEL, pairs.alias("buckets"))
 

@@ -29,8 +29,8 @@ _SUPPORT_CELLS = 4
 _IS_LAST_RETURN = "return_number >= return_count"
 
 
-def with_height_over_terrain(points: DataFrame, from_top: bool = False) -> DataFrame:
-    """The usable points, once per point_id, with height_m above the highest level that the ground could have.
+def with_height_over_terrain(points: DataFrame, from_top: bool = False, once_per_id: bool = True) -> DataFrame:
+    """The points, by default once per point_id, with height_m above the highest level that the ground could have.
 
     That level is the bottom of the point's cell or, with `from_top`, its uphill edge.
     """
@@ -48,7 +48,7 @@ def with_height_over_terrain(points: DataFrame, from_top: bool = False) -> DataF
     lowest_return = F.expr(f"min(z) FILTER (WHERE {_IS_LAST_RETURN}) AS z")
     lowest_cells = points.groupBy(*named(grid.cell_of_point(ZOOM))).agg(lowest_return)
     tiles = map_padded(from_cells(lowest_cells, "z"), _SUPPORT_CELLS + _REACH_CELLS + 1, terrain, TILES_SCHEMA)
-    return above_ground(points.dropDuplicates(["point_id"]), tiles, ZOOM).drop("ground_z")
+    return above_ground(points.dropDuplicates(["point_id"]) if once_per_id else points, tiles, ZOOM).drop("ground_z")
 
 
 def mark_ground(points: DataFrame) -> DataFrame:

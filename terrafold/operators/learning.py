@@ -32,15 +32,15 @@ def point_label() -> Column:
     return F.when(code == GROUND, "ground").when(is_vegetation, "vegetation").when(code == BUILDING, "building")
 
 
-def point_features(points: DataFrame) -> DataFrame:
-    """The usable points, once per point_id, with features: small integers that do not depend on class_code."""
+def point_features(points: DataFrame, once_per_id: bool = True) -> DataFrame:
+    """The points, by default once per point_id, with features: small integers that do not depend on class_code."""
 
     def bounded(value: Column, low: float, high: float) -> Column:
         return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
     height = bounded(F.coalesce("height_m", F.lit(50.0)), 0.0, 50.0)
     number = F.col("return_number").cast("long")
-    return with_height_over_terrain(points).withColumns(
+    return with_height_over_terrain(points, once_per_id=once_per_id).withColumns(
         {
             "height_band": F.ceil(8 * F.sqrt(height)),
             "intensity_band": F.floor(12 * F.log(2 + bounded(F.col("intensity"), -1, 65535))),

@@ -126,5 +126,5 @@ def _outlines_by_tile(parcels: DataFrame, tiles: DataFrame, centres_only: bool)
     ring = F.col("ring")
     box = geometry.cell_box(ring, BASE_ZOOM, centres_only)
     outlines = _valid(parcels).select("parcel_id", geometry.edges(ring, closed=True).alias("edges"), *named(box))
-    parts = crop_to_tiles(outlines, tiles).withColumn("edges", _edges_in_rows(F.col("first_row"), F.col("last_row")))
-    return materialize(parts.repartition(task_count(parcels.sparkSession), "parcel_id", *TILE))
+    parts = crop_to_tiles(outlines, tiles).repartition(task_count(parcels.sparkSession), "parcel_id", *TILE)
+    return materialize(parts.withColumn("edges", _edges_in_rows(F.col("first_row"), F.col("last_row"))))

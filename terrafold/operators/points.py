@@ -55,7 +55,8 @@ def reproject(points: DataFrame) -> DataFrame:
     others = [name for name in points.columns if name not in ("x", "y")]
     points = points.where(f"epsg IN {tuple(sorted(projection.SUPPORTED_EPSG))}")
     is_utm = f"epsg NOT IN ({projection.WEB_MERCATOR}, {projection.LON_LAT})"
-    for step in projection.utm_inverse(f"if({is_utm}, x, NULL)", f"if({is_utm}, y, NULL)", zone="epsg % 100"):
+    northing = f"y - if(epsg >= {projection.SOUTHERN_UTM[0]}, {projection.UTM_SOUTHERN_FALSE_NORTHING}D, 0)"
+    for step in projection.utm_inverse(f"if({is_utm}, x, NULL)", f"if({is_utm}, {northing}, NULL)", "epsg % 100"):
         points = points.withColumns(step)
 
     x, y, epsg = F.col("x"), F.col("y"), F.col("epsg")

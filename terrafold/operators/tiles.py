@@ -21,6 +21,8 @@ from terrafold.tasks import Output, Record, Rows, map_cogroups, map_groups, map_
 
 CELLS_SCHEMA = "cells array<double>"
 TILES_SCHEMA = f"tile_col long, tile_row long, {CELLS_SCHEMA}"
+STATISTICS_SCHEMA = "data_cells long, min_z double, mean_z double, max_z double"
+_REGION_BITS = 7
 
 
 def select_level(tiles: DataFrame, layer_name: str, zoom: int) -> DataFrame:
@@ -52,28 +54,34 @@ def with_neighbours(keys: DataFrame, reach: int = 1) -> DataFrame:
     return keys.select(*TILE).distinct()
 
 
+def with_region(rows: DataFrame) -> DataFrame:
+    """Add the `region` of each row's tile: 128 by 128 tiles, about 20 km wide at zoom 18, that share a folder."""
+    return rows.withColumn("region", grid.cell_id(*grid.ancestor_tile(_REGION_BITS).values()))
+
+
 def with_tile_of_node(rows: DataFrame, node: str = "node") -> DataFrame:
     """Add the tile that holds the cell whose id is in column `node`."""
     return rows.withColumns(grid.tile_of_cell(**grid.cell_of_id(node)))
 
 
-def summarize(tiles: DataFrame, suffix: str = "z") -> DataFrame:
-    """Replace `cells` by data_cells and their min_, mean_ and max_<suffix>, which are null without data."""
+def statistics(cells: np.ndarray) -> dict:
+    """The columns of `STATISTICS_SCHEMA` for some cells. Without data cells, only their count is given."""
+    data = cells[np.isfinite(cells)]
+    extremes = {"min_z": np.min, "mean_z": np.mean, "max_z": np.max} if len(data) else {}
+    return {"data_cells": len(data), **{name: of(data) for name, of in extremes.items()}}
 
-    def measure(tile: Record) -> Output:
-        data = tile.cells[np.isfinite(tile.cells)]
-        extremes = {"min": np.min, "mean": np.mean, "max": np.max} if len(data) else {}
-        yield {"data_cells": len(data), **{f"{name}_{suffix}": of(data) for name, of in extremes.items()}}
 
-    schema = f"data_cells long, min_{suffix} double, mean_{suffix} double, max_{suffix} double"
-    return map_rows(tiles, measure, schema, keep=[name for name in tiles.columns if name != "cells"])
+def summarize(tiles: DataFrame) -> DataFrame:
+    """Replace `cells` by their `statistics`."""
+    others = [name for name in tiles.columns if name != "cells"]
+    return map_rows(tiles, lambda tile: [statistics(tile.cells)], STATISTICS_SCHEMA, keep=others)
 
 
-def summarize_levels(tiles: DataFrame) -> DataFrame:
-    """Per layer_name and zoom: tiles, data_cells and their mean_value."""
+def summarize_levels(summaries: DataFrame) -> DataFrame:
+    """From the `statistics` of tiles, per layer_name and zoom: tiles, data_cells and their mean_value."""
     mean = F.try_divide(F.sum(F.col("mean_z") * F.col("data_cells")), F.sum("data_cells"))
     totals = F.count("*").alias("tiles"), F.sum("data_cells").alias("data_cells"), mean.alias("mean_value")
-    return summarize(tiles).groupBy(*grid.LEVEL).agg(*totals)
+    return summaries.groupBy(*grid.LEVEL).agg(*totals)
 
 
 def to_cells(tiles: DataFrame, name: str) -> DataFrame:

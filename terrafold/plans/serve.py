@@ -10,7 +10,7 @@ from terrafold.operators import colors, requests
 from terrafold.operators.skew import never_broadcast
 from terrafold.session import materialize
 from terrafold.sources.catalog import Catalog
-from terrafold.sources.files import path_segment, write_files
+from terrafold.sources.files import list_files, path_segment, write_files
 
 
 def serve_requests(catalog: Catalog, log: DataFrame, ramps: DataFrame, output_folder: str) -> DataFrame:
@@ -30,6 +30,13 @@ def seed_cache(tiles: DataFrame, attributes: DataFrame, ramps: DataFrame, output
     return _write_images(images.where(F.col("opaque_pixels") > 0), output_folder)
 
 
+def stale_images(seeded: DataFrame, output_folder: str) -> DataFrame:
+    """The `path` of each image in a folder that is not among the rows of `seed_cache`: its tile has gone or is empty."""
+    images = list_files(seeded.sparkSession, output_folder).where(F.col("path").rlike(r"(/\d+){3}\.png$"))
+    named = images.select("path", F.substring_index("path", "/", -4).alias("name"))
+    return named.join(never_broadcast(seeded.select(F.col("path").alias("name"))), "name", "left_anti").select("path")
+
+
 def _write_images(images: DataFrame, folder: str) -> DataFrame:
     path = F.format_string("%s/%d/%d/%d.png", path_segment("layer_name"), "zoom", *TILE)
     return write_files(images.withColumn("path", path), folder)

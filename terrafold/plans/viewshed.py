@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import json
+import logging
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from terrafold.functions import grid
-from terrafold.functions.grid import BASE_ZOOM, EARTH_RADIUS, TILE_SIZE
+from terrafold.functions.grid import BASE_ZOOM, EARTH_RADIUS, TILE, TILE_SIZE
+from terrafold.functions.scalars import named
 from terrafold.operators import horizon
 from terrafold.operators.lookouts import DEFAULT_HEIGHT_M, MAX_LATITUDE
 from terrafold.plans.ingest import DEM_LAYER
 from terrafold.plans.publish import publish_layer
 from terrafold.sources.catalog import Catalog
+from terrafold.sources.manifest import write_report
 
 VIEWSHED_LAYER = "viewshed"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Viewpoint:
@@ -27,6 +36,14 @@ class Viewpoint:
     lat: float
     height_m: float = DEFAULT_HEIGHT_M
 
+    def cell(self, zoom: int) -> tuple[int, int] | None:
+        """The column and row under the viewpoint, if it is on the map."""
+        if not (abs(self.lon) < 180 and abs(self.lat) <= MAX_LATITUDE):
+            return None
+        x = EARTH_RADIUS * math.radians(self.lon)
+        y = EARTH_RADIUS * math.atanh(math.sin(math.radians(self.lat)))
+        return math.floor(grid.col_position(x, zoom)), math.floor(grid.row_position(y, zoom))
+
 
 # A person standing on the dike, the viewpoint that jobs use unless they are given another.
 DEFAULT_VIEWPOINT = Viewpoint(lon=-90.2528, lat=29.343032)
@@ -34,23 +51,14 @@ DEFAULT_VIEWPOINT = Viewpoint(lon=-90.2528, lat=29.343032)
 
 def visible_from(tiles: DataFrame, viewpoints: Sequence[Viewpoint], zoom: int = BASE_ZOOM) -> DataFrame:
     """Tiles with 1 where any viewpoint sees the ground, else 0. Fails if one is not on a data cell."""
-    return horizon.viewshed(tiles, [_eye(tiles, viewpoint, zoom) for viewpoint in viewpoints])
 
+    def around(keys: Collection[tuple[int, int]]) -> DataFrame:
+        cols, rows = ({key[axis] for key in keys} for axis in (0, 1))
+        return tiles.where(F.col("tile_col").isin(cols) & F.col("tile_row").isin(rows))
 
-def _eye(tiles: DataFrame, viewpoint: Viewpoint, zoom: int) -> horizon.Eye:
-    """Stand a viewpoint on a layer, of which only the one tile under it is read."""
-    failure = f"the viewpoint at lon {viewpoint.lon}, lat {viewpoint.lat} is not on a data cell"
-    if not (abs(viewpoint.lon) < 180 and abs(viewpoint.lat) <= MAX_LATITUDE):
-        raise ValueError(f"{failure}: no_position")
-    x = EARTH_RADIUS * math.radians(viewpoint.lon)
-    y = EARTH_RADIUS * math.atanh(math.sin(math.radians(viewpoint.lat)))
-    col, row = math.floor(grid.col_position(x, zoom)), math.floor(grid.row_position(y, zoom))
-    tile = tiles.where(f"tile_col = {col // TILE_SIZE} AND tile_row = {row // TILE_SIZE}")
-    place = row % TILE_SIZE * TILE_SIZE + col % TILE_SIZE
-    found, ground_z = tile.selectExpr("count(*)", f"max(cells[{place}])").first()
-    if ground_z is None or not math.isfinite(ground_z):
-        raise ValueError(f"{failure}: {'nodata' if found else 'no_tile'}")
-    return horizon.Eye(col, row, ground_z + viewpoint.height_m)
+    eyes, strays = _stand(around, viewpoints, zoom)
+    _require_none(strays)
+    return horizon.viewshed(tiles, eyes)
 
 
 def publish_viewshed(
@@ -59,7 +67,49 @@ def publish_viewshed(
     dem_layer: str = DEM_LAYER,
     layer_name: str = VIEWSHED_LAYER,
     zoom: int = BASE_ZOOM,
+    rejects_folder: str | None = None,
 ) -> None:
-    """Publish the viewshed over a catalog's elevation layer from `zoom` down to 0, replacing any earlier one."""
-    tiles = visible_from(catalog.read(dem_layer, zoom), viewpoints, zoom)
-    publish_layer(catalog, tiles, layer_name, zoom, replace=True)
+    """Publish what any viewpoint sees of an elevation layer, from `zoom` down to 0, replacing any earlier viewshed.
+
+    Viewpoints that are not on a data cell are left out. They are logged, and listed with a reason in
+    `rejects_folder` if one is given. Fails, publishing nothing, if no viewpoint remains.
+    """
+    eyes, strays = _stand(partial(catalog.read, dem_layer, zoom), viewpoints, zoom)
+    if rejects_folder:
+        rows = [(float(stray.lon), float(stray.lat), reason) for stray, reason in strays.items()]
+        write_report(catalog.spark.createDataFrame(rows, "lon double, lat double, reason string"), rejects_folder)
+    if not eyes:
+        _require_none(strays)
+    for stray, reason in strays.items():
+        log.warning("left out the viewpoint at lon %s, lat %s: %s", stray.lon, stray.lat, reason)
+    publish_layer(catalog, horizon.viewshed(catalog.read(dem_layer, zoom), eyes), layer_name, zoom, replace=True)
+
+
+def _stand(
+    read: Callable[[Collection[tuple[int, int]]], DataFrame], viewpoints: Sequence[Viewpoint], zoom: int
+) -> tuple[list[horizon.Eye], dict[Viewpoint, str]]:
+    """The distinct eyes on data cells, and why the other viewpoints have none. Only the tiles under them are `read`."""
+    if not viewpoints:
+        raise ValueError("a viewshed needs a viewpoint")
+    cells, places = {viewpoint: viewpoint.cell(zoom) for viewpoint in viewpoints}, defaultdict(list)
+    for col, row in set(cells.values()) - {None}:
+        places[col // TILE_SIZE, row // TILE_SIZE].append(row % TILE_SIZE * TILE_SIZE + col % TILE_SIZE)
+    by_name = json.dumps({f"{col}/{row}": some for (col, row), some in places.items()})
+    place = F.explode(F.from_json(F.lit(by_name), "map<string, array<int>>")[F.concat_ws("/", *TILE)])
+    found = read(places).withColumn("place", place).select(*named(grid.cell_of_place()), F.expr("cells[place]"))
+    ground = {(col, row): z for col, row, z in found.collect()}
+
+    eyes, strays = [], {}
+    for viewpoint, cell in cells.items():
+        if cell not in ground:
+            strays[viewpoint] = "no_tile" if cell else "no_position"
+        elif ground[cell] is None or not math.isfinite(ground[cell]):
+            strays[viewpoint] = "nodata"
+        else:
+            eyes.append(horizon.Eye(*cell, ground[cell] + viewpoint.height_m))
+    return list(dict.fromkeys(eyes)), strays
+
+
+def _require_none(strays: dict[Viewpoint, str]) -> None:
+    for stray, reason in strays.items():
+        raise ValueError(f"the viewpoint at lon {stray.lon}, lat {stray.lat} is not on a data cell: {reason}")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrafold.operators import inventory
 from terrafold.queries import sql
-from terrafold.queries.inputs import tiles_and_attributes
-from terrafold.sources.catalog import scratch_catalog
+from terrafold.queries.inputs import output_catalog, tiles_and_attributes
 
 # Layer names and zooms that are no longer wanted; None stands for every zoom.
 RETIRED_LEVELS = (("dem-prior", None), ("mast-viewshed", 0), ("ghost", 3))
@@ -50,9 +49,9 @@ FROM raster_tiles FULL JOIN (SELECT * FROM {_WITH_BOUNDS} WHERE attr_name = 'met
 GROUP BY layer_name, zoom, attr_name, b"""
 
 
-def delete_layer_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def delete_layer_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the catalog, delete the retired levels, and list what is left."""
-    catalog = scratch_catalog(spark)
+    catalog = output_catalog(spark, output_dir)
     catalog.load(*tiles_and_attributes(spark, data_dir))
     for layer_name, zoom in RETIRED_LEVELS:
         catalog.delete(layer_name, zoom)
@@ -67,10 +66,10 @@ FROM (
 WHERE layer_name <> 'dem-prior' AND (layer_name, zoom) NOT IN (('mast-viewshed', 0), ('ghost', 3)) GROUP BY ALL"""
 
 
-def upsert_layer_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_layer_attributes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the metadata of every stored level in the attribute store, keeping all other attributes."""
     tiles, attributes = tiles_and_attributes(spark, data_dir)
-    catalog, fresh = scratch_catalog(spark), inventory.metadata_attributes(tiles)
+    catalog, fresh = output_catalog(spark, output_dir), inventory.metadata_attributes(tiles)
     catalog.commit(attributes=attributes)
     catalog.commit(attributes=fresh)
     return inventory.attribute_changes(attributes, fresh, catalog.attributes())

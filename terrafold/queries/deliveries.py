@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from terrafold.functions.grid import TILE
 from terrafold.operators import deliveries, points
 from terrafold.plans.count import count_delivery
-from terrafold.queries.inputs import delivery_folder
-from terrafold.session import scratch_folder
+from terrafold.plans.point_tables import load_delivery
+from terrafold.queries.inputs import delivery_folder, output_folder
 from terrafold.sources import las
 from terrafold.sources.manifest import write_report
 from terrafold.sources.tables import read_table
@@ -21,9 +21,9 @@ def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return las.read_headers(spark, delivery_folder(spark, data_dir)).withColumn("file_id", las.archived_file_id())
 
 
-def count_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def count_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The points of all readable files, and the numbers of files read and rejected."""
-    return count_delivery(spark, delivery_folder(spark, data_dir), scratch_folder(spark, "rejected-files"))
+    return count_delivery(spark, delivery_folder(spark, data_dir), output_folder(spark, output_dir, "rejected-files"))
 
 
 def _unsigned(offset: int, size: int) -> str:
@@ -53,29 +53,35 @@ def las_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("file_id", *facts, "copy_of")
 
 
-def las_read_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def las_read_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """x, y and z of every record of every readable file, in the file's own units."""
     headers = _headers(spark, data_dir)
-    write_report(deliveries.rejected_files(headers), scratch_folder(spark, "rejected-files"))
+    write_report(deliveries.rejected_files(headers), output_folder(spark, output_dir, "rejected-files"))
     return las.read_points(headers, keep=["file_id"])
 
 
-def las_reproject_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def las_reproject_points(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every record that has a coordinate system, in degrees and in Web Mercator."""
     headers = _headers(spark, data_dir)
-    write_report(deliveries.rejected_files(headers, need_crs=True), scratch_folder(spark, "rejected-files"))
+    write_report(deliveries.rejected_files(headers, need_crs=True), output_folder(spark, output_dir, "rejected-files"))
     placed = points.reproject(las.read_points(headers.dropna(subset="epsg"), keep=["file_id"]))
     return placed.select("file_id", "record_no", "lon", "lat", "x", "y", "z")
 
 
+def load_las_all_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the second delivery, newer formats and southern systems included, into one table with attributes."""
+    delivery = delivery_folder(spark, data_dir, "las_second_delivery")
+    return load_delivery(spark, delivery, output_folder(spark, output_dir, "loaded"), las.archived_file_id())
+
+
 def las_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's declared box holds its points; skipping files by their box would lose the others."""
     return deliveries.audit_boxes(_headers(spark, data_dir), "file_id")
 
 
-def las_retile_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def las_retile_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the points as LAS files, in a folder per zoom-17 tile, and describe each tile from its files."""
-    folder = scratch_folder(spark, "las-tiles")
+    folder = output_folder(spark, output_dir, "las-tiles")
     storable = read_table(spark, data_dir, "lidar_points").where(F.abs("z") < las.MAX_HEIGHT_M)
     las.write_tiles(points.distinct_usable(storable), folder, EXPORT_ZOOM)
     headers = las.read_headers(spark, folder).withColumns(las.tile_of_file())

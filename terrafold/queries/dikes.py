@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from terrafold.operators import dikes
 from terrafold.queries import sql
-from terrafold.session import scratch_folder
+from terrafold.queries.inputs import output_folder
 from terrafold.sources.manifest import write_report
 from terrafold.sources.tables import read_layer, read_table
 
 
-def dike_crest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def dike_crest_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Height and margin over the design height at every metre of each crest; invalid dikes are listed aside."""
     lines = read_table(spark, data_dir, "dike_lines")
-    write_report(dikes.invalid(lines), scratch_folder(spark, "invalid-dikes"))
+    write_report(dikes.invalid(lines), output_folder(spark, output_dir, "invalid-dikes"))
     return dikes.crest_profile(lines, read_layer(spark, data_dir))
 
 

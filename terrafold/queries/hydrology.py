@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from terrafold.functions.grid import BASE_ZOOM
 from terrafold.operators import depressions, flow, patches, regions, voids, water
 from terrafold.operators.tiles import as_level
-from terrafold.queries.inputs import usable_rows
+from terrafold.queries.inputs import output_catalog, usable_rows
 from terrafold.session import materialize
-from terrafold.sources.catalog import scratch_catalog
 from terrafold.sources.tables import read_layer
 
 FLOOD_LEVEL_M = 20.5
@@ -40,10 +39,10 @@ def fill_voids_smooth(spark: SparkSession, data_dir: str) -> DataFrame:
     return voids.fill_smoothly(read_layer(spark, data_dir))
 
 
-def flatten_water_surfaces(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_water_surfaces(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The water surface in every cell of a pond or river; the repaired layer is written as dem-flattened."""
     dem = read_layer(spark, data_dir)
     surfaces = materialize(water.water_surfaces(dem, usable_rows(spark, data_dir)))
     repaired = patches.apply_offers(dem, surfaces, keep_untouched=True)
-    scratch_catalog(spark, as_level(repaired, "dem-flattened", BASE_ZOOM))
+    output_catalog(spark, output_dir, as_level(repaired, "dem-flattened", BASE_ZOOM))
     return surfaces

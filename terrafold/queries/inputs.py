@@ -1,4 +1,4 @@
-"""The views of a folder of tables that several queries start from."""
+"""The views of a folder of tables that several queries start from, and the places to which queries write."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrafold.operators import points
 from terrafold.session import scratch_folder
 from terrafold.sources import las
+from terrafold.sources.catalog import Catalog
 from terrafold.sources.tables import read_table
 
 
@@ -20,13 +21,28 @@ def distinct_points(spark: SparkSession, data_dir: str, condition: str = "true")
     return points.distinct_usable(read_table(spark, data_dir, "lidar_points").where(condition))
 
 
-def delivery_folder(spark: SparkSession, data_dir: str) -> str:
-    """A new folder that holds the files of table las_files, byte for byte."""
+def delivery_folder(spark: SparkSession, data_dir: str, table: str = "las_files") -> str:
+    """A new folder that holds the files of a table of files, byte for byte."""
     folder = scratch_folder(spark, "delivery")
-    las.unpack_archive(read_table(spark, data_dir, "las_files"), folder)
+    las.unpack_archive(read_table(spark, data_dir, table), folder)
     return folder
 
 
 def tiles_and_attributes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The two tables that make up an exported catalog."""
     return read_table(spark, data_dir, "raster_tiles"), read_table(spark, data_dir, "layer_attributes")
+
+
+def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a query writes its product `name`: under `output_dir`, or without one in a new scratch folder."""
+    return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
+
+
+def output_catalog(spark: SparkSession, output_dir: str | None, tiles: DataFrame | None = None) -> Catalog:
+    """A query's product `catalog`, which must be new, holding the given tiles, if any."""
+    catalog = Catalog(spark, output_folder(spark, output_dir, "catalog"))
+    if catalog.levels():
+        raise FileExistsError(f"{catalog.folder} already holds layers")
+    if tiles is not None:
+        catalog.write(tiles)
+    return catalog

@@ -9,84 +9,115 @@ from terrafold.functions import grid
 from terrafold.functions.grid import BASE_ZOOM, LEVEL, LEVEL_TILE, TILE
 from terrafold.functions.scalars import named
 from terrafold.operators.skew import never_broadcast
-from terrafold.operators.tiles import as_level, summarize, summarize_levels
-from terrafold.plans import publish
+from terrafold.operators.tiles import as_level, summarize_levels, to_cells
+from terrafold.plans import export, publish
 from terrafold.plans.chain import DELIVERY_MARK, run_chain
-from terrafold.plans.ingest import DEM_LAYER, ingest_delivery
+from terrafold.plans.ingest import DEM_LAYER, add_delivery, ingest_delivery
 from terrafold.plans.update import merge_patches
-from terrafold.plans.viewshed import VIEWSHED_LAYER, publish_viewshed
+from terrafold.plans.viewshed import DEFAULT_VIEWPOINT, VIEWSHED_LAYER, Viewpoint, publish_viewshed
 from terrafold.queries import sql
-from terrafold.queries.inputs import delivery_folder
-from terrafold.session import scratch_folder
-from terrafold.sources.catalog import Catalog, scratch_catalog
+from terrafold.queries.inputs import delivery_folder, output_catalog, output_folder
+from terrafold.sources.catalog import Catalog
 from terrafold.sources.tables import read_layer, read_table
 
+# The stops of a patrol along the dike.
+PATROL_STOPS = (
+    DEFAULT_VIEWPOINT,
+    Viewpoint(-90.2522, 29.3435),
+    Viewpoint(-90.2548, 29.3421),
+    Viewpoint(-90.2526, 29.3408),
+    Viewpoint(-90.248, 29.3466),
+)
+_AS_VALUES = {"min_z": "min_value", "mean_z": "mean_value", "max_z": "max_value"}
 
-def ingest_dem(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def ingest_dem(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Triangulate the delivered LAS files into layer dem, zooms 18 to 0, and describe each tile."""
-    catalog = scratch_catalog(spark)
+    catalog = output_catalog(spark, output_dir)
     ingest_delivery(delivery_folder(spark, data_dir), catalog)
-    return summarize(catalog.scan()).select("zoom", *TILE, "mean_z", "data_cells", "min_z", "max_z")
+    return catalog.statistics().select("zoom", *TILE, "mean_z", "data_cells", "min_z", "max_z")
+
+
+def ingest_second_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest the first delivery, add the second in a run of its own, and say what became of each tile."""
+    first_run = output_catalog(spark, output_dir)
+    ingest_delivery(delivery_folder(spark, data_dir), first_run)
+    catalog = Catalog(spark, first_run.folder)
+    rewritten = add_delivery(delivery_folder(spark, data_dir, "las_second_delivery"), catalog)
+    tiles = catalog.statistics()
+    for levels, flag in ((first_run.levels(), "was_stored"), (rewritten, "is_rewritten")):
+        keys = catalog.scan(levels).select(*LEVEL_TILE, F.lit(True).alias(flag))
+        tiles = tiles.join(never_broadcast(keys), LEVEL_TILE, "left")
+    action = F.when(F.isnull("was_stored"), "inserted").when(F.col("is_rewritten"), "updated").otherwise("untouched")
+    return tiles.select("zoom", *TILE, action.alias("action"), "data_cells", "min_z", "mean_z", "max_z")
 
 
-def compute_viewshed(spark: SparkSession, data_dir: str) -> DataFrame:
+def compute_viewshed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish what the default viewpoint sees of layer dem, zooms 18 to 0, and add up each tile."""
-    catalog = scratch_catalog(spark, as_level(read_layer(spark, data_dir), DEM_LAYER, BASE_ZOOM))
+    catalog = output_catalog(spark, output_dir, as_level(read_layer(spark, data_dir), DEM_LAYER, BASE_ZOOM))
     publish_viewshed(catalog)
     total = F.coalesce(F.col("data_cells") * F.col("mean_z"), F.lit(0.0))
     visible_sum = F.when(F.col("zoom") == BASE_ZOOM, F.rint(total)).otherwise(total)
-    tiles = summarize(catalog.scan(catalog.levels(VIEWSHED_LAYER)))
+    tiles = catalog.statistics(catalog.levels(VIEWSHED_LAYER))
     return tiles.select("zoom", *TILE, "data_cells", visible_sum.alias("visible_sum"))
 
 
-def survey_to_viewshed(spark: SparkSession, data_dir: str) -> DataFrame:
+def viewshed_several_viewpoints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish what any stop of the patrol sees of layer dem, however far, and give the verdict on each data cell."""
+    catalog = output_catalog(spark, output_dir, as_level(read_layer(spark, data_dir), DEM_LAYER, BASE_ZOOM))
+    publish_viewshed(catalog, PATROL_STOPS, rejects_folder=output_folder(spark, output_dir, "rejected-viewpoints"))
+    cells = to_cells(catalog.read(VIEWSHED_LAYER, BASE_ZOOM), "visible")
+    return cells.withColumn("visible", F.col("visible").cast("int"))
+
+
+def survey_to_viewshed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count and ingest the delivery, compute the viewshed on the fresh layer, and describe each level."""
-    catalog = run_chain(spark, delivery_folder(spark, data_dir), scratch_folder(spark, "catalog"))
+    catalog = run_chain(spark, delivery_folder(spark, data_dir), output_folder(spark, output_dir, "catalog"))
     num_points = F.lit(catalog.mark(DELIVERY_MARK)["num_points"]).cast("long").alias("num_points")
-    return summarize_levels(catalog.scan()).select(*LEVEL, num_points, "tiles", "data_cells", "mean_value")
+    return summarize_levels(catalog.statistics()).select(*LEVEL, num_points, "tiles", "data_cells", "mean_value")
 
 
-def publish_layer_pyramids(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_layer_pyramids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every stored layer from its highest zoom down to 0, and describe each tile."""
-    catalog = scratch_catalog(spark)
+    catalog = output_catalog(spark, output_dir)
     publish.publish_layers(catalog, publish.base_levels(read_table(spark, data_dir, "raster_tiles")))
-    return summarize(catalog.scan(), "value")
+    return catalog.statistics().withColumnsRenamed(_AS_VALUES)
 
 
-def resume_layer_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_layer_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill: run 1 of publishing layer dem is abandoned during zoom 15, and run 2 finishes it."""
-    folder, dem = scratch_folder(spark, "catalog"), read_layer(spark, data_dir)
+    folder, dem = output_folder(spark, output_dir, "catalog"), read_layer(spark, data_dir)
     for zoom in publish.publication_steps(Catalog(spark, folder), dem, DEM_LAYER, BASE_ZOOM, run=1):
         if zoom == 15:
             break
     catalog = Catalog(spark, folder)
     publish.resume_publication(catalog, dem, DEM_LAYER, BASE_ZOOM, run=2)
     run_by_zoom = F.lit([level.run for level in catalog.levels(DEM_LAYER)])
-    levels = summarize_levels(catalog.scan()).withColumn("written_in_run", run_by_zoom[F.col("zoom")])
+    levels = summarize_levels(catalog.statistics()).withColumn("written_in_run", run_by_zoom[F.col("zoom")])
     return levels.drop("layer_name").withColumnRenamed("mean_value", "mean_z")
 
 
-def replace_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def replace_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish dem as `elevation` beside another layer, roll it back to dem-prior, and describe each tile."""
 
     def stored(layer_name: str, published_as: str) -> DataFrame:
         return as_level(read_layer(spark, data_dir, layer_name), published_as, BASE_ZOOM)
 
-    catalog = scratch_catalog(spark)
+    catalog = output_catalog(spark, output_dir)
     publish.publish_layers(catalog, stored("dem", "elevation").union(stored("mast-viewshed", "mast-viewshed")))
     publish.publish_layer(catalog, read_layer(spark, data_dir, "dem-prior"), "elevation", BASE_ZOOM, replace=True)
-    return summarize(catalog.scan(), "value").select(*LEVEL_TILE, "data_cells", "mean_value")
+    return catalog.statistics().withColumnsRenamed(_AS_VALUES).select(*LEVEL_TILE, "data_cells", "mean_value")
 
 
-def merge_dem_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dem_patches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the patches into a copy of layer dem, and say what became of each tile."""
     dem = read_layer(spark, data_dir)
-    catalog = scratch_catalog(spark, as_level(dem, DEM_LAYER, BASE_ZOOM))
+    catalog = output_catalog(spark, output_dir, as_level(dem, DEM_LAYER, BASE_ZOOM))
     offers, _ = merge_patches(catalog, read_table(spark, data_dir, "dem_patches"), DEM_LAYER)
     patched = offers.groupBy(*named(grid.tile_of_cell())).count()
     action = F.when(F.col("count").isNull(), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     return (
-        summarize(catalog.scan())
+        catalog.statistics(catalog.levels(zoom=BASE_ZOOM))
         .join(never_broadcast(patched), TILE, "left")
         .join(never_broadcast(dem.select(*TILE, F.lit(True).alias("was_stored"))), TILE, "left")
         .withColumns({"action": action, "patched_cells": F.coalesce("count", F.lit(0))})
@@ -115,16 +146,19 @@ SELECT tile_col, tile_row,
 FROM {sql.tiles()} FULL JOIN merged USING (tile_col, tile_row)"""
 
 
-def refresh_pyramid_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_pyramid_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Patch the published pyramid of layer dem, and list the rewritten tiles, which caches must drop."""
-    catalog = scratch_catalog(spark)
+    catalog = output_catalog(spark, output_dir)
     publish.publish_layers(catalog, as_level(read_layer(spark, data_dir), DEM_LAYER, BASE_ZOOM))
     unpatched = catalog.levels()
     _, rewritten = merge_patches(catalog, read_table(spark, data_dir, "dem_patches"), DEM_LAYER)
-    new = catalog.scan(rewritten)
-    old = summarize(catalog.scan(unpatched, only=new.select(*LEVEL_TILE)))
-    return (
-        summarize(new)
-        .join(never_broadcast(old.select(*LEVEL_TILE, F.col("mean_z").alias("old_mean_z"))), LEVEL_TILE, "left")
-        .select("zoom", *TILE, "data_cells", "old_mean_z", F.col("mean_z").alias("new_mean_z"))
-    )
+    new = catalog.statistics(rewritten)
+    old = catalog.statistics(unpatched, only=new.select(*LEVEL_TILE))
+    both = new.join(never_broadcast(old.select(*LEVEL_TILE, F.col("mean_z").alias("old_mean_z"))), LEVEL_TILE, "left")
+    return both.select("zoom", *TILE, "data_cells", "old_mean_z", F.col("mean_z").alias("new_mean_z"))
+
+
+def export_layer_geotiffs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mosaic every stored layer and zoom into GeoTIFF sheets, and describe each file from its own content."""
+    folder = output_folder(spark, output_dir, "geotiffs")
+    return export.describe_geotiffs(export.export_geotiffs(read_table(spark, data_dir, "raster_tiles"), folder), folder)

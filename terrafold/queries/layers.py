@@ -9,7 +9,8 @@ from terrafold.functions.attributes import histogram_buckets
 from terrafold.functions.grid import LEVEL
 from terrafold.operators import distribution, layout, pyramid, resample
 from terrafold.queries import sql
-from terrafold.sources.catalog import HISTOGRAM, scratch_catalog
+from terrafold.queries.inputs import output_catalog
+from terrafold.sources.catalog import HISTOGRAM
 from terrafold.sources.tables import read_layer, read_table
 
 
@@ -28,7 +29,7 @@ FROM (
     FROM raster_tiles GROUP BY ALL)"""
 
 
-def layer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_histogram(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Twenty adaptive buckets per layer and zoom, stored as attributes at zoom 0 and read back.
 
     That of a layer's highest zoom is its `histogram`; any other is named like `histogram_16`.
@@ -39,7 +40,7 @@ def layer_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat_ws("_", F.lit(HISTOGRAM), F.when(~is_highest, F.col("zoom"))).alias("attr_name"),
         F.to_json(F.struct("zoom", "buckets")).alias("attr_json"),
     )
-    catalog = scratch_catalog(spark)
+    catalog = output_catalog(spark, output_dir)
     catalog.commit(attributes=attributes.withColumn("zoom", F.lit(0)))
     zoom = F.get_json_object("attr_json", "$.zoom").cast("int").alias("zoom")
     buckets = F.posexplode(histogram_buckets(F.col("attr_json"))).alias("place", "bucket")
@@ -92,9 +93,9 @@ SELECT cell_col // 2 AS cell_col, cell_row // 2 AS cell_row, count(*)::INT AS ch
 FROM {sql.cells()} GROUP BY ALL"""
 
 
-def zcurve_tile_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def zcurve_tile_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the tiles along the Z-curve, and list each one's place on it and its footprint in degrees."""
-    return layout.curve_index(scratch_catalog(spark, read_table(spark, data_dir, "raster_tiles")).scan())
+    return layout.curve_index(output_catalog(spark, output_dir, read_table(spark, data_dir, "raster_tiles")).scan())
 
 
 ZCURVE_TILE_INDEX_SQL = """

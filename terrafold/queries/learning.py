@@ -10,8 +10,10 @@ from terrafold.functions.grid import BASE_ZOOM
 from terrafold.operators import heights, learning, terrain
 from terrafold.operators.points import usable
 from terrafold.operators.tiles import sample_sparse
-from terrafold.queries.inputs import usable_rows
-from terrafold.session import materialize, scratch_folder
+from terrafold.plans.point_tables import label_delivery, train_classifier
+from terrafold.queries.inputs import delivery_folder, output_folder
+from terrafold.session import materialize
+from terrafold.sources import las
 from terrafold.sources.tables import read_layer, read_table
 
 
@@ -19,15 +21,18 @@ def _is_held_out(id_column: str) -> Column:
     return F.col(id_column) % 5 == 0
 
 
-def learn_point_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_point_classes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save a classifier of ground, vegetation and building, and label every point with it."""
-    measured = ["x", "y", "z", "intensity", "return_number", "return_count"]
-    points = usable_rows(spark, data_dir).select("point_id", "class_code", *measured)
-    labels = {"label": learning.point_label(), "held_out": _is_held_out("point_id")}
-    featured = materialize(learning.point_features(points).withColumns(labels).drop("class_code", *measured))
-    model = learning.train_point_classifier(featured.where(~F.col("held_out")))
-    model.save(scratch_folder(spark, "point-classifier"))
-    return learning.classify_points(model, featured).select("point_id", "label", "held_out", "predicted")
+    model_folder = output_folder(spark, output_dir, "point-classifier")
+    return train_classifier(read_table(spark, data_dir, "lidar_points"), model_folder, _is_held_out("point_id"))
+
+
+def label_new_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the classifier of the survey, then load it to label the points of the second delivery."""
+    model, labelled = (output_folder(spark, output_dir, name) for name in ("point-classifier", "labelled"))
+    train_classifier(read_table(spark, data_dir, "lidar_points"), model, _is_held_out("point_id"))
+    delivery = delivery_folder(spark, data_dir, "las_second_delivery")
+    return label_delivery(spark, model, delivery, labelled, las.archived_file_id()).drop("x", "y", "z")
 
 
 def learn_dem_correction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from terrafold.operators import parcels
 from terrafold.operators.tiles import summarize
 from terrafold.queries import sql
-from terrafold.queries.inputs import usable_rows
-from terrafold.session import scratch_folder
+from terrafold.queries.inputs import output_folder, usable_rows
 from terrafold.sources.manifest import write_report
 from terrafold.sources.tables import read_layer, read_table
 
@@ -30,10 +29,10 @@ def _inside(positions: str) -> str:
         WHERE x BETWEEN crossing_x AND east GROUP BY ALL HAVING count(*) % 2 = 1)"""
 
 
-def clip_points_to_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+def clip_points_to_parcels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The points inside each parcel; parcels with an invalid ring are listed aside."""
     polygons = read_table(spark, data_dir, "parcels")
-    write_report(parcels.invalid(polygons), scratch_folder(spark, "invalid-parcels"))
+    write_report(parcels.invalid(polygons), output_folder(spark, output_dir, "invalid-parcels"))
     points = usable_rows(spark, data_dir).select("point_id", "x", "y", "z")
     return parcels.clip_points(points, polygons).select("parcel_id", "point_id", "z")
 
@@ -54,10 +53,10 @@ FROM (SELECT parcel_id, {sql.label("land_use")} AS land_use, {sql.is_valid("ring
 LEFT JOIN {_inside(_CENTRES)} USING (parcel_id) GROUP BY parcel_id, land_use, valid"""
 
 
-def read_layer_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_layer_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Crop layer dem to each parcel's bounding box, write the crops, and describe each one."""
     crops = parcels.read_windows(read_table(spark, data_dir, "parcels"), read_layer(spark, data_dir))
-    return summarize(write_report(crops, scratch_folder(spark, "windows"))).drop("min_z", "max_z")
+    return summarize(write_report(crops, output_folder(spark, output_dir, "windows"))).drop("min_z", "max_z")
 
 
 READ_LAYER_WINDOWS_SQL = f"""

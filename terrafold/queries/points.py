@@ -10,9 +10,8 @@ from terrafold.operators import flight_lines, ground, heights, neighbours, point
 from terrafold.operators.tiles import as_level, from_cells
 from terrafold.plans.point_store import PointStore
 from terrafold.queries import sql
-from terrafold.queries.inputs import distinct_points, usable_rows
-from terrafold.session import materialize, scratch_folder
-from terrafold.sources.catalog import scratch_catalog
+from terrafold.queries.inputs import distinct_points, output_catalog, output_folder, usable_rows
+from terrafold.session import materialize
 from terrafold.sources.tables import read_layer, read_table
 
 
@@ -39,9 +38,9 @@ FROM (
     FROM (SELECT {sql.width(10)} / sqrt(num_points) AS spacing FROM ({POINT_TILE_BINS_SQL}) WHERE kept))"""
 
 
-def point_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_store_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the points into a new store, twice as a retry would, and account for every row by sheet."""
-    raw, store = read_table(spark, data_dir, "lidar_points"), PointStore(spark, scratch_folder(spark, "point-store"))
+    raw, store = read_table(spark, data_dir, "lidar_points"), PointStore(spark, output_folder(spark, output_dir, "point-store"))
     store.load(raw)
     store.load(raw)
     return store.account_for(raw)
@@ -63,11 +62,11 @@ SELECT sheet_id, count(*) AS rows_in, count(*) - count(DISTINCT point_id) AS rep
 FROM judged GROUP BY ALL"""
 
 
-def point_cell_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def point_cell_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Density, surfaces and intensity per zoom-16 cell; the highest surface is also written as a layer."""
     signal = points.without_noise(read_table(spark, data_dir, "lidar_points"))
     cells = materialize(points.cell_statistics(points.distinct_usable(signal), zoom=16))
-    scratch_catalog(spark, as_level(from_cells(cells, "max_z"), "surface", 16))
+    output_catalog(spark, output_dir, as_level(from_cells(cells, "max_z"), "surface", 16))
     return cells
 
 

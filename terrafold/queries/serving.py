@@ -9,17 +9,16 @@ from terrafold.operators import colors, requests
 from terrafold.operators.skew import only_keys
 from terrafold.plans import publish, serve
 from terrafold.queries import sql
-from terrafold.queries.inputs import tiles_and_attributes
-from terrafold.session import scratch_folder
-from terrafold.sources.catalog import Catalog, scratch_catalog
+from terrafold.queries.inputs import output_catalog, output_folder, tiles_and_attributes
+from terrafold.sources.catalog import Catalog
 from terrafold.sources.manifest import write_report
 from terrafold.sources.tables import read_table
 
 
-def layer_color_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_color_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The twenty breaks and colours of each layer; layers without a valid histogram are listed aside."""
     attributes = read_table(spark, data_dir, "layer_attributes")
-    write_report(colors.layers_without_histogram(attributes), scratch_folder(spark, "layers-without-histogram"))
+    write_report(colors.layers_without_histogram(attributes), output_folder(spark, output_dir, "layers-without-histogram"))
     return colors.color_maps(attributes, read_table(spark, data_dir, "color_ramps"))
 
 
@@ -75,17 +74,17 @@ FROM {_DEMAND} ANTI JOIN raster_tiles USING (layer_name, zoom, tile_col, tile_ro
 WHERE layer_name IN (SELECT layer_name FROM raster_tiles) QUALIFY demand_rank <= 100"""
 
 
-def _serve_log(catalog: Catalog, data_dir: str) -> DataFrame:
+def _serve_log(catalog: Catalog, data_dir: str, output_dir: str | None) -> DataFrame:
     log, ramps = (read_table(catalog.spark, data_dir, name) for name in ("tile_requests", "color_ramps"))
-    images = serve.serve_requests(catalog, log, ramps, scratch_folder(catalog.spark, "images"))
+    images = serve.serve_requests(catalog, log, ramps, output_folder(catalog.spark, output_dir, "images"))
     return images.select(*LEVEL_TILE, "requests", "ramp_name", "opaque_pixels", "rgba_sum")
 
 
-def serve_tile_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_tile_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the logged requests from the catalog with one PNG per requested tile, and describe each image."""
-    catalog = scratch_catalog(spark)
+    catalog = output_catalog(spark, output_dir)
     catalog.load(*tiles_and_attributes(spark, data_dir))
-    return _serve_log(catalog, data_dir)
+    return _serve_log(catalog, data_dir, output_dir)
 
 
 SERVE_TILE_BATCH_SQL = f"""
@@ -97,19 +96,19 @@ JOIN {_DEMAND} USING (layer_name, zoom, tile_col, tile_row) LEFT JOIN color_ramp
 GROUP BY ALL"""
 
 
-def serve_published_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_published_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all layers with fresh histograms, then answer the logged requests at every zoom, as a live map would."""
-    catalog = scratch_catalog(spark)
+    catalog = output_catalog(spark, output_dir)
     publish.publish_layers(catalog, publish.base_levels(read_table(spark, data_dir, "raster_tiles")))
-    return _serve_log(catalog, data_dir)
+    return _serve_log(catalog, data_dir, output_dir)
 
 
-def seed_tile_cache(spark: SparkSession, data_dir: str) -> DataFrame:
+def seed_tile_cache(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Render every tile with data, at every zoom, of the layers that have a histogram, and describe each image."""
     tiles, attributes = tiles_and_attributes(spark, data_dir)
-    catalog = scratch_catalog(spark)
+    catalog = output_catalog(spark, output_dir)
     colourable = only_keys(tiles, colors.layer_histograms(attributes).select("layer_name"))
     pyramids = catalog.scan(publish.with_lower_zooms(catalog, catalog.stage(publish.base_levels(colourable))))
     ramps = read_table(spark, data_dir, "color_ramps")
-    images = serve.seed_cache(pyramids, attributes, ramps, scratch_folder(spark, "images"))
+    images = serve.seed_cache(pyramids, attributes, ramps, output_folder(spark, output_dir, "images"))
     return images.select(*LEVEL_TILE, "opaque_pixels", "rgba_sum")

@@ -9,8 +9,7 @@ from terrafold.operators import neighbours, terrain, triangulation
 from terrafold.operators.points import GROUND
 from terrafold.operators.tiles import as_level, to_cells
 from terrafold.queries import sql
-from terrafold.queries.inputs import distinct_points, usable_rows
-from terrafold.sources.catalog import scratch_catalog
+from terrafold.queries.inputs import distinct_points, output_catalog, usable_rows
 from terrafold.sources.tables import read_layer
 
 # Ground returns further apart than this circle do not describe the ground between them.
@@ -32,10 +31,10 @@ def _bare_earth(spark: SparkSession, data_dir: str, zoom: int) -> DataFrame:
     return triangulation.interpolate_tiles(ground, zoom, min_points=1, max_radius=MAX_GAP_RADIUS_M)
 
 
-def bare_earth_dem(spark: SparkSession, data_dir: str) -> DataFrame:
+def bare_earth_dem(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cells of a zoom-17 layer from ground returns, in which water and other wide gaps stay nodata."""
     tiles = _bare_earth(spark, data_dir, zoom=17)
-    return to_cells(scratch_catalog(spark, as_level(tiles, "bare-earth", 17)).scan(), "z")
+    return to_cells(output_catalog(spark, output_dir, as_level(tiles, "bare-earth", 17)).scan(), "z")
 
 
 def resurvey_change_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from terrafold.functions.scalars import named
 from terrafold.operators import breaklines, contours, heights, mesh, resample, terrain
 from terrafold.operators.tiles import as_level
 from terrafold.queries import sql
-from terrafold.session import materialize, scratch_folder
-from terrafold.sources.catalog import scratch_catalog
+from terrafold.queries.inputs import output_catalog, output_folder
+from terrafold.session import materialize
 from terrafold.sources.manifest import write_report
 from terrafold.sources.tables import read_layer, read_table
 
@@ -36,9 +36,9 @@ SELECT cell_col, cell_row, degrees(atan(sqrt(p * p + q * q))) AS slope_deg,
 FROM {_GRADIENTS}"""
 
 
-def hillshade_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def hillshade_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The layer lit from the north-west, written as layer hillshade; -1 where there is no gradient."""
-    catalog = scratch_catalog(spark, as_level(terrain.hillshade(read_layer(spark, data_dir)), "hillshade", BASE_ZOOM))
+    catalog = output_catalog(spark, output_dir, as_level(terrain.hillshade(read_layer(spark, data_dir)), "hillshade", BASE_ZOOM))
     shades = F.transform("cells", lambda shade: F.nanvl(shade, F.lit(-1.0)).cast("int"))
     return catalog.scan().select(*TILE, shades.alias("shades"))
 
@@ -51,11 +51,11 @@ LEFT JOIN {_GRADIENTS} ON cell_col = tile_col * 256 + i % 256 AND cell_row = til
 GROUP BY tile_col, tile_row"""
 
 
-def contour_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def contour_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per one-metre contour line, joined across tiles; the vertices are written in order."""
     pieces = contours.contour_pieces(read_layer(spark, data_dir))
     vertices = contours.line_vertices(pieces).sortWithinPartitions("line_id", "vertex_no")
-    write_report(vertices, scratch_folder(spark, "contour-vertices"))
+    write_report(vertices, output_folder(spark, output_dir, "contour-vertices"))
     lines = contours.line_summaries(pieces)
     return lines.select(F.col("level").alias("level_m"), "segments", "length_m", "closed", "min_x", "max_y")
 
@@ -124,11 +124,11 @@ SELECT cover AS land_cover, count(e) AS tested, count(*) - count(e) AS untested,
 FROM errors GROUP BY cover"""
 
 
-def fill_voids_from_regional(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_voids_from_regional(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cells that layer regional-dem adds in the holes; the whole mosaic is written as layer dem-mosaic."""
     regional = read_layer(spark, data_dir, "regional-dem", 16)
     mosaic = materialize(resample.fill_from_coarser(read_layer(spark, data_dir), regional, zoom_gap=BASE_ZOOM - 16))
-    scratch_catalog(spark, as_level(mosaic, "dem-mosaic", BASE_ZOOM))
+    output_catalog(spark, output_dir, as_level(mosaic, "dem-mosaic", BASE_ZOOM))
     filled = mosaic.select(*TILE, F.inline(F.arrays_zip("filled", "filled_z")))
     return filled.select(*named(grid.cell_of_place("filled")), F.col("filled_z").alias("z"))
 

@@ -10,8 +10,8 @@ from terrafold.operators import dikes, lookouts, sightlines, siting
 from terrafold.operators.tiles import as_level, to_cells
 from terrafold.plans.viewshed import DEFAULT_VIEWPOINT, visible_from
 from terrafold.queries import sql
+from terrafold.queries.inputs import output_catalog
 from terrafold.session import materialize
-from terrafold.sources.catalog import scratch_catalog
 from terrafold.sources.tables import read_layer, read_table
 
 
@@ -49,10 +49,10 @@ def viewshed_per_viewer(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookouts.view_sizes(*_lookouts_and_dem(spark, data_dir))
 
 
-def viewshed_many_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def viewshed_many_viewers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many lookouts have each cell in range and see it; `visible` is also written as a layer."""
     views = materialize(sightlines.views(*_lookouts_and_dem(spark, data_dir)))
-    scratch_catalog(spark, as_level(lookouts.joint_viewshed(views), "lookouts-viewshed", BASE_ZOOM))
+    output_catalog(spark, output_dir, as_level(lookouts.joint_viewshed(views), "lookouts-viewshed", BASE_ZOOM))
     return lookouts.watchers_per_cell(views).withColumn("visible", (F.col("seen_by") > 0).cast("int"))
 
 

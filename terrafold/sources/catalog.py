@@ -1,18 +1,20 @@
 """A folder of tiled layers and their attributes, as Parquet tables under a manifest.
 
-    tiles/write=…/layer=…/zoom=…/block=…/   one file per block of the Z-curve, in curve order
+    tiles/write=…/layer=…/zoom=…/block=…/   files with disjoint stretches of a block of the Z-curve, in curve order
+    points/…/region=…/                       the points of a delivery from which a layer was triangulated
     attributes/…/                            layer_name, zoom, attr_name, attr_json
     manifest/<version>.json                  the live folders, and the metadata of each layer and zoom
 
 A *level* is one layer at one zoom. Writing takes two steps: `stage` writes tiles that no reader sees, and
-`commit` publishes them together with their metadata and attributes.
+`commit` publishes them together with their metadata and attributes. Each tile is stored with a summary of its
+cells, so reports and histograms never read the cells themselves.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,19 +22,26 @@ from pyspark.sql import functions as F
 
 from terrafold import storage
 from terrafold.functions import grid
-from terrafold.functions.grid import LEVEL, LEVEL_TILE
+from terrafold.functions.grid import LEVEL, LEVEL_TILE, TILE
+from terrafold.operators.distribution import OUTLINE_SCHEMA, outline
 from terrafold.operators.layout import BOUNDS, key_bounds
 from terrafold.operators.skew import broadcast_if_small
-from terrafold.operators.tiles import only_tiles
-from terrafold.session import scratch_folder, task_count, tune_for_tiles
+from terrafold.operators.tiles import STATISTICS_SCHEMA, only_tiles, statistics, with_region
+from terrafold.session import task_count, tune_for_tiles
 from terrafold.sources.manifest import Manifest, empty_frame
 from terrafold.sources.tables import SCHEMAS
+from terrafold.tasks import describe_arrays
 
 METADATA = "metadata"
 HISTOGRAM = "histogram"
 ATTRIBUTE_KEY = [*LEVEL, "attr_name"]
 _ATTRIBUTES = SCHEMAS["layer_attributes"]
-_STORED_TILES = f"{SCHEMAS['raster_tiles']}, z_index long, write string, layer string, block long"
+_FORMAT = 2
+_SUMMARY = f"{STATISTICS_SCHEMA}, {OUTLINE_SCHEMA}"
+_STORED_TILES = (
+    f"{SCHEMAS['raster_tiles']}, summary struct<{_SUMMARY}>, z_index long, write string, layer string, block long"
+)
+_STORED_POINTS = "x double, y double, z double, tile_col long, tile_row long, region long, delivery string"
 # Folder names stay plain ASCII and distinct, even on file systems that ignore case.
 _LAYER_FOLDER = "regexp_replace(left(layer_name, 40), '[^A-Za-z0-9-]', '_') || '-' || left(sha2(layer_name, 256), 16)"
 # No reader filters on cell values, and heights rarely repeat enough to pay for a dictionary.
@@ -48,7 +57,8 @@ class Level:
     """The stored tiles of one layer and zoom.
 
     `parts` maps folders to their tile counts, oldest first; a newer part overrides tiles of older ones.
-    `run` is a free label of the job run that wrote the level.
+    `run` is a free label of the job run that wrote the level. `deliveries` maps each folder of LAS files from
+    which it was triangulated to the folder that retains those points.
     """
 
     layer_name: str
@@ -56,6 +66,7 @@ class Level:
     parts: dict[str, int]
     metadata: dict | None
     run: int | None = None
+    deliveries: dict[str, str] = field(default_factory=dict)
 
     @property
     def key(self) -> tuple[str, int]:
@@ -68,18 +79,20 @@ class Level:
 
     def overlaid_with(self, newer: Level) -> Level:
         """This level after the tiles of `newer` have replaced or joined its own."""
+        joined = replace(self, parts=self.parts | newer.parts, deliveries=self.deliveries | newer.deliveries)
         if self.metadata is None:
-            return replace(self, parts={**self.parts, **newer.parts})
+            return joined
         old, new = self.metadata["bounds"], newer.metadata["bounds"]
         bounds = {name: (min if name.endswith("min") else max)(old[name], new[name]) for name in BOUNDS}
-        return replace(newer, parts={**self.parts, **newer.parts}, metadata=_metadata(self.zoom, bounds))
+        return replace(joined, metadata=_metadata(self.zoom, bounds), run=newer.run)
 
 
 class Catalog:
     """Reads and writes one catalog folder.
 
-    A new catalog puts up to 4^`block_bits` tiles into each file, and keeps to that. By default the files grow
-    with the cluster, from 64 tiles (32 MB of cells) on one machine to 1,024 tiles.
+    This object puts up to 4^`block_bits` tiles into each folder, and reads folders of any size. By default they
+    grow with the cluster: from 4 files of 64 tiles (32 MB of cells each) on one machine to 64 files of 1,024
+    tiles, which makes some three thousand folders for 100 TB.
 
     Folders that a commit makes obsolete are removed only if this object wrote them. Others stay for readers
     of the earlier version, and `obsolete_folders` lists them for the storage's retention rules.
@@ -89,11 +102,17 @@ class Catalog:
         tune_for_tiles(spark)
         self.spark = spark
         self.folder = storage.qualified(spark, folder)
-        if block_bits is None:
-            block_bits = 3 + (task_count(spark) > 256) + (task_count(spark) > 2048)
-        empty = {"block_bits": block_bits, "levels": [], "attributes": None, "marks": {}}
+        empty = {"format": _FORMAT, "block_bits": [], "levels": [], "attributes": None, "marks": {}}
         self._manifest = Manifest(spark, self.folder, empty)
-        self._block_shift = 2 * self._manifest.state["block_bits"]
+        if self._manifest.state.get("format") != _FORMAT:
+            raise ValueError(f"{folder} was written in another format; publish its layers to a new catalog")
+        self._tasks = task_count(spark)
+        # Each file of a folder needs a task of its own.
+        files_bits = min((self._tasks.bit_length() - 1) // 2, 3)
+        file_bits = 3 + (self._tasks > 256) + (self._tasks > 2048)
+        self._block_bits = file_bits + files_bits if block_bits is None else block_bits
+        self._file_bits = max(min(file_bits, self._block_bits), self._block_bits - files_bits)
+        self._all_block_bits = sorted({self._block_bits, *self._manifest.state["block_bits"]})
         self._own = storage.OwnFolders(spark)
 
     def levels(self, layer_name: str | None = None, zoom: int | None = None) -> list[Level]:
@@ -113,11 +132,16 @@ class Catalog:
         """A progress value that a job committed together with its tiles."""
         return self._manifest.state["marks"].get(name, default)
 
-    def read(self, layer_name: str, zoom: int) -> DataFrame:
-        """tile_col, tile_row and cells of one level, which must exist."""
+    def read(self, layer_name: str, zoom: int, keys: Collection[tuple[int, int]] | None = None) -> DataFrame:
+        """tile_col, tile_row and cells of one level, which must exist. With `keys`, only those tiles' blocks are read."""
         if not self.exists(layer_name, zoom):
             raise LookupError(f"{self.folder} has no layer {layer_name!r} at zoom {zoom}")
-        return self.scan(self.levels(layer_name, zoom)).drop(*LEVEL)
+        tiles = self._current(self.levels(layer_name, zoom))
+        if keys is not None:
+            curve = {grid.z_index_of(*key) for key in keys}
+            blocks = {block for z_index in curve for block in self._blocks_of(z_index)}
+            tiles = tiles.where(F.col("block").isin(blocks) & F.col("z_index").isin(curve))
+        return tiles.select(*TILE, "cells")
 
     def read_tile(self, layer_name: str, zoom: int, tile_col: int, tile_row: int) -> list[float] | None:
         """The cells of one tile, or None if it is not stored. Only the folders of its block are looked at."""
@@ -126,9 +150,9 @@ class Catalog:
         z_index = grid.z_index_of(tile_col, tile_row)
         for level in self.levels(layer_name, zoom):
             for part in reversed(level.parts):
-                block = f"{part}/block={z_index >> self._block_shift}"
-                if storage.exists(self.spark, f"{self.folder}/{block}"):
-                    if found := self._read_parts([block]).where(F.col("z_index") == z_index).first():
+                blocks = (f"{part}/block={block}" for block in self._blocks_of(z_index))
+                if present := [block for block in blocks if storage.exists(self.spark, f"{self.folder}/{block}")]:
+                    if found := self._read_parts(present).where(F.col("z_index") == z_index).first():
                         return found.cells
         return None
 
@@ -137,10 +161,21 @@ class Catalog:
 
         `only` holds the wanted tile keys, with or without layer_name and zoom; other blocks are not read.
         """
-        tiles = self._current(self.levels() if levels is None else list(levels))
-        if only is not None:
-            tiles = only_tiles(tiles, only.withColumn("block", F.shiftright(grid.z_index(), self._block_shift)))
-        return tiles.select(*LEVEL_TILE, "cells")
+        return self._chosen(levels, only).select(*LEVEL_TILE, "cells")
+
+    def statistics(self, levels: Iterable[Level] | None = None, only: DataFrame | None = None) -> DataFrame:
+        """Like `scan`, with each tile's data_cells and their min_z, mean_z and max_z in place of its cells."""
+        names = (f"summary.{name}" for name in ("data_cells", "min_z", "mean_z", "max_z"))
+        return self._chosen(levels, only).select(*LEVEL_TILE, *names)
+
+    def outlines(self, levels: Iterable[Level]) -> DataFrame:
+        """Like `scan`, with the `distribution.outline` of each tile in place of its cells."""
+        return self._chosen(levels, None).select(*LEVEL_TILE, "summary.values", "summary.counts")
+
+    def points(self, folders: Iterable[str]) -> DataFrame:
+        """x, y, z, tile and region of the points in folders that `stage_points` gave."""
+        reader = self.spark.read.schema(_STORED_POINTS).option("basePath", f"{self.folder}/points")
+        return reader.parquet(*(f"{self.folder}/{folder}" for folder in folders)).drop("delivery")
 
     def attributes(self) -> DataFrame:
         """All attributes. The metadata that the catalog keeps for its levels is among them."""
@@ -162,11 +197,14 @@ class Catalog:
         """Write tiles of any layers and zooms without publishing them, and describe the levels they form."""
         write = self._own.new(f"{self.folder}/tiles/write={self._manifest.version + 1:010d}-")
         folders = ["layer", "zoom", "block"]
+        task = F.pmod(F.hash(*folders) + F.shiftright("z_index", 2 * self._file_bits), F.lit(self._tasks))
+        summary = describe_arrays(tiles, "cells", lambda cells: statistics(cells) | outline(cells), _SUMMARY)
         (
             tiles.selectExpr(*LEVEL, "bigint(tile_col) AS tile_col", "bigint(tile_row) AS tile_row", "cells")
             .withColumn("z_index", grid.z_index())
-            .withColumns({"layer": F.expr(_LAYER_FOLDER), "block": F.shiftright("z_index", self._block_shift)})
-            .repartition(task_count(self.spark), *folders)
+            .withColumns({"layer": F.expr(_LAYER_FOLDER), "block": F.shiftright("z_index", 2 * self._block_bits)})
+            .repartitionById(self._tasks, task.cast("int"))
+            .withColumn("summary", summary)
             .sortWithinPartitions(*folders, "z_index")
             .write.partitionBy(*folders)
             .options(**_PARQUET_OPTIONS)
@@ -185,6 +223,13 @@ class Catalog:
             for row in sorted(key_bounds(written, "layer").collect())
         ]
 
+    def stage_points(self, points: DataFrame, zoom: int) -> str:
+        """Write usable points by region and tile, without a shuffle. Gives the folder for `Level.deliveries`."""
+        folder = self._own.new(f"{self.folder}/points/delivery=")
+        tiled = with_region(points.select("x", "y", "z").withColumns(grid.tile_of_point(zoom)))
+        tiled.sortWithinPartitions("region", *TILE).write.partitionBy("region").parquet(folder)
+        return folder.removeprefix(f"{self.folder}/")
+
     def commit(
         self,
         levels: Sequence[Level] = (),
@@ -200,6 +245,7 @@ class Catalog:
         kept = [level for level in self.levels() if level.key not in drop and (level.layer_name, None) not in drop]
         current = {level.key: level for level in (*kept, *levels)}
         changes = {
+            "block_bits": self._all_block_bits,
             "levels": [asdict(current[key]) for key in sorted(current)],
             "marks": {**self._manifest.state["marks"], **(marks or {})},
         }
@@ -245,7 +291,10 @@ class Catalog:
         self.commit([replace(level, metadata=None) for level in self.stage(tiles)], attributes)
 
     def delete(self, layer_name: str, zoom: int | None = None) -> bool:
-        """Drop the tiles and attributes of one zoom, or of all; tell whether there was anything to drop."""
+        """Drop the tiles and attributes of one zoom, or of all; tell whether there was anything to drop.
+
+        No reader sees them again, but files from an earlier run stay on disk, among the `obsolete_folders`.
+        """
         notes = self._stored_attributes().where(_is_level(layer_name, zoom))
         found = self.exists(layer_name, zoom) or not notes.isEmpty()
         if found:
@@ -261,11 +310,11 @@ class Catalog:
             names = storage.child_names(self.spark, f"{self.folder}/{folder}")
             return [found for name in names for found in below(f"{folder}/{name}", depth - 1)]
 
-        unused = {*below("tiles", 3), *below("attributes", 1)} - self._live_folders()
+        unused = {*below("tiles", 3), *below("attributes", 1), *below("points", 1)} - self._live_folders()
         return [f"{self.folder}/{folder}" for folder in sorted(unused)]
 
     def _live_folders(self) -> set[str]:
-        tiles = {part for level in self.levels() for part in level.parts}
+        tiles = {part for level in self.levels() for part in (*level.parts, *level.deliveries.values())}
         return tiles | {self._manifest.state["attributes"]} - {None}
 
     def _read_parts(self, parts: Sequence[str]) -> DataFrame:
@@ -274,6 +323,16 @@ class Catalog:
         reader = self.spark.read.schema(_STORED_TILES).option("basePath", f"{self.folder}/tiles")
         return reader.parquet(*(f"{self.folder}/{part}" for part in parts))
 
+    def _chosen(self, levels: Iterable[Level] | None, only: DataFrame | None) -> DataFrame:
+        tiles = self._current(self.levels() if levels is None else list(levels))
+        if only is None:
+            return tiles
+        blocks = F.array(*(F.shiftright(grid.z_index(), 2 * bits) for bits in self._all_block_bits))
+        return only_tiles(tiles, only.withColumn("block", F.explode(blocks)))
+
+    def _blocks_of(self, z_index: int) -> set[int]:
+        return {z_index >> 2 * bits for bits in self._all_block_bits}
+
     def _current(self, levels: Sequence[Level]) -> DataFrame:
         """The stored rows of levels, less those that a later upsert has overridden."""
         tiles = self._read_parts([part for level in levels for part in level.parts])
@@ -292,14 +351,6 @@ class Catalog:
         return self.spark.read.schema(_ATTRIBUTES).parquet(f"{self.folder}/{folder}")
 
 
-def scratch_catalog(spark: SparkSession, tiles: DataFrame | None = None) -> Catalog:
-    """A new catalog under the shared folder, holding the given tiles, if any."""
-    catalog = Catalog(spark, scratch_folder(spark, "catalog"))
-    if tiles is not None:
-        catalog.write(tiles)
-    return catalog
-
-
 def _is_level(layer_name: str, zoom: int | None) -> Column:
     return (F.col("layer_name") == layer_name) & (F.lit(True) if zoom is None else F.col("zoom") == zoom)
 

@@ -14,6 +14,7 @@ from terrafold import storage
 from terrafold.session import materialize, task_count
 from terrafold.tasks import Output, Record, map_rows
 
+LISTING_SCHEMA = "path string, size long, modified_at timestamp"
 _DRAFTS = "_temporary-"
 _MAX_NAME_BYTES = 200
 
@@ -42,7 +43,7 @@ def path_segment(name: Column | str) -> Column:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path` and `size` of every file under a folder; its subfolders are listed in parallel.
+    """`path`, `size` and `modified_at` of every file under a folder; its subfolders are listed in parallel.
 
     Spark's own file sources pass over empty files and over names that start with a dot or an underscore.
     A delivery has to account for those too.
@@ -52,7 +53,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         filesystem, path = locate(uri)
         found = filesystem.get_file_info(fs.FileSelector(path, recursive=recursive))
         found = [entry for entry in found if entry.is_file or not (recursive or entry.base_name.startswith(_DRAFTS))]
-        yield {"path": [uri + entry.path[len(path) :] for entry in found], "size": [entry.size for entry in found]}
+        yield {
+            "path": [uri + entry.path[len(path) :] for entry in found],
+            "size": [entry.size for entry in found],
+            "modified_at": [entry.mtime for entry in found],
+        }
 
     def descend(entry: Record) -> Output:
         return entries(entry.path, recursive=True) if entry.size is None else [{}]
@@ -60,8 +65,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     if not storage.exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
     root = spark.range(1, numPartitions=1).select(F.lit(storage.qualified(spark, folder)).alias("path"))
-    top = map_rows(root, lambda row: entries(row.path, recursive=False), "path string, size long")
-    return map_rows(top.repartition(task_count(spark), "path"), descend, "path string, size long")
+    top = map_rows(root, lambda row: entries(row.path, recursive=False), LISTING_SCHEMA)
+    return map_rows(top.repartition(task_count(spark), "path"), descend, LISTING_SCHEMA)
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:

@@ -23,6 +23,7 @@ from terrafold.session import materialize, task_count
 from terrafold.sources.files import list_files, locate, path_segment, write_files
 from terrafold.tasks import Output, Record, Rows, map_groups, map_rows
 
+ATTRIBUTES = ("intensity", "return_number", "return_count", "class_code")
 RANGE_BYTES = 16 << 20
 FILE_POINTS = 1_000_000
 # Heights are written as 32-bit millimetres, and no real one comes near this limit.
@@ -39,21 +40,22 @@ def is_readable() -> Column:
     return F.col("status") == las_format.READABLE
 
 
-def read_headers(spark: SparkSession, folder: str) -> DataFrame:
+def read_headers(spark: SparkSession, folder: str, extended: bool = False) -> DataFrame:
     """One row per file under a folder: path, size, status and, for readable files, the header facts.
 
-    status is not_las, short_header, unsupported, truncated or readable; names play no part in it.
+    status is not_las, short_header, unsupported, truncated or readable; names play no part in it. With
+    `extended`, point formats up to 10 are readable, and systems may be given as text or lie in the south.
     """
-    return materialize(with_headers(list_files(spark, folder)))
+    return materialize(with_headers(list_files(spark, folder).select("path", "size"), extended))
 
 
-def with_headers(files: DataFrame) -> DataFrame:
+def with_headers(files: DataFrame, extended: bool = False) -> DataFrame:
     """Add the status and the header facts to rows with the path and size of a file. Works on streams too."""
 
     def inspect(file: Record) -> Output:
         filesystem, path = locate(file.path)
         with filesystem.open_input_file(path) as stream:
-            yield las_format.read_header(stream, file.size)
+            yield las_format.read_header(stream, file.size, extended)
 
     return map_rows(files, inspect, _HEADER_SCHEMA, keep=files.columns)
 
@@ -70,8 +72,13 @@ def judge_contents(files: DataFrame) -> DataFrame:
     return map_rows(heads, inspect, "status string, num_points long", keep=others)
 
 
-def read_points(headers: DataFrame, keep: Sequence[str] = (), range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """record_no, epsg, x, y, z of every point of the readable files, after the header columns in `keep`."""
+def read_points(
+    headers: DataFrame, keep: Sequence[str] = (), range_bytes: int = RANGE_BYTES, attributes: bool = False
+) -> DataFrame:
+    """record_no, epsg, x, y, z of every point of the readable files, after the header columns in `keep`.
+
+    With `attributes`, the columns in `ATTRIBUTES` follow.
+    """
 
     def decode(part: Record) -> Output:
         # A range reads the records that start within it.
@@ -80,10 +87,12 @@ def read_points(headers: DataFrame, keep: Sequence[str] = (), range_bytes: int =
         numbers = np.arange(first, min(end, part.num_points))
         if len(numbers):
             records = _read(part.path, part.first_point + first * length, len(numbers) * length)
-            yield {"record_no": numbers} | las_format.decode_points(records, length, part.scales, part.offsets)
+            others = las_format.decode_attributes(records, length, part.point_format) if attributes else {}
+            yield {"record_no": numbers} | las_format.decode_points(records, length, part.scales, part.offsets) | others
 
     parts = _ranges(headers.where(is_readable()), F.col("num_points") * F.col("record_length"), range_bytes)
-    return map_rows(parts, decode, "record_no long, epsg int, x double, y double, z double", keep=keep)
+    more = "".join(f", {name} int" for name in ATTRIBUTES if attributes)
+    return map_rows(parts, decode, f"record_no long, epsg int, x double, y double, z double{more}", keep=keep)
 
 
 def read_chunks(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:

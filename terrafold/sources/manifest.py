@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from terrafold import storage
@@ -49,7 +49,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str | None = None, partitions: Sequence[str] = ()):
         self._spark, self._folder = spark, storage.qualified(spark, folder)
-        empty = {"schema": schema, "partitions": list(partitions), "parts": [], "last_batch": -1}
+        empty = {"schema": schema, "partitions": list(partitions), "parts": {}, "last_batch": -1}
         self._manifest = Manifest(spark, self._folder, empty)
         self._own = storage.OwnFolders(spark)
         self._schema = self._manifest.state["schema"]
@@ -58,7 +58,7 @@ class Ledger:
 
     @property
     def parts(self) -> list[str]:
-        """The folders of the appends since the table was last replaced."""
+        """The folders that hold the rows, oldest first."""
         return [f"{self._folder}/{part}" for part in self._manifest.state["parts"]]
 
     def create(self) -> None:
@@ -66,9 +66,10 @@ class Ledger:
         if not self._manifest.version:
             self._manifest.commit()
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream batch has been appended."""
-        return batch_id <= self._manifest.state["last_batch"]
+    @property
+    def last_batch(self) -> int:
+        """The last stream batch that has been appended, or -1."""
+        return self._manifest.state["last_batch"]
 
     def read(self, parts: Sequence[str] | None = None) -> DataFrame:
         """All committed rows, or those of some `parts`."""
@@ -80,14 +81,31 @@ class Ledger:
 
     def append(self, rows: DataFrame, batch_id: int = -1) -> None:
         """Add rows, and note in the same commit which stream batch they came from."""
-        state = self._manifest.state
-        self._manifest.commit(parts=[*state["parts"], self._write(rows)], last_batch=max(state["last_batch"], batch_id))
+        parts = self._manifest.state["parts"] | {self._write(rows): 1}
+        self._manifest.commit(parts=parts, last_batch=max(self.last_batch, batch_id))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which may derive from the table itself, its whole content."""
-        replaced = self.parts
-        self._manifest.commit(parts=[self._write(rows)])
-        for folder in replaced:
+        self._commit_parts({self._write(rows): 1})
+
+    def compact(self, max_parts: int, order: Sequence[Column | str]) -> None:
+        """Merge the newest folders, sorted by `order`, while more than `max_parts` hold equally many appends.
+
+        So both the folders and the times that a row is rewritten grow with the logarithm of the appends.
+        """
+        while True:
+            parts = list(self._manifest.state["parts"].items())
+            older, appends = parts[: -max_parts - 1], [count for _, count in parts[-max_parts - 1 :]]
+            if len(appends) <= max_parts or len(set(appends)) > 1:
+                return
+            keys = [*self._manifest.state["partitions"], *order]
+            rows = self.read(self.parts[len(older) :]).repartitionByRange(*keys).sortWithinPartitions(*keys)
+            self._commit_parts(dict(older) | {self._write(rows): sum(appends)})
+
+    def _commit_parts(self, parts: dict[str, int]) -> None:
+        before = self.parts
+        self._manifest.commit(parts=parts)
+        for folder in set(before) - set(self.parts):
             self._own.release(folder)
 
     def _write(self, rows: DataFrame) -> str:

@@ -10,13 +10,15 @@ from terrafold.operators.tiles import select_level
 from terrafold.session import tune_for_tiles
 
 _VERTICES = "array<struct<x: double, y: double>>"
+_FILES = "file_id long, file_name string, received_at timestamp, content binary"
 SCHEMAS = {
     "lidar_points": (
         "point_id long, sheet_id long, flight_line_id long, x double, y double, z double, intensity int, "
         "return_number int, return_count int, scan_angle int, class_code int, "
         "acquired_at timestamp, received_at timestamp"
     ),
-    "las_files": "file_id long, file_name string, received_at timestamp, content binary",
+    "las_files": _FILES,
+    "las_second_delivery": _FILES,
     "raster_tiles": "layer_name string, zoom int, tile_col long, tile_row long, cells array<double>",
     "layer_attributes": "layer_name string, zoom int, attr_name string, attr_json string",
     "color_ramps": "ramp_name string, class_no int, rgba long",

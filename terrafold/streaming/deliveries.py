@@ -17,7 +17,7 @@ _DAY = ["received_on"]
 def start(files: DataFrame, folder: str) -> list[StreamingQuery]:
     """Keep daily totals in `folder`/days, and list unreadable files with a reason in `folder`/quarantine.
 
-    The stream holds either rows of table las_files, or the files of `inbox.read_file_arrivals`.
+    The stream holds either rows of table las_files, or the files of `inbox.FileArrivals`.
     """
     if "content" in files.columns:
         judged, names = las.judge_contents(files), ["file_id", "file_name"]

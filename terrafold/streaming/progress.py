@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrafold.functions import grid
 from terrafold.functions.grid import BASE_ZOOM, TILE
-from terrafold.functions.scalars import named, utc_day
+from terrafold.functions.scalars import utc_day
 from terrafold.operators.points import usable
-from terrafold.streaming.sinks import first_sightings, latest_rows, write_stream
+from terrafold.operators.tiles import only_tiles, with_region
+from terrafold.streaming.sinks import tallies, tally_once
 
 _TILE_DAY = [*TILE, "acquired_on"]
 
 
-def start(points: DataFrame, folder: str, remember: str | None = None) -> list[StreamingQuery]:
-    """Keep the table of `tile_days` current in a folder. See `first_sightings` for how long to `remember` points."""
-    dated = usable(points.select("point_id", "x", "y", "z", "acquired_at", "received_at").dropna())
-    new = first_sightings(dated, ["point_id"], remember)
-    totals = new.groupBy(*named(grid.tile_of_point(BASE_ZOOM)), utc_day("acquired_at").alias("acquired_on")).agg(
-        F.count("*").alias("num_points"),
-        F.min("z").alias("min_z"),
-        F.max("z").alias("max_z"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    return [write_stream(totals, folder, _TILE_DAY)]
+def start(points: DataFrame, folder: str) -> list[StreamingQuery]:
+    """Keep the table of `tile_days` current in a folder.
+
+    A repeat lies where its original does, so a batch is compared only with the earlier points of its own tiles.
+    """
+
+    def in_same_tiles(seen: DataFrame, batch: DataFrame) -> DataFrame:
+        return only_tiles(seen, batch.select("region", *TILE))
+
+    dated = usable(points.dropna(subset=["point_id", "acquired_at", "received_at"]))
+    identity = ["region", *TILE, "point_id"]
+    tiled = with_region(dated.withColumns(grid.tile_of_point(BASE_ZOOM)))
+    rows = tiled.select(*identity, utc_day("acquired_at").alias("acquired_on"), "z", "received_at")
+    return [tally_once(rows, folder, identity, in_same_tiles, _TILE_DAY, _totals(F.lit(1), "z", "z", "received_at"))]
 
 
 def tile_days(spark: SparkSession, folder: str) -> DataFrame:
     """Per zoom-18 tile and UTC day of acquisition so far: num_points, min_z, max_z and last_received_at."""
-    return latest_rows(spark, folder, _TILE_DAY)
+    return tallies(spark, folder).groupBy(*_TILE_DAY).agg(*_totals("num_points", "min_z", "max_z", "last_received_at"))
+
+
+def _totals(points: Column | str, low: str, high: str, received: str) -> list[Column]:
+    extremes = F.min(low).alias("min_z"), F.max(high).alias("max_z")
+    return [F.sum(points).alias("num_points"), *extremes, F.max(received).alias("last_received_at")]

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from terrafold.session import task_count, temporary_settings
+from terrafold.operators.skew import never_broadcast
+from terrafold.session import materialize, task_count, temporary_settings
 from terrafold.sources.manifest import Ledger, schema_of
 
 MAX_PARTS = 32
@@ -21,18 +22,6 @@ _STATE_SETTINGS = {
 }
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], remember: str | None = None) -> DataFrame:
-    """A stream without the rows whose `keys` it has had before.
-
-    Keys are kept for ever, or only for an interval such as "90 days" after they came. That clock is the time of
-    processing, so a late row is never dropped; only a repeat that comes later still would count again.
-    """
-    if remember is None:
-        return stream.dropDuplicates(list(keys))
-    stamped = stream.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", remember)
-    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("seen_at")
-
-
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
     """The current content of a table that `write_stream` keeps by `keys`."""
     return _newest(Ledger(spark, folder).read(), keys).drop("batch_id")
@@ -44,26 +33,31 @@ def write_stream(
     keys: Sequence[str] = (),
     then: Callable[[DataFrame, Ledger], None] | None = None,
     partitions: Sequence[str] = (),
+    order: Sequence[Column | str] = ("batch_id",),
+    sift: Callable[[DataFrame, Ledger], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start writing a stream to the table in `folder`, which also holds the progress that a restart resumes.
 
-    Rows are appended with their batch_id. With `keys`, a row supersedes the earlier ones of its key. `then` is
-    called after each batch with that batch's rows and with the table; after a crash it may be called again.
-    Since late data is never dropped, state can grow large, and is kept on disk rather than on the heap.
+    Rows, or those that `sift` picks in view of the table, are appended with their batch_id. With `keys`, a row
+    supersedes the earlier ones of its key; without, small folders are merged now and then, sorted by `order`.
+    `then` is called after each batch with that batch's rows and with the table; after a crash it may be called
+    again. Since late data is never dropped, state can grow large, and is kept on disk rather than on the heap.
     """
     spark = stream.sparkSession
     table = Ledger(spark, folder, f"{schema_of(stream)}, batch_id long", partitions)
     table.create()
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
+        if batch_id <= table.last_batch:
             # Stateful operators commit their state only if the replayed batch is computed in full.
             batch.write.format("noop").mode("append").save()
         else:
-            table.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+            table.append((sift(batch, table) if sift else batch).withColumn("batch_id", F.lit(batch_id)), batch_id)
         if then:
             then(table.read(table.parts[-1:]).where(F.col("batch_id") == batch_id), table)
-        if keys and len(table.parts) > MAX_PARTS:
+        if not keys:
+            table.compact(MAX_PARTS, order)
+        elif len(table.parts) > MAX_PARTS:
             table.replace(_newest(table.read(), keys))
 
     with temporary_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
@@ -71,6 +65,39 @@ def write_stream(
         return writer.foreachBatch(take).start()
 
 
+def tally_once(
+    stream: DataFrame,
+    folder: str,
+    identity: Sequence[str],
+    nearby: Callable[[DataFrame, DataFrame], DataFrame],
+    keys: Sequence[str],
+    totals: Sequence[Column],
+) -> StreamingQuery:
+    """Start adding up, by `keys`, the rows whose `identity` has not come before. `tallies` gives each batch's `totals`.
+
+    However late a repeat comes it is recognised, and yet the stream keeps no state. The rows seen so far are a
+    table, in folders by the first column of their identity, and a batch meets only the `nearby` part of that table.
+    """
+    added_up = Ledger(stream.sparkSession, f"{folder}/tallies", schema_of(stream.groupBy(*keys).agg(*totals)))
+    added_up.create()
+
+    def unseen(batch: DataFrame, seen: Ledger) -> DataFrame:
+        distinct = materialize(batch.dropDuplicates(list(identity)))
+        return distinct.join(never_broadcast(nearby(seen.read(), distinct)), list(identity), "left_anti")
+
+    def add_up(new: DataFrame, seen: Ledger) -> None:
+        if added_up.last_batch < seen.last_batch:
+            added_up.append(new.groupBy(*keys).agg(*totals), seen.last_batch)
+        added_up.compact(MAX_PARTS, keys)
+
+    return write_stream(stream, f"{folder}/seen", then=add_up, partitions=identity[:1], order=identity[1:], sift=unseen)
+
+
+def tallies(spark: SparkSession, folder: str) -> DataFrame:
+    """What `tally_once` has added up: a row for each key and batch."""
+    return Ledger(spark, f"{folder}/tallies").read()
+
+
 def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     others = [name for name in changes.columns if name not in keys]
     return changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("row")).select(*keys, "row.*")

@@ -7,34 +7,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from terrafold.functions.grid import LEVEL_TILE
-from terrafold.functions.scalars import utc_hour
+from terrafold.functions.scalars import utc_day, utc_hour
 from terrafold.operators.requests import parse
-from terrafold.operators.skew import broadcast_if_small
-from terrafold.streaming.sinks import first_sightings, latest_rows, write_stream
+from terrafold.operators.skew import broadcast_if_small, only_keys
+from terrafold.streaming.sinks import tallies, tally_once
 
 _HOUR_STATUS = ["hour_start", "status"]
 
 
-def start(requests: DataFrame, tiles: DataFrame, folder: str, remember: str | None = None) -> list[StreamingQuery]:
+def start(requests: DataFrame, tiles: DataFrame, folder: str) -> list[StreamingQuery]:
     """Keep the table of `hourly_traffic` current in a folder, judging requests against the given tiles.
 
-    A stream cannot count distinct values exactly. So each request becomes one sighting of itself and one of its
-    client, and their `first_sightings` are simply counted.
+    Distinct counts do not add up across batches. So each request becomes one sighting of itself and one of its
+    client, and the first sightings of each hour and status are counted.
     """
+
+    def in_same_hours(seen: DataFrame, batch: DataFrame) -> DataFrame:
+        return only_keys(seen, batch.select("day", "hour_start"))
+
     stored = tiles.select(*LEVEL_TILE, F.lit(True).alias("is_stored"))
     status = F.when(F.col("zoom").isNull(), "bad_path").when(F.col("is_stored"), "found").otherwise("missing")
     sighting = F.stack(F.lit(2), F.lit(True), "request_id", F.lit(False), "client_id").alias("is_request", "id")
     sightings = (
         parse(requests.dropna(subset="requested_at"))
         .join(broadcast_if_small(stored, stored.count()), LEVEL_TILE, "left")
-        .select(utc_hour("requested_at").alias("hour_start"), status.alias("status"), sighting)
+        .withColumns({"day": utc_day("requested_at"), "hour_start": utc_hour("requested_at"), "status": status})
+        .select("day", *_HOUR_STATUS, sighting)
         .dropna(subset="id")
     )
     counts = F.count_if("is_request").alias("requests"), F.count_if(~F.col("is_request")).alias("clients")
-    totals = first_sightings(sightings, sightings.columns, remember).groupBy(*_HOUR_STATUS).agg(*counts)
-    return [write_stream(totals, folder, _HOUR_STATUS)]
+    return [tally_once(sightings, folder, sightings.columns, in_same_hours, _HOUR_STATUS, counts)]
 
 
 def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC hour and status (found, missing or bad_path) so far: distinct requests and clients."""
-    return latest_rows(spark, folder, _HOUR_STATUS)
+    totals = (F.sum(name).alias(name) for name in ("requests", "clients"))
+    return tallies(spark, folder).groupBy(*_HOUR_STATUS).agg(*totals)

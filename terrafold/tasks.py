@@ -13,7 +13,8 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -56,6 +57,16 @@ def map_rows(frame: DataFrame, task: Callable[[Record], Output], schema: str, ke
     return frame.mapInArrow(run, result)
 
 
+def describe_arrays(frame: DataFrame, column: str, task: Callable[[np.ndarray], dict], schema: str) -> Column:
+    """A struct of what `task` says about each array of a column. The arrays stay in the JVM, and do not come back."""
+    result, arrow_schema = _prepare(frame, schema, ())
+
+    def run(arrays):
+        return pa.array([task(values) for values in _row_values(arrays)], pa.struct(arrow_schema))
+
+    return F.arrow_udf(run, result)(column)
+
+
 def map_groups(
     frame: DataFrame,
     keys: Sequence[str],
@@ -71,7 +82,7 @@ def map_groups(
         named = _named_key(keys, key)
         yield from _to_batches(task(named, Rows(pa.Table.from_batches(batches))), named, arrow_schema)
 
-    return (frame.groupBy(*keys) if light else _spread_groups(frame, keys)).applyInArrow(run, result)
+    return (frame if light else spread(frame, keys)).groupBy(*keys).applyInArrow(run, result)
 
 
 def map_cogroups(
@@ -81,8 +92,12 @@ def map_cogroups(
     task: Callable[[Record, Rows, Rows], Output],
     schema: str,
     keep: Sequence[str] = (),
+    left_is_spread: bool = False,
 ) -> DataFrame:
-    """Run `task` on the rows that two frames hold for each key; either side may be empty."""
+    """Run `task` on the rows that two frames hold for each key; either side may be empty.
+
+    A `left` that was `spread` by the same keys and then cached need not be shuffled again.
+    """
     result, arrow_schema = _prepare(left, schema, keep)
     # Equal keys of different integer types would hash to different tasks.
     right = right.withColumns({key: right[key].cast(left.schema[key].dataType) for key in keys})
@@ -92,12 +107,14 @@ def map_cogroups(
         output = task(named, Rows(left_rows), Rows(right_rows))
         return pa.Table.from_batches(_to_batches(output, named, arrow_schema), arrow_schema)
 
-    return _spread_groups(left, keys).cogroup(_spread_groups(right, keys)).applyInArrow(run, result)
+    left = left if left_is_spread else spread(left, keys)
+    return left.groupBy(*keys).cogroup(spread(right, keys).groupBy(*keys)).applyInArrow(run, result)
 
 
-def _spread_groups(frame: DataFrame, keys: Sequence[str]) -> GroupedData:
+def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The frame dealt by its keys over as many tasks as heavy computation needs."""
     # Fresh column identities keep two sides with a common ancestor apart.
-    return frame.toDF(*frame.columns).repartition(task_count(frame.sparkSession), *keys).groupBy(*keys)
+    return frame.toDF(*frame.columns).repartition(task_count(frame.sparkSession), *keys)
 
 
 def _prepare(frame: DataFrame, schema: str, keep: Sequence[str]) -> tuple[StructType, pa.Schema]:

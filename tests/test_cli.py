@@ -50,9 +50,16 @@ def test_a_delivery_becomes_map_images(spark, run, delivery, tmp_path):
     served = run("serve", "--input", tmp_path / "log.parquet", "--catalog", catalog, "--output", tmp_path / "served")
     assert served == "1 images written\n"
 
-    assert run("delete", "viewshed", "--catalog", catalog) == "deleted\n"
+    assert run("export", "--catalog", catalog, "--output", tmp_path / "sheets", "--zoom", 18) == "2 sheets written\n"
+
+    files = set(catalog.rglob("*.parquet"))
+    dropped, leftovers = run("delete", "viewshed", "--catalog", catalog).splitlines()
+    assert dropped == "dropped from the catalog" and leftovers.startswith("21 unused folders of earlier runs stay on disk")
+    assert files <= set(catalog.rglob("*.parquet"))
     assert Catalog(spark, str(catalog)).layer_names() == ["dem"]
     assert run("obsolete", "--catalog", catalog).count("layer=viewshed") == 19
+    written, *stale = run("seed", "--catalog", catalog, "--output", images).splitlines()
+    assert written == "19 images written" and ["/images/viewshed/" in line for line in stale] == [True] * 19
 
 
 def test_arriving_files_are_counted_once_across_restarts(spark, run, delivery, tmp_path):
@@ -63,14 +70,31 @@ def test_arriving_files_are_counted_once_across_restarts(spark, run, delivery, t
     assert Ledger(spark, f"{tmp_path}/state/quarantine").read().first().path.endswith("/notes.txt")
 
 
-def test_a_bounded_memory_still_counts_late_points_and_not_repeats(spark, run, tmp_path):
+def test_hidden_and_empty_files_arrive_like_any_other(spark, run, delivery, tmp_path):
+    for name, content in {"_b.las": las_bytes(FLAT_FIELD), ".c.las": las_bytes(FLAT_FIELD[:1]), "empty.las": b""}.items():
+        (delivery / name).write_bytes(content)
+    run("watch-files", "--input", delivery, "--state", tmp_path / "state", "--once")
+    assert tuple(deliveries.daily_totals(spark, f"{tmp_path}/state").groupBy().sum().first()) == (3, 2, 9)
+    assert run("count", "--input", delivery) == "9 points in 3 files; 2 files rejected\n"
+
+
+def test_a_streamed_layer_can_be_seeded_at_every_zoom(run, tmp_path):
+    rows = [(n, 0, 0, *point, 0, 1, 1, 0, 2, None, awkward.moment(n)) for n, point in enumerate(FLAT_FIELD)]
+    (tmp_path / "in").mkdir()
+    pq.write_table(arrow_table(rows, SCHEMAS["lidar_points"]), tmp_path / "in" / "0.parquet")
+    run("watch-points", "--input", tmp_path / "in", "--state", tmp_path / "state", "--catalog", tmp_path / "c", "--once")
+    run("seed", "--catalog", tmp_path / "c", "--output", tmp_path / "images")
+    assert sorted(int(image.parts[-3]) for image in tmp_path.glob("images/dem/*/*/*.png")) == list(range(19))
+
+
+def test_late_points_are_counted_and_repeats_are_not(spark, run, tmp_path):
     def point(point_id: int, hours: float) -> tuple:
         return point_id, 0, 0, *FLAT_FIELD[0], 0, 1, 1, 0, 2, awkward.moment(0), awkward.moment(hours)
 
     (tmp_path / "in").mkdir()
     for number, batch in enumerate([[point(1, 0)], [point(1, 0), point(2, -9999)]]):
         pq.write_table(arrow_table(batch, SCHEMAS["lidar_points"]), tmp_path / "in" / f"{number}.parquet")
-        run("watch-progress", "--input", tmp_path / "in", "--state", tmp_path / "out", "--remember", "1 day", "--once")
+        run("watch-progress", "--input", tmp_path / "in", "--state", tmp_path / "out", "--once")
     assert progress.tile_days(spark, f"{tmp_path}/out").first().num_points == 2
 
 
