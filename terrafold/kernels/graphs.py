@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from terrafold.kernels.arrays import EIGHT_NEIGHBOURS, shifted
+
+UNREACHED = 1 << 30
+
 
 def path_ends(successor: np.ndarray) -> np.ndarray:
     """The node where each path ends; such a node is its own successor."""
@@ -22,16 +26,16 @@ def cut_cycles(successor: np.ndarray) -> np.ndarray:
     return cut
 
 
-def upstream_totals(successor: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """For each node, the summed weights of all nodes whose path reaches it, its own included.
+def upstream_totals(successor: np.ndarray, weights: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
+    """For each node, the combined weights of all nodes whose path reaches it, its own included.
 
     Every node hands its total so far to the node 1, 2, 4, ... steps further on, while there is one.
     """
-    totals = weights.astype(np.int64)
+    totals = weights.copy()
     jump = np.where(successor == np.arange(len(successor)), -1, successor)
     moving = np.flatnonzero(jump >= 0)
     while len(moving):
-        np.add.at(totals, jump[moving], totals[moving])
+        combine.at(totals, jump[moving], totals[moving])
         jump[moving] = jump[jump[moving]]
         moving = moving[jump[moving] >= 0]
     return totals
@@ -67,6 +71,23 @@ def label_regions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.append(region_of_run, -1)[np.where(mask, run, -1)], np.flatnonzero(starts)[first_runs]
 
 
+def spread_steps(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Lower each cell's `known` steps, or `UNREACHED`, to one more than those of any of its 8 neighbours of equal value."""
+    # The frame has no steps to lose, so nothing spreads into it.
+    framed = np.pad(known.astype(np.int32), 1)
+    z, steps, offsets = np.pad(values, 1).ravel(), framed.ravel(), np.array(EIGHT_NEIGHBOURS) @ (framed.shape[1], 1)
+    # The front holds the cells whose count just fell.
+    front = np.flatnonzero(np.pad(known < UNREACHED, 1))
+    while len(front):
+        neighbours = front[:, None] + offsets
+        source, way = np.nonzero((z[neighbours] == z[front, None]) & (steps[neighbours] > steps[front, None] + 1))
+        improved = neighbours[source, way]
+        np.minimum.at(steps, improved, steps[front[source]] + 1)
+        improved.sort()
+        front = improved[np.diff(improved, prepend=-1) != 0]
+    return shifted(framed)
+
+
 def merge_basins(
     a: np.ndarray, b: np.ndarray, height: np.ndarray, own: np.ndarray, drain: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -8,28 +8,20 @@ then follows its own paths, and only the cells on its rim take part in the accum
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions.grid import TILE, TILE_CELLS, TILE_SIZE, cell_id
 from terrafold.kernels.arrays import EIGHT_NEIGHBOURS, cell_columns, node_ids, offsets_in_tile, shifted
-from terrafold.kernels.graphs import path_ends, upstream_totals
+from terrafold.kernels.graphs import UNREACHED, path_ends, spread_steps, upstream_totals
+from terrafold.operators import distances
 from terrafold.operators.graphs import MAX_TASK_ROWS, NOWHERE, accumulate_paths
-from terrafold.operators.skew import never_broadcast
-from terrafold.operators.tiles import (
-    PaddedTile,
-    map_padded,
-    map_padded_with,
-    only_tiles,
-    with_neighbours,
-    with_tile_of_node,
-)
-from terrafold.session import materialize, materialize_and_count
+from terrafold.operators.tiles import PaddedTile, map_padded, map_padded_with, with_tile_of_node
+from terrafold.session import materialize
 from terrafold.tasks import Output, Record, Rows, map_cogroups
 
 # Any collar from 2 up gives the same result; a wider one settles more flats without an exchange.
 _FLAT_COLLAR = 48
-_UNREACHED = 1 << 60
 _STEPS = np.array(EIGHT_NEIGHBOURS)
 _ROUTES_SCHEMA = (
     "tile_col long, tile_row long, successor array<int>, node array<long>, next array<long>, weight array<long>"
@@ -50,58 +42,25 @@ def flow_accumulation(tiles: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFr
 def _flat_distances(tiles: DataFrame) -> DataFrame:
     """For the flat cells on either side of each tile's edge: the true `steps` to a cell with a descent.
 
-    Every tile gives its own estimate for these cells, which is exact if the way fits into its collar. Only the
-    cells on wider flats go on: a tile that a neighbour undercuts there searches again from the better values,
-    until none is undercut.
+    A tile's own estimate for these cells is exact if the way fits into its collar. Only wider flats are exchanged.
     """
 
-    def estimate(tile: PaddedTile, known: Rows | None = None) -> Output:
-        if known is None or len(known):
-            steps = shifted(_steps_to_descent(tile, _FLAT_COLLAR, known), collar=_FLAT_COLLAR - 1)
-            on_edge = (steps > 0) & ~np.isnan(shifted(tile.values, collar=_FLAT_COLLAR - 1))
-            on_edge[2:-2, 2:-2] = False
-            rows, cols = np.nonzero(on_edge)
-            yield {"cell": cell_id(**cell_columns(tile, rows - 1, cols - 1)), "steps": steps[on_edge]}
-
-    def compare(estimates: DataFrame) -> tuple[DataFrame, int]:
-        best = F.min("steps").over(Window.partitionBy("cell"))
-        agreed = estimates.withColumns({"undercut": F.col("steps") > best, "steps": best})
-        return materialize_and_count(agreed, "undercut")
-
-    schema, is_far = "tile_col long, tile_row long, cell long, steps long", F.col("steps") > _FLAT_COLLAR - 2
-    first_estimates = materialize(map_padded(tiles, _FLAT_COLLAR, estimate, schema))
-    far, corrections = compare(first_estimates.where(is_far))
-    if corrections:
-        tiles = materialize(only_tiles(tiles, with_neighbours(far.select(*TILE).distinct())))
-    while corrections:
-        undercut = far.where("undercut").select(*TILE).distinct()
-        known, others = (far.join(never_broadcast(undercut), TILE, how) for how in ("left_semi", "left_anti"))
-        again = map_padded_with(only_tiles(tiles, with_neighbours(undercut)), _FLAT_COLLAR, known, estimate, schema)
-        far, corrections = compare(again.where(is_far).unionByName(others.drop("undercut")))
-    return first_estimates.where(~is_far).unionByName(far.where(F.col("steps") < _UNREACHED).drop("undercut"))
-
-
-def _steps_to_descent(tile: PaddedTile, collar: int, known: Rows | None) -> np.ndarray:
-    """Steps through equal cells to one with a lower neighbour, over the padded tile, given some known cells."""
+    def estimate(tile: PaddedTile) -> Output:
+        steps = shifted(_steps_to_descent(tile, np.full(tile.values.shape, UNREACHED)), collar=_FLAT_COLLAR - 1)
+        # Two neighbours without a descent are equally high, so these cells alone tell where a way can lead.
+        flat = (steps > 0) & ~np.isnan(shifted(tile.values, collar=_FLAT_COLLAR - 1))
+        far = flat & (steps > _FLAT_COLLAR - 2)
+        far[2:-2, 2:-2] = False
+        return distances.estimates(tile, flat, steps, is_final=not far.any())
+
+    return distances.settle(map_padded(tiles, _FLAT_COLLAR, estimate, distances.ESTIMATE_SCHEMA))
+
+
+def _steps_to_descent(tile: PaddedTile, known: np.ndarray) -> np.ndarray:
+    """Steps through equal cells to one with a lower neighbour, over the padded tile, given some known steps."""
     framed = np.pad(tile.values, 1, constant_values=np.nan)
     has_descent = np.any([shifted(framed, *step) < tile.values for step in EIGHT_NEIGHBOURS], axis=0)
-    framed_steps = np.full(framed.shape, _UNREACHED)
-    shifted(framed_steps)[has_descent] = 0
-    if known is not None:
-        rows, cols = offsets_in_tile(tile, known["cell"])
-        framed_steps[rows + collar + 1, cols + collar + 1] = known["steps"]
-
-    # The front holds the cells whose count just fell; each offers one step more to its equal neighbours.
-    z, steps, offsets = framed.ravel(), framed_steps.ravel(), _STEPS @ (len(framed), 1)
-    front = np.flatnonzero(steps < _UNREACHED)
-    while len(front):
-        neighbours = front[:, None] + offsets
-        source, way = np.nonzero((z[neighbours] == z[front, None]) & (steps[neighbours] > steps[front, None] + 1))
-        improved = neighbours[source, way]
-        np.minimum.at(steps, improved, steps[front[source]] + 1)
-        improved.sort()
-        front = improved[np.diff(improved, prepend=-1) != 0]
-    return shifted(framed_steps)
+    return spread_steps(tile.values, np.where(has_descent, 0, known))
 
 
 def _moves(tile: PaddedTile, known: Rows) -> np.ndarray:
@@ -110,12 +69,12 @@ def _moves(tile: PaddedTile, known: Rows) -> np.ndarray:
     def around(padded: np.ndarray) -> np.ndarray:
         return np.stack([shifted(padded, *step, collar=2) for step in EIGHT_NEIGHBOURS])
 
-    padded_steps = _steps_to_descent(tile, 2, known)
+    padded_steps = _steps_to_descent(tile, distances.known_steps(tile, tile.values.shape, 2, known))
     steps = shifted(padded_steps, collar=2)
     drops = (shifted(tile.values, collar=2) - around(tile.values)) / np.hypot(*_STEPS.T)[:, None, None]
     steepest = np.fmax(drops, 0).argmax(axis=0)
-    nearest_exit = np.where(drops == 0, around(padded_steps), _UNREACHED).argmin(axis=0)
-    return _STEPS[np.where(steps == 0, steepest, nearest_exit).ravel()].T * (steps < _UNREACHED).ravel()
+    nearest_exit = np.where(drops == 0, around(padded_steps), UNREACHED).argmin(axis=0)
+    return _STEPS[np.where(steps == 0, steepest, nearest_exit).ravel()].T * (steps < UNREACHED).ravel()
 
 
 def _route(tile: PaddedTile, known: Rows) -> Output:

@@ -1,44 +1,61 @@
 """Graph problems over things that lie on the map: components, paths and spill levels.
 
-Node ids are cell ids (`grid.cell_id`), so an id tells where its node lies. Each operator solves square
-blocks of the map on their own and passes only what crosses a block's border to the next step, whose blocks
-are eight times wider and offset so that they swallow the old borders. The number of steps grows with the
-logarithm of the extent, not with the length of any path. A graph that is counted and found to fit one task
-is finished there.
-
-The blocks of step 1 are 2,048 ids wide, which suits graphs that tiles have reduced to their rims. A graph that
-may have a node at every id starts at step 0, whose blocks are 256 wide.
+Node ids are cell ids (`grid.cell_id`), so an id tells where its node lies. Each operator cuts its graph along the
+Z-curve into blocks of at most `max_rows` rows, solves each block on its own, and passes only what crosses a block's
+border to the next step. That graph is much smaller, so its blocks are wider, and its curve is shifted so that they
+swallow the old borders. The last step is the one whose graph is a single block.
+
+The number of steps grows with the logarithm of the graph's size, not with the length of any path.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid
 from terrafold.kernels import graphs
+from terrafold.operators.ranks import running_totals
 from terrafold.operators.skew import never_broadcast
 from terrafold.session import materialize, materialize_and_count
 from terrafold.tasks import Output, Record, Rows, map_groups
 
 MAX_TASK_ROWS = 1_000_000
 NOWHERE = -1
-_WIDENING_BITS = 3
+# The golden section of the map's width, whose multiples never fall near each other.
+_CURVE_SHIFT = round(grid.AXIS_CELLS * (math.sqrt(5) - 1) / 2)
+
+
+@dataclass(frozen=True)
+class Total:
+    """A way to combine weights of a SQL `kind`: in numpy, over rows, for two columns, and its neutral weight."""
+
+    kind: str
+    ufunc: np.ufunc
+    aggregate: Callable[[str], Column]
+    of_two: Callable[[Column, Column], Column]
+    neutral: float
 
 
-def connected_components(edges: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int = 1) -> DataFrame:
+SUM = Total("long", np.add, F.sum, lambda a, b: a + b, 0)
+MINIMUM = Total("double", np.minimum, F.min, F.least, math.inf)
+
+
+def connected_components(edges: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int = 0) -> DataFrame:
     """For edges between nodes `a` and `b`: each `node` and its `component`, the lowest node joined to it."""
 
     def label(_: Record, rows: Rows) -> Output:
         nodes, ends = np.unique(np.r_[rows["a"], rows["b"]], return_inverse=True)
         yield {"node": nodes, "component": nodes[graphs.component_labels(len(nodes), *ends.reshape(2, -1))]}
 
-    blocks = _Blocks(edges.select("a", "b"), max_rows, step)
-    labels = blocks.solve(blocks.graph, "a", label, "node long, component long")
-    if blocks.is_last:
+    edges, rows = materialize_and_count(edges.select("a", "b"))
+    labels = _solve(in_blocks(edges, "a", rows, max_rows, step), label, "node long, component long", rows <= max_rows)
+    if rows <= max_rows:
         return labels
     # A node that several blocks have labelled links those labels in the graph of the next step.
     labels = materialize(labels)
@@ -49,20 +66,19 @@ def connected_components(edges: DataFrame, max_rows: int = MAX_TASK_ROWS, step:
     return joined.select("node", F.coalesce("component", "lowest").alias("component"))
 
 
-def with_component(
-    rows: DataFrame, node: str, edges: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int = 1
-) -> DataFrame:
+def with_component(rows: DataFrame, node: str, edges: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Add the `component` of each row's node; a node without edges is its own."""
-    labels = connected_components(edges, max_rows, step).withColumnRenamed("node", node)
+    labels = connected_components(edges, max_rows).withColumnRenamed("node", node)
     return rows.join(never_broadcast(labels), node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def accumulate_paths(nodes: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int = 1) -> DataFrame:
-    """Follow `node` to `next`, which is NOWHERE or a listed node, adding up the integer `weight` on the way.
+def accumulate_paths(nodes: DataFrame, max_rows: int = MAX_TASK_ROWS, total: Total = SUM, step: int = 0) -> DataFrame:
+    """Follow `node` to `next`, which is NOWHERE or a listed node, combining each `weight` on the way.
 
     Gives each node, its next, the `last` node of its path and the `total` weight of all nodes whose path
     reaches it. A cycle is cut after one of its nodes, which becomes the last.
     """
+    combine = total.ufunc
 
     def follow(_: Record, rows: Rows) -> Output:
         # A block is solved twice, and both times its cycles must be cut at the same node.
@@ -74,80 +90,108 @@ def accumulate_paths(nodes: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int
             "node": names,
             "next": next_names,
             "last": names[graphs.path_ends(successor)],
-            "total": graphs.upstream_totals(successor, weights),
+            "total": graphs.upstream_totals(successor, weights, combine),
             "leaves": ~found & (next_names != NOWHERE),
         }
 
-    def within_blocks(weighted: DataFrame) -> DataFrame:
-        return blocks.solve(weighted, "node", follow, "node long, next long, last long, total long, leaves boolean")
-
-    blocks = _Blocks(nodes.select("node", "next", "weight"), max_rows, step)
-    nodes = blocks.graph
-    if blocks.is_last:
-        return within_blocks(nodes).drop("leaves")
-
-    # In the outer graph, each exit from a block points to where its path ends in the block that it enters.
-    local = materialize(within_blocks(nodes))
-    exits = local.where("leaves").select("node", "next", F.col("total").alias("weight"))
-    hops = exits.join(never_broadcast(local.select(F.col("node").alias("next"), "last")), "next")
-    stops = hops.select("node", "last", "weight").union(hops.select("last", F.lit(NOWHERE), F.lit(0)))
-    outer = stops.groupBy("node").agg(F.max("last").alias("next"), F.sum("weight").alias("weight"))
-    outer = materialize(accumulate_paths(outer, max_rows, step + 1).drop("next"))
+    schema = f"node long, next long, last long, total {total.kind}, leaves boolean"
+    nodes, rows = materialize_and_count(nodes.select("node", "next", F.col("weight").cast(total.kind)))
+    # Half of the nodes go where their next one lies. So even a graph of nothing but long edges shrinks by a share.
+    place = f"if(next = {NOWHERE} OR xxhash64(node, {step}) < 0, node, next)"
+    nodes = in_blocks(nodes, place, rows, max_rows, step)
+    if rows <= max_rows:
+        return _solve(nodes, follow, schema, is_last=True).drop("leaves")
+
+    # In the outer graph, each exit from a block points to where its path ends in the block that it enters. An exit
+    # to which no other points has its total already, and just adds that to its target.
+    local = materialize(_solve(nodes, follow, schema))
+    targets = local.selectExpr("node AS next", "last AS target")
+    exits = materialize(local.where("leaves").join(never_broadcast(targets), "next").drop("last", "leaves"))
+    reached = never_broadcast(exits.selectExpr("target AS node").distinct())
+    inner, first = (exits.join(reached, "node", how) for how in ("left_semi", "left_anti"))
+    stops = (
+        inner.select("node", "target", "total")
+        .union(inner.select("target", F.lit(NOWHERE), F.lit(total.neutral)))
+        .union(first.select("target", F.lit(NOWHERE), "total"))
+    )
+    outer = stops.groupBy("node").agg(F.max("target").alias("next"), total.aggregate("total").alias("weight"))
+    outer = materialize(accumulate_paths(outer, max_rows, total, step + 1).drop("next"))
 
     # What passes each exit is then fed into the next block, and the blocks are solved again.
-    passing = exits.join(never_broadcast(outer.where(F.col("last") != F.col("node"))), "node")
-    inflow = passing.groupBy(F.col("next").alias("node")).agg(F.sum("total").alias("inflow"))
-    fed = nodes.join(never_broadcast(inflow), "node", "left").fillna({"inflow": 0})
-    ends = outer.select("node", "last").toDF("last", "outer_last")
+    passing = exits.drop("total").join(never_broadcast(outer.where("last != node")), "node").select("next", "total")
+    inflow = passing.union(first.select("next", "total")).groupBy("next").agg(total.aggregate("total"))
+    fed = nodes.join(never_broadcast(inflow.toDF("node", "inflow")), "node", "left")
+    weight = total.of_two(F.col("weight"), F.coalesce("inflow", F.lit(total.neutral)))
+    ends = exits.join(never_broadcast(outer.selectExpr("node AS target", "last AS outer_last")), "target")
     return (
-        within_blocks(fed.withColumn("weight", F.col("weight") + F.col("inflow")))
-        .join(never_broadcast(ends), "last", "left")
+        _solve(fed.withColumn("weight", weight), follow, schema)
+        .join(never_broadcast(ends.selectExpr("node AS last", "outer_last")), "last", "left")
         .select("node", "next", F.coalesce("outer_last", "last").alias("last"), "total")
     )
 
 
-def spill_levels(passes: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int = 1) -> DataFrame:
+def spill_levels(
+    passes: DataFrame, max_rows: int = MAX_TASK_ROWS, step: int = 0, rows_before: float = math.inf
+) -> DataFrame:
     """For passes between `a` and `b` at a `height`: each `node` and the least `level` on a way to NOWHERE."""
-
-    def merge(_: Record, rows: Rows) -> Output:
-        nodes, ends = np.unique(np.r_[NOWHERE, rows["a"], rows["b"]], return_inverse=True)
-        a, b = ends[1:].reshape(2, -1)
-        own = np.bincount(a, minlength=len(nodes)) > 0
-        anchor, floor = graphs.merge_basins(a, b, rows["height"], own, drain=0)
-        yield {"node": nodes[own], "anchor": nodes[anchor[own]], "floor": floor[own]}
-
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    lowest = passes.where(F.col("a") != F.col("b")).groupBy(*ends).agg(F.min("height").alias("height"))
-    blocks = _Blocks(lowest, max_rows // 2, step)
-    passes = blocks.graph
-    outgoing = passes.union(passes.select("b", "a", "height")).where(F.col("a") != NOWHERE)
-    merged = blocks.solve(outgoing, "a", merge, "node long, anchor long, floor double")
-    if blocks.is_last:
-        return merged.select("node", F.col("floor").alias("level"))
+    passes, count = materialize_and_count(passes.where("a != b").groupBy(*ends).agg(F.min("height").alias("height")))
+    outgoing, rows = passes.union(passes.select("b", "a", "height")).where(F.col("a") != NOWHERE), 2 * count
+    if rows <= max_rows:
+        return _merge_in_blocks(outgoing, rows, max_rows, step).selectExpr("node", "floor AS level")
+    # Blocks stop gaining once the lowest passes mostly lead out of them.
+    gaining = rows < 0.75 * rows_before
+    merged = materialize(_merge_in_blocks(outgoing, rows, max_rows, step) if gaining else _merge_once(outgoing, max_rows))
     # The next step sees only the anchors, with the passes of all nodes that merged into them.
-    merged = materialize(merged)
     for end in "ab":
         anchors = never_broadcast(merged.select("node", "anchor").toDF(end, "anchor"))
         passes = passes.join(anchors, end, "left").withColumn(end, F.coalesce("anchor", end)).drop("anchor")
-    outer = spill_levels(passes, max_rows, step + 1).withColumnRenamed("node", "anchor")
+    outer = spill_levels(passes, max_rows, step + 1, rows).withColumnRenamed("node", "anchor")
     joined = merged.join(never_broadcast(outer), "anchor", "left")
     return joined.select("node", F.greatest("floor", "level").alias("level"))
 
 
-class _Blocks:
-    """The blocks of one step. `graph` is its stored input, and the step `is_last` if one block holds it all."""
+def in_blocks(rows: DataFrame, place: str, total_size: int, max_size: int, step: int, size: str = "1") -> DataFrame:
+    """Add `block`, which cuts rows into runs of `max_size` along a step's Z-curve through the cell ids in `place`.
+
+    `place` and `size` are SQL expressions, and the sizes add up to `total_size`. A row that spans two runs joins
+    the later one. The blocks stay the same however often the result is read.
+    """
+    if total_size <= max_size:
+        return rows.withColumn("block", F.lit(0))
+    numbers = place, f"shiftright({place}, {grid.AXIS_BITS})"
+    curve = grid.z_index([f"pmod({number} + {step * _CURVE_SHIFT}L, {grid.AXIS_CELLS})" for number in numbers])
+    order = [F.col(name) for name in ("curve", *rows.columns)]
+    filled = running_totals(rows.withColumn("curve", curve), order, {"filled": F.expr(size)})
+    return materialize(filled.selectExpr(*rows.columns, f"(filled - 1) div {max_size} AS block"))
+
+
+def _solve(rows: DataFrame, task: Callable[[Record, Rows], Output], schema: str, is_last: bool = False) -> DataFrame:
+    return map_groups(rows, ["block"], task, schema, light=is_last)
+
+
+def _merge_in_blocks(outgoing: DataFrame, rows: int, max_rows: int, step: int) -> DataFrame:
+    """Each node's `anchor` and `floor`, as `merge_basins` gives them. A node that spans blocks stays its own anchor."""
 
-    def __init__(self, graph: DataFrame, max_rows: int, step: int):
-        self.graph, rows = materialize_and_count(graph)
-        self._bits = grid.TILE_BITS + step * _WIDENING_BITS
-        self._offset = sum(1 << (earlier - 1) for earlier in range(grid.TILE_BITS, self._bits, _WIDENING_BITS))
-        self.is_last = rows <= max_rows or self._bits > grid.AXIS_BITS
+    def merge(_: Record, block: Rows) -> Output:
+        nodes, ends = np.unique(np.r_[NOWHERE, block["a"], block["b"]], return_inverse=True)
+        a, b = ends[1:].reshape(2, -1)
+        own = np.bincount(a, minlength=len(nodes)) > 0
+        anchor, floor = graphs.merge_basins(a, b, block["height"], own, drain=0)
+        yield {"node": nodes[own], "anchor": nodes[anchor[own]], "floor": floor[own]}
 
-    def solve(self, rows: DataFrame, node: str, task: Callable[[Record, Rows], Output], schema: str) -> DataFrame:
-        """Run `task` on the rows of each block; a row lies where its column `node` does."""
-        if self.is_last:
-            block = F.lit(0)
-        else:
-            col, row = (F.shiftright(number + self._offset, self._bits) for number in grid.cell_of_id(node).values())
-            block = grid.cell_id(col, row)
-        return map_groups(rows.withColumn("block", block), ["block"], task, schema, light=self.is_last)
+    blocks, schema = in_blocks(outgoing, "a", rows, max_rows, step), "node long, anchor long, floor double"
+    if rows <= max_rows:
+        return _solve(blocks, merge, schema, is_last=True)
+    split = blocks.groupBy("a").agg(F.expr("min(block) < max(block) AS is_split")).where("is_split")
+    whole = blocks.join(never_broadcast(split), "a", "left_anti")
+    return _solve(whole, merge, schema).union(split.select("a", F.col("a").alias("anchor"), F.lit(-math.inf)))
+
+
+def _merge_once(outgoing: DataFrame, max_rows: int) -> DataFrame:
+    """Merge every node over its lowest pass, wherever that leads, which at least halves the nodes."""
+    lowest = outgoing.groupBy(F.col("a").alias("node")).agg(F.min(F.struct("height", "b")).alias("way"))
+    lowest = materialize(lowest.selectExpr("node", "way.b AS next", "way.height AS floor", "0 AS weight"))
+    anchors = lowest.selectExpr("node AS last", f"if(next = {NOWHERE}, next, node) AS anchor")
+    paths = accumulate_paths(lowest, max_rows).join(never_broadcast(anchors), "last")
+    return paths.join(never_broadcast(lowest.select("node", "floor")), "node").select("node", "anchor", "floor")

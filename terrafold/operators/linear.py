@@ -7,55 +7,92 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.kernels.solvers import MAX_ITERATIONS, conjugate_gradients
+from terrafold.operators.ranks import running_totals
 from terrafold.operators.skew import never_broadcast
 from terrafold.session import materialize, materialize_and_count, materialize_and_measure
-from terrafold.tasks import Output, Record, Rows, map_cogroups
+from terrafold.tasks import Output, Record, Rows, map_cogroups, spread
 
 MAX_TASK_ENTRIES = 2_000_000
+_BLOCK_ACCURACY = 1e-8
+_STATE = ["i", "diagonal", "solution", "residual", "direction", "response"]
 
 
 def solve(matrix: DataFrame, loads: DataFrame, tolerance: float, max_entries: int = MAX_TASK_ENTRIES) -> DataFrame:
     """Solve a symmetric positive definite system by conjugate gradients, giving each `i` and its `solution`.
 
     `matrix` has rows of i, j and `entry`, and `loads` rows of i and `load`; repeated keys add up. Iteration
-    ends when no residual, divided by its diagonal entry, exceeds `tolerance`. A matrix that is counted and
-    found small is solved in one task; a larger one stays distributed, at one join for each iteration.
+    ends when no residual, divided by its diagonal entry, exceeds `tolerance`.
+
+    Consecutive unknowns form blocks of about `max_entries` entries, which tasks solve on their own. If there are
+    several, that is the preconditioner, so the exchanges grow with the ties between blocks and not with their size.
     """
     matrix, entry_count = materialize_and_count(matrix.groupBy("i", "j").agg(F.sum("entry").alias("entry")))
-    diagonal = matrix.where(F.col("i") == F.col("j")).select("i", F.col("entry").alias("diagonal"))
-    totals = loads.groupBy("i").agg(F.sum("load").alias("load"))
-    unknowns = diagonal.join(never_broadcast(totals), "i", "left").fillna({"load": 0.0})
+    equations = matrix.groupBy("i").agg(F.expr("sum(if(i = j, entry, NULL)) AS diagonal"), F.count("*").alias("entries"))
+    totals = loads.groupBy("i").agg(F.sum("load").alias("residual"))
+    unknowns = equations.join(never_broadcast(totals), "i", "left").fillna({"residual": 0.0})
     if entry_count > max_entries:
-        return _solve_distributed(matrix, unknowns, tolerance)
-
-    def solve_in_task(_: Record, entries: Rows, rows: Rows) -> Output:
-        order = np.argsort(rows["i"])
-        names, scale, load = (rows[name][order] for name in ("i", "diagonal", "load"))
-        i, j, entry = np.searchsorted(names, entries["i"]), np.searchsorted(names, entries["j"]), entries["entry"]
-        solution = conjugate_gradients(
-            lambda values: np.bincount(i, entry * values[j]), lambda rest: rest / scale, load, 0 * load, tolerance
-        )
-        yield {"i": names, "solution": solution}
+        filled = running_totals(unknowns, [F.col("i")], {"filled": F.col("entries")})
+        return _solve_in_blocks(matrix, filled.withColumn("block", F.expr(f"(filled - 1) div {max_entries}")), tolerance)
+
+    def solve_whole(_: Record, entries: Rows, rows: Rows) -> Output:
+        yield {"i": rows["i"], "solution": _solve_block(entries, rows, tolerance)}
+
+    sides = (side.withColumn("block", F.lit(0)) for side in (matrix, unknowns))
+    return map_cogroups(*sides, ["block"], solve_whole, "solution double", keep=["i"])
+
+
+def _solve_block(entries: Rows, unknowns: Rows, tolerance: float) -> np.ndarray:
+    order, entry = np.argsort(unknowns["i"]), entries["entry"]
+    i, j = (order[np.searchsorted(unknowns["i"], entries[end], sorter=order)] for end in "ij")
+    scale, load = unknowns["diagonal"], unknowns["residual"]
+    return conjugate_gradients(
+        lambda values: np.bincount(i, entry * values[j]), lambda rest: rest / scale, load, 0 * load, tolerance
+    )
 
-    sides = (side.withColumn("system", F.lit(0)) for side in (matrix, unknowns))
-    return map_cogroups(*sides, ["system"], solve_in_task, "solution double", keep=["i"])
 
+def _solve_in_blocks(matrix: DataFrame, unknowns: DataFrame, tolerance: float) -> DataFrame:
+    """Partition the matrix once by column and once by block, so that iterations shuffle nothing but vectors.
 
-def _solve_distributed(matrix: DataFrame, unknowns: DataFrame, tolerance: float) -> DataFrame:
-    residual, direction, response = F.col("residual"), F.col("direction"), F.col("response")
-    guess = residual / F.col("diagonal")
-    state = unknowns.withColumns({"residual": F.col("load"), "solution": F.lit(0.0), "direction": F.lit(0.0)})
-    state, last_energy = materialize(state), 1.0
+    Both copies are cached over stored rows, from which Spark rebuilds whatever a lost executor held.
+    """
+    zeros = dict.fromkeys(["solution", "direction", "response"], F.lit(0.0))
+    state = materialize(unknowns.withColumns(zeros).select("block", *_STATE))
+    within = matrix.join(never_broadcast(state.select("i", "block")), "i")
+    within = within.join(never_broadcast(state.selectExpr("i AS j", "block")), ["j", "block"], "left_semi")
+    by_block, by_column = spread(within, ["block"]).cache(), spread(matrix, ["j"]).sortWithinPartitions("j").cache()
+    try:
+        # Spark knows how a cached frame is partitioned only once the cache is filled.
+        for cached in (by_block, by_column):
+            cached.count()
+        return _iterate(by_block, by_column, state, tolerance)
+    finally:
+        for cached in (by_block, by_column):
+            cached.unpersist()
+
+
+def _iterate(by_block: DataFrame, by_column: DataFrame, state: DataFrame, tolerance: float) -> DataFrame:
+    """Flexible conjugate gradients, which allow for a preconditioner that is itself solved only nearly."""
+
+    def precondition(_: Record, entries: Rows, rows: Rows) -> Output:
+        guess = _solve_block(entries, rows, _BLOCK_ACCURACY * np.abs(rows["residual"] / rows["diagonal"]).max())
+        yield {name: rows[name] for name in _STATE} | {"guess": guess}
+
+    schema = ", ".join(f"{name} double" for name in (*_STATE[1:], "guess"))
+    direction, curvature = F.col("direction"), 1.0
     for _ in range(MAX_ITERATIONS):
-        worst, energy = state.agg(F.max(F.abs(guess)), F.sum(residual * guess)).first()
-        if not worst > tolerance:
+        guessed = map_cogroups(by_block, state, ["block"], precondition, schema, ["block", "i"], left_is_spread=True)
+        state, found = materialize_and_measure(guessed, worst="max(abs(residual / diagonal))", overlap="sum(guess * response)")
+        if not found["worst"] > tolerance:
             return state.select("i", "solution")
-        state, last_energy = state.withColumn("direction", guess + energy / last_energy * direction), energy
-        products = matrix.join(never_broadcast(state.select(F.col("i").alias("j"), "direction")), "j")
+        state = state.withColumn("direction", F.col("guess") - found["overlap"] / curvature * direction).drop("response")
+        products = by_column.join(never_broadcast(state.selectExpr("i AS j", "direction")), "j")
         responses = products.groupBy("i").agg(F.sum(F.col("entry") * direction).alias("response"))
-        state = state.join(never_broadcast(responses), "i")
-        state, measured = materialize_and_measure(state, curvature="sum(direction * response)")
-        stride = energy / measured["curvature"]
-        moved = {"solution": F.col("solution") + stride * direction, "residual": residual - stride * response}
-        state = state.withColumns(moved).drop("response")
+        state, found = materialize_and_measure(
+            state.join(never_broadcast(responses), "i"),
+            curvature="sum(direction * response)",
+            pull="sum(direction * residual)",
+        )
+        curvature, stride = found["curvature"], found["pull"] / found["curvature"]
+        solution, residual = F.col("solution") + stride * direction, F.col("residual") - stride * F.col("response")
+        state = state.withColumns({"solution": solution, "residual": residual}).drop("guess")
     raise ArithmeticError("conjugate gradients did not converge")

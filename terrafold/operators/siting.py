@@ -2,69 +2,67 @@
 
 The order of the picks looks sequential, but a lookout that beats all others with which it shares ground will
 be picked with exactly its present gain, whatever happens elsewhere. Gains never rise, so sorting all picks by
-gain restores the order. Groups of lookouts that overlap only each other are settled independently: in one task
-if they are counted and found small, otherwise by picking all local winners at once until they fall apart.
+gain restores the order.
+
+So lookouts are cut into blocks of neighbours, and each block picks in turn on its own. It defers only those whose
+fate may depend on another block, and the next pass takes these up in blocks with other borders.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid
-from terrafold.operators.graphs import MAX_TASK_ROWS, with_component
+from terrafold.operators.graphs import MAX_TASK_ROWS, in_blocks
 from terrafold.operators.ranks import running_totals
-from terrafold.operators.skew import CrowdedKeys, never_broadcast
+from terrafold.operators.skew import never_broadcast
 from terrafold.operators.squares import SQUARE
-from terrafold.session import materialize
+from terrafold.session import materialize, materialize_and_measure
 from terrafold.tasks import Output, Record, Rows, map_groups
 
 
 def choose_lookouts(views: DataFrame, min_gain: int, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """pick_no, viewer_id, new_cells and covered_cells, from rows of viewer_id, a square and its `visible` mask.
 
-    Ties go to the lowest viewer_id, and picking stops when no lookout adds `min_gain` cells.
+    Ties go to the lowest viewer_id, and picking stops when no lookout adds `min_gain` cells. A task holds at most
+    `max_rows` squares and those of one more lookout.
     """
     min_gain = max(min_gain, 1)
     square = grid.cell_id(*map(F.col, SQUARE)).alias("square")
     # `bits` are the cells that a lookout sees and that no pick covers yet.
     views = views.where("visible != 0").groupBy("viewer_id", square).agg(F.bit_or("visible").alias("bits"))
+    per_lookout = "sum(bit_count(bits)) AS gain", "min(square) AS place", "count(*) AS squares"
     picks = []
-    while True:
-        views = _contenders(materialize(views), min_gain)
-        large = CrowdedKeys(views, ["component"], max_rows)
-        small, views = large.split(views)
-        greedy = partial(_pick_in_turn, min_gain)
-        picks.append(map_groups(small, ["component"], greedy, "viewer_id long, new_cells long"))
-        if not large:
+    for step in itertools.count():
+        views = materialize(views)
+        contenders = views.groupBy("viewer_id").agg(*map(F.expr, per_lookout)).where(F.col("gain") >= min_gain)
+        contenders, found = materialize_and_measure(contenders, rows="coalesce(sum(squares), 0)")
+        blocks = in_blocks(contenders, "place", found["rows"], max_rows, step, size="squares")
+        views = views.join(never_broadcast(blocks.drop("place", "squares")), "viewer_id")
+        picked = map_groups(_with_rivals(views), ["block"], partial(_pick_in_turn, min_gain), "viewer_id long, new_cells long")
+        picks.append(materialize(picked))
+        if found["rows"] <= max_rows:
             break
-        picks.append(_local_winners(views))
         views = _left_uncovered(views, picks[-1])
     totals = {"pick_no": F.lit(1), "covered_cells": F.col("new_cells")}
     ordered = running_totals(reduce(DataFrame.unionByName, picks), [F.desc("new_cells"), F.asc("viewer_id")], totals)
     return ordered.select("pick_no", "viewer_id", "new_cells", "covered_cells")
 
 
-def _contenders(views: DataFrame, min_gain: int) -> DataFrame:
-    """The views of the lookouts that still gain enough, with their `gain` and their group, `component`.
-
-    In the graph a lookout stands at its first square, and is linked to just one rival in each of its squares.
-    """
-    lookouts = views.groupBy("viewer_id").agg(F.sum(F.bit_count("bits")).alias("gain"), F.min("square").alias("a"))
-    views = materialize(views.join(never_broadcast(lookouts.where(F.col("gain") >= min_gain)), "viewer_id"))
-    rivals = views.join(never_broadcast(views.groupBy("square").agg(F.min("a").alias("b"))), "square")
-    return materialize(with_component(views, "a", rivals.select("a", "b").distinct(), step=0).drop("a"))
-
-
-def _local_winners(views: DataFrame) -> DataFrame:
-    """The lookouts that are the best in every square they see."""
-    best = views.groupBy("square").agg(F.min(F.struct(-F.col("gain"), "viewer_id"))["viewer_id"].alias("best"))
-    contests = views.join(never_broadcast(best), "square").groupBy("viewer_id", F.col("gain").alias("new_cells"))
-    return materialize(contests.agg(F.expr("bool_and(best = viewer_id) AS won")).where("won").drop("won"))
+def _with_rivals(views: DataFrame) -> DataFrame:
+    """Add `rival_gain` and `rival_id` of the best lookout of any other block that sees each square; 0 if none does."""
+    champions = views.groupBy("square", "block").agg(F.expr("min(struct(-gain AS loss, viewer_id)) AS best"))
+    ranking = Window.partitionBy("square").orderBy("best").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first, second = (F.nth_value("best", place).over(ranking) for place in (1, 2))
+    rivals = champions.select("square", "block", F.when(F.col("best") == first, second).otherwise(first).alias("rival"))
+    joined = views.join(never_broadcast(rivals.dropna()), ["square", "block"], "left")
+    return joined.selectExpr(*views.columns, "nvl(-rival.loss, 0) AS rival_gain", "nvl(rival.viewer_id, 0) AS rival_id")
 
 
 def _left_uncovered(views: DataFrame, winners: DataFrame) -> DataFrame:
@@ -75,19 +73,28 @@ def _left_uncovered(views: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def _pick_in_turn(min_gain: int, _: Record, rows: Rows) -> Output:
-    """Lazy greedy choice: a gain is worked out again only when its lookout reaches the front of the queue."""
-    order = np.argsort(rows["viewer_id"])
+    """Lazy greedy choice: a gain is worked out again only when its lookout reaches the front of the queue.
+
+    A lookout that does not beat its best rival is deferred. It reserves its cells, which defers all who see them.
+    """
+    order = np.lexsort((rows["rival_id"], -rows["rival_gain"], rows["viewer_id"]))
     viewer_ids, starts = np.unique(rows["viewer_id"][order], return_index=True)
     square_ids, square = np.unique(rows["square"][order], return_inverse=True)
     squares, bits = np.split(square, starts[1:]), np.split(rows["bits"][order].view(np.uint64), starts[1:])
-    covered = np.zeros(len(square_ids), np.uint64)
+    rivals = list(zip(-rows["rival_gain"][order][starts], rows["rival_id"][order][starts]))
+    covered, reserved = np.zeros((2, len(square_ids)), np.uint64)
     queue, picks = sorted(zip((-rows["gain"][order][starts]).tolist(), range(len(starts)))), {}
     while queue:
         earlier, lookout = heapq.heappop(queue)
-        gain = int(np.bitwise_count(bits[lookout] & ~covered[squares[lookout]]).sum())
-        if gain == -earlier:
-            picks[lookout] = gain
-            covered[squares[lookout]] |= bits[lookout]
-        elif gain >= min_gain:
+        new = bits[lookout] & ~covered[squares[lookout]]
+        gain = int(np.bitwise_count(new).sum())
+        if gain < min_gain:
+            continue
+        if gain < -earlier:
             heapq.heappush(queue, (-gain, lookout))
+        elif (-gain, viewer_ids[lookout]) > rivals[lookout] or (new & reserved[squares[lookout]]).any():
+            reserved[squares[lookout]] |= new
+        else:
+            picks[lookout] = gain
+            covered[squares[lookout]] |= new
     yield {"viewer_id": viewer_ids[list(picks)], "new_cells": list(picks.values())}

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark import AccumulatorParam
 
+from terrafold import tasks
 from terrafold.session import build_session
 from tests import awkward
 from tests.support import Tables
@@ -54,3 +56,47 @@ def tables(request, spark) -> Tables:
     if request.param == "awkward":
         return request.getfixturevalue("awkward_tables")
     return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+
+
+@pytest.fixture
+def largest_group(spark, monkeypatch):
+    """Given a module, an accumulator of the most rows that any group of its `map_groups` has had."""
+
+    class Greatest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        def addInPlace(self, first, second):
+            return max(first, second)
+
+    def watch(module):
+        largest = spark.sparkContext.accumulator(0, Greatest())
+
+        def map_groups(frame, keys, task, *others, **options):
+            def measured(key, rows):
+                largest.add(len(rows))
+                return task(key, rows)
+
+            return tasks.map_groups(frame, keys, measured, *others, **options)
+
+        monkeypatch.setattr(module, "map_groups", map_groups)
+        return largest
+
+    return watch
+
+
+@pytest.fixture
+def calls(monkeypatch):
+    """Given a module and the name of a function in it, a list that collects the results of its calls."""
+
+    def watch(module, name: str) -> list:
+        function, results = getattr(module, name), []
+
+        def watched(*arguments, **options):
+            results.append(function(*arguments, **options))
+            return results[-1]
+
+        monkeypatch.setattr(module, name, watched)
+        return results
+
+    return watch

@@ -8,7 +8,13 @@ from terrafold.operators.graphs import NOWHERE
 from tests import brute_force
 from tests.support import assert_same_rows, frame, to_pandas
 
-in_one_task_and_in_blocks = pytest.mark.parametrize("max_rows", [10_000, 20])
+
+@pytest.fixture(params=[10_000, 20])
+def max_rows(request, largest_group):
+    """A bound that holds the whole graph or only a block of it. No task may get more rows."""
+    largest = largest_group(graphs)
+    yield request.param
+    assert 0 < largest.value <= request.param
 
 
 @pytest.fixture
@@ -23,7 +29,6 @@ def nodes(random) -> list[int]:
     return (rows * 2**26 + cols).tolist()
 
 
-@in_one_task_and_in_blocks
 @pytest.mark.parametrize("first_step", [0, 1])
 def test_components(spark, random, nodes, max_rows, first_step):
     edges = [(nodes[n], nodes[n - random.integers(0, 6)]) for n in random.integers(0, 300, 330)]
@@ -33,7 +38,6 @@ def test_components(spark, random, nodes, max_rows, first_step):
     assert_same_rows(found, [(node, min(group)) for group in expected for node in group])
 
 
-@in_one_task_and_in_blocks
 def test_paths_add_up_and_cycles_are_cut_once(spark, random, nodes, max_rows):
     following = {node: nodes[n - random.integers(1, 4)] if n % 60 > 3 else NOWHERE for n, node in enumerate(nodes)}
     for cycle in (nodes[200:270], nodes[280:282], nodes[290:291]):
@@ -52,7 +56,6 @@ def test_paths_add_up_and_cycles_are_cut_once(spark, random, nodes, max_rows):
     assert_same_rows(found, [(node, following[node], last[node], totals[node]) for node in nodes])
 
 
-@in_one_task_and_in_blocks
 def test_spill_levels(spark, random, nodes, max_rows):
     pairs = [*zip(nodes, nodes[1:]), *zip(nodes[::2], nodes[5::2]), *((node, NOWHERE) for node in nodes[::120])]
     passes = [(a, b, float(random.integers(0, 12))) for a, b in pairs]
@@ -72,3 +75,12 @@ def test_linear_systems(spark, random, max_entries):
     entries = frame(spark, 2 * halves, "i long, j long, entry double")
     given = frame(spark, [(i, load) for i, load in enumerate(loads) if load], "i long, load double")
     assert_same_rows(linear.solve(entries, given, 1e-10, max_entries), enumerate(np.linalg.solve(matrix, loads)))
+
+
+def test_a_long_chain_of_equations_takes_a_few_exchanges(spark, calls):
+    matrix = 2 * np.eye(300) - np.eye(300, k=1) - np.eye(300, k=-1)
+    entries = frame(spark, [(i, j, matrix[i, j]) for i, j in np.argwhere(matrix)], "i long, j long, entry double")
+    exchanges = calls(linear, "map_cogroups")
+    found = linear.solve(entries, frame(spark, [(7, 1.0)], "i long, load double"), 1e-7, max_entries=450)
+    assert_same_rows(found, enumerate(np.linalg.inv(matrix)[7]), atol=1e-4)
+    assert len(exchanges) <= 6

@@ -11,8 +11,21 @@ from terrafold.operators import horizon, lookouts, sightlines, siting, squares
 from terrafold.plans.viewshed import DEFAULT_VIEWPOINT, Viewpoint, visible_from
 from terrafold.queries import jobs, visibility
 from terrafold.session import materialize
+from terrafold.sources.catalog import Catalog
+from terrafold.sources.manifest import Ledger
 from tests import brute_force
-from tests.support import CELL_M, HOME_COL, HOME_ROW, H, Raster, assert_same_rows, assert_same_tiles, cell_of, frame
+from tests.support import (
+    CELL_M,
+    HOME_COL,
+    HOME_ROW,
+    H,
+    Raster,
+    assert_same_rows,
+    assert_same_tiles,
+    cell_of,
+    frame,
+    to_pandas,
+)
 
 COL, ROW = HOME_COL * 256, HOME_ROW * 256
 CELL = ["cell_col", "cell_row"]
@@ -49,6 +62,20 @@ def test_published_viewshed_has_every_ancestor(tables):
     assert base.sub(sums, fill_value=0).abs().sum() <= RAY_ERROR * sums.sum()
 
 
+def test_several_viewpoints_see_what_exact_lines_from_any_of_them_see(tables, tmp_path):
+    found, dem = to_pandas(jobs.viewshed_several_viewpoints(tables.spark, tables.folder, str(tmp_path))), tables.layer()
+    eyes = {stop: brute_force.eye_at(dem, stop.lon, stop.lat) for stop in jobs.PATROL_STOPS}
+    standing = [eye for eye in eyes.values() if np.isfinite(eye[2])]
+    sampled = found.sample(min(len(found), 20_000), random_state=0)
+    targets = sampled.cell_col.to_numpy(), sampled.cell_row.to_numpy()
+    exact = pd.concat(brute_force.sight(dem, eye, *targets, dem.at(*targets)) for eye in standing)
+    both = sampled.merge(exact.groupby(CELL).visible.max().reset_index(), on=CELL, validate="1:1")
+    assert len(found) == len(dem.data()) and (both.visible_x != both.visible_y).sum() <= RAY_ERROR * both.visible_y.sum()
+    rejected = Ledger(tables.spark, f"{tmp_path}/rejected-viewpoints").read().drop("reason")
+    assert_same_rows(rejected, [(stop.lon, stop.lat) for stop, eye in eyes.items() if not np.isfinite(eye[2])])
+    assert len(Catalog(tables.spark, f"{tmp_path}/catalog").levels("viewshed")) == 19
+
+
 def test_a_wall_hides_exactly_what_is_behind_it(spark):
     ground = np.zeros((300, 700))
     ground[:, 255] = 5
@@ -152,6 +179,17 @@ def test_siting_of_a_large_group_equals_picking_one_by_one(spark):
     assert_same_rows(siting.choose_lookouts(views, min_gain=20, max_rows=60), brute_force.greedy_cover(seen, 20))
 
 
+def test_a_chain_of_64_lookouts_takes_a_few_passes_in_bounded_blocks(spark, calls, largest_group):
+    # Each lookout overlaps the next and sees a little more than it, so each pick waits for the one before.
+    seen = {key: {(16 * key + n // 8, n % 8) for n in range(200 - key)} for key in range(64)}
+    rows = [(key, *cell) for key in seen for cell in seen[key]]
+    cells = squares.with_square(frame(spark, rows, "viewer_id long, cell_col long, cell_row long"))
+    largest, passes = largest_group(siting), calls(siting, "in_blocks")
+    found = siting.choose_lookouts(cells.selectExpr("*", "shiftleft(1L, bit) AS visible"), min_gain=20, max_rows=60)
+    assert_same_rows(found, brute_force.greedy_cover(seen, 20))
+    assert len(passes) <= 6 and largest.value < 60 + 4
+
+
 def views_of(tables, **options):
     standing = brute_force.lookouts(tables.layer(), tables.read("viewers"))
     schema = "viewer_id long, eye_col long, eye_row long, eye_z double, range_m double"
