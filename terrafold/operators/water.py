@@ -4,20 +4,23 @@ Water absorbs the laser, so it shows as holes in an elevation layer. Nodata coun
 along its row or its column; elsewhere it is the margin that was never flown. A hole is taken for water unless
 it is a small dropout or the lidar finds more ground than water in it.
 
-A long, narrow body is a river, and is cut into reaches along its main axis; a pond is a single reach. A reach
-lies at the median of its water returns, but never above its lowest bank, nor above any reach upstream.
+A long, narrow body is a river. It drains to its lowest bank, and is cut into reaches along its course; a pond is
+a single reach. A reach lies at the median of its water returns, but never above its lowest bank, nor above any
+reach upstream.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid
 from terrafold.functions.grid import BASE_ZOOM, CELL, TILE, TILE_CELLS, TILE_SIZE
 from terrafold.functions.scalars import finite_or_null, named
 from terrafold.kernels.arrays import as_grid, shifted
+from terrafold.operators import rivers
+from terrafold.operators.graphs import MAX_TASK_ROWS
 from terrafold.operators.points import GROUND, WATER
 from terrafold.operators.ranks import quantiles
 from terrafold.operators.regions import PIECE_SCHEMA, Pieces, edge_neighbours, join_pieces
@@ -29,22 +32,25 @@ from terrafold.tasks import Output, Record, Rows, map_rows
 MIN_AREA_M2 = 50.0
 MIN_RIVER_LENGTH_M = 100.0
 MIN_RIVER_ELONGATION = 4.0
-REACH_CELLS = 64
+# A river drains to where it leaves the survey, unless a bank elsewhere is lower by more than this.
+OUTLET_TOLERANCE_M = 0.5
 _MIN_RETURNS = 3
-_REACH = ["body_id", "reach"]
 
 
-def water_surfaces(tiles: DataFrame, points: DataFrame) -> DataFrame:
+def water_surfaces(tiles: DataFrame, points: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """cell_col, cell_row, body_id, kind (pond or river) and z for every nodata cell that is water."""
-    cells = _void_cells(tiles, points)
-    along = F.col("east") * F.cos("bearing") + F.col("south") * F.sin("bearing")
-    water = (
-        cells.join(broadcast_if_small(_bodies(cells)), "body_id")
-        .withColumn("position", F.when(F.col("kind") == "river", along / REACH_CELLS).otherwise(0.0))
-        .withColumn("reach", F.floor("position"))
-    )
-    z = F.col("start_z") + (F.col("position") - F.col("reach")) * (F.col("end_z") - F.col("start_z"))
-    return water.join(broadcast_if_small(_reach_levels(water)), _REACH).select(*CELL, "body_id", "kind", z.alias("z"))
+    voids = _void_cells(tiles, points, max_rows)
+    water = voids.join(broadcast_if_small(_bodies(voids)), "body_id")
+    flowing, standing = water.where("kind = 'river'"), water.where("kind = 'pond'")
+    is_outlet = grid.cell_id(*map(F.col, CELL)) == F.col("outlet")
+    courses = materialize(rivers.reaches(flowing.withColumn("is_outlet", is_outlet), max_rows))
+    ponds = standing.withColumns({"steps": F.lit(0), "reach": F.col("body_id")})
+    water = flowing.join(never_broadcast(courses.drop("toward")), CELL).unionByName(ponds)
+    water = materialize(water.select(*CELL, "body_id", "kind", "reach", "steps", "bank_z", "water_z"))
+
+    levelled = water.join(broadcast_if_small(rivers.falling_levels(courses, _caps(water), max_rows)), "reach")
+    z = f"lower_z + (upper_z - lower_z) * (steps % {rivers.REACH_STEPS}) / {rivers.REACH_STEPS}"
+    return levelled.selectExpr(*CELL, "body_id", "kind", f"{z} AS z")
 
 
 def _data_spans(tiles: DataFrame) -> DataFrame:
@@ -76,13 +82,19 @@ def _between_data(tile: PaddedTile, spans: Rows) -> np.ndarray:
     return inside
 
 
-def _void_cells(tiles: DataFrame, points: DataFrame) -> DataFrame:
-    """Every nodata cell with its hole, its offset in that hole, its lowest bank, and the returns in it."""
+def _void_cells(tiles: DataFrame, points: DataFrame, max_rows: int) -> DataFrame:
+    """Every cell of a hole with its offset in it, its lowest bank, its returns, and whether it adjoins the margin."""
 
     def label(tile: PaddedTile, spans: Rows) -> Output:
-        if pieces := Pieces(tile, np.isnan(shifted(tile.values)) & _between_data(tile, spans)):
-            banks = np.fmin.reduce(edge_neighbours(tile.values))
-            yield {**pieces.columns(), "place": pieces.split(np.arange(TILE_CELLS)), "bank_z": pieces.split(banks)}
+        inside = _between_data(tile, spans)
+        if pieces := Pieces(tile, np.isnan(shifted(tile.values)) & inside):
+            surveyed = tile.stored & np.pad(inside, 1, constant_values=True)
+            about = {
+                "place": np.arange(TILE_CELLS),
+                "bank_z": np.fmin.reduce(edge_neighbours(tile.values)),
+                "at_margin": ~edge_neighbours(surveyed).all(axis=0),
+            }
+            yield pieces.columns() | {name: pieces.split(values) for name, values in about.items()}
 
     is_water = F.col("class_code") == WATER
     returns = (
@@ -91,51 +103,46 @@ def _void_cells(tiles: DataFrame, points: DataFrame) -> DataFrame:
         .agg(F.min(F.when(is_water, F.col("z"))).alias("water_z"), F.bool_or(~is_water).alias("has_ground"))
     )
     first = grid.cell_of_id("body_id")
-    schema = f"{PIECE_SCHEMA}, place array<int>, bank_z array<double>"
+    schema = f"{PIECE_SCHEMA}, place array<int>, bank_z array<double>, at_margin array<boolean>"
     cells = (
-        join_pieces(map_padded_with(tiles, 1, _data_spans(tiles), label, schema))
-        .select(F.col("region").alias("body_id"), *TILE, F.inline(F.arrays_zip("place", "bank_z")))
-        .select("body_id", *named(grid.cell_of_place()), finite_or_null(F.col("bank_z")).alias("bank_z"))
+        join_pieces(map_padded_with(tiles, 1, _data_spans(tiles), label, schema), max_rows)
+        .select(F.col("region").alias("body_id"), *TILE, F.inline(F.arrays_zip("place", "bank_z", "at_margin")))
+        .select("body_id", "at_margin", *named(grid.cell_of_place()), finite_or_null(F.col("bank_z")).alias("bank_z"))
         .withColumns({"east": F.col("cell_col") - first["cell_col"], "south": F.col("cell_row") - first["cell_row"]})
     )
     return materialize(cells.join(never_broadcast(returns), CELL, "left"))
 
 
 def _bodies(cells: DataFrame) -> DataFrame:
-    """body_id, kind and the bearing of the main axis of the holes that are water."""
+    """body_id, kind and the id of the `outlet` cell of the holes that are water and have a bank or returns."""
     width = grid.cell_width(BASE_ZOOM)
     east, south, both = F.var_pop("east"), F.var_pop("south"), F.covar_pop("east", "south")
     # A uniform bar of length L has variance L² / 12 along its axis.
     length = width * F.sqrt(6 * (east + south + F.hypot(east - south, 2 * both)))
     area = F.count("*") * width**2
     is_river = (length >= MIN_RIVER_LENGTH_M) & (length * length >= MIN_RIVER_ELONGATION * area)
+    has_level = (F.count("bank_z") > 0) | (F.count("water_z") >= _MIN_RETURNS)
+    is_water = (area >= MIN_AREA_M2) & (F.count("water_z") >= F.count_if("has_ground")) & has_level
+    height = F.coalesce(F.col("bank_z") - OUTLET_TOLERANCE_M * F.col("at_margin").cast("int"), F.lit(np.inf))
     holes = cells.groupBy("body_id").agg(
-        ((area >= MIN_AREA_M2) & (F.count("water_z") >= F.count_if("has_ground"))).alias("is_water"),
+        is_water.alias("is_water"),
         F.when(is_river, "river").otherwise("pond").alias("kind"),
-        (F.atan2(2 * both, east - south) / 2).alias("bearing"),
+        F.min(F.struct(height, grid.cell_id(*map(F.col, CELL)).alias("cell")))["cell"].alias("outlet"),
     )
     return holes.where("is_water").drop("is_water")
 
 
-def _reach_levels(water: DataFrame) -> DataFrame:
-    """The height of the surface at the start and end of each reach that has a bank or returns to go by."""
-    returns = water.select(*_REACH, F.col("water_z").alias("value"), F.lit(1).alias("weight")).dropna()
-    medians = quantiles(returns, _REACH, [1], parts=2).where(F.col("total") >= _MIN_RETURNS)
-    reaches = water.groupBy(*_REACH).agg(F.min("bank_z").alias("bank_z")).join(never_broadcast(medians), _REACH, "left")
-    body = Window.partitionBy("body_id")
-    # Water flows towards the end at which the caps are lower on the whole.
-    rises = F.coalesce(F.covar_pop("reach", "cap").over(body) > 0, F.lit(False))
-    downstream = body.orderBy(F.when(F.col("rises"), -F.col("reach")).otherwise(F.col("reach")))
-    upper, lower = F.col("upper_z"), F.coalesce(F.lead("upper_z").over(downstream), "upper_z")
-    return (
-        reaches.withColumn("cap", F.least("bank_z", "value"))
-        .withColumn("rises", rises)
-        .withColumn("upper_z", F.min("cap").over(downstream))
-        .withColumn("upper_z", F.coalesce("upper_z", F.max("upper_z").over(body)))
-        .select(
-            *_REACH,
-            F.when(F.col("rises"), lower).otherwise(upper).alias("start_z"),
-            F.when(F.col("rises"), upper).otherwise(lower).alias("end_z"),
-        )
-        .dropna()
-    )
+def _caps(water: DataFrame) -> DataFrame:
+    """The highest level, or `cap`, that each reach's own banks and returns allow.
+
+    A reach without returns lies as far below its banks as the other reaches of its body do on average. One that
+    has no bank either is left to the reaches upstream.
+    """
+    returns = water.select("reach", F.col("water_z").alias("value"), F.lit(1).alias("weight")).dropna()
+    medians = quantiles(returns, ["reach"], [1], parts=2).where(F.col("total") >= _MIN_RETURNS)
+    extremes = F.min("bank_z").alias("bank_z"), F.max(F.greatest("bank_z", "water_z")).alias("top_z")
+    reaches = materialize(water.groupBy("body_id", "reach").agg(*extremes).join(never_broadcast(medians), "reach", "left"))
+    freeboard = F.greatest(F.avg(F.col("bank_z") - F.col("value")), F.lit(0.0))
+    bodies = reaches.groupBy("body_id").agg(freeboard.alias("freeboard"), F.max("top_z").alias("highest_z"))
+    cap = F.least("bank_z", F.coalesce("value", F.col("bank_z") - F.col("freeboard"), "highest_z"))
+    return reaches.join(never_broadcast(bodies), "body_id").select("reach", cap.alias("cap"))

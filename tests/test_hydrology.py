@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from terrafold.operators import depressions, flow, regions, voids, water
+from terrafold.operators import depressions, distances, flow, graphs, regions, voids, water
 from terrafold.queries import hydrology
 from tests import brute_force
 from tests.brute_force import FOUR, around
@@ -77,6 +77,14 @@ def test_runoff_accumulated_block_by_block(spark, valley):
     assert_same_rows(flow.flow_accumulation(valley.frame(spark), max_rows=60), brute_force.flow(valley.data()))
 
 
+def test_a_flat_32_tiles_long_takes_three_exchanges(spark, calls):
+    canal = np.pad(np.zeros((1, 32 * 256 - 2)), 1, constant_values=5)
+    canal[1, 1] = -1
+    raster, exchanges = Raster.of(canal), calls(distances, "map_cogroups")
+    assert_same_rows(flow.flow_accumulation(raster.frame(spark)), brute_force.flow(raster.data()))
+    assert len(exchanges) == 3
+
+
 def test_every_filled_cell_is_the_mean_of_its_neighbours(tables):
     found, dem = tables.run(hydrology.fill_voids_smooth), tables.layer()
     assert len(found) == sum(hole[2] for hole in expected_holes(dem) if hole[-1] is not None)
@@ -114,6 +122,40 @@ def test_ponds_are_level_and_rivers_fall(spark):
     np.testing.assert_allclose(profile, 20 + np.arange(700) / 200, atol=0.4)
 
 
+# Rivers as lines of (column, row, height of the banks), each running downstream.
+COURSES = {
+    "U-bend": [[(20, 40, 20), (470, 40, 17.3), (470, 140, 16.7), (20, 140, 14)]],
+    "S-bend": [[(20, 200, 20), (470, 200, 18.2), (470, 270, 17.9), (30, 270, 16.1), (30, 340, 15.8), (470, 340, 14)]],
+    "confluence": [[(20, 400, 20), (330, 470, 17), (470, 470, 16)], [(20, 540, 18.5), (330, 470, 17), (470, 470, 16)]],
+    "island": [
+        [(20, 600, 20), (90, 600, 19.5), (400, 600, 17.5), (470, 600, 17)],
+        [(20, 600, 20), (90, 600, 19.5), (150, 655, 19.1), (340, 655, 17.9), (400, 600, 17.5)],
+    ],
+}
+
+
+def test_rivers_fall_along_their_course_and_none_is_held_by_one_task(spark, largest_group):
+    def traced(line: list[tuple]) -> np.ndarray:
+        return np.vstack([np.linspace(a, b, int(math.dist(a[:2], b[:2])) // 4) for a, b in zip(line, line[1:])])
+
+    centre_lines = [(name, traced(line)) for name, lines in COURSES.items() for line in lines]
+    rows, cols = np.ogrid[:700, :500]
+    ground, nearest = np.zeros((700, 500)), np.full((700, 500), np.inf)
+    for col, row, bank in np.vstack([line for _, line in centre_lines]):
+        squared = (cols - col) ** 2 + (rows - row) ** 2
+        ground[squared < nearest], nearest = bank, np.minimum(nearest, squared)
+    ground[nearest < 64] = np.nan
+
+    largest, no_points = largest_group(graphs), frame(spark, [], "x double, y double, z double, class_code int")
+    found = to_pandas(water.water_surfaces(Raster.of(ground).frame(spark), no_points, max_rows=30))
+    assert len(found) == (nearest < 64).sum() and set(found.kind) == {"river"} and largest.value <= 30
+    ground[found.cell_row - HOME_ROW * 256, found.cell_col - HOME_COL * 256] = found.z
+    for name, line in centre_lines:
+        surface = ground[line[:, 1].round().astype(int), line[:, 0].round().astype(int)]
+        assert np.diff(surface).max() <= 1e-9, name
+        np.testing.assert_allclose(surface, line[:, 2], atol=0.5, err_msg=name)
+
+
 def test_water_lies_below_its_banks(sample_tables):
     found, dem = sample_tables.run(hydrology.flatten_water_surfaces), sample_tables.layer()
     assert set(found.kind) == {"pond", "river"} and np.isnan(dem.at(found.cell_col, found.cell_row)).all()
