@@ -39,7 +39,7 @@ def quantiles(
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[str, Column]) -> DataFrame:
-    """Add the running total of each amount over the whole frame, in an `order` that has no ties.
+    """Add the running total of each amount over the whole frame, in an `order` that only equal rows tie in.
 
     The frame is cut into ranges of that order, and each range starts from the totals of the ranges before it.
     The only window without partitions runs over one row per range.
@@ -49,7 +49,7 @@ def running_totals(rows: DataFrame, order: Sequence[Column], amounts: Mapping[st
     ranged = materialize(in_order.withColumn("range", F.spark_partition_id()))
     sums = ranged.groupBy("range").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     offsets = sums.withColumns({name: F.sum(name).over(Window.orderBy("range")) - F.col(name) for name in amounts})
-    within = Window.partitionBy("range").orderBy(*order)
+    within = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.col(name) + F.sum(amount).over(within) for name, amount in amounts.items()}
     return ranged.join(broadcast_if_small(offsets, ranges), "range").withColumns(totals).drop("range")
 

@@ -22,6 +22,7 @@ def write_all(folder) -> None:
         folder,
         lidar_points=lidar_points(),
         las_files=las_files(),
+        las_second_delivery=las_second_delivery(),
         raster_tiles=raster_tiles(),
         layer_attributes=layer_attributes(),
         color_ramps=color_ramps(),
@@ -181,6 +182,27 @@ def las_files() -> list[tuple]:
     return [(n - 2, f"{names[n % len(names)]}{n or ''}", moment(7 * n), content) for n, content in enumerate(contents)]
 
 
+def las_second_delivery() -> list[tuple]:
+    random = np.random.default_rng(7)
+    strip = np.column_stack([*near(random.uniform(TILE_M + 5, TILE_M + 60, 60), random.uniform(5, 70, 60)), [19.0] * 60])
+    south = np.column_stack([random.uniform(334_000, 334_050, 30), random.uniform(6_252_000, 6_252_050, 30), [8.0] * 30])
+    text = b'PROJCS["made up",GEOGCS["x",AUTHORITY["EPSG","4326"]],AUTHORITY["EPSG","32756"]]\0AUTHORITY["EPSG","3857"]'
+    wide = {"minor": 4, "point_format": 8, "record_length": 38, "tail": bytes([1, 200, 0xC9, 0xFF, 70])}
+    contents = [
+        las_bytes(strip, {3072: 3857}, tail=bytes([44, 1, 0b11_011_010, 0b101_00110])),
+        las_bytes([(*near(9 * TILE_M + n, 5), 1.0) for n in (5, 9)], {3072: 3857}),
+        las_bytes(south, text=text, **wide),
+        las_bytes(south, {1024: 1}, text=text),
+        las_bytes(south, {3072: 32733}, text=text, point_format=5, record_length=63),
+        las_bytes(south, {3072: 2263}, text=text, **wide),
+        las_bytes(south, text=b"LOCAL_CS[]\0", **wide),
+        las_bytes(south, text=text, **wide | {"record_length": 29}),
+        las_bytes(south, text=text, **wide | {"point_format": 11}),
+        None,
+    ]
+    return [(n, f"{n}.las", moment(900 + n), content) for n, content in enumerate(contents)]
+
+
 def dem_patches() -> list[tuple]:
     def patch(patch_id, east, south, n_cols, n_rows, value, surveyed, received, count=None):
         cells = [value + n / 64 if n % 7 != 3 else NAN for n in range(n_cols * n_rows if count is None else count)]

@@ -176,11 +176,18 @@ def assert_same_tiles(found: DataFrame | Raster, expected: Raster, atol: float =
         np.testing.assert_allclose(found.tiles[key], values, atol=atol, rtol=0, err_msg=str(key))
 
 
-def las_bytes(points, keys=None, minor=2, point_format=0, record_length=20, scale=0.001, box=None) -> bytes:
-    """A LAS file of (x, y, z) rows. `keys` maps GeoTIFF keys to values; another record comes before them."""
+def las_bytes(
+    points, keys=None, minor=2, point_format=0, record_length=20, scale=0.001, box=None, text=None, tail=b""
+) -> bytes:
+    """A LAS file of (x, y, z) rows, each followed by `tail`.
+
+    `keys` maps GeoTIFF keys to values, and `text` is a coordinate system as text; another record comes before them.
+    """
     points = np.reshape(np.asarray(points, float), (-1, 3))
     offsets, scales = np.floor(points[0]) if len(points) else np.zeros(3), np.array([scale, scale, 0.01])
     variable = [struct.pack("<18xHH32x", 7, 5) + b"notes"]
+    if text is not None:
+        variable.append(struct.pack("<18xHH32x", 2112, len(text)) + text)
     if keys is not None:
         entries = [(1, 1, 0, len(keys)), *((key, 0, 1, value) for key, value in keys.items())]
         body = b"".join(struct.pack("<4H", *entry) for entry in entries)
@@ -194,7 +201,7 @@ def las_bytes(points, keys=None, minor=2, point_format=0, record_length=20, scal
         box = np.stack([points.max(axis=0), points.min(axis=0)]).T.ravel() if len(points) else np.zeros(6)
     struct.pack_into("<12d", header, 131, *scales, *offsets, *box)
     stored = np.rint((points - offsets) / scales).astype(int)
-    records = (struct.pack("<3i", *point).ljust(record_length, b"\xff") for point in stored)
+    records = ((struct.pack("<3i", *point) + tail).ljust(record_length, b"\xff") for point in stored)
     return b"".join([header, *variable, *records])
 
 

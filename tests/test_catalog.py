@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from terrafold import storage
+from terrafold.operators.distribution import adaptive_histogram
 from terrafold.operators.tiles import as_level
-from terrafold.plans import publish, update
+from terrafold.plans import publish, update, viewshed
 from terrafold.sources.catalog import Catalog
 from terrafold.sources.tables import SCHEMAS
 from tests import brute_force
@@ -147,3 +148,41 @@ def test_an_unfinished_zoom_is_invisible_and_finished_ones_are_not_redone(spark,
     assert restarted.levels()[2:] == finished and restarted.read("dem", 1).count() == 2
     assert [folder.rpartition("/")[2] for folder in restarted.obsolete_folders()] == ["zoom=1"]
     assert restarted.attribute("dem", 0, "histogram") == {"buckets": [{"value": 1, "count": 2**17}]}
+
+
+def test_the_published_histogram_of_continuous_heights_is_that_of_the_layer(spark, catalog):
+    random = np.random.default_rng(1)
+    tiles = Raster({(5000 * n, 70 * n % 128): random.normal(n, 3, (256, 256)) for n in range(8)}).frame(spark)
+    publish.publish_layer(catalog, tiles, "dem", 18)
+    expected = adaptive_histogram(as_level(tiles, "dem", 18)).first().buckets
+    assert catalog.attribute("dem", 0, "histogram")["buckets"] == [bucket.asDict() for bucket in expected]
+
+
+def test_reports_and_histograms_read_no_cells(catalog, capsys):
+    write(catalog, Raster.of(np.array([[1, 2, 6, np.inf]]), 0, 0))
+    assert tuple(catalog.statistics().first()) == ("dem", 3, 0, 0, 3, 1, 3, 6)
+    for report in (catalog.statistics(), publish.histogram_attributes(catalog, catalog.levels())):
+        report.explain("formatted")
+        assert "cells:array" not in capsys.readouterr().out
+
+
+def test_folders_hold_several_files_of_disjoint_stretches_and_may_differ_in_size(spark, catalog, tmp_path):
+    write(catalog, flat(1.0, (9, 9)), "fine", 5)
+    coarse = Catalog(spark, catalog.folder, block_bits=4)
+    write(coarse, flat(2.0, *itertools.product((0, 7, 9, 15, 16), (1, 9))), "coarse", 5)
+    files = list(tmp_path.glob("tiles/*/layer=coarse*/*/*/*.parquet"))
+    curve = sum(sorted(pq.ParquetFile(path).read(["z_index"])[0].to_pylist() for path in files), [])
+    assert (len({path.parent for path in files}), len(files)) == (2, 6) and curve == sorted(curve)
+    wanted = frame(spark, [(9, 9)], "tile_col long, tile_row long")
+    assert sorted(row.mean_z for row in reopened(coarse).statistics(only=wanted).collect()) == [1, 2]
+
+
+def test_an_eye_is_placed_from_its_own_block_alone(catalog, tmp_path, monkeypatch):
+    write(catalog, flat(7.0, (1, 3), (6, 3), (1, 7)))
+    for path in set(tmp_path.rglob("block=*/*.parquet")) - set(tmp_path.rglob("block=2/*.parquet")):
+        path.write_bytes(b"a corrupt file, made up for the test")
+    eyes = []
+    monkeypatch.setattr(viewshed.horizon, "viewshed", lambda _, found: eyes.extend(found))
+    monkeypatch.setattr(viewshed, "publish_layer", lambda *_, replace: None)
+    viewshed.publish_viewshed(catalog, [viewshed.DEFAULT_VIEWPOINT] * 2 + [viewshed.Viewpoint(0, 99)], zoom=3)
+    assert [eye.z for eye in eyes] == [8.5]

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
-from terrafold.operators import heights, parcels, points
+from terrafold.operators import boxes, distribution, heights, parcels, points
 from terrafold.operators.skew import CrowdedKeys, broadcast_if_small
 from terrafold.queries import inputs, layers
 from terrafold.queries import parcels as parcel_queries
@@ -52,6 +52,27 @@ def test_points_that_crowd_on_one_cell_are_split_between_tasks(spark, plan, awkw
         assert "skew=true" in plan(normalised)
 
 
+def test_a_box_over_a_million_tiles_has_no_hot_key(spark):
+    tiles = spark.range(1_000_000).selectExpr("id % 1000 AS tile_col", "id div 1000 AS tile_row")
+    corners = [(0, 0, 255_999, 255_999), (300, 300, 310, 310)]
+    both = spark.createDataFrame(corners, "first_col long, first_row long, last_col long, last_row long")
+    per_key = boxes.nearby_tiles(both, tiles).groupBy("scale", "block_col", "block_row", "share").count().toPandas()
+    assert set(per_key.scale) == {0, 9} and per_key["count"].max() < 1.1 * boxes.TILES_PER_KEY
+    assert per_key["count"].sum() == 1_000_001
+
+
+def test_exact_quantiles_read_each_tile_once(spark, awkward_tables):
+    tiles, read = read_table(spark, awkward_tables.folder, "raster_tiles"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert distribution.quantile_breaks(tiles.mapInArrow(counted, tiles.schema)).collect()
+    assert read.value == tiles.count()
+
+
 def test_a_sample_is_cut_down_before_its_shuffle(spark, plan, awkward_tables):
     assert "row_number(), 200, Partial" in plan(point_queries.sample_points_for_preview(spark, awkward_tables.folder))
 
