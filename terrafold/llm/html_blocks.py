@@ -20,14 +20,14 @@ from terrafold.llm.batches import Words
 ROLES = {
     "article": ("article", "article post entry story"),
     "main": ("main", "main content body text prose"),
-    "menu": ("nav menu", "nav navbar navigation topnav subnav menu menubar breadcrumb crumb pagination pager toolbar skip"),
-    "header": ("header", "header masthead topbar banner logo"),
-    "footer": ("footer", "footer foot copyright legal contentinfo colophon imprint"),
+    "menu": ("nav menu", "nav navbar navi navigation menu breadcrumb crumb pagination pager toolbar skip"),
+    "header": ("header", "header hdr masthead topbar banner logo"),
+    "footer": ("footer", "footer ftr foot copyright legal contentinfo colophon imprint"),
     "sidebar": ("aside", "sidebar side aside widget complementary related recommended popular trending rail teaser"),
     "notice": ("dialog", "cookie consent gdpr notice notification alert modal popup overlay dialog disclaimer paywall"),
-    "advert": ("", "ad adv advert advertisement advertising adsbygoogle adslot adbox sponsor sponsored promo promotion"),
+    "advert": ("", "ad adv advert adsbygoogle adslot adbox adunit sponsor promo werbung anzeige publicite publicidad"),
     "form": ("form button label select", "form newsletter subscribe subscription signup login search"),
-    "comments": ("", "comment commentlist reply replies respond response discussion disqus reaction feedback"),
+    "comments": ("", "comment cmt reply replies respond response discussion disqus feedback kommentar comentario"),
     "extras": ("", "share sharing social tags byline meta"),
     "hidden": ("head svg object canvas audio video", "hidden"),
 }
@@ -71,6 +71,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# The words that also count when they are run together with others, as in "topnav" or "cookiebar".
+_COMPOUND = re.compile("^nav|nav$|menu|header|footer|sidebar|cookie|advert|sponsor|^promo|comment(?!ary)|kommentar")
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
 
@@ -164,7 +166,8 @@ def _announced_roles(attributes: str) -> int:
         name, value = name.lower(), "".join(quoted)
         if name in ("class", "id", "role", "itemprop"):
             for word in map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", value))):
-                bits |= _NAME_BITS.get(word) or _NAME_BITS.get(word.removesuffix("s"), 0)
+                for form in (word, word.removesuffix("s"), *_COMPOUND.findall(word)):
+                    bits |= _NAME_BITS.get(form, 0)
         elif name == "hidden" or name == "style" and re.search(r"display:\s*none|visibility:\s*hidden", value):
             bits |= ROLE_BITS["hidden"]
     return bits
