@@ -45,9 +45,16 @@ class Fan:
         """A view, indexed by u and v, of a square of the tile's own cells."""
         return self._turned(square)[-len(self.u) :]
 
-    def steepest_rises(self) -> np.ndarray:
-        """What the tile adds to each ray's horizon. Samples past its last cell centre count for the next tile."""
-        return self._ray_rises(self._positions <= self.v[-1]).max(axis=0)
+    def inner_rises(self) -> np.ndarray:
+        """What the ground between the tile's own cell centres adds to each ray's horizon."""
+        return self._ray_rises((self._positions >= self.v[0]) & (self._positions <= self.v[-1])).max(axis=0)
+
+    def seam_rises(self) -> np.ndarray:
+        """What the ground between the tile's first cell centres and those of its neighbour adds."""
+        step, ray = np.nonzero((self._positions > self.v[0] - 1) & (self._positions < self.v[0]))
+        rises = np.full(len(self.rays), -np.inf)
+        np.fmax.at(rises, ray, self._rises(self.u[step], self._positions[step, ray]))
+        return rises
 
     def visible(self, entering: np.ndarray) -> np.ndarray:
         """Which cells, by u and v, lie in this octant and reach the horizon, given that of each entering ray.

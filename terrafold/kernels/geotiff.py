@@ -74,7 +74,8 @@ def encode(sheet: Sheet) -> bytes:
     for name, (tag, kind) in _TAGS.items():
         values = np.array(fields[name], _TYPES[kind]).ravel()
         fits = values.nbytes <= 4
-        entries.append(_ENTRY.pack(tag, kind, len(values), values.tobytes() if fits else struct.pack("<I", len(content))))
+        value_or_offset = values.tobytes() if fits else struct.pack("<I", len(content))
+        entries.append(_ENTRY.pack(tag, kind, len(values), value_or_offset))
         content += b"" if fits else values.tobytes()
     _HEADER.pack_into(content, 0, b"II", 42, len(content))
     return b"".join([content, struct.pack("<H", len(entries)), *entries, bytes(4)])

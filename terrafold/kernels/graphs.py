@@ -72,7 +72,7 @@ def label_regions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def spread_steps(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Lower each cell's `known` steps, or `UNREACHED`, to one more than those of any of its 8 neighbours of equal value."""
+    """Lower each cell's `known` steps, or `UNREACHED`, to one more than any of its 8 neighbours of equal value has."""
     # The frame has no steps to lose, so nothing spreads into it.
     framed = np.pad(known.astype(np.int32), 1)
     z, steps, offsets = np.pad(values, 1).ravel(), framed.ravel(), np.array(EIGHT_NEIGHBOURS) @ (framed.shape[1], 1)

@@ -141,7 +141,8 @@ def spill_levels(
         return _merge_in_blocks(outgoing, rows, max_rows, step).selectExpr("node", "floor AS level")
     # Blocks stop gaining once the lowest passes mostly lead out of them.
     gaining = rows < 0.75 * rows_before
-    merged = materialize(_merge_in_blocks(outgoing, rows, max_rows, step) if gaining else _merge_once(outgoing, max_rows))
+    merged = _merge_in_blocks(outgoing, rows, max_rows, step) if gaining else _merge_once(outgoing, max_rows)
+    merged = materialize(merged)
     # The next step sees only the anchors, with the passes of all nodes that merged into them.
     for end in "ab":
         anchors = never_broadcast(merged.select("node", "anchor").toDF(end, "anchor"))

@@ -3,7 +3,8 @@
 Rays fan out from the eye. A ray's *horizon* is the steepest rise, in metres per step, of the terrain so far,
 and a cell is visible if its own rise reaches the horizon between the two rays beside it.
 
-1. Each tile reports the steepest rise that it adds to each ray crossing it.
+1. Each tile reports the steepest rise that it adds to each ray crossing it. That is done where the tile is read;
+   only its rim is shuffled, to meet its neighbours' and account for the seams between them.
 2. A running maximum along each ray, one window function, gives the horizon with which it enters each tile.
 3. Each tile follows its rays again from there and judges its cells.
 
@@ -20,22 +21,22 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrafold.functions.grid import TILE, TILE_SIZE
+from terrafold.functions.grid import AXIS_CELLS, TILE, TILE_SIZE
 from terrafold.functions.scalars import each_between
-from terrafold.kernels.arrays import shifted
+from terrafold.kernels.arrays import FOUR_NEIGHBOURS, as_grid, shifted
 from terrafold.kernels.fans import OCTANTS, Fan, fans
 from terrafold.operators.skew import never_broadcast
-from terrafold.operators.tiles import TILES_SCHEMA, PaddedTile, map_padded, map_padded_with
+from terrafold.operators.tiles import TILES_SCHEMA, PaddedTile, map_padded_with
 from terrafold.session import materialize_and_count
-from terrafold.tasks import Output, Rows
+from terrafold.tasks import Output, Record, Rows, map_groups, map_rows
 
 MIN_DENSITY = 11
 EXACT_STEPS = 8
 _RAY = ["fan", "density", "ray"]
 # A ray's passage through a tile: where the tile ends, the rise that it adds, and what it adds to the next ray.
-_CROSSING_SCHEMA = (
-    "tile_col long, tile_row long, fan int, density int, ray long, u long, v long, rise double, beside double"
-)
+_CROSSING_SCHEMA = "fan int, density int, ray long, u long, v long, rise double, beside double"
+_PADDED = TILE_SIZE + 2
+_RIM = np.argwhere(np.pad(np.zeros((TILE_SIZE - 2,) * 2), 1, constant_values=1)).T
 
 
 @dataclass(frozen=True)
@@ -50,38 +51,58 @@ class Eye:
 def viewshed(tiles: DataFrame, eyes: Sequence[Eye], min_density: int = MIN_DENSITY) -> DataFrame:
     """The same tiles with 1 in each data cell that any eye sees and 0 in the others. Nodata hides nothing."""
 
-    def fans_of(tile: PaddedTile) -> Iterator[tuple[int, Fan]]:
+    def fans_of(tile: Record | PaddedTile, padded: np.ndarray) -> Iterator[tuple[int, Fan]]:
         for eye_no, eye in enumerate(eyes):
             top, left = tile.tile_row * TILE_SIZE - eye.cell_row, tile.tile_col * TILE_SIZE - eye.cell_col
-            for fan in fans(tile.values - eye.z, top, left, min_density):
+            for fan in fans(padded - eye.z, top, left, min_density):
                 yield eye_no * len(OCTANTS) + fan.octant, fan
 
-    def report(tile: PaddedTile) -> Output:
-        for number, fan in fans_of(tile):
-            rise = fan.steepest_rises()
-            place = {"fan": number, "density": fan.density, "u": fan.u[-1], "v": fan.v[-1]}
-            yield {**place, "ray": fan.rays, "rise": rise, "beside": np.r_[rise[1:], -np.inf]}
+    def report_tile(tile: Record) -> Output:
+        values = as_grid(tile.cells)
+        for number, fan in fans_of(tile, np.pad(values, 1, constant_values=np.nan)):
+            yield _crossings(number, fan, fan.inner_rises())
+        for row_step, col_step in ((0, 0), *FOUR_NEIGHBOURS):
+            # As the addressee counts them, in its padded grid.
+            rows, cols = _RIM + [[1 - row_step * TILE_SIZE], [1 - col_step * TILE_SIZE]]
+            near = (np.minimum(rows, cols) >= 0) & (np.maximum(rows, cols) < _PADDED)
+            address = {"tile_col": tile.tile_col + col_step, "tile_row": tile.tile_row + row_step}
+            yield {**address, "places": (rows * _PADDED + cols)[near], "heights": values[*_RIM[:, near]]}
+
+    def report_seams(tile: Record, rims: Rows) -> Output:
+        padded = np.full((_PADDED, _PADDED), np.nan)
+        padded.flat[rims["places"]] = rims["heights"]
+        for number, fan in () if np.isnan(shifted(padded)).all() else fans_of(tile, padded):
+            yield _crossings(number, fan, fan.seam_rises())
 
     def judge(tile: PaddedTile, entering: Rows) -> Output:
         seen = np.zeros((TILE_SIZE, TILE_SIZE), bool)
         for eye in eyes:
             if (eye.cell_col // TILE_SIZE, eye.cell_row // TILE_SIZE) == (tile.tile_col, tile.tile_row):
                 seen[eye.cell_row % TILE_SIZE, eye.cell_col % TILE_SIZE] = True
-        for number, fan in fans_of(tile):
+        for number, fan in fans_of(tile, tile.values):
             horizon, own = np.full(len(fan.rays), -np.inf), entering["fan"] == number
             horizon[entering["ray"][own] - fan.rays[0]] = entering["horizon"][own]
             fan.cells(seen)[...] |= fan.visible(horizon)
         yield {"cells": np.where(np.isnan(shifted(tile.values, collar=EXACT_STEPS)), np.nan, seen)}
 
-    reports = map_padded(tiles, 1, report, _CROSSING_SCHEMA)
-    crossings, with_denser_rays = materialize_and_count(reports, f"density > {min_density}")
+    schema = f"tile_col long, tile_row long, {_CROSSING_SCHEMA}, places array<int>, heights array<double>"
+    reports, with_denser_rays = materialize_and_count(map_rows(tiles, report_tile, schema), f"density > {min_density}")
+    rims = reports.dropna(subset="places").select(*TILE, "places", "heights")
+    seams = map_groups(rims, TILE, report_seams, _CROSSING_SCHEMA).where(F.greatest("rise", "beside") > -np.inf)
+    crossings = reports.dropna(subset="ray").drop("places", "heights").unionByName(seams, allowMissingColumns=True)
     if with_denser_rays:
         crossings = crossings.unionByName(_inherited_rises(crossings, min_density), allowMissingColumns=True)
-    before = Window.partitionBy(*_RAY).orderBy("u", "v").rowsBetween(Window.unboundedPreceding, -1)
+    along = F.col("u") * 4 * AXIS_CELLS + F.coalesce("v", F.lit(0))
+    before = Window.partitionBy(*_RAY).orderBy(along).rangeBetween(Window.unboundedPreceding, -1)
     entering = crossings.select(*TILE, "fan", "ray", F.max("rise").over(before).alias("horizon")).dropna()
     return map_padded_with(tiles, EXACT_STEPS, entering, judge, TILES_SCHEMA)
 
 
+def _crossings(number: int, fan: Fan, rises: np.ndarray) -> dict:
+    place = {"fan": number, "density": fan.density, "u": fan.u[-1], "v": fan.v[-1]}
+    return {**place, "ray": fan.rays, "rise": rises, "beside": np.r_[rises[1:], -np.inf]}
+
+
 def _inherited_rises(crossings: DataFrame, min_density: int) -> DataFrame:
     """For each ray, what lies nearer to the eye, where rays are sparser: read off between the two beside it."""
     totals = crossings.groupBy(*_RAY).agg(F.max("rise").alias("rise"), F.max("beside").alias("beside"))

@@ -27,12 +27,13 @@ def solve(matrix: DataFrame, loads: DataFrame, tolerance: float, max_entries: in
     several, that is the preconditioner, so the exchanges grow with the ties between blocks and not with their size.
     """
     matrix, entry_count = materialize_and_count(matrix.groupBy("i", "j").agg(F.sum("entry").alias("entry")))
-    equations = matrix.groupBy("i").agg(F.expr("sum(if(i = j, entry, NULL)) AS diagonal"), F.count("*").alias("entries"))
+    diagonal = F.expr("sum(entry) FILTER (WHERE i = j) AS diagonal")
+    equations = matrix.groupBy("i").agg(diagonal, F.count("*").alias("entries"))
     totals = loads.groupBy("i").agg(F.sum("load").alias("residual"))
     unknowns = equations.join(never_broadcast(totals), "i", "left").fillna({"residual": 0.0})
     if entry_count > max_entries:
         filled = running_totals(unknowns, [F.col("i")], {"filled": F.col("entries")})
-        return _solve_in_blocks(matrix, filled.withColumn("block", F.expr(f"(filled - 1) div {max_entries}")), tolerance)
+        return _solve_in_blocks(matrix, filled.selectExpr("*", f"(filled - 1) div {max_entries} AS block"), tolerance)
 
     def solve_whole(_: Record, entries: Rows, rows: Rows) -> Output:
         yield {"i": rows["i"], "solution": _solve_block(entries, rows, tolerance)}
@@ -81,10 +82,13 @@ def _iterate(by_block: DataFrame, by_column: DataFrame, state: DataFrame, tolera
     direction, curvature = F.col("direction"), 1.0
     for _ in range(MAX_ITERATIONS):
         guessed = map_cogroups(by_block, state, ["block"], precondition, schema, ["block", "i"], left_is_spread=True)
-        state, found = materialize_and_measure(guessed, worst="max(abs(residual / diagonal))", overlap="sum(guess * response)")
+        state, found = materialize_and_measure(
+            guessed, worst="max(abs(residual / diagonal))", overlap="sum(guess * response)"
+        )
         if not found["worst"] > tolerance:
             return state.select("i", "solution")
-        state = state.withColumn("direction", F.col("guess") - found["overlap"] / curvature * direction).drop("response")
+        conjugate = F.col("guess") - found["overlap"] / curvature * direction
+        state = state.withColumn("direction", conjugate).drop("response")
         products = by_column.join(never_broadcast(state.selectExpr("i AS j", "direction")), "j")
         responses = products.groupBy("i").agg(F.sum(F.col("entry") * direction).alias("response"))
         state, found = materialize_and_measure(

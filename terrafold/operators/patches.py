@@ -12,6 +12,8 @@ from terrafold.operators.tiles import CELLS_SCHEMA, with_place
 from terrafold.session import task_count
 from terrafold.tasks import Output, Record, Rows, map_cogroups
 
+RANK = ["surveyed_at", "patch_id", "z"]
+
 
 def _defect() -> Column:
     n_cols, n_rows = F.col("n_cols").cast("long"), F.col("n_rows").cast("long")
@@ -28,18 +30,18 @@ def invalid(patches: DataFrame) -> DataFrame:
     return patches.withColumn("reason", _defect()).dropna(subset="reason")
 
 
-def winning_offers(patches: DataFrame) -> DataFrame:
-    """Per cell for which a valid patch has a finite value: the surveyed_at, patch_id and z that win it.
-
-    The latest surveyed_at wins, null being the oldest, and then the highest patch_id. Works on streams too.
-    """
+def all_offers(patches: DataFrame) -> DataFrame:
+    """The cell, surveyed_at, patch_id and z of every finite value of a valid patch. Works on streams too."""
     # A patch becomes thousands of rows, so patches are spread evenly before that, wherever they pile up.
     valid = patches.where(_defect().isNull()).repartition(task_count(patches.sparkSession))
-    offers = valid.select("*", F.posexplode("cells").alias("place", "z"))
-    cell_col = F.expr("first_col + place % n_cols AS cell_col")
-    cell_row = F.expr("first_row + place DIV n_cols AS cell_row")
-    winner = F.max(F.struct("surveyed_at", "patch_id", "z")).alias("winner")
-    return offers.where(is_finite(F.col("z"))).groupBy(cell_col, cell_row).agg(winner).select(*CELL, "winner.*")
+    values = valid.select("*", F.posexplode("cells").alias("place", "z")).where(is_finite(F.col("z")))
+    cell = "first_col + place % n_cols AS cell_col", "first_row + place DIV n_cols AS cell_row"
+    return values.selectExpr(*cell, *RANK)
+
+
+def winning_offers(offers: DataFrame) -> DataFrame:
+    """The offer that wins each cell: the latest surveyed_at, null being the oldest, and then the highest patch_id."""
+    return offers.groupBy(*CELL).agg(F.max(F.struct(*RANK)).alias("winner")).select(*CELL, "winner.*")
 
 
 def apply_offers(tiles: DataFrame, offers: DataFrame, keep_untouched: bool = False) -> DataFrame:

@@ -39,7 +39,8 @@ def reaches(cells: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
         ringed = from_outlets(tile, distances.known_steps(tile, tile.values.shape, 1, edges))
         steps, way = shifted(ringed), np.argmin([shifted(ringed, *step) for step in EIGHT_NEIGHBOURS], axis=0)
         next_cell = cell_columns(tile, *(np.indices((TILE_SIZE, TILE_SIZE)) + np.transpose(EIGHT_NEIGHBOURS)[:, way]))
-        about = {"place": np.arange(TILE_CELLS), "steps": steps, "toward": np.where(steps, grid.cell_id(**next_cell), NOWHERE)}
+        toward = np.where(steps > 0, grid.cell_id(**next_cell), NOWHERE)
+        about = {"place": np.arange(TILE_CELLS), "steps": steps, "toward": toward}
         # Neighbours are at most one step apart, so two runs of the same parity never touch.
         for parity in (0, 1):
             if pieces := Pieces(tile, (steps < UNREACHED) & (steps // REACH_STEPS % 2 == parity)):
@@ -48,7 +49,8 @@ def reaches(cells: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
 
     tiles = materialize(from_cells(cells.select(*CELL, F.col("is_outlet").cast("double")), "is_outlet"))
     edges = distances.settle(map_padded(tiles, 1, estimate, distances.ESTIMATE_SCHEMA))
-    pieces = map_padded_with(tiles, 1, edges, cut, f"{PIECE_SCHEMA}, place array<int>, steps array<int>, toward array<long>")
+    schema = f"{PIECE_SCHEMA}, place array<int>, steps array<int>, toward array<long>"
+    pieces = map_padded_with(tiles, 1, edges, cut, schema)
     each = join_pieces(pieces, max_rows).select("region", *TILE, F.inline(F.arrays_zip("place", "steps", "toward")))
     return each.select(*named(grid.cell_of_place()), "steps", "toward", F.col("region").alias("reach"))
 

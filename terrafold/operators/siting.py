@@ -45,7 +45,8 @@ def choose_lookouts(views: DataFrame, min_gain: int, max_rows: int = MAX_TASK_RO
         contenders, found = materialize_and_measure(contenders, rows="coalesce(sum(squares), 0)")
         blocks = in_blocks(contenders, "place", found["rows"], max_rows, step, size="squares")
         views = views.join(never_broadcast(blocks.drop("place", "squares")), "viewer_id")
-        picked = map_groups(_with_rivals(views), ["block"], partial(_pick_in_turn, min_gain), "viewer_id long, new_cells long")
+        greedy = partial(_pick_in_turn, min_gain)
+        picked = map_groups(_with_rivals(views), ["block"], greedy, "viewer_id long, new_cells long")
         picks.append(materialize(picked))
         if found["rows"] <= max_rows:
             break
@@ -58,7 +59,7 @@ def choose_lookouts(views: DataFrame, min_gain: int, max_rows: int = MAX_TASK_RO
 def _with_rivals(views: DataFrame) -> DataFrame:
     """Add `rival_gain` and `rival_id` of the best lookout of any other block that sees each square; 0 if none does."""
     champions = views.groupBy("square", "block").agg(F.expr("min(struct(-gain AS loss, viewer_id)) AS best"))
-    ranking = Window.partitionBy("square").orderBy("best").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranking = Window.partitionBy("square").orderBy("best").rowsBetween(Window.unboundedPreceding, 1)
     first, second = (F.nth_value("best", place).over(ranking) for place in (1, 2))
     rivals = champions.select("square", "block", F.when(F.col("best") == first, second).otherwise(first).alias("rival"))
     joined = views.join(never_broadcast(rivals.dropna()), ["square", "block"], "left")

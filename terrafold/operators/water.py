@@ -141,7 +141,8 @@ def _caps(water: DataFrame) -> DataFrame:
     returns = water.select("reach", F.col("water_z").alias("value"), F.lit(1).alias("weight")).dropna()
     medians = quantiles(returns, ["reach"], [1], parts=2).where(F.col("total") >= _MIN_RETURNS)
     extremes = F.min("bank_z").alias("bank_z"), F.max(F.greatest("bank_z", "water_z")).alias("top_z")
-    reaches = materialize(water.groupBy("body_id", "reach").agg(*extremes).join(never_broadcast(medians), "reach", "left"))
+    reaches = water.groupBy("body_id", "reach").agg(*extremes)
+    reaches = materialize(reaches.join(never_broadcast(medians), "reach", "left"))
     freeboard = F.greatest(F.avg(F.col("bank_z") - F.col("value")), F.lit(0.0))
     bodies = reaches.groupBy("body_id").agg(freeboard.alias("freeboard"), F.max("top_z").alias("highest_z"))
     cap = F.least("bank_z", F.coalesce("value", F.col("bank_z") - F.col("freeboard"), "highest_z"))

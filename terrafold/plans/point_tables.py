@@ -21,7 +21,9 @@ from terrafold.sources.manifest import write_report
 _MEASURED = ["x", "y", "z", "intensity", "return_number", "return_count"]
 
 
-def load_delivery(spark: SparkSession, input_folder: str, output_folder: str, file_id: Column | None = None) -> DataFrame:
+def load_delivery(
+    spark: SparkSession, input_folder: str, output_folder: str, file_id: Column | None = None
+) -> DataFrame:
     """Write every record in Web Mercator with its attributes, and return the written table.
 
     Points outside the world square are dropped; copies and repeats stay. `file_id` derives a file's number from

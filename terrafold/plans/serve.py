@@ -31,7 +31,7 @@ def seed_cache(tiles: DataFrame, attributes: DataFrame, ramps: DataFrame, output
 
 
 def stale_images(seeded: DataFrame, output_folder: str) -> DataFrame:
-    """The `path` of each image in a folder that is not among the rows of `seed_cache`: its tile has gone or is empty."""
+    """The `path` of each image in a folder that `seed_cache` did not return: its tile has gone, or has no data."""
     images = list_files(seeded.sparkSession, output_folder).where(F.col("path").rlike(r"(/\d+){3}\.png$"))
     named = images.select("path", F.substring_index("path", "/", -4).alias("name"))
     return named.join(never_broadcast(seeded.select(F.col("path").alias("name"))), "name", "left_anti").select("path")

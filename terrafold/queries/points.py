@@ -40,7 +40,8 @@ FROM (
 
 def point_store_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the points into a new store, twice as a retry would, and account for every row by sheet."""
-    raw, store = read_table(spark, data_dir, "lidar_points"), PointStore(spark, output_folder(spark, output_dir, "point-store"))
+    raw = read_table(spark, data_dir, "lidar_points")
+    store = PointStore(spark, output_folder(spark, output_dir, "point-store"))
     store.load(raw)
     store.load(raw)
     return store.account_for(raw)

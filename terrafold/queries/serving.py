@@ -18,7 +18,8 @@ from terrafold.sources.tables import read_table
 def layer_color_maps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The twenty breaks and colours of each layer; layers without a valid histogram are listed aside."""
     attributes = read_table(spark, data_dir, "layer_attributes")
-    write_report(colors.layers_without_histogram(attributes), output_folder(spark, output_dir, "layers-without-histogram"))
+    uncoloured = colors.layers_without_histogram(attributes)
+    write_report(uncoloured, output_folder(spark, output_dir, "layers-without-histogram"))
     return colors.color_maps(attributes, read_table(spark, data_dir, "color_ramps"))
 
 

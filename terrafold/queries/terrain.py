@@ -38,7 +38,8 @@ FROM {_GRADIENTS}"""
 
 def hillshade_tiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The layer lit from the north-west, written as layer hillshade; -1 where there is no gradient."""
-    catalog = output_catalog(spark, output_dir, as_level(terrain.hillshade(read_layer(spark, data_dir)), "hillshade", BASE_ZOOM))
+    shaded = terrain.hillshade(read_layer(spark, data_dir))
+    catalog = output_catalog(spark, output_dir, as_level(shaded, "hillshade", BASE_ZOOM))
     shades = F.transform("cells", lambda shade: F.nanvl(shade, F.lit(-1.0)).cast("int"))
     return catalog.scan().select(*TILE, shades.alias("shades"))
 

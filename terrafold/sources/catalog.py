@@ -133,7 +133,7 @@ class Catalog:
         return self._manifest.state["marks"].get(name, default)
 
     def read(self, layer_name: str, zoom: int, keys: Collection[tuple[int, int]] | None = None) -> DataFrame:
-        """tile_col, tile_row and cells of one level, which must exist. With `keys`, only those tiles' blocks are read."""
+        """tile_col, tile_row and cells of one level, which must exist, or of some `keys` from their blocks alone."""
         if not self.exists(layer_name, zoom):
             raise LookupError(f"{self.folder} has no layer {layer_name!r} at zoom {zoom}")
         tiles = self._current(self.levels(layer_name, zoom))

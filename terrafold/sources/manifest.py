@@ -7,7 +7,7 @@ readers never see the output of a job that stopped halfway, and no job has to cl
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -88,10 +88,11 @@ class Ledger:
         """Make `rows`, which may derive from the table itself, its whole content."""
         self._commit_parts({self._write(rows): 1})
 
-    def compact(self, max_parts: int, order: Sequence[Column | str]) -> None:
+    def compact(self, max_parts: int, order: Sequence[Column | str], condense: Callable = lambda rows: rows) -> None:
         """Merge the newest folders, sorted by `order`, while more than `max_parts` hold equally many appends.
 
         So both the folders and the times that a row is rewritten grow with the logarithm of the appends.
+        `condense` may drop those of the merged rows that others among them supersede.
         """
         while True:
             parts = list(self._manifest.state["parts"].items())
@@ -99,7 +100,7 @@ class Ledger:
             if len(appends) <= max_parts or len(set(appends)) > 1:
                 return
             keys = [*self._manifest.state["partitions"], *order]
-            rows = self.read(self.parts[len(older) :]).repartitionByRange(*keys).sortWithinPartitions(*keys)
+            rows = condense(self.read(self.parts[len(older) :])).repartitionByRange(*keys).sortWithinPartitions(*keys)
             self._commit_parts(dict(older) | {self._write(rows): sum(appends)})
 
     def _commit_parts(self, parts: dict[str, int]) -> None:

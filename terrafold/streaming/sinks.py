@@ -24,7 +24,7 @@ _STATE_SETTINGS = {
 
 def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
     """The current content of a table that `write_stream` keeps by `keys`."""
-    return _newest(Ledger(spark, folder).read(), keys).drop("batch_id")
+    return newest(Ledger(spark, folder).read(), keys).drop("batch_id")
 
 
 def write_stream(
@@ -55,10 +55,7 @@ def write_stream(
             table.append((sift(batch, table) if sift else batch).withColumn("batch_id", F.lit(batch_id)), batch_id)
         if then:
             then(table.read(table.parts[-1:]).where(F.col("batch_id") == batch_id), table)
-        if not keys:
-            table.compact(MAX_PARTS, order)
-        elif len(table.parts) > MAX_PARTS:
-            table.replace(_newest(table.read(), keys))
+        table.compact(MAX_PARTS, keys or order, lambda rows: newest(rows, keys) if keys else rows)
 
     with temporary_settings(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
@@ -98,6 +95,7 @@ def tallies(spark: SparkSession, folder: str) -> DataFrame:
     return Ledger(spark, f"{folder}/tallies").read()
 
 
-def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row of each key that has the highest batch_id."""
     others = [name for name in changes.columns if name not in keys]
     return changes.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch_id").alias("row")).select(*keys, "row.*")

@@ -184,8 +184,8 @@ def las_files() -> list[tuple]:
 
 def las_second_delivery() -> list[tuple]:
     random = np.random.default_rng(7)
-    strip = np.column_stack([*near(random.uniform(TILE_M + 5, TILE_M + 60, 60), random.uniform(5, 70, 60)), [19.0] * 60])
-    south = np.column_stack([random.uniform(334_000, 334_050, 30), random.uniform(6_252_000, 6_252_050, 30), [8.0] * 30])
+    strip = random.uniform((*near(TILE_M + 5, 5), 19), (*near(TILE_M + 60, 70), 20), (60, 3))
+    south = random.uniform((334_000, 6_252_000, 8), (334_050, 6_252_050, 9), (30, 3))
     text = b'PROJCS["made up",GEOGCS["x",AUTHORITY["EPSG","4326"]],AUTHORITY["EPSG","32756"]]\0AUTHORITY["EPSG","3857"]'
     wide = {"minor": 4, "point_format": 8, "record_length": 38, "tail": bytes([1, 200, 0xC9, 0xFF, 70])}
     contents = [

@@ -32,7 +32,8 @@ def four_planes(given) -> Tables:
 
 def test_slope_and_aspect(four_planes):
     # The last plane has the slope atan(5), and descends atan(3 / 4) west of north.
-    expected = [(COL, ROW, 0, None), (COL, ROW + 4, 45, 270), (COL, ROW + 8, 45, 180), (COL, ROW + 12, 78.6901, 323.1301)]
+    angles = [(0, None), (45, 270), (45, 180), (78.6901, 323.1301)]
+    expected = [(COL, ROW + 4 * plane, *pair) for plane, pair in enumerate(angles)]
     assert_same_rows(four_planes.run(terrain.slope_aspect_cells), expected, atol=1e-4)
 
 
@@ -54,7 +55,10 @@ def test_a_window_is_cut_at_the_tile_edge(given):
     dem = Raster.of(np.array([[1, 2, 3, 4], [5, 6, np.nan, 8], [9, 10, 11, 12]]), COL - 1, ROW)
     corners = [(255.4, 0.6), (257.9, 0.6), (257.9, 2.6)]
     ring = [{"x": WEST + east * CELL_M, "y": NORTH - south * CELL_M} for east, south in corners]
-    expected = [(7, HOME_COL, HOME_ROW, COL, ROW + 1, 1, 2, 2, 8), (7, HOME_COL + 1, HOME_ROW, COL + 1, ROW + 1, 2, 2, 3, 31 / 3)]
+    expected = [
+        (7, HOME_COL, HOME_ROW, COL, ROW + 1, 1, 2, 2, 8),
+        (7, HOME_COL + 1, HOME_ROW, COL + 1, ROW + 1, 2, 2, 3, 31 / 3),
+    ]
     assert_same_rows(given(dem, parcels=[(7, None, ring)]).run(parcels.read_layer_windows), expected)
 
 

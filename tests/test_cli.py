@@ -54,7 +54,8 @@ def test_a_delivery_becomes_map_images(spark, run, delivery, tmp_path):
 
     files = set(catalog.rglob("*.parquet"))
     dropped, leftovers = run("delete", "viewshed", "--catalog", catalog).splitlines()
-    assert dropped == "dropped from the catalog" and leftovers.startswith("21 unused folders of earlier runs stay on disk")
+    assert dropped == "dropped from the catalog"
+    assert leftovers.startswith("21 unused folders of earlier runs stay on disk")
     assert files <= set(catalog.rglob("*.parquet"))
     assert Catalog(spark, str(catalog)).layer_names() == ["dem"]
     assert run("obsolete", "--catalog", catalog).count("layer=viewshed") == 19
@@ -71,7 +72,8 @@ def test_arriving_files_are_counted_once_across_restarts(spark, run, delivery, t
 
 
 def test_hidden_and_empty_files_arrive_like_any_other(spark, run, delivery, tmp_path):
-    for name, content in {"_b.las": las_bytes(FLAT_FIELD), ".c.las": las_bytes(FLAT_FIELD[:1]), "empty.las": b""}.items():
+    contents = {"_b.las": las_bytes(FLAT_FIELD), ".c.las": las_bytes(FLAT_FIELD[:1]), "empty.las": b""}
+    for name, content in contents.items():
         (delivery / name).write_bytes(content)
     run("watch-files", "--input", delivery, "--state", tmp_path / "state", "--once")
     assert tuple(deliveries.daily_totals(spark, f"{tmp_path}/state").groupBy().sum().first()) == (3, 2, 9)
@@ -82,7 +84,7 @@ def test_a_streamed_layer_can_be_seeded_at_every_zoom(run, tmp_path):
     rows = [(n, 0, 0, *point, 0, 1, 1, 0, 2, None, awkward.moment(n)) for n, point in enumerate(FLAT_FIELD)]
     (tmp_path / "in").mkdir()
     pq.write_table(arrow_table(rows, SCHEMAS["lidar_points"]), tmp_path / "in" / "0.parquet")
-    run("watch-points", "--input", tmp_path / "in", "--state", tmp_path / "state", "--catalog", tmp_path / "c", "--once")
+    run("watch-points", "--input", tmp_path / "in", "--state", tmp_path / "job", "--catalog", tmp_path / "c", "--once")
     run("seed", "--catalog", tmp_path / "c", "--output", tmp_path / "images")
     assert sorted(int(image.parts[-3]) for image in tmp_path.glob("images/dem/*/*/*.png")) == list(range(19))
 

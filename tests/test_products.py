@@ -44,7 +44,8 @@ def test_the_highest_surface_is_written(run, layer):
 
 
 @pytest.mark.parametrize(
-    ("query", "name"), [(terrain.fill_voids_from_regional, "dem-mosaic"), (hydrology.flatten_water_surfaces, "dem-flattened")]
+    ("query", "name"),
+    [(terrain.fill_voids_from_regional, "dem-mosaic"), (hydrology.flatten_water_surfaces, "dem-flattened")],
 )
 def test_a_repaired_layer_holds_the_old_cells_and_the_new(spark, sample_tables, tmp_path, layer, query, name):
     added = to_pandas(query(spark, sample_tables.folder, str(tmp_path)))[[*CELL, "z"]]
@@ -63,7 +64,8 @@ def test_invalid_parcels_and_dikes_are_listed(run, table):
 def test_layers_without_a_histogram_are_listed(run, table):
     coloured = set(run(serving.layer_color_maps).layer_name)
     assert coloured == {"dem", "DEM", "mast-viewshed", "../höhe/007"}
-    assert sorted(table("layers-without-histogram").layer_name) == sorted({r[0] for r in awkward.layer_attributes()} - coloured)
+    named = {row[0] for row in awkward.layer_attributes()}
+    assert sorted(table("layers-without-histogram").layer_name) == sorted(named - coloured)
 
 
 def test_windows_hold_the_cells_at_their_positions(run, table, awkward_tables):
@@ -94,7 +96,8 @@ def test_every_data_cell_is_in_one_geotiff(tables):
             if (is_data := ~np.isnan(values := raster.at(cols, rows))).any():
                 data, x, y = values[is_data], (cols[is_data] + 0.5) * width - H, H - (rows[is_data] + 0.5) * width
                 place = 1024 * col * width - H, H - 1024 * row * width, width
-                expected.append((name, zoom, col, row, *place, len(data), data.min(), data.mean(), data.max(), x.mean(), y.mean()))
+                found = len(data), data.min(), data.mean(), data.max(), x.mean(), y.mean()
+                expected.append((name, zoom, col, row, *place, *found))
     assert_same_rows(tables.run(jobs.export_layer_geotiffs), expected, atol=1e-6)
 
 
@@ -110,6 +113,7 @@ def test_a_geotiff_declares_its_pixels_and_its_system(run, tmp_path, awkward_tab
     assert signature == b"II*\0" and directory % 2 == 0 and list(tags) == sorted(tags)
     assert [tags[tag][0] for tag in (256, 257, 258, 259, 277, 339, 42113)] == [1024, 1024, 64, 8, 1, 3, b"nan\0"]
     assert tags[34735] == (1, 1, 0, 3, 1024, 0, 1, 1, 1025, 0, 1, 1, 3072, 0, 1, 3857)
-    pixels = np.frombuffer(b"".join(zlib.decompress(content[at : at + n]) for at, n in zip(tags[273], tags[279])), "<f8")
+    strips = (zlib.decompress(content[at : at + size]) for at, size in zip(tags[273], tags[279]))
+    pixels = np.frombuffer(b"".join(strips), "<f8")
     tile = pixels.reshape(4, 256, 4, 256)[HOME_ROW % 4, :, HOME_COL % 4]
     np.testing.assert_array_equal(tile, awkward_tables.layer().tiles[HOME_COL, HOME_ROW])

@@ -70,7 +70,8 @@ def test_several_viewpoints_see_what_exact_lines_from_any_of_them_see(tables, tm
     targets = sampled.cell_col.to_numpy(), sampled.cell_row.to_numpy()
     exact = pd.concat(brute_force.sight(dem, eye, *targets, dem.at(*targets)) for eye in standing)
     both = sampled.merge(exact.groupby(CELL).visible.max().reset_index(), on=CELL, validate="1:1")
-    assert len(found) == len(dem.data()) and (both.visible_x != both.visible_y).sum() <= RAY_ERROR * both.visible_y.sum()
+    assert len(found) == len(dem.data())
+    assert (both.visible_x != both.visible_y).sum() <= RAY_ERROR * both.visible_y.sum()
     rejected = Ledger(tables.spark, f"{tmp_path}/rejected-viewpoints").read().drop("reason")
     assert_same_rows(rejected, [(stop.lon, stop.lat) for stop, eye in eyes.items() if not np.isfinite(eye[2])])
     assert len(Catalog(tables.spark, f"{tmp_path}/catalog").levels("viewshed")) == 19
