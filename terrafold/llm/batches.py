@@ -62,11 +62,13 @@ class Words:
         """Split at white space, and after every `MAX_WORD_CHARS` characters without any."""
         split = pc.ascii_split_whitespace(texts)
         if (pc.max(pc.binary_length(split.flatten())).as_py() or 0) > MAX_WORD_CHARS:
-            split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{MAX_WORD_CHARS}}}", r"\0 "))
+            spaced = pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{MAX_WORD_CHARS}}}", r"\0 ")
+            split = pc.ascii_split_whitespace(spaced)
         encoded = split.flatten().dictionary_encode()
         ids, owners = encoded.indices.to_numpy(), pc.list_parent_indices(split).to_numpy()
         present = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[ids]
-        return cls(encoded.dictionary, ids[present], owners[present], np.bincount(owners[present], minlength=len(texts)))
+        ids, owners = ids[present], owners[present]
+        return cls(encoded.dictionary, ids, owners, np.bincount(owners, minlength=len(texts)))
 
     def tally(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Given a code below 2^32 for each entry of the vocabulary: the distinct (owner, code) and their counts."""

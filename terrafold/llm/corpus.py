@@ -72,7 +72,8 @@ def elect_keepers(members: DataFrame, group: str) -> DataFrame:
 def row_by_row(groups: DataFrame) -> DataFrame:
     """The result of `elect_keepers` with a row for each copy, and with `doc_id`, `keep_id` and `kept`."""
     copies = groups.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return copies.selectExpr("*", "document.doc_id", "keeper.doc_id AS keep_id", "document = keeper AND copy = 1 AS kept")
+    kept = "document = keeper AND copy = 1 AS kept"
+    return copies.selectExpr("*", "document.doc_id", "keeper.doc_id AS keep_id", kept)
 
 
 def _keyed(documents: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ _TAG_BITS |= {tag: ROLE_BITS[role] for role, (tags, _) in ROLES.items() for tag
 _NAME_BITS = {word: ROLE_BITS[role] for role, (_, words) in ROLES.items() for word in words.split()}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The elements whose end tag may be left out before each start tag. Any block also ends a paragraph, and the head.
-_IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr", "option": "option"}
+_IMPLIED_ENDS = dict(li="li", dt="dt dd", dd="dt dd", td="td th", th="td th", tr="td th tr", option="option")
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(

@@ -73,7 +73,8 @@ def fit_language_model(
     marks = presence([passages[index] for index in chosen])
     kernel = np.vstack([rows @ marks.T for _, rows in _presence_batches(passages)]).astype(float)
     dual = nystrom_ridge(kernel, kernel[chosen], np.eye(len(languages))[classes], ridge)
-    return LanguageModel(tuple(languages.tolist()), marks.T @ dual.astype(np.float32), _sharpness(kernel @ dual, classes))
+    weights = marks.T @ dual.astype(np.float32)
+    return LanguageModel(tuple(languages.tolist()), weights, _sharpness(kernel @ dual, classes))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -120,7 +121,9 @@ def presence(passages: Sequence[str]) -> np.ndarray:
     return present * (1 / norms)[:, None]
 
 
-def nystrom_ridge(to_landmarks: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float) -> np.ndarray:
+def nystrom_ridge(
+    to_landmarks: np.ndarray, among_landmarks: np.ndarray, targets: np.ndarray, ridge: float
+) -> np.ndarray:
     """The landmarks' dual weights in a kernel ridge regression of each column of `targets`."""
     values, vectors = np.linalg.eigh(among_landmarks)
     independent = values > 1e-5 * values[-1]

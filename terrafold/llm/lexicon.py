@@ -79,7 +79,8 @@ class Lexicon:
 
         def crediting(credited: np.ndarray) -> Lexicon:
             counts = [np.bincount(ids[side], minlength=len(words.vocabulary)) for side in (~positive, credited)]
-            return cls(*(FeatureTable.of(*counted, share) for counted in _sightings(words.vocabulary, np.array(counts))))
+            counted = _sightings(words.vocabulary, np.array(counts))
+            return cls(*(FeatureTable.of(hashes, sightings, share) for hashes, sightings in counted))
 
         evidence = crediting(positive).evidence(words.vocabulary)[ids]
         strongest = np.zeros(len(labels), np.float32)

@@ -80,7 +80,7 @@ class _Designer:
             lambda: self._tag("table", self._some(3, lambda: self._tag("tr", short("td", 4) + short("td", 8)))),
             lambda: self._tag("blockquote", self._prose() if self._chance(0.5) else short("p", 40)),
             lambda: self._tag("figure", short("figcaption", 12)),
-            lambda: self._tag(self._rng.choice(["section", "div"]), self._some(4, lambda: self._tag("p", self._prose()))),
+            lambda: self._tag(self._rng.choice(["section", "div"]), self._some(4, lambda: f"<p>{self._prose()}</p>")),
             self._prose,
         )
         return self._rng.choice(kinds)()

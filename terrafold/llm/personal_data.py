@@ -66,7 +66,8 @@ class SpanClassifier:
         weights = F.from_json(F.lit(json.dumps(self.weights.round(3).ravel().tolist())), "array<double>")
         first = _kind_number(candidate) * TRAIT_BUCKETS
         voted = _voted_log_odds(self.labelers, self.model, candidate)
-        return _chance(F.aggregate(candidate["traits"], voted, lambda total, trait: total + F.get(weights, first + trait)))
+        learnt = F.transform(candidate["traits"], lambda trait: F.get(weights, first + trait))
+        return _chance(F.aggregate(learnt, voted, lambda total, weight: total + weight))
 
     def select(self, proposed: Column, min_score: float = MIN_SCORE) -> Column:
         """The ordered spans of those candidates that are certain, and so score 1, or that reach `min_score`."""
@@ -76,7 +77,8 @@ class SpanClassifier:
             score = F.when(~by_rule, self.score(candidate)).when(candidate["votes"]["regex_format"] > 0, 1.0)
             return spans.span(candidate, candidate["kind"], score)
 
-        return spans.in_order(F.filter(F.transform(proposed, judge), lambda one: one["score"] >= min_score), rules.KINDS)
+        accepted = F.filter(F.transform(proposed, judge), lambda one: one["score"] >= min_score)
+        return spans.in_order(accepted, rules.KINDS)
 
 
 def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:

@@ -17,17 +17,18 @@ GIVEN_NAMES = """Alice Amanda Andrea Andreas Andrew Anna Anthony Antonio Barbara
     Laura Linda Lisa Louis Lucía Luis Manuel Margaret Maria María Marie Mark Mary Matthew Michael Michel Monika Nancy
     Nathalie Nicolas Olivia Pablo Patricia Paul Pedro Peter Petra Philippe Pierre Richard Robert Sabine Sandra Sarah
     Sophie Stefan Steven Susan Thomas Ursula William Wolfgang"""
-SURNAMES = """Anderson Bauer Becker Bernard Brown Chen Clark Davis Doe Dubois Dupont Durand Fernández Fischer Garcia García
-    Gómez González Harris Hernández Hoffmann Jackson Johnson Jones Khan Kim Koch Laurent Lee Lefebvre Leroy Lewis López
-    Martin Martínez Meyer Miller Moore Moreau Müller Nguyen Patel Pérez Petit Richter Robinson Rodríguez Sánchez
-    Schmidt Schneider Schulz Singh Smith Taylor Thompson Wagner Walker Wang Weber Williams Wilson"""
+SURNAMES = """Anderson Bauer Becker Bernard Brown Chen Clark Davis Doe Dubois Dupont Durand Fernández Fischer Garcia
+    García Gómez González Harris Hernández Hoffmann Jackson Johnson Jones Khan Kim Koch Laurent Lee Lefebvre Leroy
+    Lewis López Martin Martínez Meyer Miller Moore Moreau Müller Nguyen Patel Pérez Petit Richter Robinson Rodríguez
+    Sánchez Schmidt Schneider Schulz Singh Smith Taylor Thompson Wagner Walker Wang Weber Williams Wilson"""
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud orange outlook proton protonmail yahoo"
 # Capitalised words that name places, bodies and works, and those that stand before a name without being part of it.
 IMPERSONAL_WORDS = """Airport Association Avenue Bank Bridge Church City College Commons Company Corporation County
     Foundation Hospital Hotel Inc Institute Island Lake Licence License Ltd Museum New North Park Public River Road
     Saint San School Software South States Station Street United University Version"""
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Monsieur Madame Sr Sra Señor Señora"
-OPENERS = f"{TITLES} And Ask But By Call Contact Dear Email For From Hello Hi If In Meet Patient Signed The To When With"
+OPENERS = f"""{TITLES} And Ask But By Call Contact Dear Email For From Hello Hi If In Meet Patient Signed The To
+    When With"""
 STREET_WORDS = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Way"
 MONTHS = "January February March April May June July August September October November December"
 
@@ -56,12 +57,13 @@ CERTAIN_PATTERNS = {
 }
 
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
+_MONTH = any_of(MONTHS)
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?)", r"(?: ?[\[(]dot[\])] ?| dot )"
 # Matches of these are personal data only if the classifier finds so. The first pattern that fits gives the kind.
 DOUBTFUL_PATTERNS = {
     "ssn": r"\d{3}-\d\d-\d{4}",
     "telephone": r"(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|0\d{1,4}(?:[ /.-]\d{2,8}){1,4}(?<=[\d /.-]{11})",
-    "birthdate": rf"\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}|(?:\d\d? {any_of(MONTHS)}|{any_of(MONTHS)} \d\d?,) \d{{4}}",
+    "birthdate": rf"\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}|(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}",
     "address": rf"\d{{1,5}}(?: {_CAPITALISED}){{1,3}} {any_of(STREET_WORDS)}",
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
     "name": (
@@ -70,7 +72,10 @@ DOUBTFUL_PATTERNS = {
     ),
 }
 # An address that is spelt out to fool harvesters.
-MAILBOX = rf"(?<![\w.+-])[\w.+-]{{1,64}}+(?:{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++){{1,4}}| at [\w-]++(?:{_DOT}[\w-]++){{1,4}})"
+MAILBOX = (
+    r"(?<![\w.+-])[\w.+-]{1,64}+"
+    rf"(?:{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++){{1,4}}| at [\w-]++(?:{_DOT}[\w-]++){{1,4}})"
+)
 CERTAIN_KINDS = tuple(CERTAIN_PATTERNS)
 KINDS = (*CERTAIN_KINDS, "mailbox", *DOUBTFUL_PATTERNS)
 

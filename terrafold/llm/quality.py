@@ -158,7 +158,7 @@ def structure_statistics(texts: pa.Array, words: Words) -> np.ndarray:
             seen[lag:] |= keys[lag:] == keys[:-lag]
         return seen
 
-    shapes = (pc.match_substring_regex(words.vocabulary, shape).to_numpy(zero_copy_only=False) for shape in _WORD_SHAPES)
+    shapes = (np.asarray(pc.match_substring_regex(words.vocabulary, shape)) for shape in _WORD_SHAPES)
     lines = pc.split_pattern(texts, "\n")
     line_counts = pc.list_value_length(lines).to_numpy()
     line_keys = pc.list_parent_indices(lines).to_numpy() << 32 | lines.flatten().dictionary_encode().indices.to_numpy()

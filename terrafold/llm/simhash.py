@@ -79,7 +79,7 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Arra
 
 
 def near_links(distinct: DataFrame, max_distance: int, max_task_variants: int = MAX_TASK_VARIANTS) -> DataFrame:
-    """Links `a`, `b` among the distinct values of column `fingerprint`, with the components that all near pairs have."""
+    """Links `a`, `b` among the distinct values of column `fingerprint`, which connect what all near pairs would."""
     radius = (max_distance + 1) // 2
     spare = radius - F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("stem")))
     stems, links = distinct.select("fingerprint", F.col("fingerprint").alias("stem")), []

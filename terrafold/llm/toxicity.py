@@ -92,7 +92,12 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, sample: SampleBound = SAMPLE, passes: int = 3, steps: int = 100, seed: int = 0
+    documents: DataFrame,
+    labels: DataFrame,
+    sample: SampleBound = SAMPLE,
+    passes: int = 3,
+    steps: int = 100,
+    seed: int = 0,
 ) -> ToxicityModel:
     """Learn from a `sample` of the documents for which `labels` has a doc_id and a label of 1 (toxic) or 0.
 

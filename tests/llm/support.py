@@ -22,8 +22,9 @@ SYLLABLES = {
     "el": "κα λο με νι θε σου πρ ος τη φω".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = """document row key size origin words epoch spans score found value name position tokens template window
-    item kept keeper copies label rank metadata fingerprint content candidates probe run width taken target""".split()
+CLASHING_NAMES = """document row key size origin words epoch spans score found value name position tokens template
+    window item kept keeper copies label rank metadata fingerprint content candidates probe run width
+    taken target""".split()
 
 
 def sample_folder() -> str:

@@ -31,7 +31,7 @@ def insulting(seed):
 
 def spoilt(seed):
     # Deliberately corrupted text: shouted, strewn with symbols, or stuttering.
-    spoil = [lambda word: f"{word.upper()}!!", lambda word: f"{word}###", lambda word: f"{word} {word} {word}"][seed % 3]
+    spoil = [lambda word: f"{word.upper()}!!", "{}###".format, "{0} {0} {0}".format][seed % 3]
     return " ".join(map(spoil, prose(seed, 20 + seed % 50).split()))
 
 
@@ -64,11 +64,13 @@ def test_held_out_accuracy_which_the_held_out_labels_cannot_change(spark, tmp_pa
     found, known = by_id(query(spark, sample_folder())), sample_rows("labels")
     for doc_id, row in found.items():
         assert row.held_out == (zlib.crc32(b"%d" % doc_id) % folds == fold) and row.predicted == (row.score >= 0.7)
-    truth, predicted = np.array([(r[column], found[r["doc_id"]].predicted) for r in known if found[r["doc_id"]].held_out]).T
+    held_out = [row for row in known if found[row["doc_id"]].held_out]
+    truth, predicted = np.array([(row[column], found[row["doc_id"]].predicted) for row in held_out]).T
     assert np.mean([np.mean(predicted[truth == label] == label) for label in (0, 1)]) >= least
 
     flipped = [row | {column: 1 - row[column]} if found[row["doc_id"]].held_out else row for row in known]
-    pq.write_table(pa.Table.from_pylist(flipped, pq.read_schema(f"{sample_folder()}/labels.parquet")), tmp_path / "labels.parquet")
+    schema = pq.read_schema(f"{sample_folder()}/labels.parquet")
+    pq.write_table(pa.Table.from_pylist(flipped, schema), tmp_path / "labels.parquet")
     anonymous = [row | {"lang": "xx", "source": "xx"} for row in sample_rows("documents")]
     pq.write_table(pa.Table.from_pylist(anonymous), tmp_path / "documents.parquet")
     assert by_id(query(spark, str(tmp_path))) == found
@@ -98,7 +100,8 @@ def test_spoilt_texts_score_low_even_after_a_clean_start(spark, quality_model):
 def test_metadata_counts_where_the_texts_are_alike(spark):
     corpus = documents(spark, [(n, prose(n, 30), None, ("forum", "library")[n % 2]) for n in range(220)])
     model = fit_quality_model(corpus, labels(spark, [0, 1] * 100), metadata=["source"], steps=100)
-    assert all(round(row.score) == row.doc_id % 2 for row in score_quality(corpus.where("doc_id >= 200"), model).collect())
+    unlabelled = score_quality(corpus.where("doc_id >= 200"), model).collect()
+    assert all(round(row.score) == row.doc_id % 2 for row in unlabelled)
 
 
 def test_odd_rows_and_no_rows(spark, toxicity_model, quality_model):

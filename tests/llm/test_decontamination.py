@@ -52,7 +52,8 @@ def test_the_sample_corpus_agrees_with_a_plain_search(spark):
     def spaced(row):
         return " " + " ".join(re.findall(r"\w+", row["text"].lower())) + " "
 
-    items, texts = list(map(spaced, sample_rows("benchmark"))), {r["doc_id"]: spaced(r) for r in sample_rows("documents")}
+    items = list(map(spaced, sample_rows("benchmark")))
+    texts = {row["doc_id"]: spaced(row) for row in sample_rows("documents")}
     expected = {doc_id: sum(item in text for item in items) for doc_id, text in texts.items()}
     found = by_id(queries.benchmark_contamination(spark, sample_folder()))
     assert {doc_id: row.n_items for doc_id, row in found.items()} == expected

@@ -15,8 +15,8 @@ from tests.llm.support import documents, ids, numbered, odd_rows, sample_folder
 def compared_directly(texts):
     contents = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
     return [
-        (n, contents.index(one), contents.count(one), n == contents.index(one), hashlib.sha256(one.encode()).hexdigest())
-        for n, one in enumerate(contents)
+        (n, contents.index(x), contents.count(x), n == contents.index(x), hashlib.sha256(x.encode()).hexdigest())
+        for n, x in enumerate(contents)
     ]
 
 

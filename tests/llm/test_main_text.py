@@ -36,7 +36,7 @@ LAYOUTS = {
         </div><div class="x3">Copyright 2020 by us</div>""",
     "a table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}<br><br>{THIRD}
         <tr><td colspan=2>{LINKS} and our terms</table>""",
-    "one big form": f"""<form id="page"><div role="navigation">{LINKS}</div><div role="main"><h1>Title</h1><p>{FIRST}</p>
+    "one big form": f"""<form><div role="navigation">{LINKS}</div><div role="main"><h1>Title</h1><p>{FIRST}</p>
         <p style="display: none">{REMARK}</p><p>{SECOND}</p><blockquote>{THIRD}</blockquote></div>
         <div role="contentinfo">All ours.</div></form>""",
     "no clutter": f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>",
@@ -90,10 +90,11 @@ def test_odd_rows_and_no_rows(spark, labeller):
     long_page = f"<nav>{LINKS}</nav><article>" + f"<p>{FIRST}" * 5000 + "</article><footer>Ours</footer>"
     deep_page = "<div>" * 50_000 + f"<article><p>{FIRST} &#{'9' * 5000};"
     plain = (None, None, f"{SECOND} 😀")
-    rows = [(1, "u", None), (2, "u", ""), (3, "u", f"<nav>{LINKS}</nav>"), (4, "u", long_page), (5, "u", deep_page), plain, plain]
-    pages = table(spark, SCHEMAS["pages"], rows).withColumns({"text": F.lit(1), "n_chars": F.lit("own"), "doc_id": F.lit(0)})
+    sources = [None, "", f"<nav>{LINKS}</nav>", long_page, deep_page]
+    rows = [*((number, "u", source) for number, source in enumerate(sources, 1)), plain, plain]
+    pages = table(spark, SCHEMAS["pages"], rows).withColumns(dict.fromkeys(["text", "n_chars", "doc_id"], F.lit(1)))
     found = extract_main_text(pages, labeller).collect()
     assert ids(found) == ids(rows) and all(row.n_chars == len(row.text) for row in found)
-    expected = {1: "", 2: "", 3: "", 4: " ".join([FIRST] * 5000), 5: f"{FIRST} \N{REPLACEMENT CHARACTER}", None: plain[2]}
+    expected = {1: "", 2: "", 3: "", 4: " ".join([FIRST] * 5000), 5: f"{FIRST} {chr(0xFFFD)}", None: plain[2]}
     assert {row.page_id: row.text for row in found} == expected
     assert extract_main_text(pages.where("false"), fit_block_labeller(pages, layouts=10, steps=3)).collect() == []

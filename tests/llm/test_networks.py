@@ -26,11 +26,14 @@ def test_gradients_of_the_gated_recurrent_network_with_attention():
     values = random_weights(feed=(3, 2, 4, 6), recall=(3, 2, 6, 6), heads=(12, 2), bias=1, inputs=(5, 3, 3))
     pull = np.array([1.0, -2.0, 0.5])
     gradients, d_inputs = toxicity.attend(values, values["inputs"], LENGTHS, learning=True)[1](pull)
-    assert_gradients(lambda v: toxicity.attend(v, v["inputs"], LENGTHS)[0] @ pull, values, gradients | {"inputs": d_inputs})
+    gradients["inputs"] = d_inputs
+    assert_gradients(lambda v: toxicity.attend(v, v["inputs"], LENGTHS)[0] @ pull, values, gradients)
 
 
 def test_gradients_of_the_block_labeller():
-    values = random_weights(feed=(4, 2, 5, 6), recall=(4, 2, 6, 6), condense=(3, 4), condense_bias=4, judge=16, judge_bias=1)
+    values = random_weights(
+        feed=(4, 2, 5, 6), recall=(4, 2, 6, 6), condense=(3, 4), condense_bias=4, judge=16, judge_bias=1
+    )
     given = random_weights(inputs=(5, 3, 3), pull=(5, 3))
     inputs, pull = given["inputs"], given["pull"] * PRESENT
     gradients = main_text.label_blocks(values, inputs, LENGTHS, learning=True)[1](pull)

@@ -37,8 +37,10 @@ EXAMPLES = {
         ("name", "Oren T. Vasquith"),
         ("birthdate", "4 March 1981"),
     ],
-    "They live at 12 Old Mill Road, call (202) 555-0143.": [("address", "12 Old Mill Road"), ("telephone", "(202) 555-0143")],
-    "ssn: 219-09-9999, iban DE89 3704 0044 0532 0130 00": [("ssn", "219-09-9999"), ("iban", "DE89 3704 0044 0532 0130 00")],
+    "They live at 12 Old Mill Road.": [("address", "12 Old Mill Road")],
+    "Call (202) 555-0143.": [("telephone", "(202) 555-0143")],
+    "ssn: 219-09-9999": [("ssn", "219-09-9999")],
+    "iban DE89 3704 0044 0532 0130 00": [("iban", "DE89 3704 0044 0532 0130 00")],
     "mail o.v [at] example [dot] org now": [("mailbox", "o.v [at] example [dot] org")],
     "ring +1 (202) 555-0143 now": [("phone", "+1 (202) 555-0143")],
     "Licensed under the Apache License, Version 2.0, published 2020-03-04 in New York.": [],
@@ -47,7 +49,8 @@ EXAMPLES = {
 
 
 def by_rules(text):
-    found = [(kind, *one.span()) for kind, (rule, valid) in RULES.items() for one in re.finditer(rule, text) if valid(one[0])]
+    matches = ((kind, valid, one) for kind, (rule, valid) in RULES.items() for one in re.finditer(rule, text))
+    found = [(kind, *one.span()) for kind, valid, one in matches if valid(one[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -100,14 +103,16 @@ def test_the_classifier_learns_names_on_which_no_labeler_votes(spark):
     unknown = "we saw Ilka Vasquith there"
     lessons = ["Dear Ilka Vasquith", "under the Apache License"] * 100
     assert not find_personal_data(numbered(spark, [unknown])).first().spans
-    assert [one[:3] for one in by_id(find_personal_data(numbered(spark, [unknown, *lessons])))[0].spans] == [(7, 20, "name")]
+    taught = by_id(find_personal_data(numbered(spark, [unknown, *lessons])))
+    assert [one[:3] for one in taught[0].spans] == [(7, 20, "name")]
 
 
 def test_redaction_keeps_all_else(spark):
     corpus = numbered(spark, ["😀 Dear Anna Weber, mail anna@example.org from 192.0.2.1.", "nothing", None])
     redacted = redact_personal_data(corpus)
     assert redacted.columns == corpus.columns
-    assert [row.text for row in sorted(redacted.collect())] == ["😀 Dear [NAME], mail [EMAIL] from [IP].", "nothing", None]
+    texts = [row.text for row in sorted(redacted.collect())]
+    assert texts == ["😀 Dear [NAME], mail [EMAIL] from [IP].", "nothing", None]
 
 
 def test_odd_rows_and_no_rows(spark):

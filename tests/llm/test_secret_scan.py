@@ -30,7 +30,7 @@ def random_token(seed, alphabet=string.ascii_letters + string.digits, length=32)
 
 def entropy_finds(spark, texts, **options):
     found = sorted(find_secrets(numbered(spark, texts), **options).collect())
-    return [[text[one.start : one.end] for one in row.spans if one.kind == "entropy"] for text, row in zip(texts, found)]
+    return [[texts[row.doc_id][one.start : one.end] for one in row.spans if one.kind == "entropy"] for row in found]
 
 
 def test_the_rules_on_random_scraps(spark):
@@ -66,7 +66,7 @@ def test_incremental_entropy_equals_counting_every_window(spark):
 
 
 def test_random_tokens_of_each_class_are_found_even_inside_padding(spark):
-    alphabets = ("0123456789ABCDEF", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits + "+/")
+    alphabets = "0123456789ABCDEF", string.ascii_uppercase + string.digits, string.ascii_letters + string.digits + "+/"
     tokens = [random_token(seed, alphabet) for alphabet in alphabets for seed in range(100)]
     tokens.append("A" * 200 + random_token(1) + "A" * 200)
     found = entropy_finds(spark, [f"é😀 use {token}, please" for token in tokens])
