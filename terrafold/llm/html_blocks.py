@@ -52,7 +52,7 @@ ROLE_BITS = {role: 1 << place for place, role in enumerate(ROLES)}
 CONTENT = ROLE_BITS["article"] | ROLE_BITS["main"]
 CLUTTER = sum(ROLE_BITS.values()) - CONTENT
 _PATH_BITS = len(ROLES) + len(TAG_FAMILIES)
-_MEASURES = 11
+_MEASURES = 14
 FEATURES = 3 * _PATH_BITS + _MEASURES + (1 << WORD_BITS)
 
 _TAG_BITS = {tag: 1 << place for place, tags in enumerate(TAG_FAMILIES, len(ROLES)) for tag in tags.split()}
@@ -142,7 +142,11 @@ def _measures(page: Sequence[Block]) -> list[tuple]:
     prose = Counter()
     for block in page:
         prose[block.element.parent or block.element] += len(block.text) * (1 - block.link_share)
-    richest = max(prose, key=prose.get)
+    richest, headed = max(prose, key=prose.get), _headline_box(page)
+    landmarks = (headed is not None, any(block.element.path & ROLE_BITS["article"] for block in page))
+
+    def within(element: Element | None, offset: int) -> bool:
+        return element is not None and element.first_char <= offset < element.end_char
 
     def share(element: Element | None) -> float:
         return (element.end_char - element.first_char) / total if element else 0.0
@@ -152,13 +156,21 @@ def _measures(page: Sequence[Block]) -> list[tuple]:
         element = block.element
         size = (math.log(min(len(block.text), 3000)) / 4 - 1, block.link_share, block.text[-1] in ".!?。")
         shares = (share(element), share(element.parent or element), share(element.clutter))
-        place = (offset / total, richest.first_char <= offset < richest.end_char, element.parent is richest)
+        place = (offset / total, within(richest, offset), element.parent is richest, within(headed, offset))
         turns = (min(depth_before - block.common_depth, 4) / 2, min(element.depth - block.common_depth, 4) / 2)
-        rows.append((*size, *shares, *place, *turns))
+        rows.append((*size, *shares, *place, *turns, *landmarks))
         offset, depth_before = offset + len(block.text), element.depth
     return rows
 
 
+def _headline_box(page: Sequence[Block]) -> Element | None:
+    """The smallest element that holds the page's last top-level heading and more than its header."""
+    heading = box = next((block.element for block in reversed(page) if block.element.tag == "h1"), None)
+    while box and box.parent and (box.end_char == heading.end_char or box.own & ROLE_BITS["header"]):
+        box = box.parent
+    return box
+
+
 @lru_cache(maxsize=4096)
 def _announced_roles(attributes: str) -> int:
     bits = 0

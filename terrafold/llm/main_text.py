@@ -81,7 +81,7 @@ class BlockLabeller:
 
 
 def fit_block_labeller(
-    pages: DataFrame, sample: SampleBound = SAMPLE, layouts: int = 2000, steps: int = 600, seed: int = 0
+    pages: DataFrame, sample: SampleBound = SAMPLE, layouts: int = 3000, steps: int = 900, seed: int = 0
 ) -> BlockLabeller:
     """Learn from a `sample` of pages, as far as their markup labels them, and from their words in random `layouts`."""
     documents = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"))

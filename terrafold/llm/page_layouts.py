@@ -33,17 +33,20 @@ class _Designer:
 
     def __init__(self, words: Sequence[str], rng: random.Random):
         self._words, self._rng = words, rng
-        self._tagged = rng.choice([0.0, 0.5, 1.0, 1.0])
-        self._named = 1.0 if self._tagged else rng.choice([0.0, 1.0])
+        # The chances that a part has its own tag, and that one without has a telling name.
+        self._tagged, self._named = rng.choice([0.0, 0.0, 0.5, 1.0]), rng.choice([0.0, 0.0, 0.7, 1.0, 1.0, 1.0])
+        # Clutter inside an article, or beside one that has no box, can be told only where every part is marked.
+        self._all_marked = self._named == 1
         self._box = "td" if not self._tagged and self._chance(0.15) else "div"
-        self._paragraph = rng.choice(["p"] * 6 + ["div"])
-        self._longest = rng.choice([8, 40, 120, 120] if self._named else [60, 120])
+        self._paragraph = rng.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br>"])
+        self._longest = rng.choice([8, 40, 120, 120] if self._all_marked else [40, 120, 200])
+        self._variety = rng.choice([0.0, 0.2, 0.5])
 
     def page(self) -> str:
         if self._chance(0.06):
             return self._rng.choice([self._prose, self._passage, self._article_body])()
         centre = self._maybe(0.15, self._menu) + self._maybe(0.25, self._advert) + self._maybe(0.93, self._article)
-        centre += self._maybe(0.15, self._form) + self._maybe(0.4, self._comments) + self._maybe(0.2, self._sidebar)
+        centre += self._maybe(0.15, self._form) + self._maybe(0.5, self._comments) + self._maybe(0.2, self._sidebar)
         columns = [self._part("main", centre) if self._chance(0.5) else centre, self._maybe(0.5, self._sidebar)]
         top = [self._maybe(0.6, self._header), self._maybe(0.7, self._menu), self._maybe(0.25, self._notice)]
         bottom = [self._maybe(0.85, self._footer), self._maybe(0.2, self._notice), self._maybe(0.15, self._advert)]
@@ -52,19 +55,20 @@ class _Designer:
         return wrapper.format(f"<form>{body}</form>" if self._chance(0.04) else body)
 
     def _article(self) -> str:
-        title = self._maybe(0.85, lambda: self._tag(self._rng.choice(["h1", "h1", "h2"]), _MARK + self._text(10)))
-        if self._named and self._chance(0.25):
+        title = self._maybe(0.85, lambda: self._tag(self._rng.choice(["h1"] * 4 + ["h2"]), _MARK + self._text(10)))
+        if self._all_marked and self._chance(0.25):
             title = self._part("header", title + self._maybe(0.5, self._extras), self._rng.choice(["", "entry"]))
         body = self._part("main", self._article_body(), tagged=0.0) if self._chance(0.35) else self._article_body()
-        trimmings = (self._extras, self._footer, self._comments) if self._named else ()
+        trimmings = (self._extras, self._footer, self._comments) if self._all_marked else ()
         whole = title + body + "".join(self._maybe(0.2, trimming) for trimming in trimmings)
         if self._chance(0.15):
-            return self._tag(self._rng.choice(["div", "section"]), whole) if self._chance(0.7) else whole
+            bare = self._all_marked and self._chance(0.3)
+            return whole if bare else self._tag(self._rng.choice(["div", "section"]), whole)
         return self._part(self._rng.choice(["article", "article", "main"]), whole)
 
     def _article_body(self) -> str:
         clutter = (self._advert, self._advert, self._sidebar, self._form, self._notice, self._extras, self._menu)
-        interruptions = (*clutter, self._hidden) if self._named else (self._menu, self._hidden)
+        interruptions = (*clutter, self._hidden) if self._all_marked else (self._menu, self._hidden)
         rate = self._rng.choice([0.0, 0.1, 0.3])
         return self._some(14, lambda: self._passage() + self._maybe(rate, self._rng.choice(interruptions)))
 
@@ -72,10 +76,10 @@ class _Designer:
         def short(tag: str, most: int) -> str:
             return self._tag(tag, _MARK + self._text(most))
 
-        if self._chance(0.72):
-            return self._tag(self._paragraph, self._prose())
+        if not self._chance(self._variety):
+            return self._paragraph.format(self._prose())
         kinds = (
-            lambda: short("h2", 8) + self._tag(self._paragraph, self._prose()),
+            lambda: short("h2", 8) + self._paragraph.format(self._prose()),
             lambda: self._tag("ul", self._some(5, lambda: short("li", 20))),
             lambda: self._tag("table", self._some(3, lambda: self._tag("tr", short("td", 4) + short("td", 8)))),
             lambda: self._tag("blockquote", self._prose() if self._chance(0.5) else short("p", 40)),
@@ -125,13 +129,15 @@ class _Designer:
         return f"<div hidden>{self._line(60)}</div>"
 
     def _comments(self) -> str:
-        item = self._rng.choice(["li", "div", "div", "article" if self._tagged else "div"])
-        named, signed, boxed = self._chance(0.6 * self._named), self._chance(0.7) or not self._named, self._chance(0.3)
+        item = self._rng.choice(["li", "div", "div", "p", "article" if self._tagged and self._all_marked else "div"])
+        named, boxed = self._chance(0.6 * self._named), self._chance(0.3 * self._all_marked)
+        signature = self._rng.choice(["", "{}", "<div>{}</div>", "<div><a>{}</a></div>"])
+        reply = self._rng.choice(["", "", "<a>Reply</a>"])
 
         def comment() -> str:
-            author = self._tag("div", f"{self._link(2)} {self._text(3)}") if signed else ""
-            said = self._some(2, lambda: self._line(80))
-            inner = author + (self._part("main", said, tagged=0.0) if boxed else said)
+            said = self._text(80) if item == "p" else self._some(2, lambda: self._line(80))
+            inner = signature.format(self._text(3)) + (self._part("main", said, tagged=0.0) if boxed else said) + reply
+            inner = said if item == "p" else inner
             return f'<{item} class="comment">{inner}</{item}>' if named else self._tag(item, inner)
 
         if named and self._chance(0.2):
@@ -144,7 +150,7 @@ class _Designer:
             return f'<{tags[0]} class="{prefix}">{inner}</{tags[0]}>'
         suffix = self._rng.choice([""] * 6 + ["box", "content"])
         name = f"{prefix}-{self._rng.choice(names)}-{suffix}" if self._chance(self._named) else ""
-        tag = self._rng.choice([self._box] * 5 + ["section" if "<" in inner else "p"]) if name else self._box
+        tag = self._rng.choice([self._box] * 4 + ["section" if "<" in inner or not name else "p"])
         part = f'<{tag} class="{name}">{inner}</{tag}>'
         return f"<table><tr>{part}</tr></table>" if tag == "td" else part
 
@@ -157,7 +163,7 @@ class _Designer:
         return self._tag("a", self._text(most_words))
 
     def _line(self, most_words: int) -> str:
-        said = self._text(most_words if self._named else min(most_words, 20)) + self._rng.choice([". ", " "])
+        said = self._text(most_words) + self._rng.choice([". ", " "])
         said = self._rng.choice(_STOCK_PHRASES) if self._chance(0.1) else said
         return self._rng.choice(["{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]).format(said)
 

@@ -34,6 +34,8 @@ LAYOUTS = {
     "nameless boxes": f"""<div class="x1">{LINKS}</div><div class="x2"><div><h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>
         <p>{THIRD}</p></div><div><h3>More</h3><ul><li><a href="/a">One story</a><li><a href="/b">Another</a></ul></div>
         </div><div class="x3">Copyright 2020 by us</div>""",
+    "nameless comments": f"""<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}</div>
+        <div><p>{REMARK}<p>{REMARK}<p>{REMARK}<p>{REMARK}</div><div class="pagefooter"><p>{REMARK}</div>""",
     "a table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}<br><br>{THIRD}
         <tr><td colspan=2>{LINKS} and our terms</table>""",
     "one big form": f"""<form><div role="navigation">{LINKS}</div><div role="main"><h1>Title</h1><p>{FIRST}</p>

@@ -3,8 +3,9 @@
 import pytest
 
 import corpus_pipeline
+from terrafold.llm.__main__ import main
 from terrafold.llm.corpus import DOCUMENT_COLUMNS, SCHEMAS
-from tests.llm.support import documents, ids, numbered, odd_rows, prose, table
+from tests.llm.support import documents, ids, numbered, odd_rows, prose, sample_folder, sample_rows, table
 
 ITEM = prose(500, 25, "br")
 
@@ -50,3 +51,8 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, folder, name, kept):
     result = stage(spark, documents(spark, odd_rows()), folder)
     assert (tuple(result.drop("epoch", "words").columns), ids(result.collect())) == (DOCUMENT_COLUMNS, kept)
     assert stage(spark, numbered(spark, []), folder).collect() == []
+
+
+def test_a_single_job_runs_from_the_command_line(spark, tmp_path):
+    main(["secret_spans", "--input", sample_folder(), "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(sample_rows("documents"))
