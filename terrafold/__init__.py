@@ -1,3 +1,3 @@
 """Lidar point clouds, elevation layers, viewsheds and map tiles on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
