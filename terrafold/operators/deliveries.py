@@ -8,6 +8,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terrafold.functions import grid
+from terrafold.functions.grid import BASE_ZOOM, CELL, TILE, TILE_BITS
+from terrafold.functions.scalars import named
 from terrafold.operators.skew import broadcast_if_small, never_broadcast
 from terrafold.session import materialize
 from terrafold.sources import las
@@ -63,3 +66,19 @@ def audit_boxes(headers: DataFrame, key: str) -> DataFrame:
         .fillna({"points_outside": 0})
         .withColumn("box_ok", F.col("points_outside") == 0)
     )
+
+
+def height_offsets(earlier: DataFrame, later: DataFrame, zoom: int) -> DataFrame:
+    """Per zoom-18 tile in which two sets of usable points share cells of a zoom: how much higher the later ones lie.
+
+    Each cell compares its two lowest points, which are the likeliest to be ground. Gives shared_cells, their
+    median_offset_m and the interquartile spread_m; a crowded cell costs no more than any other.
+    """
+    old, new = (
+        points.groupBy(*named(grid.cell_of_point(zoom))).agg(F.min("z").alias(name))
+        for points, name in ((earlier, "old_z"), (later, "new_z"))
+    )
+    tile = (F.shiftright(cell, zoom + TILE_BITS - BASE_ZOOM).alias(name) for cell, name in zip(CELL, TILE))
+    quartiles = F.percentile(F.col("new_z") - F.col("old_z"), [0.25, 0.5, 0.75]).alias("q")
+    tiles = old.join(never_broadcast(new), CELL).groupBy(*tile).agg(F.count("*").alias("shared_cells"), quartiles)
+    return tiles.selectExpr(*TILE, "shared_cells", "q[1] AS median_offset_m", "q[2] - q[0] AS spread_m")

@@ -39,6 +39,24 @@ _MIN_RETURNS = 3
 
 def water_surfaces(tiles: DataFrame, points: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """cell_col, cell_row, body_id, kind (pond or river) and z for every nodata cell that is water."""
+    z = f"lower_z + (upper_z - lower_z) * (steps % {rivers.REACH_STEPS}) / {rivers.REACH_STEPS}"
+    return _levelled_cells(tiles, points, max_rows).selectExpr(*CELL, "body_id", "kind", f"{z} AS z")
+
+
+def river_profiles(tiles: DataFrame, points: DataFrame) -> DataFrame:
+    """Per reach of each river: its steps from the outlet, centre, area, level at both ends, and lowest freeboard."""
+    reaches = _levelled_cells(tiles, points, MAX_TASK_ROWS).where("kind = 'river'")
+    return reaches.groupBy("body_id", F.col("reach").alias("reach_id"), "upper_z", "lower_z").agg(
+        F.min("steps").alias("steps_to_outlet"),
+        grid.centre_x(F.avg("cell_col"), BASE_ZOOM).alias("x"),
+        grid.centre_y(F.avg("cell_row"), BASE_ZOOM).alias("y"),
+        (F.count("*") * grid.cell_width(BASE_ZOOM) ** 2).alias("area_m2"),
+        F.min(F.col("bank_z") - F.col("upper_z")).alias("freeboard_m"),
+    )
+
+
+def _levelled_cells(tiles: DataFrame, points: DataFrame, max_rows: int) -> DataFrame:
+    """Every water cell with its body, its reach, and the levels at that reach's ends."""
     voids = _void_cells(tiles, points, max_rows)
     water = voids.join(broadcast_if_small(_bodies(voids)), "body_id")
     flowing, standing = water.where("kind = 'river'"), water.where("kind = 'pond'")
@@ -48,9 +66,7 @@ def water_surfaces(tiles: DataFrame, points: DataFrame, max_rows: int = MAX_TASK
     water = flowing.join(never_broadcast(courses.drop("toward")), CELL).unionByName(ponds)
     water = materialize(water.select(*CELL, "body_id", "kind", "reach", "steps", "bank_z", "water_z"))
 
-    levelled = water.join(broadcast_if_small(rivers.falling_levels(courses, _caps(water), max_rows)), "reach")
-    z = f"lower_z + (upper_z - lower_z) * (steps % {rivers.REACH_STEPS}) / {rivers.REACH_STEPS}"
-    return levelled.selectExpr(*CELL, "body_id", "kind", f"{z} AS z")
+    return water.join(broadcast_if_small(rivers.falling_levels(courses, _caps(water), max_rows)), "reach")
 
 
 def _data_spans(tiles: DataFrame) -> DataFrame:

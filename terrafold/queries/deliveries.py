@@ -15,6 +15,7 @@ from terrafold.sources.manifest import write_report
 from terrafold.sources.tables import read_table
 
 EXPORT_ZOOM = 17
+OVERLAP_ZOOM = 15
 
 
 def _headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +75,16 @@ def load_las_all_formats(spark: SparkSession, data_dir: str, output_dir: str | N
     return load_delivery(spark, delivery, output_folder(spark, output_dir, "loaded"), las.archived_file_id())
 
 
+def delivery_height_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the second delivery overlaps the first, how far it lies above it: the step that adding it would make."""
+
+    def placed(table: str) -> DataFrame:
+        headers = las.read_headers(spark, delivery_folder(spark, data_dir, table), extended=True)
+        return points.usable(points.reproject(las.read_points(headers.dropna(subset="epsg"))))
+
+    return deliveries.height_offsets(placed("las_files"), placed("las_second_delivery"), OVERLAP_ZOOM)
+
+
 def las_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's declared box holds its points; skipping files by their box would lose the others."""
     return deliveries.audit_boxes(_headers(spark, data_dir), "file_id")

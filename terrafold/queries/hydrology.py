@@ -46,3 +46,8 @@ def flatten_water_surfaces(spark: SparkSession, data_dir: str, output_dir: str |
     repaired = patches.apply_offers(dem, surfaces, keep_untouched=True)
     output_catalog(spark, output_dir, as_level(repaired, "dem-flattened", BASE_ZOOM))
     return surfaces
+
+
+def river_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long profile of every river, reach by reach, to show where the water comes nearest to its banks."""
+    return water.river_profiles(read_layer(spark, data_dir), usable_rows(spark, data_dir))

@@ -156,6 +156,16 @@ def test_rivers_fall_along_their_course_and_none_is_held_by_one_task(spark, larg
         np.testing.assert_allclose(surface, line[:, 2], atol=0.5, err_msg=name)
 
 
+def test_the_profile_of_a_straight_river_follows_its_returns(spark):
+    ground = np.tile(20 + np.arange(480) / 100, (30, 1))
+    ground[10:20] = np.nan
+    spots = [(WEST + (col + 0.5) * CELL_M, NORTH - 15 * CELL_M, 19 + col / 100, 9) for col in range(480)]
+    points = frame(spark, spots, "x double, y double, z double, class_code int")
+    found = water.river_profiles(Raster.of(ground).frame(spark), points)
+    expected = [(24 * n, 19.11 + 0.24 * n, 19.11 + 0.24 * max(n - 1, 0), 240 * CELL_M**2, 0.89) for n in range(20)]
+    assert_same_rows(found.select("steps_to_outlet", "upper_z", "lower_z", "area_m2", "freeboard_m"), expected)
+
+
 def test_water_lies_below_its_banks(sample_tables):
     found, dem = sample_tables.run(hydrology.flatten_water_surfaces), sample_tables.layer()
     assert set(found.kind) == {"pond", "river"} and np.isnan(dem.at(found.cell_col, found.cell_row)).all()
