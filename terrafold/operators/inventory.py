@@ -35,10 +35,10 @@ def list_layers(tiles: DataFrame, attributes: DataFrame) -> DataFrame:
     )
 
 
-def list_levels(tiles: DataFrame, attributes: DataFrame) -> DataFrame:
+def list_levels(statistics: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per layer and zoom that has a tile or an attribute: tiles, data_cells and attributes."""
     noted = attributes.groupBy(*LEVEL).agg(F.count("*").alias("attributes"))
-    return summarize_levels(tiles).drop("mean_value").join(noted, LEVEL, "full").fillna(0)
+    return summarize_levels(statistics).drop("mean_value").join(noted, LEVEL, "full").fillna(0)
 
 
 def audit(tiles: DataFrame, attributes: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 A query that writes layers, files or lists takes a new `output_dir` as well, and puts each product there under its
 name, such as `catalog` or `images`. Without one, products go to new folders under `spark.checkpoint.dir`.
 
-A constant ending in `_SQL` states the result of the query before it in DuckDB's dialect,
-over views that are named after the tables. The tests hold the two against each other.
+A constant ending in `_SQL` states the result of the query before it in DuckDB's dialect, over views that are
+named after the tables. The tests hold the two against each other.
 """
 
 # The modules of this package that hold no queries.

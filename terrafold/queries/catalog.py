@@ -55,7 +55,7 @@ def delete_layer_levels(spark: SparkSession, data_dir: str, output_dir: str | No
     catalog.load(*tiles_and_attributes(spark, data_dir))
     for layer_name, zoom in RETIRED_LEVELS:
         catalog.delete(layer_name, zoom)
-    return inventory.list_levels(catalog.scan(), catalog.attributes())
+    return inventory.list_levels(catalog.statistics(), catalog.attributes())
 
 
 DELETE_LAYER_LEVELS_SQL = f"""

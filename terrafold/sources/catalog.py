@@ -1,6 +1,6 @@
 """A folder of tiled layers and their attributes, as Parquet tables under a manifest.
 
-    tiles/write=…/layer=…/zoom=…/block=…/   files with disjoint stretches of a block of the Z-curve, in curve order
+    tiles/write=…/layer=…/zoom=…/block=…/    a block of the Z-curve, in files that hold disjoint, ordered stretches
     points/…/region=…/                       the points of a delivery from which a layer was triangulated
     attributes/…/                            layer_name, zoom, attr_name, attr_json
     manifest/<version>.json                  the live folders, and the metadata of each layer and zoom

@@ -41,7 +41,7 @@ def write_stream(
     Rows, or those that `sift` picks in view of the table, are appended with their batch_id. With `keys`, a row
     supersedes the earlier ones of its key; without, small folders are merged now and then, sorted by `order`.
     `then` is called after each batch with that batch's rows and with the table; after a crash it may be called
-    again. Since late data is never dropped, state can grow large, and is kept on disk rather than on the heap.
+    again. Any state that the stream has is kept on disk rather than on the heap.
     """
     spark = stream.sparkSession
     table = Ledger(spark, folder, f"{schema_of(stream)}, batch_id long", partitions)
