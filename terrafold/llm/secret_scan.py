@@ -21,12 +21,13 @@ KINDS = (*RULE_KINDS, "entropy")
 ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
 MIN_ASSIGNED_CHARS = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}+"
+MIN_ACCESS_KEY_CHARS = 20
 LONG_HEX = "[0-9a-f]{24,}+"
 
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """An alphabet in which secrets are written.
+    """An alphabet, without white space, in which secrets are written.
 
     A candidate is a run of at least `window` of its characters that holds a match of each pattern in `needs`,
     which keeps words, numbers and narrower classes out. It is a secret if some window reaches `min_bits`.
@@ -111,7 +112,11 @@ def secret_spans(
         F.transform(spans.matches(text, LONG_HEX), lambda match: spans.span(match, "hex")),
         *(_random_runs(text, characters, allow) for characters in classes),
     )
+    # Most texts have no run long enough for any token, and one search for such a run spares them all of those.
+    shortest = min([MIN_ACCESS_KEY_CHARS, *(characters.window for characters in classes)])
+    tokens = F.when(text.rlike(rf"(?<!\S)\S{{{shortest}}}"), tokens).otherwise(F.array())
     assigned = F.transform(assignments, lambda match: spans.span(match, "assign"))
+    assigned = F.when(text.contains("=") | text.contains(":"), assigned).otherwise(F.array())
     return spans.in_order(F.concat(assigned, tokens), KINDS)
 
 
