@@ -7,10 +7,13 @@ import tempfile
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +120,13 @@ def materialize_and_count(frame: DataFrame, condition: str = "true") -> tuple[Da
     return stored, measured["matches"]
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, whose Spark jobs run at the same time and fill each other's idle cores."""
+    with ThreadPoolExecutor(len(steps)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
     context = spark.sparkContext
