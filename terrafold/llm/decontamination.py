@@ -3,8 +3,8 @@
 Texts become templates, in which "Tom runs 5 km" reads "<name> runs <number> <unit>". Every window of a few template
 words is hashed and joined with the benchmark's windows. Windows that match at one offset form an alignment, which
 counts only if it fills the slots consistently: where the item repeats a value, so does the document, and the
-reverse. All work is done by built-in functions. Unless the benchmark is too large to broadcast, only the windows
-that match are shuffled.
+reverse. All work is done by built-in functions. Only windows that match are shuffled, and, for a benchmark too
+large to broadcast, the few others that pass its Bloom filter.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrafold.llm import corpus
+from terrafold.llm import bloom, corpus
 from terrafold.llm.expressions import any_of, whole_text
-from terrafold.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_small
+from terrafold.operators.skew import MAX_BROADCAST_ROWS, CrowdedKeys, broadcast_if_small, never_broadcast
+from terrafold.session import materialize, materialize_and_count
 
 # Numbers that are spelt out, and the units of length, weight, volume, time and money that may follow a number.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve fifteen twenty thirty forty fifty
@@ -38,6 +39,10 @@ class MatchRules:
     item of fewer tokens, or of hardly anything but slots, is too unspecific to be found. An alignment needs
     `min_consistency`, which is 1 if the item's values and the document's correspond one to one. The alignments
     must cover `min_tokens` of the item's tokens, or else the share `min_coverage` of them.
+
+    The limits whose names start with `max` shape the joins and never the result. They bound the benchmark windows
+    that are broadcast, the occurrences of one window that a task joins, and the items that a window may have
+    before it counts as a stock phrase.
     """
 
     window: int = 6
@@ -46,6 +51,8 @@ class MatchRules:
     min_tokens: int = 13
     min_coverage: float = 0.8
     max_broadcast_windows: int = MAX_BROADCAST_ROWS
+    max_task_windows: int = 1_000_000
+    max_window_items: int = 32
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -86,9 +93,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules) -> Dat
         .selectExpr("window", "item", "length", "position AS item_position", "template", "tokens AS item_tokens")
     )
     offered = _windows(documents.select(corpus.document_key(), "text"), "document", rules.window)
-    hits = offered.drop("length", "template").join(
-        broadcast_if_small(wanted, max_rows=rules.max_broadcast_windows), "window"
-    )
+    hits = _hits(offered.drop("length", "template"), wanted, rules)
 
     consistent = _alignments(hits).where(_consistency(F.col("pairs")) >= rules.min_consistency)
     changed = F.when(F.col("expected") != F.col("found"), F.col("place"))
@@ -98,7 +103,51 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules) -> Dat
         .agg(F.size(F.collect_set("place")).alias("covered"), F.size(F.collect_set(changed)).alias("changed_slots"))
         .withColumn("coverage", F.col("covered") / F.col("length"))
     )
-    return covered.where((F.col("covered") >= rules.min_tokens) | (F.col("coverage") >= rules.min_coverage))
+    return covered.where(_is_enough(rules))
+
+
+def _is_enough(rules: MatchRules) -> Column:
+    return (F.col("covered") >= rules.min_tokens) | (F.col("covered") / F.col("length") >= rules.min_coverage)
+
+
+def _hits(offered: DataFrame, wanted: DataFrame, rules: MatchRules) -> DataFrame:
+    """Each window of a document beside each equal one of an item, for every item that the document may leak.
+
+    A stock phrase such as "which of the following statements is true" would pair all documents that have it with
+    all items that do. So it is looked up only for the pairs that share some other window as well.
+    """
+    wanted, count = materialize_and_count(wanted)
+    stock, stock_count = materialize_and_count(_stock_windows(wanted, rules))
+    if count > rules.max_broadcast_windows:
+        offered = materialize(bloom.sieve(offered, wanted, "window", count))
+    elif stock_count:
+        offered = materialize(offered.join(F.broadcast(wanted.select("window").distinct()), "window", "left_semi"))
+    if not stock_count:
+        return _join_windows(offered, wanted, count, rules)
+
+    stock = broadcast_if_small(stock, stock_count, rules.max_broadcast_windows)
+    telling = wanted.join(stock, ["window", "item"], "left_anti")
+    hits = materialize(_join_windows(offered, telling, count - stock_count, rules))
+    awaited = hits.select("document", "item").distinct().join(stock, "item")
+    return hits.unionByName(offered.join(never_broadcast(awaited), ["document", "window"]))
+
+
+def _stock_windows(wanted: DataFrame, rules: MatchRules) -> DataFrame:
+    """The windows that many items share, for those items of which such windows alone cannot make a leak."""
+    frequent = wanted.groupBy("window").count().where(F.col("count") > rules.max_window_items)
+    shared = wanted.join(never_broadcast(frequent), "window", "left_semi")
+    places = F.explode(F.sequence("item_position", F.col("item_position") + rules.window - 1)).alias("place")
+    reach = shared.select("item", "length", places).groupBy("item", "length")
+    harmless = reach.agg(F.count_distinct("place").alias("covered")).where(~_is_enough(rules))
+    return shared.join(never_broadcast(harmless), "item", "left_semi")
+
+
+def _join_windows(offered: DataFrame, wanted: DataFrame, count: int, rules: MatchRules) -> DataFrame:
+    """Join with the `count` windows that are wanted: by broadcast, or salted if they are too many for that."""
+    if count <= rules.max_broadcast_windows:
+        return offered.join(F.broadcast(wanted), "window")
+    crowded = CrowdedKeys(offered, ["window"], rules.max_task_windows)
+    return crowded.join(offered, wanted, by=["document", "position"]).drop("share")
 
 
 def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:

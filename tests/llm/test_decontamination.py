@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from terrafold.llm import queries
+from terrafold.llm import bloom, decontamination, queries
 from terrafold.llm.corpus import SCHEMAS
 from terrafold.llm.decontamination import MatchRules, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.support import by_id, documents, ids, numbered, odd_rows, prose, sample_folder, sample_rows, table
@@ -35,7 +36,7 @@ def benchmark(spark):
     return table(spark, SCHEMAS["benchmark"], ITEMS)
 
 
-@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(max_broadcast_windows=0)])
+@pytest.mark.parametrize("rules", [MatchRules(), MatchRules(max_broadcast_windows=0, max_task_windows=2)])
 def test_which_passages_are_leaks(spark, benchmark, rules):
     corpus = numbered(spark, [f"{prose(1, 40)} {passage} {prose(2, 40)}" for passage, _ in CASES.values()])
     found = dict(zip(CASES, sorted(flag_contaminated(corpus, benchmark, rules).collect())))
@@ -48,6 +49,35 @@ def test_leaks_name_their_items_and_count_the_changed_slots(spark, benchmark):
     assert sorted(map(tuple, find_leaks(numbered(spark, [text]), benchmark).collect())) == [(0, 1, 1, 3), (0, 2, 1, 0)]
 
 
+@pytest.mark.parametrize("limits", [{}, {"max_broadcast_windows": 0, "max_task_windows": 20}])
+def test_a_stock_phrase_pairs_no_strangers_and_still_counts_in_leaks(spark, calls, limits):
+    phrase, preamble = "which of the following statements is true of", prose(77, 15, "el")
+    questions = [f"{phrase} {prose(number, 6, 'br')}" for number in range(100)]
+    # What these share is long enough to be a leak by itself.
+    sequels = [f"{preamble} {prose(number, 9, 'br')}" for number in range(100, 140)]
+    items = table(spark, SCHEMAS["benchmark"], enumerate(questions + sequels))
+    innocent = [f"{prose(number, 20)} {phrase} {prose(number + 1, 20)}" for number in range(200)]
+    corpus = numbered(spark, [questions[7], preamble, *innocent])
+
+    hits = calls(decontamination, "_hits")
+    found = sorted(find_leaks(corpus, items, MatchRules(**limits)).collect())
+    assert found == sorted(find_leaks(corpus, items, MatchRules(max_window_items=1000)).collect())
+    assert [row[:3] for row in found] == [(0, 7, 1.0), *((1, number, 15 / 24) for number in range(100, 140))]
+    assert [some.where("document.doc_id > 1").count() for some in hits] == [0, 200 * 100 * 3 * 2]
+
+
+def test_the_sieve_keeps_every_match_and_few_strangers(spark):
+    rows = spark.range(400_000).select("id", F.xxhash64("id").alias("hash"))
+    keys = spark.range(50_000).select(F.xxhash64("id").alias("hash"))
+
+    def passed(**limit):
+        return bloom.sieve(rows, keys, "hash", 50_000, **limit).selectExpr("count_if(id < 50000)", "count(*)").first()
+
+    matches, total = passed()
+    assert matches == 50_000 and total - matches < 0.01 * 350_000
+    assert passed(max_pages=1)[0] == 50_000
+
+
 def test_the_sample_corpus_agrees_with_a_plain_search(spark):
     def spaced(row):
         return " " + " ".join(re.findall(r"\w+", row["text"].lower())) + " "
