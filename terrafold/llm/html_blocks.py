@@ -5,13 +5,16 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from terrafold.llm import batches
 from terrafold.llm.batches import Words
@@ -46,14 +49,28 @@ TAG_FAMILIES = (
     "section",
     "fieldset legend option optgroup",
 )
+# What parts of a page typically say, in English, German, French and Spanish, with bars between the phrases.
+STOCK_PHRASES = {
+    "footer": "©|copyright|all rights reserved|privacy policy|terms of use|powered by|impressum"
+    "|alle rechte vorbehalten|tous droits réservés|mentions légales|todos los derechos reservados|aviso legal",
+    "notice": "we use cookies|this site uses cookies|this website uses cookies|accept cookies|please enable javascript"
+    "|wir verwenden cookies|nous utilisons des cookies|utilizamos cookies",
+    "advert": "advertisement|sponsored|promoted|anzeige|werbung|publicité|publicidad",
+    "form": "subscribe|newsletter|sign up|sign in|log in|anmelden|abonnez-vous|suscríbete",
+    "comments": "comments|reply|says:|wrote:|kommentare|antworten|commentaires|répondre|comentarios|responder",
+    "sidebar": "read more|related|most read|you may also like|weiterlesen|lire la suite|leer más",
+    "extras": "share this|posted by|follow us|filed under|teilen|partager|compartir",
+}
 WORD_BITS = 4
+PROSE_CHARS = 80
+SENTENCE_ENDS = ".!?。"
 
 ROLE_BITS = {role: 1 << place for place, role in enumerate(ROLES)}
 CONTENT = ROLE_BITS["article"] | ROLE_BITS["main"]
 CLUTTER = sum(ROLE_BITS.values()) - CONTENT
 _PATH_BITS = len(ROLES) + len(TAG_FAMILIES)
-_MEASURES = 14
-FEATURES = 3 * _PATH_BITS + _MEASURES + (1 << WORD_BITS)
+_MEASURES = 24
+FEATURES = 3 * _PATH_BITS + _MEASURES + 2 * len(STOCK_PHRASES) + (1 << WORD_BITS)
 
 _TAG_BITS = {tag: 1 << place for place, tags in enumerate(TAG_FAMILIES, len(ROLES)) for tag in tags.split()}
 _TAG_BITS |= {tag: ROLE_BITS[role] for role, (tags, _) in ROLES.items() for tag in tags.split()}
@@ -73,12 +90,17 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # The words that also count when they are run together with others, as in "topnav" or "cookiebar".
 _COMPOUND = re.compile("^nav|nav$|menu|header|footer|sidebar|cookie|advert|sponsor|^promo|comment(?!ary)|kommentar")
+_PHRASE_STARTS = ("^[[:punct:][:digit:] ]*", "(?:^|[^a-zà-ÿ])")
 _MODIFIER = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element: the bits of its `own` tag and roles, of its whole `path`, and of the nearest roles."""
+    """A block-level element: the bits of its `own` tag and roles, of its whole `path`, and of the nearest roles.
+
+    Among the element and those around it, `clutter` is the innermost that announces any, and `article` the
+    outermost that announces one.
+    """
 
     tag: str
     parent: Element | None = None
@@ -87,9 +109,14 @@ class Element:
     landmark: int = 0
     depth: int = 0
     clutter: Element | None = None
+    article: Element | None = None
     first_char: int = 0
     end_char: int = 0
 
+    def holds(self, offset: int) -> bool:
+        """Whether a character of the page's text lies in this element."""
+        return self.first_char <= offset < self.end_char
+
 
 @dataclass(slots=True)
 class Block:
@@ -100,6 +127,11 @@ class Block:
     link_share: float
     common_depth: int
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether this is a sentence or a long line, and not mostly links."""
+        return self.link_share < 0.5 and (len(self.text) >= PROSE_CHARS or self.text[-1] in SENTENCE_ENDS)
+
 
 def split_blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order, with references decoded and white space reduced to single spaces.
@@ -122,55 +154,107 @@ def split_blocks(page: str) -> list[Block]:
 
 
 def block_vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
-    """`FEATURES` numbers for each block of some pages: its tag path, its measures and its hashed words."""
+    """`FEATURES` numbers for each block of some pages: its tag path, measures, stock phrases and hashed words."""
     blocks = [block for page in pages for block in page]
     masks = np.array([(b.element.path, b.element.landmark, b.element.own) for b in blocks], np.int32).reshape(-1, 3, 1)
     paths = (masks >> np.arange(_PATH_BITS, dtype=np.int32) & 1).reshape(len(blocks), 3 * _PATH_BITS)
     measures = np.array([row for page in pages for row in _measures(page)]).reshape(-1, _MEASURES)
 
-    words = Words.of(pa.array([block.text for block in blocks], pa.large_string()))
+    texts = pa.array([block.text for block in blocks], pa.large_string())
+    words = Words.of(texts)
     cells = words.owners << WORD_BITS | batches.buckets(batches.string_hashes(words.vocabulary), WORD_BITS)[words.ids]
     bags = np.bincount(cells, minlength=len(blocks) << WORD_BITS).reshape(-1, 1 << WORD_BITS)
-    return np.hstack([paths, measures, bags / (words.counts[:, None] + 4)], dtype=np.float32)
+    return np.hstack([paths, measures, stock_phrases(texts), bags / (words.counts[:, None] + 4)], dtype=np.float32)
+
+
+def stock_phrases(texts: pa.Array) -> np.ndarray:
+    """For each text and role, whether it opens with one of the role's phrases, and then whether it has one at all."""
+    found = np.zeros((len(texts), 2 * len(STOCK_PHRASES)), bool)
+    # Few texts have any phrase, and one search for all phrases spares the others the rest.
+    suspects = np.flatnonzero(pc.match_substring_regex(texts, "|".join(STOCK_PHRASES.values()), ignore_case=True))
+    if len(suspects):
+        some = texts.take(suspects)
+        for column, (start, phrases) in enumerate(product(_PHRASE_STARTS, STOCK_PHRASES.values())):
+            found[suspects, column] = pc.match_substring_regex(some, f"(?i){start}(?:{phrases})(?:$|[^a-zà-ÿ])")
+    return found
+
+
+def headline(page: Sequence[Block]) -> Element | None:
+    """The likeliest heading of a page's article: outside clutter, of the top level and no link, in that order.
+
+    A heading that is in no marked content and has no prose under it is the site's name. Of equals it is the last
+    at the top level, where that name comes first, and else the first.
+    """
+    offsets = accumulate((len(block.text) for block in page), initial=0)
+    prose = [offset for offset, block in zip(offsets, page) if block.is_prose]
+
+    def leads_content(heading: Element) -> bool:
+        first, end = (bisect_left(prose, element.end_char) for element in (heading, _box_of(heading)))
+        return first < end or bool(heading.path & CONTENT)
+
+    def merit(block: Block) -> tuple:
+        element, top = block.element, block.element.tag == "h1"
+        in_article_header = element.article is not None and element.landmark & CLUTTER == ROLE_BITS["header"]
+        exposed = in_article_header or bool(element.landmark & CONTENT) or not element.path & CLUTTER
+        return exposed, top, block.link_share < 0.5, element.first_char if top else -element.first_char
+
+    headings = [block for block in page if block.element.tag in ("h1", "h2") and leads_content(block.element)]
+    return max(headings, key=merit).element if headings else None
 
 
 def _measures(page: Sequence[Block]) -> list[tuple]:
-    """Each block's size, links and place, and the shares of the page's text in the elements around it."""
+    """Each block's size, links and place, its ties to the headline, and the shares of the page's text around it."""
     if not page:
         return []
     total = sum(len(block.text) for block in page)
     prose = Counter()
     for block in page:
         prose[block.element.parent or block.element] += len(block.text) * (1 - block.link_share)
-    richest, headed = max(prose, key=prose.get), _headline_box(page)
-    landmarks = (headed is not None, any(block.element.path & ROLE_BITS["article"] for block in page))
+    richest, heading = max(prose, key=prose.get), headline(page)
+    headed, opening = _box_of(heading), heading.first_char if heading else -1
+    # A box that opens with a link in a heading leads to another page.
+    cards = {block.element.parent for block in page if block.link_share > 0.9 and _opens_its_box(block.element)}
 
     def within(element: Element | None, offset: int) -> bool:
-        return element is not None and element.first_char <= offset < element.end_char
+        return element is not None and element.holds(offset)
+
+    def apart(element: Element | None) -> bool:
+        return element is not None and not element.holds(opening)
 
     def share(element: Element | None) -> float:
         return (element.end_char - element.first_char) / total if element else 0.0
 
+    boxed, has_article = 0 < share(headed) < 1, any(block.element.article for block in page)
+    landmarks = (bool(heading), bool(heading) and heading.tag == "h1", boxed, has_article)
     rows, offset, depth_before = [], 0, 0
     for block in page:
         element = block.element
-        size = (math.log(min(len(block.text), 3000)) / 4 - 1, block.link_share, block.text[-1] in ".!?。")
-        shares = (share(element), share(element.parent or element), share(element.clutter))
-        place = (offset / total, within(richest, offset), element.parent is richest, within(headed, offset))
+        size = (math.log(min(len(block.text), 3000)) / 4 - 1, block.link_share, block.text[-1] in SENTENCE_ENDS)
+        shares = (share(element), share(element.parent or element), share(element.clutter), share(element.article))
+        place = (within(richest, offset), element.parent is richest, within(headed, offset))
+        ties = (offset < opening, within(element.clutter, opening), apart(element.clutter), apart(element.article))
         turns = (min(depth_before - block.common_depth, 4) / 2, min(element.depth - block.common_depth, 4) / 2)
-        rows.append((*size, *shares, *place, *turns, *landmarks))
+        under_headline = boxed and within(headed, offset) and offset >= opening and not apart(element.clutter)
+        outweighed = 0.0 if within(headed, offset) else share(headed)
+        boxes = (element, element.parent)
+        company = (under_headline, outweighed, bool(headed) and headed in boxes, not cards.isdisjoint(boxes))
+        rows.append((*size, *shares, *place, *ties, *turns, *company, *landmarks))
         offset, depth_before = offset + len(block.text), element.depth
     return rows
 
 
-def _headline_box(page: Sequence[Block]) -> Element | None:
-    """The smallest element that holds the page's last top-level heading and more than its header."""
-    heading = box = next((block.element for block in reversed(page) if block.element.tag == "h1"), None)
+def _box_of(heading: Element | None) -> Element | None:
+    """The smallest element that holds a heading and more than its header."""
+    box = heading
     while box and box.parent and (box.end_char == heading.end_char or box.own & ROLE_BITS["header"]):
         box = box.parent
     return box
 
 
+def _opens_its_box(element: Element) -> bool:
+    return element.tag in ("h2", "h3", "h4", "h5") and element.first_char == element.parent.first_char
+
+
 @lru_cache(maxsize=4096)
 def _announced_roles(attributes: str) -> int:
     bits = 0
@@ -204,8 +288,10 @@ class _Reader:
             self._link_chars += len(self._pieces[-1].strip())
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in _VOID_TAGS or tag == "svg" and attributes.endswith("/"):
-            self._pieces.append(" " if tag in ("br", "hr") else "")
+        if tag == "hr":
+            self._end_block()
+        elif tag in _VOID_TAGS or tag == "svg" and attributes.endswith("/"):
+            self._pieces.append(" " if tag == "br" else "")
         elif tag in ("html", "body"):
             self.close("head")
         elif tag in _TAG_BITS:
@@ -245,6 +331,7 @@ class _Reader:
             landmark = bits & (CONTENT | CLUTTER) or parent.landmark
             self._element = Element(tag, parent, bits, parent.path | bits, landmark, parent.depth + 1)
             self._element.clutter = self._element if bits & CLUTTER else parent.clutter
+            self._element.article = parent.article or (self._element if bits & ROLE_BITS["article"] else None)
             self._element.first_char = self._chars
         self._open.append((tag, self._element if bits else None))
         self._open_counts[tag] += 1

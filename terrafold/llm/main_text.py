@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 
 from terrafold.llm import batches, html_blocks, networks
 from terrafold.llm.expressions import whole_text
-from terrafold.llm.html_blocks import CLUTTER, CONTENT, ROLE_BITS, Block, block_vectors, split_blocks
+from terrafold.llm.html_blocks import CLUTTER, CONTENT, Block, block_vectors, split_blocks
 from terrafold.llm.networks import Weights
 from terrafold.llm.page_layouts import made_up_page
 from terrafold.llm.sampling import SampleBound, labelled_sample
 
 SAMPLE = SampleBound(rows=200, chars=4_000_000)
-CONDENSED_SIZE = 32
+CONDENSED_SIZE = 48
 HIDDEN_SIZE = 16
+# Losing a block of the article counts as much as keeping this many blocks of clutter.
+LOSS_WEIGHT = 2
+# The share of pages that are learnt without the LSTM, lest a block be judged by its neighbours alone.
+CONTEXT_DROPOUT = 0.3
 _LEARNING_BATCH_BLOCKS = 700
 _SCORING_BATCH_BLOCKS = 4000
 _MAX_LESSON_BLOCKS = 200
@@ -57,11 +61,13 @@ class BlockLabeller:
             "judge": networks.random_weights(rng, CONDENSED_SIZE + 2 * HIDDEN_SIZE),
             "judge_bias": np.zeros(1, np.float32),
         }
-        optimiser = networks.Adam(weights, rate=0.02, steps=steps, decay=0.05)
+        optimiser = networks.Adam(weights, rate=0.01, steps=steps, decay=0.1)
         for lesson in rng.permutation(steps) % len(lessons):
             places, lengths, present = lessons[lesson]
-            logits, backward = label_blocks(weights, vectors[places], lengths, learning=True)
+            heard = rng.random((len(lengths), 1)) >= CONTEXT_DROPOUT
+            logits, backward = label_blocks(weights, vectors[places], lengths, learning=True, heard=heard)
             errors = np.nan_to_num(networks.sigmoid(logits) - labels[places]) * present
+            errors[errors < 0] *= LOSS_WEIGHT
             optimiser.step(backward(errors / _LEARNING_BATCH_BLOCKS))
         return cls(weights)
 
@@ -81,7 +87,7 @@ class BlockLabeller:
 
 
 def fit_block_labeller(
-    pages: DataFrame, sample: SampleBound = SAMPLE, layouts: int = 3000, steps: int = 900, seed: int = 0
+    pages: DataFrame, sample: SampleBound = SAMPLE, layouts: int = 4000, steps: int = 1500, seed: int = 0
 ) -> BlockLabeller:
     """Learn from a `sample` of pages, as far as their markup labels them, and from their words in random `layouts`."""
     documents = pages.select(F.col("page_id").alias("doc_id"), F.col("html").alias("text"))
@@ -104,15 +110,20 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def label_blocks(weights: Weights, vectors: np.ndarray, lengths: np.ndarray, learning: bool = False) -> tuple:
-    """The logit of each block, by step and page, and a function from their gradient to those of the weights."""
+def label_blocks(
+    weights: Weights, vectors: np.ndarray, lengths: np.ndarray, learning: bool = False, heard: np.ndarray | bool = True
+) -> tuple:
+    """The logit of each block, by step and page, and a function from their gradient to those of the weights.
+
+    The LSTM's states count only where they are `heard`.
+    """
     condensed = np.maximum(vectors @ weights["condense"] + weights["condense_bias"], 0)
     states, states_back = networks.bidirectional(networks.lstm_cell, weights, condensed, lengths, learning)
-    seen = np.concatenate([condensed, states], axis=-1)
+    seen = np.concatenate([condensed, states * heard], axis=-1)
 
     def backward(d_logits: np.ndarray) -> Weights:
         d_direct, d_states = np.split(d_logits[..., None] * weights["judge"], [condensed.shape[-1]], axis=-1)
-        gradients, d_inputs = states_back(d_states)
+        gradients, d_inputs = states_back(d_states * heard)
         d_condensed = (d_direct + d_inputs) * (condensed > 0)
         return gradients | {
             "condense": (vectors.mT @ d_condensed).sum(axis=0),
@@ -125,12 +136,17 @@ def label_blocks(weights: Weights, vectors: np.ndarray, lengths: np.ndarray, lea
 
 
 def _labels_from_markup(page: Sequence[Block]) -> np.ndarray:
-    """Main text inside an article and no clutter, clutter inside clutter and no content, and unknown elsewhere.
+    """Main text in the headline's article and no clutter, clutter in clutter and no content, and unknown elsewhere.
 
-    A page without any such main text is not marked well enough to be believed.
+    Other articles may be teasers, and a stock phrase may be unmarked clutter. A page without any such main text is
+    not marked well enough to be believed.
     """
+    heading = html_blocks.headline(page)
+    article = heading and heading.article
     paths = np.array([block.element.path for block in page], dtype=np.int64)
-    main = (paths & ROLE_BITS["article"] != 0) & (paths & CLUTTER == 0)
+    in_article = np.array([article is not None and block.element.article is article for block in page], bool)
+    stock = html_blocks.stock_phrases(pa.array([block.text for block in page], pa.large_string())).any(axis=1)
+    main = in_article & (paths & CLUTTER == 0) & ~stock
     clutter = (paths & CLUTTER != 0) & (paths & CONTENT == 0) & main.any()
     return np.select([main, clutter], [1.0, 0.0], math.nan)
 

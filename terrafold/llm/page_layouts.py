@@ -1,22 +1,25 @@
 """Training pages for the block labeller: a corpus's own words, set in random layouts whose main text is known.
 
 A crawl has no labels, and its well-marked pages show only a few layouts. These pages add what real sites vary:
-whether parts have their own tags, telling names or neither, how they nest, and what interrupts the article.
+whether parts have their own tags, telling names, misleading names or none, how they nest, what they say, and what
+interrupts the article.
 """
 
 from __future__ import annotations
 
 import html
 import random
+import re
 from collections.abc import Callable, Sequence
 
-from terrafold.llm.html_blocks import ROLES, Block, split_blocks
+from terrafold.llm.html_blocks import ROLES, STOCK_PHRASES, Block, split_blocks
 
 # A private-use character that marks main text on its way through the parser.
 _MARK = chr(0xE000)
-# What a page says when the corpus offers no words, and what the clutter of any site says.
+# What a page says when the corpus offers no words.
 _FILLER = "lorem ipsum dolor sit amet consectetur adipiscing elit sed do eiusmod tempor ut labore et magna".split()
-_STOCK_PHRASES = ("All rights reserved.", "Privacy policy", "We use cookies.", "Advertisement", "Read more", "Sign in")
+# Roles after which sites also name the boxes around an article, as in "sidebar-left" or "comments-open".
+_BORROWED_ROLES = ("menu", "sidebar", "sidebar", "comments", "advert", "notice", "footer", "extras")
 
 
 def made_up_page(words: Sequence[str], rng: random.Random) -> tuple[list[Block], list[bool]]:
@@ -37,45 +40,90 @@ class _Designer:
         self._tagged, self._named = rng.choice([0.0, 0.0, 0.5, 1.0]), rng.choice([0.0, 0.0, 0.7, 1.0, 1.0, 1.0])
         # Clutter inside an article, or beside one that has no box, can be told only where every part is marked.
         self._all_marked = self._named == 1
-        self._box = "td" if not self._tagged and self._chance(0.15) else "div"
-        self._paragraph = rng.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br>"])
-        self._longest = rng.choice([8, 40, 120, 120] if self._all_marked else [40, 120, 200])
+        self._box = "td" if not self._tagged and self._chance(0.25) else "div"
+        self._paragraph = rng.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "{}<br>"])
+        self._longest = rng.choice([8, 40, 120, 120] if self._all_marked else [25, 60, 120, 200])
         self._variety = rng.choice([0.0, 0.2, 0.5])
+        self._busy = rng.choice([0.0, 0.3, 1.0, 1.0])
 
     def page(self) -> str:
-        if self._chance(0.06):
-            return self._rng.choice([self._prose, self._passage, self._article_body])()
-        centre = self._maybe(0.15, self._menu) + self._maybe(0.25, self._advert) + self._maybe(0.93, self._article)
-        centre += self._maybe(0.15, self._form) + self._maybe(0.5, self._comments) + self._maybe(0.2, self._sidebar)
-        columns = [self._part("main", centre) if self._chance(0.5) else centre, self._maybe(0.5, self._sidebar)]
-        top = [self._maybe(0.6, self._header), self._maybe(0.7, self._menu), self._maybe(0.25, self._notice)]
-        bottom = [self._maybe(0.85, self._footer), self._maybe(0.2, self._notice), self._maybe(0.15, self._advert)]
+        if self._chance(0.11):
+            return self._rng.choice([self._prose, self._passage, self._article_body, self._flat, self._flat])()
+        before = self._clutter((0.15, self._menu), (0.25, self._advert))
+        after = self._clutter((0.15, self._form), (0.2, self._teasers), (0.5, self._comments), (0.2, self._sidebar))
+        centre = "".join([*before, self._maybe(0.96, self._article), *self._rng.sample(after, len(after))])
+        columns = [self._part("main", centre) if self._chance(0.5) else centre]
+        columns += self._clutter((0.5, self._sidebar), (0.2, self._menu), (0.3, self._blurb))
+        top = [self._maybe(0.7, self._menu), *self._clutter((0.7, self._header), (0.25, self._notice))]
+        bottom = [self._maybe(0.85, self._footer), *self._clutter((0.2, self._notice), (0.15, self._advert))]
         body = "".join(part for parts in (top, columns, bottom) for part in self._rng.sample(parts, len(parts)))
+        if self._chance(0.8):
+            # Neighbouring tables become the cells and rows of one.
+            body = re.sub("</tr></table><table><tr>", lambda _: self._rng.choice(["", "</tr><tr>"]), body)
+        body = self._misnamed(body)
         wrapper = self._rng.choice(["{}"] * 12 + ["<div>{}</div>"] * 6 + ['<div class="content sidebar">{}</div>'])
         return wrapper.format(f"<form>{body}</form>" if self._chance(0.04) else body)
 
+    def _clutter(self, *parts: tuple[float, Callable[[], str]]) -> list[str]:
+        """Each part by its chance on a busy page, and more seldom on a plain one."""
+        return [self._maybe(chance * self._busy, write) for chance, write in parts]
+
+    def _flat(self) -> str:
+        """A page without boxes, whose clutter shows only by its links and its phrases."""
+        top = self._maybe(0.25, lambda: self._labelled("notice")) + self._maybe(0.8, lambda: self._links(3))
+        bottom = self._maybe(0.3, lambda: self._links(3)) + self._maybe(0.8, lambda: self._labelled("footer"))
+        return f"{top}<h1>{_MARK}{self._text(10)}</h1>{self._article_body()}<hr>{bottom}"
+
     def _article(self) -> str:
-        title = self._maybe(0.85, lambda: self._tag(self._rng.choice(["h1"] * 4 + ["h2"]), _MARK + self._text(10)))
+        title = self._maybe(0.8 if self._all_marked else 0.95, self._title)
         if self._all_marked and self._chance(0.25):
             title = self._part("header", title + self._maybe(0.5, self._extras), self._rng.choice(["", "entry"]))
+        elif self._chance(0.1):
+            title = self._tag("div", title + self._maybe(0.5 * self._all_marked, lambda: f"<p>{self._prose()}</p>"))
         body = self._part("main", self._article_body(), tagged=0.0) if self._chance(0.35) else self._article_body()
-        trimmings = (self._extras, self._footer, self._comments) if self._all_marked else ()
+        if self._all_marked and self._chance(0.15):
+            body = self._part("article", body)
+        trimmings = (self._extras, self._footer, self._comments, self._teasers) if self._all_marked else ()
         whole = title + body + "".join(self._maybe(0.2, trimming) for trimming in trimmings)
         if self._chance(0.15):
             bare = self._all_marked and self._chance(0.3)
-            return whole if bare else self._tag(self._rng.choice(["div", "section"]), whole)
-        return self._part(self._rng.choice(["article", "article", "main"]), whole)
+            return whole if bare else self._tag(self._rng.choice(["div", "section"]), self._misnamed(whole))
+        role = self._rng.choice(["article", "article", "main"])
+        sequel = self._maybe(0.12 * self._all_marked, lambda: self._advert() + self._part(role, self._article_body()))
+        return self._part(role, self._misnamed(whole)) + sequel
+
+    def _title(self) -> str:
+        said = _MARK + self._text(10)
+        return self._tag(self._rng.choice(["h1"] * 4 + ["h2"]), self._tag("a", said) if self._chance(0.08) else said)
 
     def _article_body(self) -> str:
-        clutter = (self._advert, self._advert, self._sidebar, self._form, self._notice, self._extras, self._menu)
-        interruptions = (*clutter, self._hidden) if self._all_marked else (self._menu, self._hidden)
+        clutter = (self._advert, self._advert, self._sidebar, self._form, self._notice, self._extras)
+        evident = (self._menu, self._hidden, lambda: self._labelled(self._rng.choice(["advert", "advert", "extras"])))
+        interruptions = (*clutter, *evident) if self._all_marked else evident
         rate = self._rng.choice([0.0, 0.1, 0.3])
-        return self._some(14, lambda: self._passage() + self._maybe(rate, self._rng.choice(interruptions)))
+
+        def passages(most: int) -> str:
+            return self._some(most, lambda: self._passage() + self._maybe(rate, self._rng.choice(interruptions)))
+
+        section = self._rng.choice(["div", "section"])
+        if self._chance(0.2):
+            return self._some(16, lambda: self._tag(section, passages(5)))
+        return passages(self._rng.choice([6, 14, 14, 50]))
+
+    def _misnamed(self, inner: str) -> str:
+        """Now and then, a box with the name of some clutter around what holds the headline."""
+        if f"<h1>{_MARK}" not in inner or not self._chance(0.12):
+            return inner
+        name = self._rng.choice(ROLES[self._rng.choice(_BORROWED_ROLES)][1].split())
+        return f'<div class="{self._rng.choice(["", "post", "content"])} {name}-left">{inner}</div>'
 
     def _passage(self) -> str:
         def short(tag: str, most: int) -> str:
             return self._tag(tag, _MARK + self._text(most))
 
+        if self._chance(0.03):
+            # A credit or licence line belongs to its article.
+            return self._paragraph.format(f"{_MARK}{self._phrase('footer')} {self._maybe(0.5, lambda: self._text(8))}.")
         if not self._chance(self._variety):
             return self._paragraph.format(self._prose())
         kinds = (
@@ -91,17 +139,25 @@ class _Designer:
 
     def _prose(self) -> str:
         links = self._maybe(0.2, lambda: self._some(3, lambda: f" {self._link(5)} {self._text(12)}"))
-        return f"{_MARK}{self._text(self._longest)}{links}{self._rng.choice(['.', '.', '.', ''])} "
+        most_words = 4 if self._chance(0.1) else self._longest
+        # An article may itself speak of newsletters or copyright.
+        role = self._rng.choice(list(STOCK_PHRASES))
+        opening = self._maybe(0.02, lambda: f"{self._phrase(role)} {self._text(60)} ")
+        mention = self._maybe(0.08, lambda: f" {self._phrase(role)} {self._text(20)}")
+        return f"{_MARK}{opening}{self._text(most_words)}{mention}{links}{self._rng.choice(['.', '.', '.', ''])} "
 
     def _menu(self) -> str:
         return self._part("menu", self._maybe(0.15, lambda: self._line(3)) + self._links(3))
 
     def _header(self) -> str:
-        name = self._tag(self._rng.choice(["h1", "div", "p"]), self._link(4) if self._chance(0.5) else self._text(4))
+        name = self._link(4) if self._chance(0.5) else self._text(4)
+        name = self._rng.choice(["<h1>{}</h1>", "<div>{}</div>", "<p>{}</p>", "{} "]).format(name)
         return self._part("header", name + self._maybe(0.4, lambda: self._line(20)) + self._maybe(0.4, self._menu))
 
     def _footer(self) -> str:
-        return self._part("footer", self._maybe(0.4, lambda: self._links(3)) + self._some(2, lambda: self._line(30)))
+        brief = f"{self._phrase('footer')} {self._text(12)}" if self._chance(0.6) else self._text(20)
+        lines = self._some(2, lambda: self._line(30, "footer")) if self._chance(self._busy) else brief
+        return self._part("footer", self._maybe(0.35, lambda: self._links(3)) + lines)
 
     def _sidebar(self) -> str:
         def widget() -> str:
@@ -111,19 +167,35 @@ class _Designer:
 
         return self._part("sidebar", self._some(3, widget))
 
+    def _blurb(self) -> str:
+        return self._part(self._rng.choice(["sidebar", "advert"]), self._text(50) + self._rng.choice([".", ""]))
+
+    def _teasers(self) -> str:
+        card, heading = self._rng.choice(["article", "article", "div", "li"]), self._rng.choice(["h2", "h3", "h3"])
+        cards = self._some(8, lambda: self._tag(card, self._tag(heading, self._link(8)) + self._line(40, "sidebar")))
+        inner = self._maybe(0.6, lambda: self._tag("h3", self._text(3))) + cards
+        return self._part("sidebar", inner) if self._chance(0.4) else self._tag("div", inner)
+
     def _notice(self) -> str:
-        return self._part("notice", self._line(40) + self._maybe(0.5, lambda: self._tag("button", self._text(2))))
+        button = self._maybe(0.5, lambda: self._tag("button", self._text(2)))
+        return self._part("notice", self._line(40, "notice") + button)
 
     def _advert(self) -> str:
-        return self._part("advert", self._link(15) if self._chance(0.3) else self._some(2, lambda: self._line(40)))
+        inner = self._link(15) if self._chance(0.3) else self._some(2, lambda: self._line(40, "advert"))
+        return self._part("advert", inner)
+
+    def _labelled(self, role: str) -> str:
+        """Clutter that nothing but its first words gives away."""
+        said = self._phrase(role) + self._maybe(0.75, lambda: f" {self._text(24)}")
+        return self._tag(self._rng.choice(["div", "div", "p"]), said + self._rng.choice(["", "."]))
 
     def _form(self) -> str:
         fields = self._tag("label", self._text(4)) + self._tag("button", self._text(2))
-        inner = self._maybe(0.6, lambda: self._line(30)) + fields
+        inner = self._maybe(0.6, lambda: self._line(30, "form")) + fields
         return self._tag("form", inner) if self._chance(0.6) else self._part("form", inner)
 
     def _extras(self) -> str:
-        return self._part("extras", self._links(2) if self._chance(0.5) else self._line(8))
+        return self._part("extras", self._links(2) if self._chance(0.5) else self._line(8, "extras"))
 
     def _hidden(self) -> str:
         return f"<div hidden>{self._line(60)}</div>"
@@ -131,7 +203,7 @@ class _Designer:
     def _comments(self) -> str:
         item = self._rng.choice(["li", "div", "div", "p", "article" if self._tagged and self._all_marked else "div"])
         named, boxed = self._chance(0.6 * self._named), self._chance(0.3 * self._all_marked)
-        signature = self._rng.choice(["", "{}", "<div>{}</div>", "<div><a>{}</a></div>"])
+        signature = self._rng.choice(["", "{}", "<div>{}</div>", "<div><a>{}</a></div>", "<div>{} says:</div>"])
         reply = self._rng.choice(["", "", "<a>Reply</a>"])
 
         def comment() -> str:
@@ -142,7 +214,9 @@ class _Designer:
 
         if named and self._chance(0.2):
             return self._some(6, comment)
-        return self._part("comments", self._maybe(0.6, lambda: self._tag("h3", self._text(3))) + self._some(6, comment))
+        thread = self._some(self._rng.choice([6, 6, 6, 30]), comment)
+        heading = self._tag("h3", self._phrase("comments") if self._chance(0.5) else self._text(3))
+        return self._part("comments", self._maybe(0.6, lambda: heading) + thread)
 
     def _part(self, role: str, inner: str, prefix: str = "", tagged: float | None = None) -> str:
         tags, names = (words.split() for words in ROLES[role])
@@ -162,11 +236,16 @@ class _Designer:
     def _link(self, most_words: int) -> str:
         return self._tag("a", self._text(most_words))
 
-    def _line(self, most_words: int) -> str:
-        said = self._text(most_words) + self._rng.choice([". ", " "])
-        said = self._rng.choice(_STOCK_PHRASES) if self._chance(0.1) else said
+    def _line(self, most_words: int, role: str | None = None) -> str:
+        said = self._text(most_words)
+        if role and self._chance(0.4):
+            said = " ".join(self._rng.sample([self._phrase(role), said], 2))
+        said += self._rng.choice([". ", " "])
         return self._rng.choice(["{}", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>"]).format(said)
 
+    def _phrase(self, role: str) -> str:
+        return self._rng.choice(STOCK_PHRASES[role].split("|")).capitalize()
+
     def _text(self, most_words: int) -> str:
         first = self._rng.randrange(len(self._words))
         taken = (self._words[(first + n) % len(self._words)] for n in range(self._rng.randint(1, most_words)))

@@ -41,6 +41,18 @@ LAYOUTS = {
     "one big form": f"""<form><div role="navigation">{LINKS}</div><div role="main"><h1>Title</h1><p>{FIRST}</p>
         <p style="display: none">{REMARK}</p><p>{SECOND}</p><blockquote>{THIRD}</blockquote></div>
         <div role="contentinfo">All ours.</div></form>""",
+    "misleading names": f"""<div class="page layout-sidebar-right"><nav>{LINKS}</nav><div class="post comments-open">
+        <h1>Title</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}</div><div class="sidebar"><p>{REMARK}</div></div>""",
+    "teasers": f"""<main><article><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}</article><div><h2>Also</h2>
+        <article><h3><a href="/a">One story</a></h3><p>{REMARK}</article>
+        <article><h3><a href="/b">Another</a></h3><p>{REMARK}</article></div></main>""",
+    "a nameless advert": f"""<div>{LINKS}</div><div><h1>Title</h1><p>{FIRST}<div>Advertisement: buy our boots</div>
+        <p>{SECOND}<p>{THIRD}</div><div>&copy; The Site</div>""",
+    "a column of prose": f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}
+        <td>{prose(8, 20)}<tr><td colspan=3>&copy; The Site</table>""",
+    "a site name at the top level": f"""<div><h1>The Site</h1>{LINKS}</div><div><h2>Title</h2><p>{FIRST}<p>{SECOND}
+        <p>{THIRD}</div><div><p>Made by us<p>{LINKS}</div>""",
+    "no boxes": f"{LINKS}<h1>Title</h1><p>{FIRST}<p>{SECOND}<p>{THIRD}<hr>&copy; 2021 The Site. All rights reserved.",
     "no clutter": f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>",
 }
 
@@ -74,6 +86,12 @@ def test_the_article_is_found_in_any_layout(labeller, layout):
     assert labeller.extract(pa.array([LAYOUTS[layout]])).to_pylist() == [f"Title {FIRST} {SECOND} {THIRD}"]
 
 
+def test_an_article_may_use_the_phrases_of_clutter(labeller):
+    said = [f"{FIRST} Few readers subscribe to a newsletter.", f"Copyright is old. {SECOND}", "All rights reserved."]
+    page = f"<nav>{LINKS}</nav><article><h1>Title</h1><p>{'<p>'.join(said)}</article><footer>&copy; The Site</footer>"
+    assert labeller.extract(pa.array([page])).to_pylist() == [" ".join(["Title", *said])]
+
+
 def test_held_out_accuracy_on_random_layouts(labeller):
     rng, words = random.Random(99), prose(5, 2000, "br").split()
     pages, labels = zip(*(made_up_page(words, rng) for _ in range(300)))
