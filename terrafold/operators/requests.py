@@ -1,7 +1,7 @@
 """Resolving the map service's request log against stored tiles.
 
 A few tiles get most requests. Joins are therefore made after counting per tile where the result allows it,
-and otherwise with a checked broadcast or a sort-merge join that adaptive execution can split.
+and otherwise with a checked broadcast or else in shares.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from terrafold.functions.grid import LEVEL, LEVEL_TILE
 from terrafold.functions.tile_paths import requested_tile
-from terrafold.operators.skew import broadcast_if_small, never_broadcast, only_keys
+from terrafold.operators.skew import join_evenly, never_broadcast, only_keys
 from terrafold.operators.tiles import only_tiles, summarize
 from terrafold.session import materialize
 
@@ -45,11 +45,9 @@ def look_up(requests: DataFrame, tiles: DataFrame) -> DataFrame:
         .when(F.col("data_cells").isNull(), "no_tile")
         .otherwise("found")
     )
-    return (
-        wanted.join(broadcast_if_small(levels), LEVEL, "left")
-        .join(broadcast_if_small(found), LEVEL_TILE, "left")
-        .select("request_id", *LEVEL_TILE, status.alias("status"), "data_cells")
-    )
+    with_levels = join_evenly(wanted, levels, LEVEL, by=["request_id"], how="left")
+    with_tiles = join_evenly(with_levels, found, LEVEL_TILE, by=["request_id"], how="left")
+    return with_tiles.select("request_id", *LEVEL_TILE, status.alias("status"), "data_cells")
 
 
 def unmet_demand(requests: DataFrame, tiles: DataFrame, top: int) -> DataFrame:

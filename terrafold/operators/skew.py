@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from terrafold.session import materialize_and_count, task_count
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_CROWDED_KEYS = 100_000
+SHARE_ROWS = 1_000_000
 
 
 def broadcast_if_small(frame: DataFrame, rows: int | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -36,6 +38,30 @@ def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
 
 
+def join_evenly(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    by: Sequence[str],
+    how: str = "inner",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """Join `rows`, any share of which may have one key, with a `table` that has few rows for each key.
+
+    A table that is counted small is broadcast. Beyond that, the rows of crowded keys are dealt into shares by a
+    hash of the columns `by`. Shares grow with the rows so that at most `MAX_CROWDED_KEYS` keys are dealt, which
+    bounds the broadcast that marks them. `how` is inner, left, left_semi or left_anti.
+
+    Unless the caller knows a bound on the `table_rows`, the table is stored and counted first.
+    """
+    if table_rows is None:
+        table, table_rows = materialize_and_count(table)
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(keys), how)
+    crowded = CrowdedKeys(rows, keys, max(SHARE_ROWS, rows.count() // MAX_CROWDED_KEYS))
+    return crowded.join(rows, table, by, how).drop("share")
+
+
 class CrowdedKeys:
     """The keys of a frame that hold more than `limit` rows, found by one partially aggregated count."""
 
@@ -62,14 +88,19 @@ class CrowdedKeys:
         """Repeat each row once for every share of its key, so that it meets all rows that `deal` spread."""
         return self._with_share(partners, "explode(sequence(0L, shares - 1))")
 
-    def join(self, rows: DataFrame, partners: DataFrame, by: Sequence[str]) -> DataFrame:
-        """A salted inner join on the keys and `share`.
+    def join(self, rows: DataFrame, partners: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
+        """A salted join on the keys and `share`: inner, or any of the left joins.
 
         It suits joins whose work is far larger than their input, so that skew does not show in the input's bytes.
         """
         keys = [*self._keys, "share"]
-        dealt = self.deal(rows, by).repartition(task_count(rows.sparkSession), *keys)
-        return dealt.join(never_broadcast(self.replicate(partners)), keys)
+        dealt = self.deal(rows, by)
+        if how in ("left", "left_anti"):
+            # These joins keep the rows with a null key, which match nothing and so may go anywhere.
+            keyless = F.expr(" OR ".join(f"{key} IS NULL" for key in self._keys))
+            dealt = dealt.withColumn("share", F.when(keyless, F.xxhash64(*by)).otherwise(F.col("share")))
+        dealt = dealt.repartition(task_count(rows.sparkSession), *keys)
+        return dealt.join(never_broadcast(self.replicate(partners)), keys, how)
 
     def _with_share(self, rows: DataFrame, share: str) -> DataFrame:
         if not self:

@@ -22,7 +22,7 @@ from terrafold.kernels.arrays import FOUR_NEIGHBOURS
 from terrafold.kernels.solvers import GridSystem, conjugate_gradients, neighbour_numbers
 from terrafold.operators import linear
 from terrafold.operators.regions import Pieces, edge_neighbours, void_pieces
-from terrafold.operators.skew import never_broadcast
+from terrafold.operators.skew import join_evenly, never_broadcast
 from terrafold.operators.tiles import PaddedTile
 from terrafold.session import materialize, materialize_and_count
 from terrafold.tasks import Output, Record, Rows, map_cogroups, map_groups, map_rows
@@ -52,9 +52,10 @@ def fill_smoothly(tiles: DataFrame) -> DataFrame:
         pieces, unsettled = materialize_and_count(swept, still_moving)
         if not unsettled:
             break
-        moving = never_broadcast(pieces.where(still_moving).select("region").distinct())
-        settled.append(pieces.join(moving, "region", "left_anti"))
-        pieces = pieces.join(moving, "region", "left_semi").withColumn("change", F.lit(0.0))
+        moving = pieces.where(still_moving).selectExpr("region", "true AS moving").distinct()
+        marked = join_evenly(pieces, moving, ["region"], by=TILE, how="left", table_rows=unsettled)
+        settled.append(marked.where("moving IS NULL").drop("moving"))
+        pieces = marked.where("moving").drop("moving").withColumn("change", F.lit(0.0))
     cells = reduce(DataFrame.unionByName, settled, pieces).select(*TILE, F.inline(F.arrays_zip("places", "z")))
     return cells.select(*named(cell_of_place("places")), "z")
 
@@ -82,9 +83,9 @@ def _first_estimates(tiles: DataFrame) -> DataFrame:
         F.min("low").alias("low"),
         F.max("high").alias("high"),
     )
-    with_shore = never_broadcast(holes.where(F.col("low") <= F.col("high")))
+    with_shore = holes.where(F.col("low") <= F.col("high"))
     level = F.array_repeat(F.col("low") / 2 + F.col("high") / 2, F.size("places"))
-    joined = pieces.drop("low", "high", "piece", "size").join(with_shore, "region")
+    joined = join_evenly(pieces.drop("low", "high", "piece", "size"), with_shore, ["region"], by=TILE)
     return joined.withColumns({"z": level, "change": F.lit(0.0)})
 
 

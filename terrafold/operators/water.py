@@ -24,7 +24,7 @@ from terrafold.operators.graphs import MAX_TASK_ROWS
 from terrafold.operators.points import GROUND, WATER
 from terrafold.operators.ranks import quantiles
 from terrafold.operators.regions import PIECE_SCHEMA, Pieces, edge_neighbours, join_pieces
-from terrafold.operators.skew import broadcast_if_small, never_broadcast
+from terrafold.operators.skew import join_evenly, never_broadcast
 from terrafold.operators.tiles import PaddedTile, map_padded_with
 from terrafold.session import materialize
 from terrafold.tasks import Output, Record, Rows, map_rows
@@ -58,7 +58,7 @@ def river_profiles(tiles: DataFrame, points: DataFrame) -> DataFrame:
 def _levelled_cells(tiles: DataFrame, points: DataFrame, max_rows: int) -> DataFrame:
     """Every water cell with its body, its reach, and the levels at that reach's ends."""
     voids = _void_cells(tiles, points, max_rows)
-    water = voids.join(broadcast_if_small(_bodies(voids)), "body_id")
+    water = join_evenly(voids, _bodies(voids), ["body_id"], by=CELL)
     flowing, standing = water.where("kind = 'river'"), water.where("kind = 'pond'")
     is_outlet = grid.cell_id(*map(F.col, CELL)) == F.col("outlet")
     courses = materialize(rivers.reaches(flowing.withColumn("is_outlet", is_outlet), max_rows))
@@ -66,7 +66,7 @@ def _levelled_cells(tiles: DataFrame, points: DataFrame, max_rows: int) -> DataF
     water = flowing.join(never_broadcast(courses.drop("toward")), CELL).unionByName(ponds)
     water = materialize(water.select(*CELL, "body_id", "kind", "reach", "steps", "bank_z", "water_z"))
 
-    return water.join(broadcast_if_small(rivers.falling_levels(courses, _caps(water), max_rows)), "reach")
+    return join_evenly(water, rivers.falling_levels(courses, _caps(water), max_rows), ["reach"], by=CELL)
 
 
 def _data_spans(tiles: DataFrame) -> DataFrame:
@@ -162,4 +162,4 @@ def _caps(water: DataFrame) -> DataFrame:
     freeboard = F.greatest(F.avg(F.col("bank_z") - F.col("value")), F.lit(0.0))
     bodies = reaches.groupBy("body_id").agg(freeboard.alias("freeboard"), F.max("top_z").alias("highest_z"))
     cap = F.least("bank_z", F.coalesce("value", F.col("bank_z") - F.col("freeboard"), "highest_z"))
-    return reaches.join(never_broadcast(bodies), "body_id").select("reach", cap.alias("cap"))
+    return join_evenly(reaches, bodies, ["body_id"], by=["reach"]).select("reach", cap.alias("cap"))

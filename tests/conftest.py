@@ -8,6 +8,7 @@ import pytest
 from pyspark import AccumulatorParam
 
 from terrafold import tasks
+from terrafold.operators import skew
 from terrafold.session import build_session
 from tests import awkward
 from tests.support import Tables
@@ -85,6 +86,29 @@ def largest_group(spark, monkeypatch):
     return watch
 
 
+@pytest.fixture
+def largest_share(monkeypatch):
+    """Makes `join_evenly` take every table for a large one, and deal shares of so many rows.
+
+    Given that number, returns a function that gives the most rows that any share has had so far.
+    """
+
+    def deal_shares_of(share_rows: int):
+        deal, dealt = skew.CrowdedKeys.deal, []
+
+        def watched(crowded, rows, by):
+            shares = deal(crowded, rows, by)
+            dealt.append(shares.groupBy(*crowded._keys, "share").count().dropna())
+            return shares
+
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(skew, "SHARE_ROWS", share_rows)
+        monkeypatch.setattr(skew.CrowdedKeys, "deal", watched)
+        return lambda: max(sizes.groupBy().max("count").first()[0] or 0 for sizes in dealt)
+
+    return deal_shares_of
+
+
 @pytest.fixture
 def calls(monkeypatch):
     """Given a module and the name of a function in it, a list that collects the results of its calls."""

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from terrafold.operators import boxes, distribution, heights, parcels, points
-from terrafold.operators.skew import CrowdedKeys, broadcast_if_small
-from terrafold.queries import inputs, layers
+from terrafold.operators import boxes, distribution, heights, parcels, points, skew
+from terrafold.operators.skew import CrowdedKeys, broadcast_if_small, join_evenly
+from terrafold.queries import inputs, layers, serving
 from terrafold.queries import parcels as parcel_queries
 from terrafold.queries import points as point_queries
 from terrafold.session import TILE_SETTINGS, shared_folder, temporary_settings, tune_for_tiles
@@ -33,6 +34,33 @@ def test_a_crowded_key_is_joined_in_even_shares_without_losing_a_row(spark):
     assert (shares.key == 0).sum() == 10
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_table_meets_a_hot_key_and_null_keys_in_even_tasks(spark, largest_share, how):
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    table = spark.range(0, 9000, 2).selectExpr("id AS key", "-id AS value")
+    largest = largest_share(20)
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = join_evenly(rows, table, ["key"], by=["id"], how=how)
+        assert joined.orderBy("id").collect() == rows.join(table, "key", how).orderBy("id").collect()
+        assert joined.groupBy(F.spark_partition_id()).count().groupBy().max("count").first()[0] < 600
+    assert largest() < 40
+
+
+def test_shares_grow_so_that_few_keys_are_dealt(spark, monkeypatch, largest_share):
+    largest = largest_share(5)
+    monkeypatch.setattr(skew, "MAX_CROWDED_KEYS", 10)
+    rows = spark.range(3000).selectExpr("id", "if(id < 1000, 0, id % 50 + 1) AS key")
+    assert join_evenly(rows, spark.range(51).toDF("key"), ["key"], by=["id"]).count() == 3000
+    assert 200 < largest() <= 300
+
+
+def test_requests_for_one_tile_are_resolved_in_shares(spark, awkward_tables, largest_share):
+    largest = largest_share(2)
+    found = serving.lookup_tile_requests(spark, awkward_tables.folder)
+    assert_same_rows(found, awkward_tables.sql(serving.LOOKUP_TILE_REQUESTS_SQL))
+    assert largest() < 10
+
+
 @pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_if_it_is_counted_small(spark, plan, max_rows, join):
     assert join in plan(spark.range(100).join(broadcast_if_small(spark.range(10), max_rows=max_rows), "id"))
