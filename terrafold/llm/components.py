@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrafold.operators.skew import broadcast_if_small
+from terrafold.operators.skew import join_evenly
 from terrafold.session import materialize_and_measure
 
 
@@ -13,27 +13,27 @@ def component_roots(links: DataFrame) -> DataFrame:
     """For links between nodes `a` and `b`: each `node` that reaches a smaller one, and the smallest such, its `root`.
 
     The number of steps grows with the logarithm of the longest chain. No step gathers a node's neighbours: it
-    takes their minimum, which is reduced before the shuffle, and joins it back.
+    takes their minimum, which is reduced before the shuffle, and joins it back to a hub's edges in shares.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root", "true AS moved")
     edges, size, _ = _store(edges)
     steps, quiet_steps = (_large_star, _small_star), 0
     while size and quiet_steps < len(steps):
         lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
-        edges, size, moved = _store(steps[0](edges, broadcast_if_small(lowest)))
+        edges, size, moved = _store(steps[0](edges, lowest))
         steps, quiet_steps = steps[::-1], 0 if moved else quiet_steps + 1
     return edges
 
 
 def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours on to its smallest one."""
-    joined = edges.join(lowest.withColumnRenamed("node", "root"), "root", "left")
+    joined = join_evenly(edges, lowest.toDF("root", "lowest"), ["root"], by=["node"], how="left")
     return joined.selectExpr("node", "coalesce(lowest, root) AS root", "lowest IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
     """Each node hands its smaller neighbours on to its smallest one."""
-    joined = edges.join(lowest, "node")
+    joined = join_evenly(edges, lowest, ["node"], by=["root"])
     return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root", "root != lowest AS moved")
 
 

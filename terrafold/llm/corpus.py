@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrafold.operators.skew import broadcast_if_small
+from terrafold.operators.skew import broadcast_if_small, join_evenly
 from terrafold.session import materialize_and_measure
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -22,6 +22,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """The doc_id and, as `label`, one column of table labels."""
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of doc_id, written as text, leaves the remainder `fold`. A null doc_id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
@@ -62,10 +67,10 @@ def elect_keepers(members: DataFrame, group: str) -> DataFrame:
     """Add `keeper`, the first document with the same value in column `group`, and `group_size`, in rows.
 
     `members` has one row per `document`, with its number of `copies`. A large group is reduced before the
-    shuffle, and joined back by a broadcast of checked size or by a join that adaptive execution splits.
+    shuffle, and joined back by a broadcast of checked size or else in shares.
     """
     totals = members.groupBy(group).agg(F.min("document").alias("keeper"), F.sum("copies").alias("group_size"))
-    joined = members.join(broadcast_if_small(totals.where("group_size > 1")), group, "left")
+    joined = join_evenly(members, totals.where("group_size > 1"), [group], by=["document"], how="left")
     return joined.withColumn("keeper", F.coalesce("keeper", "document")).fillna({"group_size": 1})
 
 

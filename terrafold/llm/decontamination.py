@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from terrafold.llm import bloom, corpus
 from terrafold.llm.expressions import any_of, whole_text
-from terrafold.operators.skew import MAX_BROADCAST_ROWS, CrowdedKeys, broadcast_if_small, never_broadcast
+from terrafold.operators.skew import MAX_BROADCAST_ROWS, CrowdedKeys, broadcast_if_small, join_evenly, never_broadcast
 from terrafold.session import materialize, materialize_and_count
 
 # Numbers that are spelt out, and the units of length, weight, volume, time and money that may follow a number.
@@ -125,10 +125,11 @@ def _hits(offered: DataFrame, wanted: DataFrame, rules: MatchRules) -> DataFrame
     if not stock_count:
         return _join_windows(offered, wanted, count, rules)
 
-    stock = broadcast_if_small(stock, stock_count, rules.max_broadcast_windows)
-    telling = wanted.join(stock, ["window", "item"], "left_anti")
+    set_aside = broadcast_if_small(stock, stock_count, rules.max_broadcast_windows)
+    telling = wanted.join(set_aside, ["window", "item"], "left_anti")
     hits = materialize(_join_windows(offered, telling, count - stock_count, rules))
-    awaited = hits.select("document", "item").distinct().join(stock, "item")
+    suspects = hits.select("document", "item").distinct()
+    awaited = join_evenly(suspects, stock, ["item"], by=["document"], table_rows=stock_count)
     return hits.unionByName(offered.join(never_broadcast(awaited), ["document", "window"]))
 
 

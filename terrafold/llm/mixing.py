@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrafold.llm.expressions import whole_text
-from terrafold.operators.skew import broadcast_if_small, never_broadcast
-from terrafold.session import materialize, materialize_and_measure
+from terrafold.operators.skew import join_evenly, never_broadcast
+from terrafold.session import materialize, materialize_and_count, materialize_and_measure
 
 # Adds a `weight` to a frame that has one row per `origin`, a struct with field `source`.
 Weights = Callable[[DataFrame], DataFrame]
@@ -62,7 +62,8 @@ class Mix:
         )
         self._sizes = materialize(self._rows.drop("row"))
         sources = materialize(self._sizes.groupBy("origin").agg(F.sum("size").alias("source_size")))
-        self._cuts = _cuts(self._sizes, _targets(weights(sources), budget_share, max_epochs))
+        targets = _targets(weights(sources), budget_share, max_epochs)
+        self._cuts, self._source_count = materialize_and_count(_cuts(self._sizes, targets))
 
     def quotas(self) -> DataFrame:
         """For each row: doc_id, size, source_size, its source's target, the words taken with repeats, and source."""
@@ -85,7 +86,8 @@ class Mix:
     def _with_taken(self, rows: DataFrame) -> DataFrame:
         last_epoch = """CASE WHEN (key, size) < (cut.key, cut.size) AND cut IS NOT NULL THEN size
                              WHEN (key, size) = (cut.key, cut.size) THEN cut.words ELSE 0 END"""
-        return rows.join(self._cuts, "origin").withColumn("taken", F.expr(f"epochs * size + {last_epoch}"))
+        with_cuts = join_evenly(rows, self._cuts, ["origin"], by=["key"], table_rows=self._source_count)
+        return with_cuts.withColumn("taken", F.expr(f"epochs * size + {last_epoch}"))
 
 
 def prefix_sums(rows: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -134,13 +136,13 @@ def _cuts(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     budget, size = "bigint(round(target))", "greatest(source_size, 1)"
     budgets = targets.selectExpr("*", f"{budget} div {size} AS epochs", f"{budget} % {size} AS rest")
     distinct = sizes.groupBy("origin", "key", "size").agg(F.count("*").alias("copies"), F.sum("size").alias("words"))
+    laid_out = prefix_sums(distinct, ["origin"], ["key", "size"], ["words"])
     cuts = (
-        prefix_sums(distinct, ["origin"], ["key", "size"], ["words"])
-        .join(broadcast_if_small(budgets.select("origin", "rest")), "origin")
+        join_evenly(laid_out, budgets.select("origin", "rest"), ["origin"], by=["key"])
         .where("words_before <= rest AND rest < words_before + words")
         .selectExpr("origin", "struct(key, size, (rest - words_before) div copies AS words) AS cut")
     )
-    return broadcast_if_small(budgets.join(never_broadcast(cuts), "origin", "left"))
+    return budgets.join(never_broadcast(cuts), "origin", "left")
 
 
 def _first_words(text: Column, words: Column) -> Column:

@@ -25,7 +25,7 @@ from terrafold.kernels.graphs import component_labels
 from terrafold.llm import batches, corpus
 from terrafold.llm.components import component_roots
 from terrafold.llm.expressions import whole_text
-from terrafold.operators.skew import broadcast_if_small
+from terrafold.operators.skew import join_evenly
 from terrafold.session import materialize, materialize_and_count, task_count
 from terrafold.tasks import Output, Record, Rows, map_groups
 
@@ -91,12 +91,12 @@ def near_links(distinct: DataFrame, max_distance: int, max_task_variants: int =
         unfolded = F.lit([sum(math.comb(free, n) for n in range(bits + 1)) * bool(free) for bits in range(radius + 1)])
         loads = stems.groupBy("lead").agg(F.sum(F.get(unfolded, spare)).alias("variants"))
         crowded, count = materialize_and_count(loads.where(F.col("variants") > max_task_variants))
-        crowded = broadcast_if_small(crowded, count)
-        ready = stems.join(crowded, "lead", "left_anti") if count else stems
+        marked = join_evenly(stems, crowded, ["lead"], by=["fingerprint"], how="left", table_rows=count)
+        ready = marked.where("variants IS NULL").drop("variants") if count else stems
         links.append(map_groups(ready, ["lead"], partial(_meet, free, max_distance), "a long, b long"))
         if not count:
             break
-        stems = stems.join(crowded, "lead", "left_semi")
+        stems = marked.where("variants IS NOT NULL")
     return reduce(DataFrame.unionByName, links)
 
 
@@ -108,7 +108,7 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> Data
     # Each fingerprint grows into dozens of stems, so they need more tasks than their bytes suggest.
     distinct = materialize(members.select("fingerprint").distinct().repartition(task_count(spark), "fingerprint"))
     roots = component_roots(near_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
-    rooted = members.join(broadcast_if_small(roots), "fingerprint", "left")
+    rooted = join_evenly(members, roots, ["fingerprint"], by=["document"], how="left")
     return corpus.elect_keepers(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "root")
 
 
