@@ -1,31 +1,56 @@
-"""Run a corpus job on a folder of tables, and write its result as Parquet."""
+"""Run a corpus job on a folder of tables, or train a model on one folder and apply it to another."""
 
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from terrafold.llm import queries
+from terrafold.llm import models, queries
 from terrafold.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Offer each public function of `queries` as a subcommand, and run the one that is named."""
+    """Run the subcommand that the arguments name."""
+    args = _parser().parse_args(arguments)
+    args.action(SparkSession.getActiveSession() or build_session(f"terrafold {args.command}"), args)
+
+
+def _parser() -> ArgumentParser:
+    """Offers each public function of `queries` as a subcommand, beside `train` and `predict`."""
     parser = ArgumentParser("python -m terrafold.llm", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
+    commands = parser.add_subparsers(required=True, dest="command", metavar="JOB")
+
+    def add(name: str, purpose: str, action: Callable, output: str = "a new folder for the result") -> ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
+        command.add_argument("--input", required=True, help="the folder of tables")
+        command.add_argument("--output", required=True, help=output)
+        command.set_defaults(action=action)
+        return command
+
     for name, job in inspect.getmembers(queries, inspect.isfunction):
         if job.__module__ == queries.__name__ and not name.startswith("_"):
-            command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-            command.add_argument("--input", required=True, help="the folder of tables")
-            command.add_argument("--output", required=True, help="a new folder for the result")
-            command.set_defaults(job=job)
-    args = parser.parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session(f"terrafold {args.job.__name__}")
+            add(name, job.__doc__, _run_job).set_defaults(job=job)
+    train = add("train", "Fit a model and save it for later batches.", _train, "a new file for the model")
+    train.add_argument("learner", choices=list(models.LEARNERS))
+    predict = add("predict", "Apply a saved model to every document or page.", _predict)
+    predict.add_argument("--model", required=True, help="a file that train wrote")
+    return parser
+
+
+def _run_job(spark: SparkSession, args: Namespace) -> None:
     args.job(spark, args.input).write.parquet(args.output)
 
 
+def _train(spark: SparkSession, args: Namespace) -> None:
+    models.save_model(spark, models.train(spark, args.input, args.learner), args.output)
+
+
+def _predict(spark: SparkSession, args: Namespace) -> None:
+    models.predict(spark, args.input, models.load_model(spark, args.model)).write.parquet(args.output)
+
+
 if __name__ == "__main__":
     main()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrafold.llm import spans
-from terrafold.llm.corpus import in_fold, read_corpus_table
+from terrafold.llm.corpus import in_fold, read_corpus_table, read_labels
 from terrafold.llm.decontamination import flag_contaminated
 from terrafold.llm.exact_dedup import exact_duplicates
 from terrafold.llm.language import fit_language_model, identify_languages
@@ -56,7 +56,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a third of the labels held out from learning."""
     documents, held_out = _documents(spark, data_dir), in_fold(1, 3)
-    model = fit_toxicity_model(documents, _labels(spark, data_dir, "toxic").where(~held_out))
+    model = fit_toxicity_model(documents, read_labels(spark, data_dir, "toxic").where(~held_out))
     return _decisions(score_toxicity(documents, model), held_out)
 
 
@@ -86,7 +86,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, with a quarter of the labels held out from learning."""
     documents, held_out = _documents(spark, data_dir), in_fold(2, 4)
-    model = fit_quality_model(documents, _labels(spark, data_dir, "quality").where(~held_out))
+    model = fit_quality_model(documents, read_labels(spark, data_dir, "quality").where(~held_out))
     return _decisions(score_quality(documents, model), held_out)
 
 
@@ -94,10 +94,6 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
-def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
-
-
 def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
