@@ -15,20 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.llm import bloom, corpus
-from terrafold.llm.expressions import any_of, whole_text
+from terrafold.llm.templates import is_slot, readings
 from terrafold.operators.skew import MAX_BROADCAST_ROWS, CrowdedKeys, broadcast_if_small, join_evenly, never_broadcast
 from terrafold.session import materialize, materialize_and_count
 
-# Numbers that are spelt out, and the units of length, weight, volume, time and money that may follow a number.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve fifteen twenty thirty forty fifty
-    hundred thousand million"""
-UNITS = """mm cm m km (?:milli|centi|kilo)?met(?:er|re)s? inch(?:es)? foot feet ft yards? miles? mph
-    mg g kg (?:milli|kilo)?grams? tons? tonnes? ounces? oz pounds? lbs? ml l (?:milli)?lit(?:er|re)s? gallons? cups?
-    seconds? minutes? min hours? h days? weeks? months? years? dollars? cents? euros? usd eur percent degrees?"""
-
-# A token is a word, a number with its separators, or one character of the scripts that write no spaces.
-_UNSPACED = r"\x{3040}-\x{9FFF}"
-_TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|\d++(?:[.,:/]\d++)*+|[{_UNSPACED}]"
+# The columns that describe one of an item's two templates.
+_TEMPLATE = ["item", "reading", "length"]
 
 
 @dataclass(frozen=True)
@@ -89,21 +81,23 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, rules: MatchRules) -> Dat
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("variant")).alias("item"), "text").distinct()
     wanted = (
         _windows(items, "item", rules.window)
-        .where(F.size(F.filter("template", lambda token: ~_is_slot(token))) >= rules.min_fixed)
-        .selectExpr("window", "item", "length", "position AS item_position", "template", "tokens AS item_tokens")
+        .where(F.size(F.filter("template", lambda token: ~is_slot(token))) >= rules.min_fixed)
+        .withColumnsRenamed({"position": "item_position", "tokens": "item_tokens"})
     )
     offered = _windows(documents.select(corpus.document_key(), "text"), "document", rules.window)
-    hits = _hits(offered.drop("length", "template"), wanted, rules)
+    hits = _hits(offered.drop("reading", "length", "template"), wanted, rules)
 
     consistent = _alignments(hits).where(_consistency(F.col("pairs")) >= rules.min_consistency)
     changed = F.when(F.col("expected") != F.col("found"), F.col("place"))
     covered = (
-        consistent.select("document", "item", "length", F.inline("pairs"))
-        .groupBy("document", "item", "length")
+        consistent.select("document", *_TEMPLATE, F.inline("pairs"))
+        .groupBy("document", *_TEMPLATE)
         .agg(F.size(F.collect_set("place")).alias("covered"), F.size(F.collect_set(changed)).alias("changed_slots"))
         .withColumn("coverage", F.col("covered") / F.col("length"))
     )
-    return covered.where(_is_enough(rules))
+    closest = F.min_by(F.struct("coverage", "changed_slots"), F.struct(-F.col("coverage"), "changed_slots"))
+    leaks = covered.where(_is_enough(rules)).groupBy("document", "item").agg(closest.alias("closest"))
+    return leaks.select("document", "item", "closest.*")
 
 
 def _is_enough(rules: MatchRules) -> Column:
@@ -138,9 +132,9 @@ def _stock_windows(wanted: DataFrame, rules: MatchRules) -> DataFrame:
     frequent = wanted.groupBy("window").count().where(F.col("count") > rules.max_window_items)
     shared = wanted.join(never_broadcast(frequent), "window", "left_semi")
     places = F.explode(F.sequence("item_position", F.col("item_position") + rules.window - 1)).alias("place")
-    reach = shared.select("item", "length", places).groupBy("item", "length")
+    reach = shared.select(*_TEMPLATE, places).groupBy(*_TEMPLATE)
     harmless = reach.agg(F.count_distinct("place").alias("covered")).where(~_is_enough(rules))
-    return shared.join(never_broadcast(harmless), "item", "left_semi")
+    return shared.join(never_broadcast(harmless), _TEMPLATE, "left_semi")
 
 
 def _join_windows(offered: DataFrame, wanted: DataFrame, count: int, rules: MatchRules) -> DataFrame:
@@ -152,24 +146,10 @@ def _join_windows(offered: DataFrame, wanted: DataFrame, count: int, rules: Matc
 
 
 def _windows(texts: DataFrame, key: str, width: int) -> DataFrame:
-    """Every window of each text: its position, hash, template and tokens.
-
-    Only capitals tell a name from a word, and a copy may have lost or gained them. So each text has two
-    readings: one in which capitalised words are names, and one in which they are words.
-    """
-    tokenised = texts.select(key, F.regexp_extract_all(whole_text(), F.lit(_TOKEN), 0).alias("tokens"))
-    spaced = F.concat(F.lit(" "), F.array_join("tokens", " "), F.lit(" "))
-    numbered = F.regexp_replace(spaced, rf" (?:\d\S*+|(?i){any_of(NUMBER_WORDS)})(?= )", " <number>")
-    measured = F.regexp_replace(numbered, f"<number> (?i){any_of(UNITS)}(?= )", "<number> <unit>")
-    readings = F.array("line", F.regexp_replace("line", r" \p{Lu}\p{Ll}\S*+", " <name>"))
-    templates = (
-        tokenised.select(key, "tokens", measured.alias("line"))
-        .select(key, "tokens", F.posexplode(readings).alias("reading", "line"))
-        .select(key, "tokens", "reading", F.split(F.lower(F.trim("line")), " ").alias("template"))
-    )
+    """Every window of both readings of each text: its position, hash, template and tokens."""
     length, position = F.size("template"), F.col("position")
     positions = F.when(length >= width, F.sequence(F.lit(0), length - width))
-    return templates.withColumn("position", F.explode(positions)).select(
+    return readings(texts, key).withColumn("position", F.explode(positions)).select(
         key,
         "reading",
         "position",
@@ -186,12 +166,12 @@ def _alignments(hits: DataFrame) -> DataFrame:
     def pair(token: Column, i: Column) -> Column:
         return F.struct(
             (F.col("item_position") + i).alias("place"),
-            _is_slot(token).alias("slot"),
+            is_slot(token).alias("slot"),
             F.lower(F.get("item_tokens", i)).alias("expected"),
             F.lower(F.get("tokens", i)).alias("found"),
         )
 
-    keys = ("document", "item", "length", "reading")
+    keys = ("document", *_TEMPLATE)
     offset = (F.col("position") - F.col("item_position")).alias("offset")
     pairs = hits.select(*keys, offset, F.explode(F.transform("template", pair)).alias("pair"))
     # Comparing the fixed words themselves undoes any collision of hashes.
@@ -205,7 +185,3 @@ def _consistency(pairs: Column) -> Column:
     substitutions = F.transform(slots, lambda pair: F.concat_ws(" ", pair["expected"], pair["found"]))
     expected, found, made = (F.size(F.array_distinct(x)) for x in (slots["expected"], slots["found"], substitutions))
     return F.coalesce(F.try_divide(F.least(expected, found), made), F.lit(1.0))
-
-
-def _is_slot(token: Column) -> Column:
-    return token.startswith("<")

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from terrafold.llm import bloom, decontamination, queries
+from terrafold.llm import bloom, decontamination, queries, templates
 from terrafold.llm.corpus import SCHEMAS
 from terrafold.llm.decontamination import MatchRules, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.support import by_id, documents, ids, numbered, odd_rows, prose, sample_folder, sample_rows, table
@@ -29,6 +29,27 @@ CASES = {
     "a shared phrase": ("the sum of the inner angles of a square is larger", False),
     "only numbers": ("9 8 7 6 5 4 3 2 1 too short", False),
 }
+REWRITES = {
+    "Tom has 5 apples and buys 3 more from Mia. How many apples does Tom have now?": [
+        "Question: Jean-Luc has sixteen apples and buys twenty-five more from Ana Maria. How many apples does"
+        " Jean-Luc have now?",
+        "JJ has two hundred apples and buys 3 million more from O'Neil. How many apples does JJ have now?",
+    ],
+    "A train travels 120 km in 2 hours. What is its speed in km per hour?": [
+        "A train travels 300m in 15s. What is its speed in m/s?",
+        "A train travels 45 nautical miles in 90 minutes. What is its speed in mph?",
+    ],
+    "Convert 12 kilograms to grams, and give the answer in grams to the nearest whole number.": [
+        "Convert 7 pounds to ounces, and give the answer in ounces to the nearest whole number."
+    ],
+    "Sara earns $12 an hour. Yesterday she worked 50 minutes. How much did Sara earn?": [
+        "Paul earns 15 euros an hour. Yesterday he worked 4 hours. How much did Paul earn?"
+    ],
+    "A shirt costs 20 dollars and is reduced by 15 percent in a sale. What is the new price?": [
+        "A shirt costs $35 and is reduced by 10% in a sale. What is the new price?"
+    ],
+    "Let $x$ be $5 + y$, where $y$ is odd. Is $x$ even?": ["let x be 9 + y, where y is odd. is x even?"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +65,28 @@ def test_which_passages_are_leaks(spark, benchmark, rules):
     assert [case for case, row in found.items() if row.reparameterised] == ["new values", "new numbers in lower case"]
 
 
+def test_values_of_several_words_and_signs_are_single_slots(spark):
+    texts = ["Mary Ann pays $twenty-five for Two Square Miles. Then she", None, "<b> = $5 Six Al-Bo"]
+    found = sorted(templates.readings(numbered(spark, texts), "doc_id").collect())
+    assert [" ".join(row.template) for row in found] == [
+        "mary ann pays <number> for <number> <unit> then <pronoun>",
+        "<name> pays <number> <unit> for <number> <unit> <name> <pronoun>",
+        "",
+        "",
+        "b <number> al bo",
+        "b <number> <unit> <name>",
+    ]
+    assert all(len(row.tokens) == len(row.template) for row in found)
+
+
+def test_questions_are_found_whole_however_their_values_are_written(spark):
+    copies = [(item, copy) for item, some in enumerate(REWRITES.values()) for copy in some]
+    corpus = numbered(spark, [f"{prose(1, 30)}. {copy} {prose(2, 30)}" for _, copy in copies])
+    found = sorted(find_leaks(corpus, table(spark, SCHEMAS["benchmark"], enumerate(REWRITES))).collect())
+    assert [row[:3] for row in found] == [(number, item, 1.0) for number, (item, _) in enumerate(copies)]
+    assert all(row.changed_slots for row in found)
+
+
 def test_leaks_name_their_items_and_count_the_changed_slots(spark, benchmark):
     text = f"{STATEMENT}. {QUESTION.format(a='Tom', b='Eva', x=12, y=8, u='km')}"
     assert sorted(map(tuple, find_leaks(numbered(spark, [text]), benchmark).collect())) == [(0, 1, 1, 3), (0, 2, 1, 0)]
