@@ -8,39 +8,36 @@ so each text has two readings: the first ignores case and signs, and the second
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terrafold.llm.expressions import any_of, whole_text
+from terrafold.llm.expressions import whole_text
 
 # Numbers that are spelt out, common units of measurement, and the pronouns that change along with a name.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
     billion"""
-LENGTHS = "mm cm m km (?:milli|centi|kilo)?met(?:er|re)s? inch(?:es)? foot feet ft yards? miles?"
+LENGTHS = """mm cm m km millimet(?:er|re)s? centimet(?:er|re)s? met(?:er|re)s? kilomet(?:er|re)s?
+    inch(?:es)? foot feet ft yards? miles?"""
+LENGTH_MODIFIERS = "square cubic nautical"
 TIMES = "s seconds? min minutes? h hours? days? weeks? months? years?"
-OTHER_UNITS = """mph mg g kg (?:milli|kilo)?grams? tons? tonnes? ounces? oz pounds? lbs? ml l (?:milli)?lit(?:er|re)s?
-    gallons? cups? dollars? cents? euros? usd eur percent degrees?"""
+OTHER_UNITS = """mph mg g kg milligrams? grams? kilograms? tons? tonnes? ounces? oz pounds? lbs?
+    ml l millilit(?:er|re)s? lit(?:er|re)s? gallons? cups? dollars? cents? euros? usd eur percent degrees?"""
 PRONOUNS = "he she him her his hers himself herself"
+CURRENCY_SIGNS = "$£¥€"
+UNIT_SIGNS = f"%°{CURRENCY_SIGNS}"
 
 # Tokens are words, numbers with their separators, signs, and single characters of the scripts that write no spaces.
 # They are joined by tabs, but up to four capitalised words stay together with the ties that stood between them.
 _UNSPACED = r"\x{3040}-\x{9FFF}"
 _LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
-_SIGNS = r"\p{Sc}%°"
-_TIES = r"\x20'’\-"
+_TIES = r"\x20'\-"
 _GAP = rf"[\t{_TIES}]"
 _NAME_START = rf"(?:\p{{Lu}}{_LETTER}*+[{_TIES}](?=\p{{Lu}}\p{{Ll}})){{0,3}}+"
-_TOKEN = rf"{_NAME_START}{_LETTER}++|\d++(?:[.,:/]\d++)*+|[{_UNSPACED}{_SIGNS}]"
-
-_NUMBER_WORD = rf"{any_of(NUMBER_WORDS)}(?= )"
-_DISTANCE_OR_SPEED = f"(?:(?:square|cubic|nautical) )?{any_of(LENGTHS)}(?: (?:per )?{any_of(TIMES)})?"
-# In these patterns a space stands for any gap between two words.
-_VALUES = {
-    "number": rf"(?:\d\S*+|{_NUMBER_WORD})(?: {_NUMBER_WORD}){{0,8}}+",
-    "unit": f"{_DISTANCE_OR_SPEED}|{any_of(TIMES)}|{any_of(OTHER_UNITS)}",
-    "pronoun": any_of(PRONOUNS),
-}
+# The first alternative and the skipped tail only spare most characters the slow tests of Unicode categories.
+_TOKEN = rf"([a-z]++{_LETTER}*+|{_NAME_START}{_LETTER}++|\d++(?:[.,:/]\d++)*+|[{_UNSPACED}{UNIT_SIGNS}])[ ,.]*+"
 
 
 def readings(texts: DataFrame, key: str) -> DataFrame:
@@ -49,16 +46,16 @@ def readings(texts: DataFrame, key: str) -> DataFrame:
     An entry is a placeholder such as `<number>`, or else the token in lower case. Null counts as an empty text.
     """
     line, plain = F.col("line"), F.col("reading") == 0
-    words = F.regexp_extract_all(line, F.lit(rf"<[^>]*+>|[^\t{_TIES}{_SIGNS}]++"), 0)
-    names_and_signs = F.regexp_extract_all(line, F.lit(rf"<[^>]*+>|[^\t{_TIES}][^\t]*+"), 0)
-    typed = F.regexp_replace(_tabbed(F.col("tokens")), r"=[^>]*+", "")
-    named = F.regexp_replace(F.regexp_replace(typed, r"\t\p{Lu}[^\t]++", "\t<name>"), rf"\t[{_SIGNS}]", "\t<unit>")
-    entries = F.split(F.lower(F.when(plain, typed).otherwise(named)), "\t")
+    untied = F.regexp_replace(F.regexp_replace(line, rf"<unit=[{UNIT_SIGNS}]>\t", ""), f"[{_TIES}]", "\t")
+    named = F.when(plain, line).otherwise(F.regexp_replace(line, r"\t\p{Lu}[^\t]++", "\t<name>"))
+    typed = F.lower(F.regexp_replace(named, "=[^>]*+", ""))
+    between_outer_tabs = (F.slice(name, 2, F.size(name) - 2).alias(name) for name in ("tokens", "template"))
     return (
         texts.select(key, _with_marked_values(whole_text()).alias("line"))
         .withColumn("reading", F.explode(F.lit([0, 1])))
-        .select(key, "reading", F.when(plain, words).otherwise(names_and_signs).alias("tokens"))
-        .withColumn("template", F.slice(entries, 2, F.size("tokens")))
+        .withColumn("line", F.when(plain, untied).otherwise(line))
+        .select(key, "reading", F.split(line, "\t").alias("tokens"), F.split(typed, "\t").alias("template"))
+        .select(key, "reading", *between_outer_tabs)
     )
 
 
@@ -68,12 +65,30 @@ def is_slot(entry: Column) -> Column:
 
 
 def _with_marked_values(text: Column) -> Column:
-    """A text's tokens between tabs, with values marked as in `<unit=km h>` and currency signs after their numbers."""
-    line = _tabbed(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
-    for kind, pattern in _VALUES.items():
+    """A text's tokens between tabs, with values marked as in `<unit=km_h>` and currency signs after their numbers."""
+    tokens = F.regexp_extract_all(F.replace(text, F.lit("’"), F.lit("'")), F.lit(_TOKEN), 1)
+    line = F.concat(F.lit("\t"), F.concat_ws("\t", tokens), F.lit("\t"))
+    for kind, pattern in _value_patterns().items():
         line = F.regexp_replace(line, f" ((?i){pattern})(?= )".replace(" ", _GAP), f"\t<{kind}=$1>")
-    return F.regexp_replace(line, r"\t(\p{Sc})\t(<number=[^>]*+>)", "\t$2\t$1\t")
-
-
-def _tabbed(tokens: Column) -> Column:
-    return F.concat(F.lit("\t"), F.array_join(tokens, "\t"), F.lit("\t"))
+    closed_up = F.regexp_replace(line, rf"((?:=|\G(?!^))[^>\t{_TIES}]*+){_GAP}", "$1_")
+    set_apart = F.regexp_replace(closed_up, f">[{_TIES}]", ">\t")
+    return F.regexp_replace(set_apart, rf"(<unit=[{CURRENCY_SIGNS}]>)\t(<number=[^>]*+>)", "$2\t$1")
+
+
+def _value_patterns() -> dict[str, str]:
+    """A regular expression for each kind of value, in which a space stands for any gap between two words."""
+    number_word, time = f"{_one_of(NUMBER_WORDS)}(?= )", _one_of(TIMES)
+    length_or_speed = f"(?:{_one_of(LENGTH_MODIFIERS)} )?{_one_of(LENGTHS)}(?: (?:per )?{time})?"
+    starts_unit = f"(?={_one_of(LENGTH_MODIFIERS, LENGTHS, TIMES, OTHER_UNITS)} )"
+    return {
+        "number": rf"(?:\d\S*+|{number_word})(?: {number_word}){{0,8}}+",
+        "unit": f"{starts_unit}(?:{length_or_speed}|{time}|{_one_of(OTHER_UNITS)})|[{UNIT_SIGNS}]",
+        "pronoun": _one_of(PRONOUNS),
+    }
+
+
+def _one_of(*word_lists: str) -> str:
+    """A regular expression for any of some words, grouped by initial so that other words fail after a few tests."""
+    by_initial = groupby(sorted(" ".join(word_lists).split()), key=lambda word: word[0])
+    branches = {initial: "|".join(word[1:] for word in words) for initial, words in by_initial}
+    return f"(?:{'|'.join(f'{initial}(?:{rests})' for initial, rests in branches.items())})"
