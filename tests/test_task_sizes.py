@@ -8,10 +8,10 @@ import pytest
 from terrafold import session
 from terrafold.functions.grid import TILE_BYTES
 from terrafold.operators import triangulation
-from terrafold.plans import update
+from terrafold.plans import ingest, update
 from terrafold.sources.catalog import Catalog
 from tests import brute_force
-from tests.support import NORTH, TILE_M, WEST, Raster, assert_same_tiles
+from tests.support import NORTH, TILE_M, WEST, Raster, assert_same_tiles, las_bytes
 
 
 @pytest.fixture
@@ -48,3 +48,13 @@ def test_lower_zooms_are_written_where_they_are_made_in_disjoint_stretches(spark
         files = (tmp_path / part).rglob("*.parquet")
         stretches = sorted(pq.ParquetFile(path).read(["z_index"])[0].to_pylist() for path in files)
         assert len(stretches) <= 2 and sum(stretches, []) == [0, 1, 21, 64, 65, 85]
+
+
+def test_deliveries_shuffle_no_finished_tile(spark, tmp_path, dealt):
+    catalog, points = Catalog(spark, f"{tmp_path}/catalog"), survey(4).round(2).sort_values("x")
+    for name, job, part in (("a", ingest.ingest_delivery, points[20:]), ("b", ingest.add_delivery, points[:20])):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "a.las").write_bytes(las_bytes(part[["x", "y", "z"]].to_numpy(), {3072: 3857}))
+        job(str(tmp_path / name), catalog)
+    assert dealt and not any("z_index" in rows.columns for rows in dealt)
+    assert list(catalog.levels("dem", 18)[0].parts.values()) == [4, 2]
