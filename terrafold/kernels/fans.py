@@ -29,6 +29,18 @@ def fans(heights: np.ndarray, top: int, left: int, min_density: int) -> Iterator
             yield Fan(octant, heights, u[u > 0], v, min_density)
 
 
+def blend(near: np.ndarray, far: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The horizon a `share` of the way between two rays: linear if both have one, else that of the nearer ray."""
+    with np.errstate(invalid="ignore"):
+        blended = near + share * (far - near)
+    return np.where(np.isfinite(blended), blended, np.where(share <= 0.5, near, far))
+
+
+def may_reach(rise: float, horizons: np.ndarray) -> bool:
+    """False only if a rise stays below every `blend` of some horizons, however that is rounded."""
+    return not rise < (horizons - 1e-12 * np.abs(horizons).max()).min()
+
+
 class Fan:
     """The rays of one octant within one tile, which holds the cells at every `u` and `v`."""
 
@@ -45,6 +57,11 @@ class Fan:
         """A view, indexed by u and v, of a square of the tile's own cells."""
         return self._turned(square)[-len(self.u) :]
 
+    def peak(self) -> float:
+        """The steepest rise of any of the tile's own cells."""
+        own = self._heights[self._collar : -self._collar, self._collar : -self._collar][-len(self.u) :]
+        return np.fmax.reduce(np.fmax.reduce(own, axis=1) / self.u, initial=-np.inf)
+
     def inner_rises(self) -> np.ndarray:
         """What the ground between the tile's own cell centres adds to each ray's horizon."""
         return self._ray_rises((self._positions >= self.v[0]) & (self._positions <= self.v[-1])).max(axis=0)
@@ -94,7 +111,4 @@ class Fan:
         position = np.clip(self.v * 2.0**self.density / self.u[:, None] - self.rays[0], 0, last)
         ray = position.astype(int)
         near, far = (horizons[steps[:, None], index] for index in (ray, np.minimum(ray + 1, last)))
-        share = position - ray
-        with np.errstate(invalid="ignore"):
-            blended = near + share * (far - near)
-        return np.where(np.isfinite(blended), blended, np.where(share <= 0.5, near, far))
+        return blend(near, far, position - ray)

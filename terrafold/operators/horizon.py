@@ -5,8 +5,9 @@ and a cell is visible if its own rise reaches the horizon between the two rays b
 
 1. Each tile reports the steepest rise that it adds to each ray crossing it. That is done where the tile is read;
    only its rim is shuffled, to meet its neighbours' and account for the seams between them.
-2. A running maximum along each ray, one window function, gives the horizon with which it enters each tile.
-3. Each tile follows its rays again from there and judges its cells.
+2. A running maximum along each *bundle* of neighbouring rays gives the horizons with which it enters each tile.
+3. Each tile follows its rays again from there and judges its cells. A tile whose peak stays below all entering
+   horizons is hidden as a whole, and its heights are never shuffled.
 
 The number of passes does not depend on how far the view reaches. Rays double whenever the distance does, so
 they stay a fraction of a cell apart everywhere while every tile, near or far, carries about as many.
@@ -14,27 +15,32 @@ they stay a fraction of a cell apart everywhere while every tile, near or far, c
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrafold.functions.grid import AXIS_CELLS, TILE, TILE_SIZE
+from terrafold.functions.grid import TILE, TILE_BYTES, TILE_SIZE
 from terrafold.functions.scalars import each_between
 from terrafold.kernels.arrays import FOUR_NEIGHBOURS, as_grid, shifted
-from terrafold.kernels.fans import OCTANTS, Fan, fans
-from terrafold.operators.skew import never_broadcast
-from terrafold.operators.tiles import TILES_SCHEMA, PaddedTile, map_padded_with
-from terrafold.session import materialize_and_count
-from terrafold.tasks import Output, Record, Rows, map_groups, map_rows
+from terrafold.kernels.fans import OCTANTS, Fan, blend, fans, may_reach
+from terrafold.operators.skew import broadcast_if_small, never_broadcast
+from terrafold.operators.tiles import TILES_SCHEMA, PaddedTile, collar_pieces
+from terrafold.session import materialize, materialize_and_count, materialize_and_measure
+from terrafold.tasks import Output, Record, Rows, map_cogroups, map_groups, map_rows
 
 MIN_DENSITY = 11
 EXACT_STEPS = 8
-_RAY = ["fan", "density", "ray"]
-# A ray's passage through a tile: where the tile ends, the rise that it adds, and what it adds to the next ray.
-_CROSSING_SCHEMA = "fan int, density int, ray long, u long, v long, rise double, beside double"
+BUNDLE_RAYS = 256
+_BUNDLE = ["fan", "density", "bundle"]
+# A bundle's passage through a tile: where the tile ends, and the rises that it adds from the `first` ray on. One
+# more rise follows, for the ray beside the last.
+_CROSSING_SCHEMA = "fan int, density int, bundle long, u long, v long, first int, rises array<double>"
+_ENTERING_SCHEMA = "tile_col long, tile_row long, fan int, ray long, horizons array<double>, is_open boolean"
 _PADDED = TILE_SIZE + 2
 _RIM = np.argwhere(np.pad(np.zeros((TILE_SIZE - 2,) * 2), 1, constant_values=1)).T
 
@@ -60,7 +66,7 @@ def viewshed(tiles: DataFrame, eyes: Sequence[Eye], min_density: int = MIN_DENSI
     def report_tile(tile: Record) -> Output:
         values = as_grid(tile.cells)
         for number, fan in fans_of(tile, np.pad(values, 1, constant_values=np.nan)):
-            yield _crossings(number, fan, fan.inner_rises())
+            yield {**_crossings(number, fan, fan.inner_rises()), "peak": fan.peak()}
         for row_step, col_step in ((0, 0), *FOUR_NEIGHBOURS):
             # As the addressee counts them, in its padded grid.
             rows, cols = _RIM + [[1 - row_step * TILE_SIZE], [1 - col_step * TILE_SIZE]]
@@ -74,46 +80,88 @@ def viewshed(tiles: DataFrame, eyes: Sequence[Eye], min_density: int = MIN_DENSI
         for number, fan in () if np.isnan(shifted(padded)).all() else fans_of(tile, padded):
             yield _crossings(number, fan, fan.seam_rises())
 
-    def judge(tile: PaddedTile, entering: Rows) -> Output:
-        seen = np.zeros((TILE_SIZE, TILE_SIZE), bool)
+    def judge(key: Record, pieces: Rows, entering: Rows) -> Output:
+        tile, seen = PaddedTile(key, pieces, EXACT_STEPS), np.zeros((TILE_SIZE, TILE_SIZE), bool)
         for eye in eyes:
             if (eye.cell_col // TILE_SIZE, eye.cell_row // TILE_SIZE) == (tile.tile_col, tile.tile_row):
                 seen[eye.cell_row % TILE_SIZE, eye.cell_col % TILE_SIZE] = True
         for number, fan in fans_of(tile, tile.values):
-            horizon, own = np.full(len(fan.rays), -np.inf), entering["fan"] == number
-            horizon[entering["ray"][own] - fan.rays[0]] = entering["horizon"][own]
+            horizon = np.full(len(fan.rays), -np.inf)
+            for bundle in entering.where(entering["fan"] == number):
+                horizon[bundle.ray - fan.rays[0] :][: len(bundle.horizons)] = bundle.horizons
             fan.cells(seen)[...] |= fan.visible(horizon)
         yield {"cells": np.where(np.isnan(shifted(tile.values, collar=EXACT_STEPS)), np.nan, seen)}
 
-    schema = f"tile_col long, tile_row long, {_CROSSING_SCHEMA}, places array<int>, heights array<double>"
-    reports, with_denser_rays = materialize_and_count(map_rows(tiles, report_tile, schema), f"density > {min_density}")
+    def hide(tile: Record) -> Output:
+        yield {"cells": np.where(np.isnan(as_grid(tile.cells)), np.nan, 0.0)}
+
+    schema = f"tile_col long, tile_row long, {_CROSSING_SCHEMA}, peak double, places array<int>, heights array<double>"
+    reports, found = materialize_and_measure(
+        map_rows(tiles, report_tile, schema),
+        density="coalesce(max(density), 0)",
+        size="16 * coalesce(sum(array_size(rises)), 0)",
+        rim_size="12 * coalesce(sum(array_size(places)), 0)",
+    )
     rims = reports.dropna(subset="places").select(*TILE, "places", "heights")
-    seams = map_groups(rims, TILE, report_seams, _CROSSING_SCHEMA).where(F.greatest("rise", "beside") > -np.inf)
-    crossings = reports.dropna(subset="ray").drop("places", "heights").unionByName(seams, allowMissingColumns=True)
-    if with_denser_rays:
-        crossings = crossings.unionByName(_inherited_rises(crossings, min_density), allowMissingColumns=True)
-    along = F.col("u") * 4 * AXIS_CELLS + F.coalesce("v", F.lit(0))
-    before = Window.partitionBy(*_RAY).orderBy(along).rangeBetween(Window.unboundedPreceding, -1)
-    entering = crossings.select(*TILE, "fan", "ray", F.max("rise").over(before).alias("horizon")).dropna()
-    return map_padded_with(tiles, EXACT_STEPS, entering, judge, TILES_SCHEMA)
+    seams = materialize(map_groups(rims, TILE, report_seams, _CROSSING_SCHEMA, size=found["rim_size"]))
+    crossings = reports.dropna(subset="bundle").drop("places", "heights").unionByName(seams, allowMissingColumns=True)
+    if found["density"] > min_density:
+        inherited = _inherited_rises(crossings, min_density, found["size"])
+        crossings = crossings.unionByName(inherited, allowMissingColumns=True)
+    entering = materialize(map_groups(crossings, _BUNDLE, _follow, _ENTERING_SCHEMA, size=found["size"]))
+
+    open_tiles, tile_count = materialize_and_count(entering.where("is_open").select(*TILE).distinct())
+    open_tiles = broadcast_if_small(open_tiles, tile_count)
+    sides = (side.join(open_tiles, TILE, "left_semi") for side in (collar_pieces(tiles, EXACT_STEPS), entering))
+    judged = map_cogroups(*sides, TILE, judge, TILES_SCHEMA, size=tile_count * TILE_BYTES)
+    return judged.union(map_rows(tiles.join(open_tiles, TILE, "left_anti"), hide, TILES_SCHEMA))
 
 
 def _crossings(number: int, fan: Fan, rises: np.ndarray) -> dict:
     place = {"fan": number, "density": fan.density, "u": fan.u[-1], "v": fan.v[-1]}
-    return {**place, "ray": fan.rays, "rise": rises, "beside": np.r_[rises[1:], -np.inf]}
-
-
-def _inherited_rises(crossings: DataFrame, min_density: int) -> DataFrame:
-    """For each ray, what lies nearer to the eye, where rays are sparser: read off between the two beside it."""
-    totals = crossings.groupBy(*_RAY).agg(F.max("rise").alias("rise"), F.max("beside").alias("beside"))
-    lookups = (
-        totals.select(*_RAY, each_between(min_density, F.col("density") - 1).alias("inner_density"))
-        .selectExpr("*", "ray / pow(2, density - inner_density) AS position")
-        .selectExpr("*", "floor(position) AS inner_ray", "position - floor(position) AS share")
-    )
-    inner = totals.withColumnsRenamed({"density": "inner_density", "ray": "inner_ray"})
-    rise, beside, share = F.col("rise"), F.col("beside"), F.col("share")
-    between = F.when(F.least(rise, beside) > -np.inf, rise + share * (beside - rise))
-    return lookups.join(never_broadcast(inner), ["fan", "inner_density", "inner_ray"]).select(
-        *_RAY, F.lit(0).alias("u"), between.when(share <= 0.5, rise).otherwise(beside).alias("rise")
-    )
+    bundles, starts, counts = np.unique(fan.rays // BUNDLE_RAYS, return_index=True, return_counts=True)
+    rises = np.r_[rises, -np.inf]
+    parts = [rises[start : start + count + 1] for start, count in zip(starts, counts)]
+    return {**place, "bundle": bundles, "first": fan.rays[starts] % BUNDLE_RAYS, "rises": parts}
+
+
+def _inherited_rises(crossings: DataFrame, min_density: int, size: int) -> DataFrame:
+    """For each bundle, what lies nearer to the eye, where rays are sparser: the totals of the rays beside its own."""
+
+    def add_up(_: Record, rows: Rows) -> Output:
+        totals = np.full((2, BUNDLE_RAYS), -np.inf)
+        for row in rows:
+            own = totals[:, row.first : row.first + len(row.rises) - 1]
+            np.maximum(own, [row.rises[:-1], row.rises[1:]], out=own)
+        yield {"rises": totals[0], "besides": totals[1]}
+
+    schema = "rises array<double>, besides array<double>"
+    totals = materialize(map_groups(crossings, _BUNDLE, add_up, schema, keep=_BUNDLE, size=size))
+    lookups = totals.where(F.col("density") > min_density)
+    lookups = lookups.select(*_BUNDLE, each_between(min_density, F.col("density") - 1).alias("inner_density"))
+    lookups = lookups.selectExpr("*", "shiftright(bundle, density - inner_density) AS inner_bundle")
+    inner = totals.withColumnsRenamed({"density": "inner_density", "bundle": "inner_bundle"})
+    start = f"int(shiftright(bundle * {BUNDLE_RAYS}, density - inner_density) % {BUNDLE_RAYS}) + 1"
+    length = f"greatest(shiftright({BUNDLE_RAYS}, density - inner_density), 1)"
+    needed = (f"slice({name}, {start}, {length}) AS {name}" for name in ("rises", "besides"))
+    joined = lookups.join(never_broadcast(inner), ["fan", "inner_density", "inner_bundle"])
+    return joined.selectExpr(*_BUNDLE, "inner_density", "0L AS u", "0L AS v", *needed)
+
+
+def _follow(key: Record, rows: Rows) -> Output:
+    """The horizons with which a bundle enters each tile, and whether the tile's peak may reach any of them."""
+    horizons, entries = np.full(BUNDLE_RAYS, -np.inf), []
+    for row in rows.where(rows["u"] == 0):
+        position = (key.bundle * BUNDLE_RAYS + np.arange(BUNDLE_RAYS)) / 2.0 ** (key.density - row.inner_density)
+        ray, share = position.astype(int) - int(position[0]), position % 1
+        np.maximum(horizons, blend(row.rises[ray], row.besides[ray], share), out=horizons)
+    along = attrgetter("u", "v")
+    for _, in_tile in itertools.groupby(sorted(rows.where(rows["u"] > 0), key=along), along):
+        before = horizons.copy()
+        for row in in_tile:
+            own = np.s_[row.first : row.first + len(row.rises) - 1]
+            np.maximum(horizons[own], row.rises[:-1], out=horizons[own])
+            if row.peak is not None:
+                ray = key.bundle * BUNDLE_RAYS + row.first
+                entries.append((row.tile_col, row.tile_row, ray, before[own], may_reach(row.peak, before[own])))
+    yield dict(zip((*TILE, "ray", "horizons", "is_open"), map(list, zip(*entries))))

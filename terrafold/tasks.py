@@ -78,15 +78,19 @@ def map_groups(
     schema: str,
     keep: Sequence[str] = (),
     light: bool = False,
+    size: int = 0,
 ) -> DataFrame:
-    """Run `task` on each group; the caller bounds the group size. `light` work may share few tasks."""
+    """Run `task` on each group; the caller bounds the group size. `light` work may share few tasks.
+
+    Other work is `spread` according to its `size`.
+    """
     result, arrow_schema = _prepare(frame, schema, keep)
 
     def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named = _named_key(keys, key)
         yield from _to_batches(task(named, Rows(pa.Table.from_batches(batches))), named, arrow_schema)
 
-    return (frame if light else spread(frame, keys)).groupBy(*keys).applyInArrow(run, result)
+    return (frame if light else spread(frame, keys, size)).groupBy(*keys).applyInArrow(run, result)
 
 
 def map_cogroups(
@@ -97,10 +101,11 @@ def map_cogroups(
     schema: str,
     keep: Sequence[str] = (),
     left_is_spread: bool = False,
+    size: int = 0,
 ) -> DataFrame:
     """Run `task` on the rows that two frames hold for each key; either side may be empty.
 
-    A `left` that was `spread` by the same keys and then cached need not be shuffled again.
+    A `left` that was `spread` by the same keys and then cached need not be shuffled again. `size` is of both sides.
     """
     result, arrow_schema = _prepare(left, schema, keep)
     # Equal keys of different integer types would hash to different tasks.
@@ -111,14 +116,14 @@ def map_cogroups(
         output = task(named, Rows(left_rows), Rows(right_rows))
         return pa.Table.from_batches(_to_batches(output, named, arrow_schema), arrow_schema)
 
-    left = left if left_is_spread else spread(left, keys)
-    return left.groupBy(*keys).cogroup(spread(right, keys).groupBy(*keys)).applyInArrow(run, result)
+    left = left if left_is_spread else spread(left, keys, size)
+    return left.groupBy(*keys).cogroup(spread(right, keys, size).groupBy(*keys)).applyInArrow(run, result)
 
 
-def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The frame dealt by its keys over as many tasks as heavy computation needs."""
+def spread(frame: DataFrame, keys: Sequence[str], size: int = 0) -> DataFrame:
+    """The frame dealt by its keys over as many tasks as heavy computation on `size` bytes needs."""
     # Fresh column identities keep two sides with a common ancestor apart.
-    return frame.toDF(*frame.columns).repartition(task_count(frame.sparkSession), *keys)
+    return frame.toDF(*frame.columns).repartition(task_count(frame.sparkSession, size), *keys)
 
 
 def _prepare(frame: DataFrame, schema: str, keep: Sequence[str]) -> tuple[StructType, pa.Schema]:

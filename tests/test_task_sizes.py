@@ -5,9 +5,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from terrafold import session
+from terrafold import session, tasks
 from terrafold.functions.grid import TILE_BYTES
-from terrafold.operators import triangulation
+from terrafold.operators import horizon, triangulation
 from terrafold.plans import ingest, update
 from terrafold.sources.catalog import Catalog
 from tests import brute_force
@@ -58,3 +58,16 @@ def test_deliveries_shuffle_no_finished_tile(spark, tmp_path, dealt):
         job(str(tmp_path / name), catalog)
     assert dealt and not any("z_index" in rows.columns for rows in dealt)
     assert list(catalog.levels("dem", 18)[0].parts.values()) == [4, 2]
+
+
+def test_tiles_behind_a_wall_are_hidden_without_being_shuffled(spark, calls):
+    ground = np.zeros((256, 5 * 256))
+    ground[:, 20], ground[128, 1200], ground[7, 600] = 50, 9000, np.nan
+    ground[[0, -1], :20] = 50
+    shuffled = calls(tasks, "spread")
+    seen = horizon.viewshed(Raster.of(ground, 0, 0).frame(spark), [horizon.Eye(10, 128, 2.0)])
+    found = np.hstack([tile for _, tile in sorted(Raster.collect(seen).tiles.items())])
+    assert (np.argwhere(found[:, 21:] == 1) + (0, 21)).tolist() == [[128, 1200]]
+    assert np.argwhere(np.isnan(found)).tolist() == [[7, 600]]
+    (pieces,) = (rows for rows in shuffled if "cells" in rows.columns)
+    assert {row.tile_col for row in pieces.select("tile_col").collect()} == {0, 4}
