@@ -71,3 +71,9 @@ def test_tiles_behind_a_wall_are_hidden_without_being_shuffled(spark, calls):
     assert np.argwhere(np.isnan(found)).tolist() == [[7, 600]]
     (pieces,) = (rows for rows in shuffled if "cells" in rows.columns)
     assert {row.tile_col for row in pieces.select("tile_col").collect()} == {0, 4}
+
+
+def test_a_larger_survey_is_triangulated_in_more_tasks(spark, many):
+    tiles = triangulation.interpolate_tiles(spark.createDataFrame(survey(many, 10)))
+    assert tiles.rdd.getNumPartitions() == many
+    assert_same_tiles(tiles, brute_force.triangulated(survey(many, 10)), atol=1e-5)
