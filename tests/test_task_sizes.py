@@ -8,7 +8,8 @@ import pytest
 from terrafold import session, tasks
 from terrafold.functions.grid import TILE_BYTES
 from terrafold.operators import horizon, triangulation
-from terrafold.plans import ingest, update
+from terrafold.operators.tiles import as_level
+from terrafold.plans import ingest, publish, update
 from terrafold.sources.catalog import Catalog
 from tests import brute_force
 from tests.support import NORTH, TILE_M, WEST, Raster, assert_same_tiles, las_bytes
@@ -77,3 +78,27 @@ def test_a_larger_survey_is_triangulated_in_more_tasks(spark, many):
     tiles = triangulation.interpolate_tiles(spark.createDataFrame(survey(many, 10)))
     assert tiles.rdd.getNumPartitions() == many
     assert_same_tiles(tiles, brute_force.triangulated(survey(many, 10)), atol=1e-5)
+
+
+def test_interpolated_tiles_are_stored_in_fewer_bytes_than_their_cells(spark, tmp_path):
+    surface, catalog = brute_force.triangulated(survey(1, 1000).eval("z = 20 + z / 9")), Catalog(spark, str(tmp_path))
+    catalog.write(as_level(surface.frame(spark), "dem", 18))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 0.95 * 8 * len(surface.data())
+    assert_same_tiles(catalog.read("dem", 18), surface, atol=0)
+
+
+@pytest.mark.parametrize(("block_bits", "highest_shuffled"), [(None, 2), (1, 4)])
+def test_upper_zooms_need_no_shuffle_where_files_hold_whole_families(
+    spark, tmp_path, monkeypatch, dealt, block_bits, highest_shuffled
+):
+    monkeypatch.setattr(publish, "MIN_FAMILY_TILES", 1)
+    layer = Raster.of(np.random.default_rng(0).normal(0, 1, (300, 900)), 1400, 1400)
+    catalog = Catalog(spark, str(tmp_path), block_bits)
+    publish.publish_layer(catalog, layer.frame(spark), "dem", 5)
+    assert dealt[1].groupBy().max("zoom").first()[0] == highest_shuffled
+    for zoom, expected in brute_force.pyramid(layer, 5).items():
+        assert_same_tiles(catalog.read("dem", zoom), expected)
+
+    for path in (tmp_path / "tiles").rglob("*.parquet"):
+        curve = pq.ParquetFile(path).read(["z_index"])[0].to_pylist()
+        assert curve == sorted(curve)
