@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid
-from terrafold.functions.grid import BASE_ZOOM, TILE, TILE_SIZE
+from terrafold.functions.grid import BASE_ZOOM, TILE, TILE_BYTES, TILE_SIZE
 from terrafold.functions.scalars import is_finite
 from terrafold.kernels.arrays import as_grid, blocks, cell_columns, shifted
 from terrafold.operators.skew import never_broadcast
@@ -55,8 +55,13 @@ def hillshade(tiles: DataFrame, zoom: int = BASE_ZOOM, azimuth: float = 315.0, a
     return map_padded(tiles, 1, shade, TILES_SCHEMA)
 
 
-def change_volumes(old: DataFrame, new: DataFrame, threshold_m: float, zoom: int = BASE_ZOOM) -> DataFrame:
-    """Per tile of either layer: the mean change, and the cells and volumes that rose or sank by more."""
+def change_volumes(
+    old: DataFrame, new: DataFrame, threshold_m: float, zoom: int = BASE_ZOOM, new_count: int | None = None
+) -> DataFrame:
+    """Per tile of either layer: the mean change, and the cells and volumes that rose or sank by more.
+
+    The tiles are counted first. Where the new ones are costly to compute, `new_count` says about how many they are.
+    """
     area = grid.cell_width(zoom) ** 2
 
     def compare(_: Record, before: Rows, after: Rows) -> Output:
@@ -75,7 +80,8 @@ def change_volumes(old: DataFrame, new: DataFrame, threshold_m: float, zoom: int
     schema = (
         "compared_cells long, mean_change double, raised_cells long, lowered_cells long, fill_m3 double, cut_m3 double"
     )
-    return map_cogroups(old, new, TILE, compare, schema, keep=TILE)
+    tile_count = old.count() + (new.count() if new_count is None else new_count)
+    return map_cogroups(old, new, TILE, compare, schema, keep=TILE, size=tile_count * TILE_BYTES)
 
 
 def seam_steps(tiles: DataFrame, threshold_m: float) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terrafold.functions.grid import BASE_ZOOM
+from terrafold.functions.grid import BASE_ZOOM, tile_of_point
+from terrafold.functions.scalars import named
 from terrafold.operators import neighbours, terrain, triangulation
 from terrafold.operators.points import GROUND
 from terrafold.operators.tiles import as_level, to_cells
@@ -26,20 +27,25 @@ def tin_dem_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_cells(triangulation.interpolate_tiles(usable_rows(spark, data_dir)), "z")
 
 
-def _bare_earth(spark: SparkSession, data_dir: str, zoom: int) -> DataFrame:
-    ground = usable_rows(spark, data_dir).where(f"class_code = {GROUND}")
+def _ground(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usable_rows(spark, data_dir).where(f"class_code = {GROUND}")
+
+
+def _bare_earth(ground: DataFrame, zoom: int) -> DataFrame:
     return triangulation.interpolate_tiles(ground, zoom, min_points=1, max_radius=MAX_GAP_RADIUS_M)
 
 
 def bare_earth_dem(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cells of a zoom-17 layer from ground returns, in which water and other wide gaps stay nodata."""
-    tiles = _bare_earth(spark, data_dir, zoom=17)
+    tiles = _bare_earth(_ground(spark, data_dir), zoom=17)
     return to_cells(output_catalog(spark, output_dir, as_level(tiles, "bare-earth", 17)).scan(), "z")
 
 
 def resurvey_change_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tile: the ground that the new flight finds more than 0.3 m above or below the stored layer dem."""
-    return terrain.change_volumes(read_layer(spark, data_dir), _bare_earth(spark, data_dir, BASE_ZOOM), threshold_m=0.3)
+    dem, ground = read_layer(spark, data_dir), _ground(spark, data_dir)
+    flown_tiles = ground.select(*named(tile_of_point(BASE_ZOOM))).distinct().count()
+    return terrain.change_volumes(dem, _bare_earth(ground, BASE_ZOOM), threshold_m=0.3, new_count=flown_tiles)
 
 
 def idw_dem_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from terrafold import session, tasks
 from terrafold.functions.grid import TILE_BYTES
-from terrafold.operators import horizon, triangulation
+from terrafold.operators import horizon, terrain, triangulation
 from terrafold.operators.tiles import as_level
 from terrafold.plans import ingest, publish, update
 from terrafold.sources.catalog import Catalog
@@ -102,3 +102,10 @@ def test_upper_zooms_need_no_shuffle_where_files_hold_whole_families(
     for path in (tmp_path / "tiles").rglob("*.parquet"):
         curve = pq.ParquetFile(path).read(["z_index"])[0].to_pylist()
         assert curve == sorted(curve)
+
+
+def test_larger_layers_are_compared_in_more_tasks(spark, many):
+    old, new = (Raster.of(np.full((1, 256 * many), z), 0, 0).frame(spark) for z in (1.0, 3.0))
+    changes = terrain.change_volumes(old, new, 0.3)
+    assert changes.rdd.getNumPartitions() == 2 * many
+    assert [(row.raised_cells, row.mean_change) for row in changes.collect()] == [(256, 2)] * many
