@@ -73,19 +73,26 @@ def label_regions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def spread_steps(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Lower each cell's `known` steps, or `UNREACHED`, to one more than any of its 8 neighbours of equal value has."""
-    # The frame has no steps to lose, so nothing spreads into it.
     framed = np.pad(known.astype(np.int32), 1)
-    z, steps, offsets = np.pad(values, 1).ravel(), framed.ravel(), np.array(EIGHT_NEIGHBOURS) @ (framed.shape[1], 1)
+    spread_in_place(framed, np.flatnonzero(np.pad(known < UNREACHED, 1)), np.pad(values, 1).ravel())
+    return shifted(framed)
+
+
+def spread_in_place(framed: np.ndarray, front: np.ndarray, z: np.ndarray | None = None) -> None:
+    """Spread the steps of the places in `front` over a grid, and only between equal values if `z` holds any.
+
+    A cell of 0 has no steps to lose, so nothing spreads into it. The grid must be framed by such cells.
+    """
+    steps, offsets = framed.ravel(), np.array(EIGHT_NEIGHBOURS) @ (framed.shape[1], 1)
     # The front holds the cells whose count just fell.
-    front = np.flatnonzero(np.pad(known < UNREACHED, 1))
     while len(front):
         neighbours = front[:, None] + offsets
-        source, way = np.nonzero((z[neighbours] == z[front, None]) & (steps[neighbours] > steps[front, None] + 1))
+        falls = steps[neighbours] > steps[front, None] + 1
+        source, way = np.nonzero(falls if z is None else falls & (z[neighbours] == z[front, None]))
         improved = neighbours[source, way]
         np.minimum.at(steps, improved, steps[front[source]] + 1)
         improved.sort()
         front = improved[np.diff(improved, prepend=-1) != 0]
-    return shifted(framed)
 
 
 def merge_basins(

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from terrafold.functions import grid
 from terrafold.functions.grid import TILE, TILE_SIZE, cell_id
-from terrafold.kernels.arrays import cell_columns, offsets_in_tile
-from terrafold.kernels.graphs import UNREACHED, spread_steps
+from terrafold.kernels.arrays import cell_columns, offsets_in_tile, shifted
+from terrafold.kernels.graphs import UNREACHED, spread_in_place
 from terrafold.operators.skew import broadcast_if_small
 from terrafold.session import materialize, materialize_and_count
 from terrafold.tasks import Output, Record, Rows, map_cogroups
@@ -78,8 +78,17 @@ def _search_block(_: Record, tiles: Rows, edges: Rows) -> Output:
         top, left = (tile.tile_row - corner.tile_row) * TILE_SIZE, (tile.tile_col - corner.tile_col) * TILE_SIZE
         return np.s_[top : top + _RINGED, left : left + _RINGED]
 
-    area = np.zeros([np.ptp(tiles[name]) * TILE_SIZE + _RINGED for name in ("tile_row", "tile_col")], bool)
+    def area(tile: Record) -> np.ndarray:
+        return np.unpackbits(np.frombuffer(tile.area, np.uint8), count=_RINGED**2).reshape(_RINGED, -1).view(bool)
+
+    # The block's only grid. Its frame and the cells outside the area stay 0, which keeps the search out of them.
+    framed = np.zeros([np.ptp(tiles[name]) * TILE_SIZE + _RINGED + 2 for name in ("tile_row", "tile_col")], np.int32)
+    steps = shifted(framed)
     for tile in tiles:
-        area[window(tile)] = np.unpackbits(np.frombuffer(tile.area, np.uint8), count=_RINGED**2).reshape(_RINGED, -1)
-    steps = spread_steps(area, known_steps(corner, area.shape, 1, edges))
-    return (_edge(tile, area[window(tile)], steps[window(tile)]) for tile in tiles)
+        steps[window(tile)][area(tile)] = UNREACHED
+    reached = edges.where(edges["steps"] < UNREACHED)
+    rows, cols = offsets_in_tile(corner, reached["cell"])
+    front = (rows + 2) * framed.shape[1] + cols + 2
+    framed.put(front, reached["steps"])
+    spread_in_place(framed, np.unique(front))
+    return (_edge(tile, area(tile), steps[window(tile)]) for tile in tiles)

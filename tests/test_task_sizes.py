@@ -1,13 +1,16 @@
 """What keeps disk and memory small on large layers: light shuffles, and more tasks for more data."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from terrafold import session, tasks
-from terrafold.functions.grid import TILE_BYTES
-from terrafold.operators import horizon, terrain, triangulation
+from terrafold.functions.grid import TILE_BYTES, cell_id
+from terrafold.operators import distances, horizon, terrain, triangulation
 from terrafold.operators.tiles import as_level
 from terrafold.plans import ingest, publish, update
 from terrafold.sources.catalog import Catalog
@@ -109,3 +112,18 @@ def test_larger_layers_are_compared_in_more_tasks(spark, many):
     changes = terrain.change_volumes(old, new, 0.3)
     assert changes.rdd.getNumPartitions() == 2 * many
     assert [(row.raised_cells, row.mean_change) for row in changes.collect()] == [(256, 2)] * many
+
+
+def test_a_block_is_searched_on_a_single_grid():
+    river = np.zeros((258, 258), bool)
+    river[9, 1:-1] = True
+    tiles = pa.table({"tile_col": [0, 15], "tile_row": [0, 15], "area": [np.packbits(river).tobytes()] * 2})
+    outlet = pa.table({"cell": [cell_id(0, 8)], "steps": [0]})
+    tracemalloc.start()
+    try:
+        near, far = distances._search_block(None, tasks.Rows(tiles), tasks.Rows(outlet))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert near["steps"].tolist() == [0, 255] and far["steps"].tolist() == [distances.UNREACHED] * 2
+    assert peak < 5 * (16 * 256) ** 2
