@@ -83,13 +83,14 @@ class Fan:
         rises = self._ray_rises(self._positions < self.v[-1] + 1)
         horizons = np.maximum.accumulate(np.vstack([entering, rises[:-1]]), axis=0)
         horizon = self._between_rays(horizons, steps=np.maximum(np.arange(len(u)) - collar, 0))
+        own_rises = self._heights[collar:-collar, collar:-collar][-len(u) :] / u
+        visible = (self.v >= 0) & (self.v <= u) & (own_rises >= horizon)
+        # Further steps can only raise the horizon, so they are taken only for the cells that are still visible.
         for back in range(1, collar + 1):
-            beyond = np.s_[np.searchsorted(self.u, back, side="right") :]
-            step = u[beyond] - back
-            rise = self._rises(step, np.minimum(self.v.clip(0), u[beyond]) * step / u[beyond])
-            np.fmax(horizon[beyond], rise, out=horizon[beyond])
-        own_heights = self._heights[collar:-collar, collar:-collar][-len(u) :]
-        return (self.v >= 0) & (self.v <= u) & (own_heights / u >= horizon)
+            rows, cols = np.nonzero(visible & (u > back))
+            step = self.u[rows] - back
+            visible[rows, cols] = ~(self._rises(step, self.v[cols] * step / self.u[rows]) > own_rises[rows, cols])
+        return visible
 
     def _turned(self, square: np.ndarray) -> np.ndarray:
         by_columns, u_sign, v_sign = OCTANTS[self.octant]

@@ -89,7 +89,8 @@ def viewshed(tiles: DataFrame, eyes: Sequence[Eye], min_density: int = MIN_DENSI
             horizon = np.full(len(fan.rays), -np.inf)
             for bundle in entering.where(entering["fan"] == number):
                 horizon[bundle.ray - fan.rays[0] :][: len(bundle.horizons)] = bundle.horizons
-            fan.cells(seen)[...] |= fan.visible(horizon)
+            if may_reach(fan.peak(), horizon):
+                fan.cells(seen)[...] |= fan.visible(horizon)
         yield {"cells": np.where(np.isnan(shifted(tile.values, collar=EXACT_STEPS)), np.nan, seen)}
 
     def hide(tile: Record) -> Output:

@@ -82,7 +82,8 @@ def publish_viewshed(
         _require_none(strays)
     for stray, reason in strays.items():
         log.warning("left out the viewpoint at lon %s, lat %s: %s", stray.lon, stray.lat, reason)
-    publish_layer(catalog, horizon.viewshed(catalog.read(dem_layer, zoom), eyes), layer_name, zoom, replace=True)
+    seen = horizon.viewshed(catalog.read(dem_layer, zoom), eyes)
+    publish_layer(catalog, seen, layer_name, zoom, catalog.levels(dem_layer, zoom)[0].stored_tiles, replace=True)
 
 
 def _stand(

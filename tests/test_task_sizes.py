@@ -10,6 +10,7 @@ import pytest
 
 from terrafold import session, tasks
 from terrafold.functions.grid import TILE_BYTES, cell_id
+from terrafold.kernels import fans
 from terrafold.operators import distances, horizon, terrain, triangulation
 from terrafold.operators.tiles import as_level
 from terrafold.plans import ingest, publish, update
@@ -127,3 +128,11 @@ def test_a_block_is_searched_on_a_single_grid():
         tracemalloc.stop()
     assert near["steps"].tolist() == [0, 255] and far["steps"].tolist() == [distances.UNREACHED] * 2
     assert peak < 5 * (16 * 256) ** 2
+
+
+def test_cells_below_the_horizon_are_not_followed_on_their_own_lines(calls):
+    heights = np.zeros((272, 272))
+    heights[100, 100] = 5000
+    (fan,), samples = fans.fans(heights, 256, 1024, horizon.MIN_DENSITY), calls(fans.Fan, "_rises")
+    assert np.argwhere(fan.visible(np.ones(len(fan.rays)))).tolist() == [[92, 92]]
+    assert [rises.size for rises in samples[1:]] == [1] * 8
