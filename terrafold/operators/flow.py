@@ -11,13 +11,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terrafold.functions.grid import TILE, TILE_CELLS, TILE_SIZE, cell_id
+from terrafold.functions.grid import TILE, TILE_BYTES, TILE_CELLS, TILE_SIZE, cell_id
 from terrafold.kernels.arrays import EIGHT_NEIGHBOURS, cell_columns, node_ids, offsets_in_tile, shifted
 from terrafold.kernels.graphs import UNREACHED, path_ends, spread_steps, upstream_totals
 from terrafold.operators import distances
 from terrafold.operators.graphs import MAX_TASK_ROWS, NOWHERE, accumulate_paths
 from terrafold.operators.tiles import PaddedTile, map_padded, map_padded_with, with_tile_of_node
-from terrafold.session import materialize
+from terrafold.session import materialize_and_count
 from terrafold.tasks import Output, Record, Rows, map_cogroups
 
 # Any collar from 2 up gives the same result; a wider one settles more flats without an exchange.
@@ -30,13 +30,15 @@ _ROUTES_SCHEMA = (
 
 def flow_accumulation(tiles: DataFrame, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """Per data cell: upstream_cells, itself included, and the cell sink_col, sink_row where its path ends."""
-    routes = materialize(map_padded_with(tiles, 2, _flat_distances(tiles), _route, _ROUTES_SCHEMA))
+    routes = map_padded_with(tiles, 2, _flat_distances(tiles), _route, _ROUTES_SCHEMA)
+    routes, tile_count = materialize_and_count(routes)
     rim = accumulate_paths(routes.select(F.inline(F.arrays_zip("node", "next", "weight"))), max_rows)
     # A rim cell tells its own tile where it ends up, and the tile it drains into how much it brings.
     addressed = rim.withColumn("addressee", F.explode(F.array_remove(F.array("node", "next"), NOWHERE)))
     schema = "cell_col long, cell_row long, upstream_cells long, sink_col long, sink_row long"
     messages = with_tile_of_node(addressed, "addressee")
-    return map_cogroups(routes.select(*TILE, "successor"), messages, TILE, _accumulate, schema)
+    successors = routes.select(*TILE, "successor")
+    return map_cogroups(successors, messages, TILE, _accumulate, schema, size=tile_count * TILE_BYTES)
 
 
 def _flat_distances(tiles: DataFrame) -> DataFrame:

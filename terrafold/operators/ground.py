@@ -18,6 +18,7 @@ from terrafold.functions.scalars import named
 from terrafold.kernels.arrays import EIGHT_NEIGHBOURS, shifted
 from terrafold.operators.heights import above_ground
 from terrafold.operators.tiles import TILES_SCHEMA, PaddedTile, from_cells, map_padded
+from terrafold.session import materialize
 from terrafold.tasks import Output
 
 ZOOM = 16
@@ -47,7 +48,8 @@ def with_height_over_terrain(points: DataFrame, from_top: bool = False, once_per
 
     lowest_return = F.expr(f"min(z) FILTER (WHERE {_IS_LAST_RETURN}) AS z")
     lowest_cells = points.groupBy(*named(grid.cell_of_point(ZOOM))).agg(lowest_return)
-    tiles = map_padded(from_cells(lowest_cells, "z"), _SUPPORT_CELLS + _REACH_CELLS + 1, terrain, TILES_SCHEMA)
+    lowest_tiles = materialize(from_cells(lowest_cells, "z"))
+    tiles = map_padded(lowest_tiles, _SUPPORT_CELLS + _REACH_CELLS + 1, terrain, TILES_SCHEMA)
     return above_ground(points.dropDuplicates(["point_id"]) if once_per_id else points, tiles, ZOOM).drop("ground_z")
 
 

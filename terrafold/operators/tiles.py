@@ -156,13 +156,16 @@ class PaddedTile:
 
 
 def map_padded(tiles: DataFrame, collar: int, task: Callable[[PaddedTile], Output], schema: str) -> DataFrame:
-    """Run `task` on every stored tile with `collar` cells of its neighbours around it, in one shuffle."""
+    """Run `task` on every stored tile with `collar` cells of its neighbours around it, in one shuffle.
+
+    The tiles are counted first, to give more of them more tasks, so they should be stored or cheap to compute.
+    """
 
     def run(key: Record, pieces: Rows) -> Output:
         tile = PaddedTile(key, pieces, collar)
         return task(tile) if tile.exists else ()
 
-    return map_groups(collar_pieces(tiles, collar), TILE, run, schema)
+    return map_groups(collar_pieces(tiles, collar), TILE, run, schema, size=_padded_size(tiles, collar))
 
 
 def map_padded_with(
@@ -174,7 +177,11 @@ def map_padded_with(
         tile = PaddedTile(key, pieces, collar)
         return task(tile, rows) if tile.exists else ()
 
-    return map_cogroups(collar_pieces(tiles, collar), others, TILE, run, schema)
+    return map_cogroups(collar_pieces(tiles, collar), others, TILE, run, schema, size=_padded_size(tiles, collar))
+
+
+def _padded_size(tiles: DataFrame, collar: int) -> int:
+    return 8 * (TILE_SIZE + 2 * collar) ** 2 * tiles.count()
 
 
 def collar_pieces(tiles: DataFrame, collar: int) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from terrafold import session, tasks
 from terrafold.functions.grid import TILE_BYTES, cell_id
 from terrafold.kernels import fans
-from terrafold.operators import distances, horizon, terrain, triangulation
+from terrafold.operators import distances, flow, horizon, terrain, triangulation
 from terrafold.operators.tiles import as_level
 from terrafold.plans import ingest, publish, update
 from terrafold.sources.catalog import Catalog
@@ -136,3 +136,10 @@ def test_cells_below_the_horizon_are_not_followed_on_their_own_lines(calls):
     (fan,), samples = fans.fans(heights, 256, 1024, horizon.MIN_DENSITY), calls(fans.Fan, "_rises")
     assert np.argwhere(fan.visible(np.ones(len(fan.rays)))).tolist() == [[92, 92]]
     assert [rises.size for rises in samples[1:]] == [1] * 8
+
+
+def test_water_is_routed_over_a_larger_layer_in_more_tasks(spark, many, calls):
+    widths = calls(tasks, "task_count")
+    cells = flow.flow_accumulation(Raster.of(np.arange(256.0 * many)[None], 0, 0).frame(spark))
+    assert len(widths) == 5 and min(widths) >= many
+    assert sorted(cells.collect()) == [(col, 0, 256 * many - col, 0, 0) for col in range(256 * many)]
