@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid
-from terrafold.functions.grid import AXIS_CELLS, BASE_ZOOM, CELL, TILE, TILE_BITS, TILE_SIZE
+from terrafold.functions.grid import AXIS_CELLS, BASE_ZOOM, CELL, TILE, TILE_BITS, TILE_BYTES, TILE_SIZE
 from terrafold.functions.scalars import each_between, finite_or_null
 from terrafold.kernels import sight
 from terrafold.kernels.arrays import expand_ranges, nan_for_nodata
@@ -16,7 +16,7 @@ from terrafold.operators.boxes import crop_to_tiles
 from terrafold.operators.skew import CrowdedKeys
 from terrafold.operators.squares import SQUARE
 from terrafold.operators.tiles import PaddedTile, collar_pieces, only_tiles, read_spans, with_neighbours
-from terrafold.session import materialize, materialize_and_count, task_count
+from terrafold.session import materialize, materialize_and_count, materialize_and_measure, task_count
 from terrafold.tasks import Output, Record, Rows, map_cogroups, map_groups
 
 CELL_WIDTH = grid.cell_width(BASE_ZOOM)
@@ -110,9 +110,9 @@ def views(lookouts: DataFrame, tiles: DataFrame, heights: bool = False, max_reac
 
     keys = ["viewer_id", *EYE, "range_m"]
     lookouts, far_sighted = materialize_and_count(lookouts.select(*keys, reach_in_cells()), f"reach > {max_reach}")
-    windows = _terrain_around(lookouts, F.least("reach", F.lit(max_reach)), tiles)
+    windows, size = _terrain_around(lookouts, F.least("reach", F.lit(max_reach)), tiles)
     schema = f"{_VIEW_SCHEMA}, {_HEIGHTS_SCHEMA}" if heights else _VIEW_SCHEMA
-    near = map_groups(windows, keys, look_around, schema, keep=["viewer_id"])
+    near = map_groups(windows, keys, look_around, schema, keep=["viewer_id"], size=size)
     if not far_sighted:
         return near
     return near.union(_views_beyond(lookouts.where(f"reach > {max_reach}"), tiles, max_reach).select(*near.columns))
@@ -133,7 +133,7 @@ def boxes_around(lookouts: DataFrame, reach: Column) -> DataFrame:
 
 def _views_beyond(lookouts: DataFrame, tiles: DataFrame, min_steps: int) -> DataFrame:
     """The views of targets more than `min_steps` away, line by line."""
-    spans = _terrain_around(lookouts, F.col("reach"), tiles)
+    spans, _ = _terrain_around(lookouts, F.col("reach"), tiles)
     targets = (
         spans.select("*", F.posexplode("values").alias("place", "z"))
         .withColumns({"cell_col": F.col("first_col") + F.col("place"), "z": finite_or_null(F.col("z"))})
@@ -150,12 +150,17 @@ def _views_beyond(lookouts: DataFrame, tiles: DataFrame, min_steps: int) -> Data
     )
 
 
-def _terrain_around(lookouts: DataFrame, reach: Column, tiles: DataFrame) -> DataFrame:
-    crops = materialize(crop_to_tiles(boxes_around(lookouts, reach), tiles))
+def _terrain_around(lookouts: DataFrame, reach: Column, tiles: DataFrame) -> tuple[DataFrame, int]:
+    """The spans of cells within `reach` of each lookout, and the size of all their values in bytes."""
+    crops, found = materialize_and_measure(
+        crop_to_tiles(boxes_around(lookouts, reach), tiles),
+        tiles="approx_count_distinct(xxhash64(tile_col, tile_row))",
+        cells="coalesce(sum((last_col - first_col + 1) * (last_row - first_row + 1)), 0)",
+    )
     spans = crops.withColumn("cell_row", each_between(F.col("first_row"), F.col("last_row")))
-    spans = spans.repartition(task_count(tiles.sparkSession), "tile_col", "cell_row")
+    spans = spans.repartition(task_count(tiles.sparkSession, found["tiles"] * TILE_BYTES), "tile_col", "cell_row")
     terrain = read_spans(spans, only_tiles(tiles, crops.select(*TILE)))
-    return terrain.select(*lookouts.columns, "cell_row", "first_col", "last_col", "values")
+    return terrain.select(*lookouts.columns, "cell_row", "first_col", "last_col", "values"), 8 * found["cells"]
 
 
 def _steps() -> Column:

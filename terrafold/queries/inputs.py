@@ -38,11 +38,13 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return f"{output_dir}/{name}" if output_dir else scratch_folder(spark, name)
 
 
-def output_catalog(spark: SparkSession, output_dir: str | None, tiles: DataFrame | None = None) -> Catalog:
-    """A query's product `catalog`, which must be new, holding the given tiles, if any."""
+def output_catalog(
+    spark: SparkSession, output_dir: str | None, tiles: DataFrame | None = None, tile_count: int = 0
+) -> Catalog:
+    """A query's product `catalog`, which must be new, holding the given tiles, if any: about `tile_count`."""
     catalog = Catalog(spark, output_folder(spark, output_dir, "catalog"))
     if catalog.levels():
         raise FileExistsError(f"{catalog.folder} already holds layers")
     if tiles is not None:
-        catalog.write(tiles)
+        catalog.write(tiles, tile_count=tile_count)
     return catalog

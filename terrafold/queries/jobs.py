@@ -31,6 +31,11 @@ PATROL_STOPS = (
 _AS_VALUES = {"min_z": "min_value", "mean_z": "mean_value", "max_z": "max_value"}
 
 
+def _catalog_with_dem(spark: SparkSession, data_dir: str, output_dir: str | None) -> Catalog:
+    dem = read_layer(spark, data_dir)
+    return output_catalog(spark, output_dir, as_level(dem, DEM_LAYER, BASE_ZOOM), dem.count())
+
+
 def ingest_dem(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Triangulate the delivered LAS files into layer dem, zooms 18 to 0, and describe each tile."""
     catalog = output_catalog(spark, output_dir)
@@ -54,7 +59,7 @@ def ingest_second_delivery(spark: SparkSession, data_dir: str, output_dir: str |
 
 def compute_viewshed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish what the default viewpoint sees of layer dem, zooms 18 to 0, and add up each tile."""
-    catalog = output_catalog(spark, output_dir, as_level(read_layer(spark, data_dir), DEM_LAYER, BASE_ZOOM))
+    catalog = _catalog_with_dem(spark, data_dir, output_dir)
     publish_viewshed(catalog)
     total = F.coalesce(F.col("data_cells") * F.col("mean_z"), F.lit(0.0))
     visible_sum = F.when(F.col("zoom") == BASE_ZOOM, F.rint(total)).otherwise(total)
@@ -64,7 +69,7 @@ def compute_viewshed(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def viewshed_several_viewpoints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish what any stop of the patrol sees of layer dem, however far, and give the verdict on each data cell."""
-    catalog = output_catalog(spark, output_dir, as_level(read_layer(spark, data_dir), DEM_LAYER, BASE_ZOOM))
+    catalog = _catalog_with_dem(spark, data_dir, output_dir)
     publish_viewshed(catalog, PATROL_STOPS, rejects_folder=output_folder(spark, output_dir, "rejected-viewpoints"))
     cells = to_cells(catalog.read(VIEWSHED_LAYER, BASE_ZOOM), "visible")
     return cells.withColumn("visible", F.col("visible").cast("int"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrafold.functions.grid import BASE_ZOOM, CELL
-from terrafold.operators import dikes, lookouts, sightlines, siting
+from terrafold.functions.grid import BASE_ZOOM, CELL, TILE
+from terrafold.operators import dikes, lookouts, sightlines, siting, squares
 from terrafold.operators.tiles import as_level, to_cells
 from terrafold.plans.viewshed import DEFAULT_VIEWPOINT, visible_from
 from terrafold.queries import sql
@@ -52,7 +52,8 @@ def viewshed_per_viewer(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewshed_many_viewers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many lookouts have each cell in range and see it; `visible` is also written as a layer."""
     views = materialize(sightlines.views(*_lookouts_and_dem(spark, data_dir)))
-    output_catalog(spark, output_dir, as_level(lookouts.joint_viewshed(views), "lookouts-viewshed", BASE_ZOOM))
+    layer = as_level(lookouts.joint_viewshed(views), "lookouts-viewshed", BASE_ZOOM)
+    output_catalog(spark, output_dir, layer, squares.with_tile(views).select(*TILE).distinct().count())
     return lookouts.watchers_per_cell(views).withColumn("visible", (F.col("seen_by") > 0).cast("int"))
 
 

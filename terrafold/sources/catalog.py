@@ -280,9 +280,9 @@ class Catalog:
         for folder in before - self._live_folders():
             self._own.release(f"{self.folder}/{folder}")
 
-    def write(self, tiles: DataFrame, overwrite: bool = False) -> list[Level]:
-        """Publish tiles as whole levels. A level that exists is an error unless `overwrite` is set."""
-        levels = self.stage(tiles)
+    def write(self, tiles: DataFrame, overwrite: bool = False, tile_count: int = 0) -> list[Level]:
+        """Publish about `tile_count` tiles as whole levels. An existing level is an error unless `overwrite` is set."""
+        levels = self.stage(tiles, tile_count=tile_count)
         existing = [level.key for level in levels if self.exists(*level.key)]
         if existing and not overwrite:
             raise FileExistsError(f"{self.folder} already holds {existing}")

@@ -11,7 +11,7 @@ import pytest
 from terrafold import session, tasks
 from terrafold.functions.grid import TILE_BYTES, cell_id
 from terrafold.kernels import fans
-from terrafold.operators import distances, flow, horizon, terrain, triangulation
+from terrafold.operators import distances, flow, horizon, sightlines, terrain, triangulation
 from terrafold.operators.tiles import as_level
 from terrafold.plans import ingest, publish, update
 from terrafold.sources.catalog import Catalog
@@ -143,3 +143,15 @@ def test_water_is_routed_over_a_larger_layer_in_more_tasks(spark, many, calls):
     cells = flow.flow_accumulation(Raster.of(np.arange(256.0 * many)[None], 0, 0).frame(spark))
     assert len(widths) == 5 and min(widths) >= many
     assert sorted(cells.collect()) == [(col, 0, 256 * many - col, 0, 0) for col in range(256 * many)]
+
+
+def crowd(spark, count: int, range_m: float):
+    columns = "id AS viewer_id", "128L AS eye_col", "128L AS eye_row", "2D + id AS eye_z", f"{range_m}D AS range_m"
+    return spark.range(count).selectExpr(*columns)
+
+
+def test_more_lookouts_get_their_windows_in_more_tasks(spark, many, monkeypatch):
+    monkeypatch.setattr(session, "TASK_BYTES", 8 * 101**2)
+    views = sightlines.views(crowd(spark, many, 29.5), Raster.of(np.zeros((256, 256)), 0, 0).frame(spark))
+    assert views.rdd.getNumPartitions() == many
+    assert {(row.viewer_id, row.targets ^ row.visible) for row in views.collect()} == {(n, 0) for n in range(many)}
