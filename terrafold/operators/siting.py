@@ -26,6 +26,8 @@ from terrafold.operators.squares import SQUARE
 from terrafold.session import materialize, materialize_and_measure
 from terrafold.tasks import Output, Record, Rows, map_groups
 
+_SQUARE_BYTES = 100
+
 
 def choose_lookouts(views: DataFrame, min_gain: int, max_rows: int = MAX_TASK_ROWS) -> DataFrame:
     """pick_no, viewer_id, new_cells and covered_cells, from rows of viewer_id, a square and its `visible` mask.
@@ -45,8 +47,8 @@ def choose_lookouts(views: DataFrame, min_gain: int, max_rows: int = MAX_TASK_RO
         contenders, found = materialize_and_measure(contenders, rows="coalesce(sum(squares), 0)")
         blocks = in_blocks(contenders, "place", found["rows"], max_rows, step, size="squares")
         views = views.join(never_broadcast(blocks.drop("place", "squares")), "viewer_id")
-        greedy = partial(_pick_in_turn, min_gain)
-        picked = map_groups(_with_rivals(views), ["block"], greedy, "viewer_id long, new_cells long")
+        greedy, size = partial(_pick_in_turn, min_gain), found["rows"] * _SQUARE_BYTES
+        picked = map_groups(_with_rivals(views), ["block"], greedy, "viewer_id long, new_cells long", size=size)
         picks.append(materialize(picked))
         if found["rows"] <= max_rows:
             break

@@ -11,7 +11,7 @@ import pytest
 from terrafold import session, tasks
 from terrafold.functions.grid import TILE_BYTES, cell_id
 from terrafold.kernels import fans
-from terrafold.operators import distances, flow, horizon, sightlines, terrain, triangulation
+from terrafold.operators import distances, flow, horizon, sightlines, siting, terrain, triangulation
 from terrafold.operators.tiles import as_level
 from terrafold.plans import ingest, publish, update
 from terrafold.sources.catalog import Catalog
@@ -155,3 +155,11 @@ def test_more_lookouts_get_their_windows_in_more_tasks(spark, many, monkeypatch)
     views = sightlines.views(crowd(spark, many, 29.5), Raster.of(np.zeros((256, 256)), 0, 0).frame(spark))
     assert views.rdd.getNumPartitions() == many
     assert {(row.viewer_id, row.targets ^ row.visible) for row in views.collect()} == {(n, 0) for n in range(many)}
+
+
+def test_more_views_are_weighed_in_more_tasks(spark, many, monkeypatch, calls):
+    monkeypatch.setattr(session, "TASK_BYTES", 100)
+    views = spark.range(many).selectExpr("id AS viewer_id", "id AS square_col", "0L AS square_row", "7L AS visible")
+    widths = calls(tasks, "task_count")
+    assert sorted(siting.choose_lookouts(views, 1).collect()) == [(n + 1, n, 3, 3 * n + 3) for n in range(many)]
+    assert widths == [many]
