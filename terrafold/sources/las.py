@@ -25,6 +25,7 @@ from terrafold.tasks import Output, Record, Rows, map_groups, map_rows
 
 ATTRIBUTES = ("intensity", "return_number", "return_count", "class_code")
 RANGE_BYTES = 16 << 20
+DECODE_BYTES = 1 << 20
 FILE_POINTS = 1_000_000
 # Heights are written as 32-bit millimetres, and no real one comes near this limit.
 MAX_HEIGHT_M = 100_000
@@ -77,16 +78,17 @@ def read_points(
 ) -> DataFrame:
     """record_no, epsg, x, y, z of every point of the readable files, after the header columns in `keep`.
 
-    With `attributes`, the columns in `ATTRIBUTES` follow.
+    With `attributes`, the columns in `ATTRIBUTES` follow. A task holds `DECODE_BYTES` of its range at a time.
     """
 
     def decode(part: Record) -> Output:
         # A range reads the records that start within it.
         length = part.record_length
         first, end = (-(-byte // length) for byte in (part.start, part.start + range_bytes))
-        numbers = np.arange(first, min(end, part.num_points))
-        if len(numbers):
-            records = _read(part.path, part.first_point + first * length, len(numbers) * length)
+        end, step = min(end, part.num_points), DECODE_BYTES // length
+        for start in range(first, end, step):
+            numbers = np.arange(start, min(start + step, end))
+            records = _read(part.path, part.first_point + start * length, len(numbers) * length)
             others = las_format.decode_attributes(records, length, part.point_format) if attributes else {}
             yield {"record_no": numbers} | las_format.decode_points(records, length, part.scales, part.offsets) | others
 

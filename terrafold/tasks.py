@@ -148,7 +148,10 @@ def _named_key(names: Sequence[str], key: Sequence[pa.Scalar]) -> Record:
     return Record(**{name: value.as_py() for name, value in zip(names, key)})
 
 
-def _row_values(column: pa.Array) -> list:
+def _row_values(column: pa.Array) -> Iterable:
+    if pa.types.is_binary(column.type):
+        # These may be whole files, so they are copied out of the batch one at a time.
+        return (value.as_py() for value in column)
     if not pa.types.is_list(column.type):
         return column.to_pylist()
     values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()

@@ -14,6 +14,7 @@ from terrafold.kernels import fans
 from terrafold.operators import distances, flow, horizon, sightlines, siting, terrain, triangulation
 from terrafold.operators.tiles import as_level
 from terrafold.plans import ingest, publish, update
+from terrafold.sources import las
 from terrafold.sources.catalog import Catalog
 from tests import brute_force
 from tests.support import NORTH, TILE_M, WEST, Raster, assert_same_tiles, las_bytes
@@ -163,3 +164,14 @@ def test_more_views_are_weighed_in_more_tasks(spark, many, monkeypatch, calls):
     widths = calls(tasks, "task_count")
     assert sorted(siting.choose_lookouts(views, 1).collect()) == [(n + 1, n, 3, 3 * n + 3) for n in range(many)]
     assert widths == [many]
+
+
+def test_a_large_file_is_decoded_in_small_pieces(spark, tmp_path, monkeypatch):
+    points = survey(1, 120_000)[["x", "y", "z"]].to_numpy()
+    (tmp_path / "a.las").write_bytes(las_bytes(points, {3072: 3857}))
+    headers = las.read_headers(spark, str(tmp_path))
+    monkeypatch.setattr(las, "map_rows", lambda parts, decode, *_, keep: map(decode, tasks.Rows(parts.toArrow())))
+    pieces = [piece for part in las.read_points(headers) for piece in part]
+    assert max(len(piece["x"]) for piece in pieces) < 60_000
+    np.testing.assert_array_equal(np.concatenate([piece["record_no"] for piece in pieces]), np.arange(120_000))
+    np.testing.assert_allclose(np.concatenate([piece["z"] for piece in pieces]), points[:, 2], atol=0.01)
