@@ -16,13 +16,15 @@ from terrafold.operators.sightlines import CELL_WIDTH, EYE, boxes_around, plan_d
 from terrafold.operators.skew import CrowdedKeys, never_broadcast
 from terrafold.operators.squares import SQUARE
 from terrafold.operators.tiles import CELLS_SCHEMA, sample_sparse
-from terrafold.session import materialize
-from terrafold.tasks import Output, Record, Rows, map_groups
+from terrafold.session import materialize, materialize_and_measure
+from terrafold.tasks import Output, Record, Rows, map_groups, spread
 
 DEFAULT_HEIGHT_M = 1.5
 MAX_LATITUDE = 85.0
 SQUARES_PER_TASK = 100_000
 _PARTNERS_PER_SHARE = 250
+# What a hidden cell takes in the hash table of an aggregation.
+_HIDDEN_CELL_BYTES = 100
 
 
 def place(viewers: DataFrame, tiles: DataFrame, zoom: int = BASE_ZOOM) -> DataFrame:
@@ -91,18 +93,27 @@ def joint_viewshed(stored_views: DataFrame) -> DataFrame:
     return map_groups(squares.with_tile(united), TILE, paint, CELLS_SCHEMA, keep=TILE)
 
 
-def needed_heights(lookouts: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Per target that no lookout sees: its ground_z, and seen_at_z, the lowest altitude that one would see."""
-    stored_views = materialize(views(lookouts, tiles, heights=True))
-    seen = stored_views.groupBy(*SQUARE).agg(F.bit_or("visible").alias("seen"))
-    with_blind_spots = stored_views.join(never_broadcast(seen), SQUARE).where("(targets & ~seen) != 0")
-    # A hidden target's place in the arrays is the number of hidden targets at lower bits.
-    place = F.expr("bit_count(targets & ~visible & ~shiftleft(-1L, bit))")
-    return (
-        squares.each_cell(with_blind_spots, "targets & ~seen")
-        .groupBy(*CELL)
-        .agg(F.min(F.col("hidden_z")[place]).alias("ground_z"), F.min(F.col("seen_at_z")[place]).alias("seen_at_z"))
-    )
+def needed_heights(lookouts: DataFrame, tiles: DataFrame, squares_per_task: int = SQUARES_PER_TASK) -> DataFrame:
+    """Per target that no lookout sees: its ground_z, and seen_at_z, the lowest altitude that one would see.
+
+    The views of a square meet in one task before they are cut into cells, unless very many lookouts watch it.
+    """
+
+    def lowest(some_views: DataFrame) -> DataFrame:
+        seen = some_views.groupBy(*SQUARE).agg(F.bit_or("visible").alias("seen"))
+        with_blind_spots = some_views.join(never_broadcast(seen), SQUARE).where("(targets & ~seen) != 0")
+        # A hidden target's place in the arrays is the number of hidden targets at lower bits.
+        place = F.expr("bit_count(targets & ~visible & ~shiftleft(-1L, bit))")
+        ground_z, seen_at_z = (F.min(F.col(name)[place]) for name in ("hidden_z", "seen_at_z"))
+        cells = squares.each_cell(with_blind_spots, "targets & ~seen").groupBy(*SQUARE, *CELL)
+        return cells.agg(ground_z.alias("ground_z"), seen_at_z.alias("seen_at_z")).drop(*SQUARE)
+
+    hidden = "coalesce(sum(bit_count(targets & ~visible)), 0)"
+    stored_views, found = materialize_and_measure(views(lookouts, tiles, heights=True), hidden=hidden)
+    crowded = CrowdedKeys(stored_views, SQUARE, squares_per_task)
+    ordinary, much_watched = crowded.split(stored_views)
+    heights = lowest(spread(ordinary, SQUARE, found["hidden"] * _HIDDEN_CELL_BYTES))
+    return heights.union(lowest(much_watched)) if crowded else heights
 
 
 def view_changes(viewers: DataFrame, old_tiles: DataFrame, new_tiles: DataFrame) -> DataFrame:

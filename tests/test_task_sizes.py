@@ -7,11 +7,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from terrafold import session, tasks
 from terrafold.functions.grid import TILE_BYTES, cell_id
 from terrafold.kernels import fans
-from terrafold.operators import distances, flow, horizon, sightlines, siting, terrain, triangulation
+from terrafold.operators import distances, flow, horizon, lookouts, sightlines, siting, terrain, triangulation
 from terrafold.operators.tiles import as_level
 from terrafold.plans import ingest, publish, update
 from terrafold.sources import las
@@ -175,3 +176,15 @@ def test_a_large_file_is_decoded_in_small_pieces(spark, tmp_path, monkeypatch):
     assert max(len(piece["x"]) for piece in pieces) < 60_000
     np.testing.assert_array_equal(np.concatenate([piece["record_no"] for piece in pieces]), np.arange(120_000))
     np.testing.assert_allclose(np.concatenate([piece["z"] for piece in pieces]), points[:, 2], atol=0.01)
+
+
+def test_needed_heights_shuffle_no_cells_and_are_the_same_for_much_watched_squares(spark, capsys):
+    ground = np.zeros((256, 256))
+    ground[:, 130] = 9
+    eyes, tiles = crowd(spark, 2, 6).withColumn("range_m", F.expr("6D + 6 * viewer_id")), Raster.of(ground, 0, 0)
+    heights = lookouts.needed_heights(eyes, tiles.frame(spark))
+    heights.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "cell_col" in line]
+    found = sorted(heights.collect())
+    assert (132, 128, 0, pytest.approx(15)) in found
+    assert found == sorted(lookouts.needed_heights(eyes, tiles.frame(spark), squares_per_task=1).collect())
