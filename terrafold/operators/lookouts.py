viewshed_needed_height: let nearby lookouts work together

Symptom: viewshed_needed_height shuffled 408 MB for 26 MB of input.
Evidence: Every lookout got its own copy of the terrain around it (121 MB) and sent heights for all its hidden cells (157 MB), although windows overlap and a neighbour sees most of those cells.
Fix: Lookouts on a block of two by two tiles get the terrain in their range once and unite their views before the shuffle. Crowded blocks are dealt into bounded groups, much-watched ground is counted by tile, and the last stage is sized for the denser rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1284 -> 954 s, shuffle 5.04 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 373 -> 218 MB; at 6 GB of input CPU 6497 -> 4270 s, shuffle 30.61 -> 11.66 GB, spill 3.41 -> 3.41 GB, read 3.31 -> 3.31 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 2317 -> 2317 MB; with hot keys, at 1 GB of input CPU 1442 -> 1086 s, shuffle 5.04 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 373 -> 218 MB.

@@ -23,8 +23,8 @@ DEFAULT_HEIGHT_M = 1.5
 MAX_LATITUDE = 85.0
 SQUARES_PER_TASK = 100_000
 _PARTNERS_PER_SHARE = 250
-# What a hidden cell takes in the hash table of an aggregation.
-_HIDDEN_CELL_BYTES = 100
+# What a hidden cell of a united view takes in a sort and in both hash tables of an aggregation, which grow by doubling.
+_HIDDEN_CELL_BYTES = 400
 
 
 def place(viewers: DataFrame, tiles: DataFrame, zoom: int = BASE_ZOOM) -> DataFrame:
@@ -96,12 +96,14 @@ def joint_viewshed(stored_views: DataFrame) -> DataFrame:
 def needed_heights(lookouts: DataFrame, tiles: DataFrame, squares_per_task: int = SQUARES_PER_TASK) -> DataFrame:
     """Per target that no lookout sees: its ground_z, and seen_at_z, the lowest altitude that one would see.
 
-    The views of a square meet in one task before they are cut into cells, unless very many lookouts watch it.
+    Nearby lookouts unite their views first, so no height travels for a cell that one of them sees. The views of a
+    square then meet in one task before they are cut into cells, unless very many lie over its tile.
     """
 
     def lowest(some_views: DataFrame) -> DataFrame:
         seen = some_views.groupBy(*SQUARE).agg(F.bit_or("visible").alias("seen"))
-        with_blind_spots = some_views.join(never_broadcast(seen), SQUARE).where("(targets & ~seen) != 0")
+        with_hidden = some_views.where("(targets & ~visible) != 0")
+        with_blind_spots = with_hidden.join(never_broadcast(seen), SQUARE).where("(targets & ~seen) != 0")
         # A hidden target's place in the arrays is the number of hidden targets at lower bits.
         place = F.expr("bit_count(targets & ~visible & ~shiftleft(-1L, bit))")
         ground_z, seen_at_z = (F.min(F.col(name)[place]) for name in ("hidden_z", "seen_at_z"))
@@ -109,9 +111,10 @@ def needed_heights(lookouts: DataFrame, tiles: DataFrame, squares_per_task: int
         return cells.agg(ground_z.alias("ground_z"), seen_at_z.alias("seen_at_z")).drop(*SQUARE)
 
     hidden = "coalesce(sum(bit_count(targets & ~visible)), 0)"
-    stored_views, found = materialize_and_measure(views(lookouts, tiles, heights=True), hidden=hidden)
-    crowded = CrowdedKeys(stored_views, SQUARE, squares_per_task)
-    ordinary, much_watched = crowded.split(stored_views)
+    stored_views, found = materialize_and_measure(views(lookouts, tiles, heights=True, united=True), hidden=hidden)
+    located = squares.with_tile(stored_views)
+    crowded = CrowdedKeys(located, TILE, squares_per_task)
+    ordinary, much_watched = crowded.split(located)
     heights = lowest(spread(ordinary, SQUARE, found["hidden"] * _HIDDEN_CELL_BYTES))
     return heights.union(lowest(much_watched)) if crowded else heights
 
