isolated_points: clear points with plain neighbours before the join

Symptom: isolated_points shuffled 768 MB for 69 MB of input.
Evidence: Few of the small cubes are full at ordinary densities, so most of the 3.6 million points stayed suspects. They became 9.9 million join rows (248 MB) and 6.1 million partial counts (157 MB), after 173 MB for the cube test itself.
Fix: Each bucket is sorted in lanes, and a point is cleared if enough of the rows next to it are within the radius. The cube test runs in the same stage, buckets are twice as wide, and only the remaining suspects are joined and counted exactly. Crowded buckets are still dealt into shares.
Effect: at 1 GB of input CPU 914 -> 612 s, shuffle 8.57 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4837 -> 2906 s, shuffle 53.90 -> 22.94 GB, spill 0.77 -> 0.77 GB, read 3.03 -> 3.03 GB, longest task 19 -> 31 s, peak JVM execution memory of a task 885 -> 885 MB; with hot keys, at 1 GB of input CPU 923 -> 609 s, shuffle 8.57 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrafold.functions import grid
@@ -14,8 +15,11 @@ from terrafold.functions.scalars import each_between
 from terrafold.operators.graphs import with_component
 from terrafold.operators.skew import CrowdedKeys, never_broadcast
 from terrafold.session import materialize, materialize_and_count
+from terrafold.tasks import spread
 
 _POINTS_PER_SHARE = 50_000
+# What a point takes in a sort, with its bucket and lane.
+_SORTED_POINT_BYTES = 128
 _FEW_POINTS = 32
 _MAX_DEPTH = 24
 _BOX = ["box_col", "box_row"]
@@ -50,32 +54,29 @@ def inverse_distance_cells(points: DataFrame, zoom: int, radius_m: float, min_di
 def isolated(points: DataFrame, radius_m: float, min_neighbours: int) -> DataFrame:
     """The points with fewer than `min_neighbours` others within `radius_m` in space, and how many they have.
 
-    A cube whose diagonal is within the radius clears all its points if it holds enough of them. Each cube thus
-    leaves only a few suspects, and any point is compared with a bounded number of those.
+    Most points are cleared within their own bucket of space, by those that come next to them in a lane. Of the
+    rest, each small cube leaves only a few suspects, and any point is compared with a bounded number of those.
     """
-    points = materialize(points.select("point_id", "x", "y", "z"))
-    # A little less than radius / √3, and heights are rounded as doubles since a wild one need not fit an integer.
-    cube_m = radius_m / 1.75
-    cube = {f"cube_{axis}": F.floor(F.col(axis) / cube_m) for axis in "xy"} | {"cube_z": F.rint(F.col("z") / cube_m)}
-    in_cubes = points.withColumns(cube)
-    is_full = (F.count("*") > min_neighbours) & (F.max("z") - F.min("z") <= cube_m)
-    full = in_cubes.groupBy(*cube).agg(is_full.alias("full")).where("full")
-    suspects = in_cubes.join(never_broadcast(full), list(cube), "left_anti").drop(*cube)
-
-    # A suspect is listed under every bucket that its ball reaches into: four, or now and then eight.
-    sides = {"x": 2 * radius_m, "y": 2 * radius_m, "z": 16 * radius_m}
-    others = points.select(
-        F.col("point_id").alias("other_id"),
-        *(F.col(axis).alias(f"other_{axis}") for axis in sides),
-        *(F.floor(F.col(axis) / side).alias(f"bucket_{axis}") for axis, side in sides.items()),
-    )
+    points, count = materialize_and_count(points.select("point_id", "x", "y", "z"))
+    sides = {"x": 4 * radius_m, "y": 4 * radius_m, "z": 16 * radius_m}
+    bucket = {f"bucket_{axis}": F.floor(F.col(axis) / side) for axis, side in sides.items()}
+    located, share = points.withColumns(bucket), [*bucket, "share"]
+    crowded = CrowdedKeys(located, list(bucket), _POINTS_PER_SHARE)
+
+    dealt = spread(crowded.deal(located, ["point_id"]), share, count * _SORTED_POINT_BYTES)
+    suspects = _lonely_in_lanes(dealt, radius_m, min_neighbours, within=share)
+    suspects = _outside_full_cubes(suspects, radius_m, min_neighbours, within=share).select(*points.columns)
+    if crowded:
+        # Every share of a crowded bucket has left its own few suspects in a cube.
+        suspects = _outside_full_cubes(suspects, radius_m, min_neighbours, within=[])
+
+    # A suspect is listed under every bucket that its ball reaches into.
     for axis, side in sides.items():
         ends = (F.floor((F.col(axis) + margin) / side) for margin in (-radius_m, radius_m))
         suspects = suspects.withColumn(f"bucket_{axis}", each_between(*ends))
-    buckets = [f"bucket_{axis}" for axis in sides]
+    others = located.toDF("other_id", "other_x", "other_y", "other_z", *bucket)
     return (
-        CrowdedKeys(others, buckets, _POINTS_PER_SHARE)
-        .join(others, suspects, by=["other_id"])
+        crowded.join(others, suspects, by=["other_id"])
         .where(_squares(*(F.col(axis) - F.col(f"other_{axis}") for axis in sides)) <= radius_m**2)
         .groupBy(*points.columns)
         .agg((F.count("*") - 1).alias("neighbours"))
@@ -101,6 +102,29 @@ def _squares(*lengths: Column) -> Column:
     return sum(length * length for length in lengths)
 
 
+def _lonely_in_lanes(points: DataFrame, radius_m: float, min_neighbours: int, within: Sequence[str]) -> DataFrame:
+    """The points that do not find `min_neighbours` among the few before and after them in their group.
+
+    The points of a group are lined up from west to east, in lanes that are one radius wide and tall.
+    """
+    lane = (F.floor(F.col(axis) / radius_m) for axis in "zy")
+    # The order has no ties, so that a task which is run again leaves the same points.
+    line = Window.partitionBy(*within).orderBy(*lane, "x", "y", "z", "point_id")
+    steps = (step for step in range(-min_neighbours, min_neighbours + 1) if step)
+    squared = (_squares(*(F.col(axis) - F.lag(axis, step).over(line) for axis in "xyz")) for step in steps)
+    found = sum((F.when(distance <= radius_m**2, 1).otherwise(0) for distance in squared), F.lit(0))
+    return points.withColumn("found", found).where(F.col("found") < min_neighbours).drop("found")
+
+
+def _outside_full_cubes(points: DataFrame, radius_m: float, min_neighbours: int, within: Sequence[str]) -> DataFrame:
+    """The points that do not share a cube whose diagonal is within the radius with `min_neighbours` of their group."""
+    # A little less than radius / √3, and heights are rounded as doubles since a wild one need not fit an integer.
+    cube_m = radius_m / 1.75
+    cube = Window.partitionBy(*within, *(F.floor(F.col(axis) / cube_m) for axis in "xy"), F.rint(F.col("z") / cube_m))
+    is_full = (F.count("*").over(cube) > min_neighbours) & (F.max("z").over(cube) - F.min("z").over(cube) <= cube_m)
+    return points.withColumn("is_full", is_full).where("NOT is_full").drop("is_full")
+
+
 def _box(link_m: float, depth: int) -> dict[str, Column]:
     """The box of x, y: a little less than link / √2 wide, and half that with each step of depth."""
     return {name: F.floor((F.col(axis) + HALF_WORLD) / (link_m / 1.5) * 2**depth) for name, axis in zip(_BOX, "xy")}
