viewshed_many_viewers: shuffle only the lines under the eyes

Symptom: viewshed_many_viewers shuffled 189 MB for 26 MB of input, and 271 MB before lookouts shared their terrain.
Evidence: Finding the ground under 3,000 viewers shuffled every line of every tile that holds one: 175,360 lines, or 43 MB.
Fix: sample_sparse gives each touched tile's key a fixed-size mask of the bands of lines that it needs, and drops the other lines before the shuffle. The mask travels with the tile keys, which are still broadcast only when counted small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1483 -> 1316 s, shuffle 3.58 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 373 -> 336 MB; at 6 GB of input CPU 6992 -> 6186 s, shuffle 21.75 -> 10.61 GB, spill 3.41 -> 4.48 GB, read 3.36 -> 3.36 GB, longest task 118 -> 138 s, peak JVM execution memory of a task 2317 -> 1428 MB; with hot keys, at 1 GB of input CPU 1372 -> 1324 s, shuffle 3.58 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 373 -> 336 MB.

@@ -5,7 +5,7 @@ A *tiles* frame has tile_col, tile_row and `cells`: 65,536 doubles, row by row,
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +23,8 @@ CELLS_SCHEMA = "cells array<double>"
 TILES_SCHEMA = f"tile_col long, tile_row long, {CELLS_SCHEMA}"
 STATISTICS_SCHEMA = "data_cells long, min_z double, mean_z double, max_z double"
 _REGION_BITS = 7
+# A tile has 64 bands of this many lines, so any choice of bands is one mask.
+_BAND_LINES = TILE_SIZE // 64
 
 
 def select_level(tiles: DataFrame, layer_name: str, zoom: int) -> DataFrame:
@@ -35,16 +37,18 @@ def as_level(tiles: DataFrame, layer_name: str, zoom: int) -> DataFrame:
     return tiles.select(F.lit(layer_name).alias("layer_name"), F.lit(zoom).alias("zoom"), *TILE, "cells")
 
 
-def only_tiles(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def only_tiles(rows: DataFrame, wanted: DataFrame, add: Sequence[str] = ()) -> DataFrame:
     """The rows that match a row of `wanted`, whose columns include tile_col and tile_row.
 
     The box around the wanted tiles reaches the scan as a filter, and so do any partition columns among the
-    keys. If the keys are few, no row is shuffled.
+    keys. If the keys are few, no row is shuffled. Columns of `wanted` that are named in `add` are not keys but
+    are added to the rows; they must have one value for each key.
     """
     extremes = {f"{end}_{name}": f"coalesce({end}({name}), 0)" for name in TILE for end in ("min", "max")}
     keys, found = materialize_and_measure(wanted.distinct(), keys="count(*)", **extremes)
     in_box = " AND ".join(f"{name} BETWEEN {found['min_' + name]} AND {found['max_' + name]}" for name in TILE)
-    return rows.where(in_box).join(broadcast_if_small(keys.where(in_box), found["keys"]), wanted.columns, "left_semi")
+    matched, how = [name for name in wanted.columns if name not in add], "inner" if add else "left_semi"
+    return rows.where(in_box).join(broadcast_if_small(keys.where(in_box), found["keys"]), matched, how)
 
 
 def with_neighbours(keys: DataFrame, reach: int = 1) -> DataFrame:
@@ -105,29 +109,38 @@ def from_cells(cells: DataFrame, name: str) -> DataFrame:
     return map_groups(with_place(cells).select(*TILE, "place", name), TILE, paint, CELLS_SCHEMA, keep=TILE)
 
 
-def strips(tiles: DataFrame) -> DataFrame:
-    """Tiles cut into their 256 rows: tile_col, cell_row and `strip`.
+def strips(tiles: DataFrame, lines: str = "true") -> DataFrame:
+    """Tiles cut into those of their 256 rows whose number `line` meets a SQL condition: tile_col, cell_row, `strip`.
 
     Joining on strips instead of tiles spreads a crowded tile over 256 keys and keeps joined rows small.
     """
-    return tiles.selectExpr("*", f"explode(sequence(0, {TILE_SIZE - 1})) AS line").selectExpr(
+    return tiles.selectExpr("*", f"explode(sequence(0, {TILE_SIZE - 1})) AS line").where(lines).selectExpr(
         "tile_col",
         f"tile_row * {TILE_SIZE} + line AS cell_row",
         f"slice(cells, line * {TILE_SIZE} + 1, {TILE_SIZE}) AS strip",
     )
 
 
-def sample(rows: DataFrame, tiles: DataFrame, name: str) -> DataFrame:
-    """Add the value at each row's cell_col, cell_row under `name` (null on nodata), and `has_tile`."""
+def sample(rows: DataFrame, tiles: DataFrame, name: str, lines: str = "true") -> DataFrame:
+    """Add the value at each row's cell_col, cell_row under `name` (null on nodata), and `has_tile`.
+
+    The condition `lines` may leave out `strips` on which no row lies.
+    """
     keyed = rows.withColumn("tile_col", F.shiftright("cell_col", TILE_BITS))
     value = finite_or_null(F.expr(f"get(strip, CAST(pmod(cell_col, {TILE_SIZE}) AS INT))"))
-    joined = keyed.join(never_broadcast(strips(tiles)), ["tile_col", "cell_row"], "left")
+    joined = keyed.join(never_broadcast(strips(tiles, lines)), ["tile_col", "cell_row"], "left")
     return joined.select(*rows.columns, value.alias(name), F.expr("strip IS NOT NULL AS has_tile"))
 
 
 def sample_sparse(rows: DataFrame, tiles: DataFrame, name: str) -> DataFrame:
-    """Like `sample`, for rows that are cheap to compute twice and touch only part of the layer."""
-    return sample(rows, only_tiles(tiles, rows.select(*named(grid.tile_of_cell()))), name)
+    """Like `sample`, for rows that are cheap to compute twice and touch only part of the layer.
+
+    The key of each touched tile comes with a mask of the bands that hold rows, and only those bands are shuffled.
+    However many rows there are, a tile thus has a single key of a fixed size.
+    """
+    bands = F.expr(f"bit_or(shiftleft(1L, int(pmod(cell_row, {TILE_SIZE}) DIV {_BAND_LINES}))) AS bands")
+    touched = only_tiles(tiles, rows.groupBy(*named(grid.tile_of_cell())).agg(bands), add=["bands"])
+    return sample(rows, touched, name, lines=f"getbit(bands, int(line DIV {_BAND_LINES})) = 1")
 
 
 def read_spans(spans: DataFrame, tiles: DataFrame) -> DataFrame:

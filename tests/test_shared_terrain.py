@@ -7,7 +7,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from terrafold.functions.grid import CELL
-from terrafold.operators import lookouts, sightlines, squares
+from terrafold.operators import lookouts, sightlines, skew, squares
+from terrafold.operators import tiles as tile_operators
 from tests import brute_force
 from tests.support import Raster, assert_same_rows, frame
 
@@ -76,3 +77,24 @@ def test_no_lookouts_or_no_terrain_give_no_heights(spark, hills):
 def test_a_range_that_is_not_a_number_is_an_error(spark, hills):
     with pytest.raises(PythonException, match="ValueError"):
         sightlines.views(frame(spark, [(1, 480, 480, 2.0, np.nan)], LOOKOUTS), hills.frame(spark)).collect()
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_sampling_a_few_cells_moves_only_the_lines_around_them(spark, calls, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(tile_operators, "broadcast_if_small", lambda keys, _: skew.never_broadcast(keys))
+    strips, keys = calls(tile_operators, "strips"), calls(tile_operators, "broadcast_if_small")
+    layer = Raster.of(np.arange(512 * 256).reshape(512, 256), 0, 0).frame(spark)
+    cells = [(col, row) for col in (0, 255) for row in (0, 3, 4, 255, 256)]
+    found = tile_operators.sample_sparse(frame(spark, cells, "cell_col long, cell_row long"), layer, "z")
+    assert_same_rows(found, [(col, row, 256.0 * row + col, True) for col, row in cells])
+    assert (strips[0].count(), keys[0].count()) == (16, 2)
+
+
+def test_sampling_keeps_repeated_rows_and_those_without_a_cell_tile_or_value(spark):
+    layer, schema = Raster.of(np.full((2, 2), 7.0), 0, 0).frame(spark), "id long, cell_col long, cell_row long"
+    cells = [(None, 0, 0), (1, 1, 1), (1, 1, 1), (2, 9, 200), (3, None, 1), (4, 1, None), (5, 300, 1), (6, -1, -1)]
+    found = tile_operators.sample_sparse(frame(spark, cells, schema), layer, "z").orderBy("id").collect()
+    values = [(7, True)] * 3 + [(None, True)] + [(None, False)] * 4
+    assert found == [cell + value for cell, value in zip(cells, values)]
+    assert tile_operators.sample_sparse(frame(spark, [], schema), layer, "z").collect() == []
